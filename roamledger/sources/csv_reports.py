@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from roamledger.functions.text import clean_header_name
 
 # Quotes are special only at the start of a field. Possessive repeats keep long fields off the regex stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 
@@ -23,12 +24,16 @@ def _raw_fields_sql(record: str) -> str:
 
 
 def cells_of(record: str) -> Column:
-    """The fields of the record that the SQL expression ``record`` gives, without quoting; empty ones are null."""
+    """The fields of the record that the SQL expression ``record`` gives, without quoting; empty ones are null.
+
+    Text after a closing quote belongs to the field, and a quote that is never closed is an ordinary character.
+    """
     return F.expr(
-        f"""transform({_raw_fields_sql(record)}, field -> CASE
+        rf"""transform({_raw_fields_sql(record)}, field -> CASE
                 WHEN field IN ('', '""') THEN NULL
-                WHEN startswith(field, '"') AND endswith(field, '"') AND field != '"'
-                    THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+                WHEN startswith(field, '"')
+                    THEN replace(regexp_extract(field, r'\A"({_INSIDE_QUOTES})"'), '""', '"')
+                         || regexp_replace(field, r'\A{_QUOTED}', '')
                 ELSE field
             END)"""
     )
