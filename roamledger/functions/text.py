@@ -11,11 +11,13 @@ DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
-def clean_header_name(raw_name: Column) -> Column:
-    """The name under which mappings know a report column: "% of Total charge" is ``_of_total_charge``."""
-    kept = F.regexp_replace(raw_name, rf"[^\p{{L}}\p{{N}}_{_WHITE_SPACE}]", "")
-    joined = F.translate(kept, " ", "_")
-    return F.lower(F.regexp_replace(joined, rf"\A[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+\z", ""))
+def clean_header(raw_names: Column) -> Column:
+    """The names under which mappings know a report's columns: "% of Total charge" is ``_of_total_charge``."""
+    # Cleaning deletes commas anyway, so all names can be cleaned at once as one comma-separated text.
+    joined = F.array_join(F.transform(raw_names, lambda name: F.replace(name, F.lit(","))), ",")
+    kept = F.regexp_replace(F.replace(joined, F.lit(" "), F.lit("_")), rf"[^\p{{L}}\p{{N}}_,{_WHITE_SPACE}]", "")
+    trimmed = F.regexp_replace(kept, rf"(?<![^,])[{_WHITE_SPACE}]++|[{_WHITE_SPACE}]++(?![^,])", "")
+    return F.split(F.lower(trimmed), ",")
 
 
 def number_or_zero(cell: Column) -> Column:
@@ -32,7 +34,7 @@ def count_or_zero(cell: Column) -> Column:
 
 def service_of_call_type(label: Column) -> Column:
     """The service behind a call type: "Voice MO" is voice_mo, "GPRS" is data and "SMS MT" is sms."""
-    name = F.translate(F.lower(label), " ", "_")
+    name = F.replace(F.lower(label), F.lit(" "), F.lit("_"))
     return F.when(name == "gprs", "data").when(name.startswith("sms_"), "sms").otherwise(name)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.text import sql_list
 from roamledger.operators.skew import broadcast_if_small, lookup
+from roamledger.session import checkpointed
 
 NOT_FOUND = "not found"
 MAX_EDITS = 2
@@ -50,8 +51,19 @@ STATE_WORDS = (
     "union",
 )
 
+# Two edits turn "south" into "north", but that is another country and no typo.
+COMPASS_WORDS = ("north", "south", "east", "west")
+
 # A typo is believed only if the name has this many characters per edit; "XAB" is no misspelling of "XAF".
-_CHARACTERS_PER_EDIT = 4
+_CHARACTERS_PER_EDIT = 3.5
+
+# The rules for free-form names, strictest first: which form of the name must equal which form of a known one.
+_RULES = {
+    "exact": ("spelling", "spelling"),
+    "words": ("words", "words"),
+    "core": ("core", "core"),
+    "initials": ("words", "initials"),
+}
 
 # Accented Latin letters and their plain forms.
 _PLAIN_LETTERS = {
@@ -75,28 +87,31 @@ def near_spellings(texts: DataFrame, known: DataFrame, max_edits: int = MAX_EDIT
     at most ``max_edits`` places, so an equi-join on pieces finds every match without comparing all pairs.
     A match may be returned more than once.
     """
-    pieces = max_edits + 1
-    piece_numbers = f"explode(sequence(0, {max_edits})) AS piece_no"
-    start = f"CAST(known_length * piece_no DIV {pieces} AS INT)"
-    width = f"CAST(known_length * (piece_no + 1) DIV {pieces} AS INT) - {start}"
-    index = known.selectExpr("*", "length(spelling) AS known_length", piece_numbers).withColumn(
-        "piece", F.expr(f"substring(spelling, {start} + 1, {width})")
-    )
-    shifted = f"transform(sequence(greatest({start} - {max_edits}, 0), {start} + {max_edits}), at -> substring(text, at + 1, {width}))"
-    probes = (
-        texts.selectExpr("text", f"explode(sequence(greatest(length(text) - {max_edits}, 0), length(text) + {max_edits})) AS known_length")
-        .selectExpr("*", piece_numbers)
-        .selectExpr("*", f"explode(array_distinct({shifted})) AS piece")
-    )
+    start = f"INT(known_length * piece_no DIV {max_edits + 1})"
+    width = f"INT(known_length * (piece_no + 1) DIV {max_edits + 1}) - {start}"
+
+    def near(number: str) -> str:
+        return f"sequence(greatest({number} - {max_edits}, 0), {number} + {max_edits})"
+
+    def pieces(rows: DataFrame, text: str, known_length: str, places: str) -> DataFrame:
+        at_each_place = f"transform({places}, place -> substring({text}, place + 1, {width}))"
+        return (
+            rows.selectExpr("*", f"{known_length} AS known_length")
+            .selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece_no")
+            .selectExpr("*", f"explode(array_distinct({at_each_place})) AS piece")
+        )
+
+    index = pieces(known, "spelling", "length(spelling)", f"array({start})")
+    probes = pieces(texts, "text", f"explode({near('length(text)')})", near(start))
     return (
         lookup(probes, broadcast_if_small(index), ["known_length", "piece_no", "piece"], "inner")
-        .select("text", *known.columns, F.levenshtein("text", "spelling").alias("distance"))
+        .select(*texts.columns, *known.columns, F.levenshtein("text", "spelling").alias("distance"))
         .where(F.col("distance") <= max_edits)
     )
 
 
 def suggest_country_codes(names: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add its ``iso3`` to each ``country`` and, for a miss, the nearest spelling's ``suggested_iso3`` and ``distance``."""
+    """Add each ``country``'s ``iso3`` and, for a miss, the nearest spelling's ``suggested_iso3`` and ``distance``."""
     coded = with_country_code(names, countries)
     misses = coded.where(F.col("iso3") == NOT_FOUND).selectExpr("spelling AS text")
     nearest = (
@@ -139,39 +154,33 @@ def match_country_names(names: DataFrame, countries: DataFrame) -> DataFrame:
     that finds anything decides. If it finds several countries, the name is ``ambiguous`` and not guessed at.
     A name that a country has given up altogether is one more row in ``countries``.
     """
-    rules = {"exact": "spelling", "words": "words", "core": "core", "initials": "initials"}
 
-    def forms(columns: dict[str, str]) -> str:
-        entries = ", ".join(f"named_struct('rule_no', {no}, 'form', {name})" for no, name in enumerate(columns.values()))
-        return f"inline(array({entries}))"
+    def forms(rows: DataFrame, kept: str, which: int) -> DataFrame:
+        numbered = ", ".join(f"{rule_no}, {compared[which]}" for rule_no, compared in enumerate(_RULES.values()))
+        return rows.selectExpr(kept, f"stack({len(_RULES)}, {numbered}) AS (rule_no, form)").where("form != ''")
 
     known = _with_name_forms(countries)
-    wanted = _with_name_forms(names.select("country", F.lower(F.trim("country")).alias("spelling")))
-    same_form = lookup(
-        wanted.selectExpr("country", forms(rules | {"initials": "words"})),
-        broadcast_if_small(known.selectExpr("iso3", forms(rules)).where("form != ''").distinct()),
-        ["rule_no", "form"],
-        "inner",
-    )
-    cores = known.selectExpr("core AS spelling", "iso3").distinct()
+    wanted = checkpointed(_with_name_forms(names.withColumn("spelling", F.lower(F.trim("country")))))
+    same_form = forms(wanted, "country", 0).join(broadcast_if_small(forms(known, "iso3", 1)), ["rule_no", "form"])
     typos = (
-        near_spellings(wanted.selectExpr("core AS text").distinct(), cores)
-        .where(f"distance > 0 AND distance * {_CHARACTERS_PER_EDIT} <= least(length(text), length(spelling)) + distance - 1")
-        .selectExpr("text AS core", "iso3", f"{len(rules)} + distance AS rule_no")
+        near_spellings(wanted.selectExpr("country", "core AS text"), known.selectExpr("core AS spelling", "iso3"))
+        .where(f"distance > 0 AND distance * {_CHARACTERS_PER_EDIT} <= least(length(text), length(spelling))")
+        .where(f"forall(array({sql_list(COMPASS_WORDS)}), word -> contains(spelling, word) OR NOT contains(text, word))")
+        .selectExpr("country", f"{len(_RULES)} + distance AS rule_no", "iso3")
     )
-    candidates = same_form.drop("form").unionByName(wanted.join(typos, "core").select("country", "rule_no", "iso3"))
+    candidates = same_form.drop("form").unionByName(typos)
     best = (
         candidates.groupBy("country", "rule_no")
         .agg(F.min("iso3").alias("iso3"), (F.min("iso3") == F.max("iso3")).alias("unique"))
         .groupBy("country")
         .agg(F.min(F.struct("rule_no", "iso3", "unique")).alias("best"))
     )
-    return names.join(best, "country", "left").selectExpr(
+    return wanted.join(best, "country", "left").selectExpr(
         *names.columns,
         f"IF(best.unique, best.iso3, '{NOT_FOUND}') AS iso3",
         f"""CASE
             WHEN best IS NULL THEN 'none'
             WHEN NOT best.unique THEN 'ambiguous'
-            ELSE coalesce(get(array({sql_list(rules)}), best.rule_no), 'typo')
+            ELSE coalesce(get(array({sql_list(_RULES)}), best.rule_no), 'typo')
         END AS matched_by""",
     )

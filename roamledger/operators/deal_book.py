@@ -7,6 +7,7 @@ from roamledger.domain import ENTRY_LISTS, SIDES
 from roamledger.functions.units import quoted_price, quoted_unit
 from roamledger.operators.deal_rules import ALL_RULES, DESTINATION_LISTS, SIDE_SERVICES, findings
 from roamledger.operators.skew import evaluated_once, lookup
+from roamledger.session import checkpointed
 from roamledger.sources.deal_json import with_defaults
 from roamledger.sources.deal_model import SIDE, ddl
 from roamledger.sources.tables import SCHEMAS
@@ -17,6 +18,9 @@ NETWORK_LISTS = ("home_pmns", "visitor_pmns")
 # What a document says about its deal: everything but the contract's uuid and its networks.
 TERMS = tuple(name for name in DEAL_COLUMNS if name not in ("contract_uuid", *NETWORK_LISTS))
 
+# The order of a contract's documents, oldest first.
+_VERSION = "struct(received_at, document_id)"
+
 
 def entry_count(kind: str) -> Column:
     """How many entries of a kind a deal has over all four sides."""
@@ -39,21 +43,27 @@ def validate(parsed: DataFrame) -> DataFrame:
     )
 
 
-def with_status(validated: DataFrame) -> DataFrame:
-    """Add ``status``: the rejection, or whether the document is its contract's current or a superseded version."""
-    newest = (
-        validated.where("rejection IS NULL")
-        .groupBy("contract_uuid")
-        .agg(F.max(F.struct("received_at", "document_id"))["document_id"].alias("current_id"))
+def document_statuses(validated: DataFrame) -> DataFrame:
+    """Each distinct document's ``status`` and, unless it is rejected, its numbers of entries."""
+    counts = {"iot_rate_count": "iot", "commitment_count": "commitment", "tap_rate_count": "tap"}
+    is_valid = F.col("rejection").isNull()
+    documents = checkpointed(
+        validated.select(
+            *("document_id", "contract_uuid", "received_at", "rejection"),
+            *(F.when(is_valid, entry_count(kind)).alias(name) for name, kind in counts.items()),
+        ).distinct()
     )
-    status = F.expr("coalesce(rejection, IF(document_id = current_id, 'current', 'superseded'))")
-    return lookup(validated, newest, ["contract_uuid"]).withColumn("status", status).drop("current_id")
+    newest = documents.where(is_valid).groupBy("contract_uuid").agg(F.expr(f"max({_VERSION}) AS newest"))
+    status = "coalesce(rejection, IF(document_id = newest.document_id, 'current', 'superseded')) AS status"
+    return lookup(documents, newest, ["contract_uuid"]).selectExpr("document_id", "contract_uuid", status, *counts)
 
 
-def current_terms(documents: DataFrame) -> DataFrame:
-    """The terms of the current documents, defaults filled in."""
-    current = with_defaults(documents.where("status = 'current'"))
-    return current.select("document_id", "contract_uuid", "org_uuid", "received_at", *TERMS)
+def current_terms(validated: DataFrame) -> DataFrame:
+    """The terms of each contract's newest valid document, defaults filled in."""
+    document = F.struct("document_id", "org_uuid", "received_at", *TERMS)
+    newest = validated.where("rejection IS NULL").groupBy("contract_uuid")
+    current = newest.agg(F.max_by(document, F.expr(_VERSION)).alias("current"))
+    return with_defaults(current.select("contract_uuid", "current.*"))
 
 
 def as_deals(terms: DataFrame, deals: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.operators.skew import lookup
-from roamledger.session import checkpointed
+from roamledger.session import materialized
 
 
 def follow_to_root(links: DataFrame) -> DataFrame:
@@ -12,7 +12,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 
     In every pass a node skips to where its ancestor points, which doubles the distance it has covered.
     """
-    paths = checkpointed(links.selectExpr("node", "parent AS root", "1 AS steps", "false AS arrived"))
+    paths = materialized(links.selectExpr("node", "parent AS root", "1 AS steps", "false AS arrived"))
     while not paths.where("NOT arrived").isEmpty():
         onward = paths.selectExpr("node AS root", "root AS next_root", "steps AS next_steps", "arrived AS next_arrived")
         advanced = lookup(paths.where("NOT arrived"), onward, ["root"]).selectExpr(
@@ -21,13 +21,13 @@ def follow_to_root(links: DataFrame) -> DataFrame:
             "steps + coalesce(next_steps, 0) AS steps",
             "coalesce(next_arrived, true) AS arrived",
         )
-        paths = checkpointed(paths.where("arrived").union(advanced))
+        paths = materialized(paths.where("arrived").union(advanced))
     return paths.drop("arrived")
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("one != other").selectExpr("greatest(one, other) AS one", "least(one, other) AS other")
-    return checkpointed(ordered.distinct())
+    return materialized(ordered.distinct())
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.ids import stable_uuid
-from roamledger.operators.skew import broadcast_if_small, lookup
+from roamledger.operators.skew import broadcast_if_few, broadcast_if_small, lookup
 from roamledger.session import checkpointed
 
 HASH = "sha_256_hash"
@@ -67,8 +67,8 @@ def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> D
         .groupBy(HASH)
         .agg(F.min(F.struct("landed_at", "file_id"))["file_id"].alias("first_file_id"))
     )
-    # Narrowing the registry to these contents first spares a small delivery the shuffle of a large registry.
-    registered = resolve_hashes(lookup(registry, contents, [HASH], "inner")).select(HASH, "file_uuid")
+    delivered = broadcast_if_few(hashed.select(HASH))
+    registered = resolve_hashes(lookup(registry, delivered, [HASH], "left_semi")).select(HASH, "file_uuid")
     status = """CASE
         WHEN rejection IS NOT NULL THEN rejection
         WHEN file_uuid IS NOT NULL THEN 'known'

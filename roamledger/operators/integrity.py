@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.ids import UUID_PATTERN
 from roamledger.operators.intake import resolve_hashes
-from roamledger.operators.skew import lookup
+from roamledger.operators.skew import broadcast_if_few, lookup
 from roamledger.session import checkpointed
 
 # Each table's own key.
@@ -84,7 +84,7 @@ def repeated_registrations(registry: DataFrame) -> DataFrame:
 
 def purge_files(tables: dict[str, DataFrame], files: DataFrame) -> Purge:
     """Delete ``files`` with their monthly and daily rows, and clear the subscriber links to those rows."""
-    doomed = checkpointed(files.select("file_uuid").distinct())
+    doomed = broadcast_if_few(checkpointed(files.select("file_uuid")))
     after, deleted = {}, {}
     for table in ("file_registry", "monthly_usage", "daily_usage"):
         after[table] = lookup(tables[table], doomed, ["file_uuid"], "left_anti")

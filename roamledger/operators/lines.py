@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from roamledger.domain import CLASSED_SERVICES, LINE_PAIR
 from roamledger.functions.months import month_format, parse_month
 from roamledger.functions.text import sql_list
+from roamledger.operators.skew import evaluated_once
 
 HAS_PAIR = "home_pmn_code IS NOT NULL AND visitor_pmn_code IS NOT NULL"
 IS_CLASSED = f"service_type IN ({sql_list(CLASSED_SERVICES)})"
 
-_COUNTRY_COLUMNS = ("home_country", "destination_country", "called_country_code")
+# Three upper-case letters of any script.
+_COUNTRY_CODE = r"\p{Lu}{3}"
 
 
 def distinct_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
@@ -29,12 +31,14 @@ def with_month(lines: DataFrame) -> DataFrame:
 
 def placed(lines: DataFrame) -> DataFrame:
     """The lines that have both network codes and a month, with their ``usage_month``."""
-    return with_month(lines).where(f"{HAS_PAIR} AND usage_month IS NOT NULL")
+    dated = evaluated_once(lines.where(HAS_PAIR), "usage_month", parse_month(F.col("call_month")))
+    return dated.where("usage_month IS NOT NULL")
 
 
 def destination_class() -> Column:
     """Where a call or message went: home, local, international or invalid. Null for other services."""
-    valid = " AND ".join(rf"{column} RLIKE r'\A\p{{Lu}}{{3}}\z'" for column in _COUNTRY_COLUMNS)
+    codes = "concat(home_country, ' ', destination_country, ' ', called_country_code)"
+    valid = rf"{codes} RLIKE r'\A{_COUNTRY_CODE} {_COUNTRY_CODE} {_COUNTRY_CODE}\z'"
     return F.expr(
         f"""CASE
             WHEN ({IS_CLASSED}) IS NOT TRUE THEN NULL
@@ -53,7 +57,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         WHEN usage_month IS NULL THEN 'bad_month'
         WHEN destination_class = 'invalid' THEN 'bad_country'
     END"""
-    return with_month(lines).withColumn("destination_class", destination_class()).withColumn("reason", F.expr(reason))
+    dated = evaluated_once(lines, "usage_month", parse_month(F.col("call_month")))
+    return evaluated_once(dated, "destination_class", destination_class()).withColumn("reason", F.expr(reason))
 
 
 def month_spellings(lines: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.operators.skew import lookup
-from roamledger.session import checkpointed
+from roamledger.session import materialized
 
 # The most rows of one group that a single task is asked to sort.
 ROWS_PER_TASK = 200_000
 
-_SLICES = 64
+_SLICE_BITS = 6
+_SLICES = 2**_SLICE_BITS
 
 
 def _middle(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +27,20 @@ def _middle(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _slices(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The range and weight of the values between each two ``cuts``, found by binary search.
+
+    A value on a cut is a slice of its own, so that even a flood of equal values is narrowed down.
+    """
+    points = points.withColumn("cuts_below", F.lit(0))
+    for step in (2**bit for bit in reversed(range(_SLICE_BITS))):
+        further = f"cuts_below + IF(cuts[cuts_below + {step - 1}] < value, {step}, 0)"
+        points = points.withColumn("cuts_below", F.expr(further))
+    return points.groupBy(*keys, "cuts_below", F.expr("get(cuts, cuts_below) = value")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("weight")
+    )
+
+
 def weighted_median(points: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per group, the smallest ``value`` at which half the ``weight`` is reached, as ``median``, and ``total_weight``.
 
@@ -40,19 +55,14 @@ def weighted_median(points: DataFrame, keys: Sequence[str], rows_per_task: int =
     points = points.select(*keys, "value", "weight")
     sortable = points.limit(0)
     while True:
-        crowded = checkpointed(points.groupBy(*keys).count().where(F.col("count") > rows_per_task).drop("count"))
+        crowded = materialized(points.groupBy(*keys).count().where(F.col("count") > rows_per_task).drop("count"))
         if crowded.isEmpty():
             break
         sortable = sortable.union(lookup(points, crowded, keys, "left_anti"))
         points = lookup(points, crowded, keys, "left_semi")
-        cuts = checkpointed(points.groupBy(*keys).agg(F.percentile_approx("value", quantiles).alias("cuts")))
-        # A value on a cut is a slice of its own, so that even a flood of equal values is narrowed down.
-        slices = (
-            lookup(points, cuts, keys)
-            .groupBy(*keys, F.expr("aggregate(cuts, 0, (no, cut) -> no + INT(cut <= value) + INT(cut < value))"))
-            .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("weight"))
-        )
-        points = checkpointed(
+        cuts = materialized(points.groupBy(*keys).agg(F.percentile_approx("value", quantiles).alias("cuts")))
+        slices = _slices(lookup(points, cuts, keys), keys)
+        points = materialized(
             lookup(points, _middle(slices, keys), keys)
             .groupBy(*keys, F.expr("least(greatest(value, low), high)").alias("value"))
             .agg(F.sum("weight").alias("weight"))

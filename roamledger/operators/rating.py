@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roamledger.domain import CLASSED_SERVICES, DESTINATION_CLASSES, ENTRY_LISTS, LINE_PAIR, SERVICES
 from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, deals_in_force, file_pairs
-from roamledger.operators.lines import check_lines, distinct_lines
+from roamledger.operators.lines import check_lines, distinct_lines, with_month
 from roamledger.operators.skew import lookup
 
 TRAFFIC_KIND = ("service_type", "destination_class")
@@ -88,10 +88,9 @@ def turned(deals: DataFrame) -> DataFrame:
 
 def rate_lines(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """The contract, destination class and rate ids of every distinct line that passes the checks and has a deal."""
-    checked = check_lines(lines)
-    accepted = distinct_lines(checked.where("reason IS NULL"), *FILE_PAIR, *TRAFFIC_KIND)
+    accepted = distinct_lines(check_lines(lines).where("reason IS NULL"), *FILE_PAIR, *TRAFFIC_KIND)
     return (
-        rate(accepted, file_pairs(checked), deals)
+        rate(accepted, file_pairs(with_month(lines)), deals)
         .where("contract_uuid IS NOT NULL")
         .select("line_id", "contract_uuid", "destination_class", *RATE_IDS)
     )
@@ -99,8 +98,7 @@ def rate_lines(lines: DataFrame, deals: DataFrame) -> DataFrame:
 
 def volte_fallbacks(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """Each contract's VoLTE traffic by the service whose terms it got, for each kind of entry."""
-    checked = check_lines(lines)
-    accepted = checked.where("service_type = 'volte' AND reason IS NULL")
+    accepted = check_lines(lines).where("service_type = 'volte' AND reason IS NULL")
     traffic = (
         distinct_lines(accepted, *FILE_PAIR, *TRAFFIC_KIND, "volume_charged")
         .groupBy(*FILE_PAIR, *TRAFFIC_KIND)
@@ -108,7 +106,7 @@ def volte_fallbacks(lines: DataFrame, deals: DataFrame) -> DataFrame:
     )
     matches = ", ".join(f"'{kind}', coalesce({kind}_service, 'none')" for kind in ENTRY_LISTS)
     return (
-        rate(traffic, file_pairs(checked), deals)
+        rate(traffic, file_pairs(with_month(lines)), deals)
         .where("contract_uuid IS NOT NULL")
         .selectExpr("contract_uuid", "line_count", "volume", f"stack({len(ENTRY_LISTS)}, {matches}) AS (kind, matched_by)")
         .groupBy("contract_uuid", "kind", "matched_by")

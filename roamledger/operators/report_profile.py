@@ -68,35 +68,39 @@ def mapping_coverage(reports: DataFrame, mappings: DataFrame) -> DataFrame:
 
 def column_types(reports: DataFrame, sample_records: int = TYPE_SAMPLE_RECORDS) -> DataFrame:
     """The type that a file's first records suggest for each column, and how many of all its values misfit."""
-    columns = reports.selectExpr("file_id", "posexplode(IF(problem IS NULL, header, NULL)) AS (column_no, clean_name)")
+    # A file's row 0 adds an empty cell to every column, so that columns without any value are listed too.
+    fields = "posexplode(IF(problem IS NULL, coalesce(cells, header), NULL)) AS (column_no, field)"
     cells = (
-        numbered_records(reports, "file_id")
-        .selectExpr("file_id", f"file_row <= {sample_records} AS sampled", "posexplode_outer(cells) AS (column_no, cell)")
-        .where("cell IS NOT NULL")
+        numbered_records(reports, "file_id", "header", "problem")
+        .selectExpr("file_id", "file_row", "header", fields)
+        .where("field IS NOT NULL")
+        .selectExpr(
+            "file_id",
+            "header[column_no] AS clean_name",
+            f"file_row BETWEEN 1 AND {sample_records} AS sampled",
+            "IF(file_row > 0, field, NULL) AS cell",
+        )
     )
     narrowest = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _CELL_TYPES.items())
-    typed = evaluated_once(cells, "cell_type", F.expr(f"CASE WHEN cell = '0' THEN 'integer' {narrowest} ELSE 'text' END"))
+    cell_type = f"CASE WHEN cell = '0' THEN 'integer' {narrowest} WHEN cell IS NOT NULL THEN 'text' END"
     fits = {name: f"cell_type = '{name}'" for name in _CELL_TYPES} | {"float": "cell_type IN ('integer', 'float')"}
-    counts = typed.groupBy("file_id", "column_no").agg(
-        F.count("*").alias("value_count"),
-        F.bool_or("sampled").alias("has_sample"),
-        *(F.expr(f"bool_and({test} OR NOT sampled) AS is_{name}") for name, test in fits.items()),
-        *(F.expr(f"count_if(NOT {test}) AS not_{name}") for name, test in fits.items()),
-    )
-    verdict = (
-        "CASE WHEN has_sample IS NOT TRUE THEN named_struct('type', 'empty', 'misfits', coalesce(value_count, 0)) "
-        + " ".join(f"WHEN is_{name} THEN named_struct('type', '{name}', 'misfits', not_{name})" for name in fits)
-        + " ELSE named_struct('type', 'text', 'misfits', 0L) END"
-    )
+    fits = {"empty": "cell_type IS NULL", **fits}
+    inferred = " ".join(f"WHEN sampled_not_{name} = 0 THEN '{name}'" for name in fits)
+    misfits = " ".join(f"WHEN sampled_not_{name} = 0 THEN not_{name}" for name in fits)
     return (
-        columns.join(counts, ["file_id", "column_no"], "left")
-        .withColumn("verdict", F.expr(verdict))
+        evaluated_once(cells, "cell_type", F.expr(cell_type))
+        .groupBy("file_id", "clean_name")
+        .agg(
+            F.count("cell_type").alias("value_count"),
+            *(F.expr(f"count_if(NOT {test} AND sampled) AS sampled_not_{name}") for name, test in fits.items()),
+            *(F.expr(f"count_if(NOT {test}) AS not_{name}") for name, test in fits.items()),
+        )
         .selectExpr(
             "file_id",
             "clean_name",
-            "verdict.type AS inferred_type",
-            "coalesce(value_count, 0) AS value_count",
-            "verdict.misfits AS misfit_count",
+            f"CASE {inferred} ELSE 'text' END AS inferred_type",
+            "value_count",
+            f"CASE {misfits} ELSE 0 END AS misfit_count",
         )
     )
 

@@ -11,7 +11,7 @@ from roamledger.functions.units import base_price, settled
 from roamledger.operators import attainment
 from roamledger.operators.attainment import ENTRY_KEY
 from roamledger.operators.deal_lookup import FILE_PAIR, file_pairs
-from roamledger.operators.lines import check_lines, distinct_lines, placed
+from roamledger.operators.lines import HAS_PAIR, check_lines, distinct_lines, placed
 from roamledger.operators.monthly import ENTRY_IDS
 from roamledger.operators.rating import TRAFFIC_KIND, rate, turned
 from roamledger.operators.skew import lookup
@@ -80,7 +80,7 @@ def _file_totals(lines: DataFrame) -> DataFrame:
     """The lines of home networks summed as far as rating allows, with ``accepted`` false for quarantined ones."""
     group = (*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "accepted")
     sums = {"volume_charged": "volume", "charge_excluding_tax": "net_charge", "charge_including_tax": "gross_charge"}
-    checked = check_lines(placed(lines.where("file_type = 'home'"))).withColumn("accepted", F.col("reason").isNull())
+    checked = check_lines(lines.where(f"file_type = 'home' AND {HAS_PAIR}")).withColumn("accepted", F.col("reason").isNull())
     return (
         distinct_lines(checked, *group, *sums)
         .groupBy(*group)

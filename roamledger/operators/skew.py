@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roamledger.functions.months import MICROS_PER_DAY
 
 _BROADCAST_BYTES = 4 * 1024**2
+_BROADCAST_KEYS = 200_000
 _BYTES_PER_CORE = 32 * 1024**2
 
 
@@ -36,6 +37,14 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
     return F.broadcast(settings) if _planned_bytes(settings) <= _BROADCAST_BYTES else settings
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Broadcast a list of short keys if a count proves them few; otherwise leave the join to a shuffle.
+
+    The other side is then only scanned. Adaptive execution would shuffle it before it finds that out.
+    """
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys.distinct()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of few bytes out to all cores before costly parsing. A large one has splits enough."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

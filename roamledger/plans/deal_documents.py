@@ -21,21 +21,18 @@ def _parsed(store: Store) -> DataFrame:
     return parse_documents(spread(store.read("deal_documents")))
 
 
-def _parsed_once(store: Store) -> DataFrame:
-    return parse_documents(spread(store.read("deal_documents").distinct()))
-
-
 def _violations(store: Store, rules: deal_rules.Check, *columns: str) -> DataFrame:
     found = deal_rules.list_findings(well_formed(_parsed(store)), "document_id", rules)
     return found.selectExpr("document_id", *columns).distinct()
 
 
 def _admit(store: Store, transaction: Transaction) -> DataFrame:
-    """Validate every document once, quarantine the rejected ones, and return all with their status."""
-    validated = checkpointed(deal_book.validate(_parsed_once(store)))
+    """Validate the documents in one pass, quarantine the rejected ones with their text, and return all."""
+    text_if_rejected = F.expr("IF(rejection IS NULL, NULL, deal_json)")
+    validated = checkpointed(deal_book.validate(_parsed(store)).withColumn("deal_json", text_if_rejected))
     rejected = validated.where("rejection IS NOT NULL").select(*SCHEMAS["deal_documents"], "rejection", "reasons")
-    transaction.replace("quarantined_documents", rejected)
-    return deal_book.with_status(validated)
+    transaction.replace("quarantined_documents", rejected.distinct())
+    return validated
 
 
 def deal_schema_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,15 +71,10 @@ def deal_document_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validate the submitted documents, store each contract's newest good one typed, and quarantine the bad ones."""
     store = Store(spark, data_dir, out_dir)
     with store.transaction() as transaction:
-        documents = _admit(store, transaction)
-        transaction.replace("current_deal_documents", deal_book.current_terms(documents))
-    counts = {"iot_rate_count": "iot", "commitment_count": "commitment", "tap_rate_count": "tap"}
-    return documents.select(
-        "document_id",
-        "contract_uuid",
-        "status",
-        *(F.when(F.col("rejection").isNull(), entry_count(kind)).alias(name) for name, kind in counts.items()),
-    )
+        validated = _admit(store, transaction)
+        transaction.replace("current_deal_documents", deal_book.current_terms(validated))
+        statuses = deal_book.document_statuses(validated)
+    return statuses
 
 
 def deal_book_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +98,8 @@ def deal_storage_form(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Convert the submitted deals from their sender's point of view to the neutral form, and write them whole."""
     store = Store(spark, data_dir, out_dir)
     as_sent = (
-        with_defaults(well_formed(_parsed_once(store)).where("inbound IS NOT NULL OR outbound IS NOT NULL"))
+        with_defaults(well_formed(parse_documents(spread(store.read("deal_documents").distinct()))))
+        .where("inbound IS NOT NULL OR outbound IS NOT NULL")
         .withColumn("sent_by_client", F.expr("lower(org_uuid) <=> lower(client_uuid)"))
         .select("document_id", "contract_uuid", "org_uuid", "received_at", "sent_by_client", *TERMS)
     )

@@ -14,8 +14,17 @@ _EVERYWHERE = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sizes estimated from compressed files are trusted for very small tables only; measured ones further.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more than the 100 classes that Spark keeps; a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # The jobs add no jars of their own, and a class loader per session makes each of them compile twice.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +33,8 @@ _ON_ONE_MACHINE = {
     "spark.driver.host": "127.0.0.1",
     "spark.driver.bindAddress": "127.0.0.1",
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -70,3 +81,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of an executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """As ``checkpointed``, but as a Parquet table, for the passes of a loop.
+
+    A checkpoint inherits the size estimate of its plan. Every self-join squares that estimate, until
+    multiplying it takes longer than the job. A written table has its true size.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

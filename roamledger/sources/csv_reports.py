@@ -7,7 +7,7 @@ header travels with its file as data, so that any mix of layouts is read in one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.functions.text import clean_header_name
+from roamledger.functions.text import clean_header
 
 # Quotes are special only at the start of a field. Possessive repeats keep long fields off the regex stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -61,7 +61,7 @@ def open_reports(files: DataFrame) -> DataFrame:
         files.withColumn("is_utf8", F.is_valid_utf8(text))
         .withColumn("records", F.when(F.col("is_utf8"), F.regexp_extract_all(body, F.lit(_RECORD), 0)))
         .withColumn("raw_names", F.transform(cells_of("get(records, 0)"), lambda name: F.coalesce(name, F.lit(""))))
-        .withColumn("header", F.transform("raw_names", clean_header_name))
+        .withColumn("header", clean_header(F.col("raw_names")))
         .withColumn("problem", problem)
         .drop("file_bytes", "skip_rows", "is_utf8")
     )

@@ -152,4 +152,4 @@ def with_defaults(deals: DataFrame) -> DataFrame:
     sides = F.expr(f"transform(array({', '.join(SIDES)}), (side, side_no) -> IF(side IS NULL, NULL, {rebuilt}))")
     filled = {name: F.col("sides")[position] for position, name in enumerate(SIDES)}
     filled["deal_type"] = F.coalesce("deal_type", F.lit(DEFAULT_DEAL_TYPE))
-    return deals.withColumn("sides", sides).withColumns(filled).drop("sides")
+    return evaluated_once(deals, "sides", sides).withColumns(filled).drop("sides")

@@ -1,9 +1,10 @@
 """Running a stream so that each batch changes the written tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roamledger.sources.store import Store, Transaction
 
@@ -24,6 +25,18 @@ class Polling:
 CATCH_UP = Polling()
 
 
+@contextmanager
+def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
+    """A stateful stream turns adaptive execution off, but the joins made on its batches need it for hot keys."""
+    setting = "spark.sql.adaptive.enabled"
+    earlier = stream_session.conf.get(setting)
+    stream_session.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        stream_session.conf.set(setting, earlier)
+
+
 def run_stream(
     store: Store, name: str, rows: DataFrame, write_batch: Callable[[DataFrame, Transaction], None], polling: Polling
 ) -> None:
@@ -40,7 +53,7 @@ def run_stream(
             # The batch must still be computed, because that is what saves the stream's own state.
             batch.write.save(format="noop", mode="append")
             return
-        with store.transaction() as transaction:
+        with _adaptive_execution(batch.sparkSession), store.transaction() as transaction:
             write_batch(batch, transaction)
             transaction.marks[last_batch] = batch_id
 

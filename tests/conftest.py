@@ -10,11 +10,12 @@ from tests.support.odd_tables import OddTables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on its time zone shows."""
+    """A session that refuses cross joins and is far from UTC, so that any dependence on its time zone shows."""
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
@@ -37,7 +38,7 @@ def odd_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())
 
 
-@pytest.fixture(scope="session", params=["sample_tables", "odd_tables"])
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
 

@@ -61,3 +61,16 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
         assert list(got) == list(wanted)
         assert all(map(_same, got.values(), wanted.values())), f"\ngot    {got}\nwanted {wanted}"
     assert len(actual) == len(expected)
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns))]
+    ordered = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return ordered if len(columns) > 1 else [value for (value,) in ordered]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that computing ``frame`` ends up using."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
