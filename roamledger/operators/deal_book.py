@@ -27,6 +27,13 @@ def entry_count(kind: str) -> Column:
     return F.expr(" + ".join(f"coalesce(array_size({side}.{ENTRY_LISTS[kind]}), 0)" for side in SIDES))
 
 
+def inbound_entry_ids(deals: DataFrame) -> DataFrame:
+    """Each deal's distinct inbound ``entry_uuid`` values by ``kind``."""
+    lists = ", ".join(f"'{kind}', array_distinct(inbound.{name}.uuid)" for kind, name in ENTRY_LISTS.items())
+    by_kind = deals.selectExpr("contract_uuid", f"stack({len(ENTRY_LISTS)}, {lists}) AS (kind, uuids)")
+    return by_kind.selectExpr("contract_uuid", "kind", "explode(uuids) AS entry_uuid")
+
+
 def validate(parsed: DataFrame) -> DataFrame:
     """Add each parsed document's ``rejection`` (malformed, invalid or null) and the ``reasons`` for it."""
     checked = evaluated_once(parsed, "violations", F.when(F.size("schema_errors") == 0, findings(ALL_RULES)))
@@ -43,6 +50,22 @@ def validate(parsed: DataFrame) -> DataFrame:
     )
 
 
+def rejection_summary(validated: DataFrame) -> DataFrame:
+    """Per reason for rejection, the documents that have it and those that have no other."""
+    return (
+        validated.selectExpr("document_id", "rejection", "array_distinct(reasons.reason) AS all_reasons")
+        .distinct()
+        .selectExpr("*", "explode_outer(all_reasons) AS reason")
+        .where("reason IS NOT NULL")
+        .groupBy("rejection", "reason")
+        .agg(
+            F.count("*").alias("document_count"),
+            F.expr("count_if(size(all_reasons) = 1) AS only_reason_count"),
+            F.min("document_id").alias("example_document_id"),
+        )
+    )
+
+
 def document_statuses(validated: DataFrame) -> DataFrame:
     """Each distinct document's ``status`` and, unless it is rejected, its numbers of entries."""
     counts = {"iot_rate_count": "iot", "commitment_count": "commitment", "tap_rate_count": "tap"}

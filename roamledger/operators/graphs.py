@@ -11,9 +11,10 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``root`` of its tree and the number of ``steps`` up to it.
 
     In every pass a node skips to where its ancestor points, which doubles the distance it has covered.
+    ``links`` is read twice.
     """
-    paths = materialized(links.selectExpr("node", "parent AS root", "1 AS steps", "false AS arrived"))
-    while not paths.where("NOT arrived").isEmpty():
+    paths = links.selectExpr("node", "parent AS root", "1 AS steps", "false AS arrived")
+    while True:
         onward = paths.selectExpr("node AS root", "root AS next_root", "steps AS next_steps", "arrived AS next_arrived")
         advanced = lookup(paths.where("NOT arrived"), onward, ["root"]).selectExpr(
             "node",
@@ -22,7 +23,8 @@ def follow_to_root(links: DataFrame) -> DataFrame:
             "coalesce(next_arrived, true) AS arrived",
         )
         paths = materialized(paths.where("arrived").union(advanced))
-    return paths.drop("arrived")
+        if paths.where("NOT arrived").count() == 0:
+            return paths.drop("arrived")
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> D
         WHEN file_pattern IS NULL THEN 'no_source'
         WHEN NOT file_name RLIKE r'(?i)\.csv\z' THEN 'not_csv'
         WHEN NOT file_name RLIKE r'\A(?:' || file_pattern || ')' THEN 'name_mismatch'
-        WHEN coalesce(length(file_bytes), 0) = 0 THEN 'empty'
+        WHEN file_size = 0 THEN 'empty'
     END"""
     hashed = checkpointed(
         files.join(broadcast_if_small(sources), "org_name", "left").selectExpr(
@@ -58,7 +58,8 @@ def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> D
             "org_name",
             "file_name",
             "landed_at",
-            f"IF(length(file_bytes) > 0, sha2(file_bytes, 256), NULL) AS {HASH}",
+            "file_size",
+            f"IF(file_size > 0, sha2(file_bytes, 256), NULL) AS {HASH}",
             f"{rejection} AS rejection",
         )
     )
@@ -81,6 +82,7 @@ def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> D
         "org_name",
         "file_name",
         "landed_at",
+        "file_size",
         HASH,
         F.expr(status).alias("status"),
         F.when(passed, F.coalesce("file_uuid", stable_uuid("file", HASH))).alias("file_uuid"),

@@ -82,6 +82,26 @@ def destination_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_local_traffic(lines: DataFrame) -> DataFrame:
+    """Per file and service, the traffic classed as local, and the part that did not go to the visited country.
+
+    A network's code starts with its country. A report that repeats the called country as the visited one
+    makes every international call look local.
+    """
+    local = lines.where(HAS_PAIR).where(destination_class() == "local")
+    abroad = F.expr("NOT startswith(upper(trim(visitor_pmn_code)), called_country_code) AS abroad")
+    return (
+        distinct_lines(local, "file_uuid", "service_type", "volume_charged", abroad)
+        .groupBy("file_uuid", "service_type")
+        .agg(
+            F.count("*").alias("local_lines"),
+            F.count_if("abroad").alias("doubtful_lines"),
+            F.expr("sum(IF(abroad, volume_charged, 0)) AS doubtful_volume"),
+        )
+        .where("doubtful_lines > 0")
+    )
+
+
 def pair_bucket(home: Column, visitor: Column, buckets: int) -> Column:
     """The folder number of a pair. Lines that lack either code share one."""
     return F.when(home.isNotNull() & visitor.isNotNull(), F.pmod(F.hash(home, visitor), F.lit(buckets))).otherwise(-1)

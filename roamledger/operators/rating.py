@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.domain import CLASSED_SERVICES, DESTINATION_CLASSES, ENTRY_LISTS, LINE_PAIR, SERVICES
-from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, deals_in_force, file_pairs
+from roamledger.operators.deal_book import inbound_entry_ids
+from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, covered_pairs, deals_in_force, file_pairs
 from roamledger.operators.lines import check_lines, distinct_lines, with_month
 from roamledger.operators.skew import lookup
 
@@ -112,3 +113,29 @@ def volte_fallbacks(lines: DataFrame, deals: DataFrame) -> DataFrame:
         .groupBy("contract_uuid", "kind", "matched_by")
         .agg(F.sum("line_count").alias("line_count"), F.sum("volume").alias("volume"))
     )
+
+
+def _whole_rate_sheet(deals: DataFrame) -> DataFrame:
+    priced = deals.where("inbound IS NOT NULL")
+    return rate_sheet(covered_pairs(priced, LINE_PAIR), priced)
+
+
+def pricing_gaps(deals: DataFrame) -> DataFrame:
+    """Per deal and kind of traffic, how many covered pairs have no tariff, and how many no default tariff either."""
+    return (
+        _whole_rate_sheet(deals)
+        .groupBy("contract_uuid", *TRAFFIC_KIND)
+        .agg(
+            F.count("*").alias("covered_pairs"),
+            F.expr("count_if(service_uuid IS NULL) AS pairs_without_tariff"),
+            F.expr("count_if(service_uuid IS NULL AND tap_uuid IS NULL) AS pairs_without_price"),
+        )
+        .where("pairs_without_tariff > 0")
+    )
+
+
+def unreachable_entries(deals: DataFrame) -> DataFrame:
+    """The uuids of inbound entries that rating gives to no kind of traffic of any covered pair."""
+    matches = "stack(3, 'iot', service_uuid, 'commitment', commitment_uuid, 'tap', tap_uuid) AS (kind, entry_uuid)"
+    reached = _whole_rate_sheet(deals).selectExpr("contract_uuid", matches).distinct()
+    return inbound_entry_ids(deals).join(reached, reached.columns, "left_anti")

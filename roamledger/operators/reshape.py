@@ -146,15 +146,10 @@ def reports_to_lines(reports: DataFrame, mappings: DataFrame, countries: DataFra
     laid_out = (
         reports.join(broadcast_if_small(mappings_by_source(mappings)), "org_name", "left")
         .withColumn("obstacle", F.expr(obstacle))
-        .withColumns(
-            {
-                "record_count": F.expr("IF(problem IS NULL, size(records) - 1L, 0L)"),
-                "layout": F.when(F.col("obstacle").isNull(), _layout()),
-            }
-        )
+        .withColumn("layout", F.when(F.col("obstacle").isNull(), _layout()))
     )
     groups = numbered_records(laid_out, *about_file, "owner_pmn", "layout").selectExpr(
-        *about_file, "owner_pmn", "CAST(file_row AS BIGINT)", "cells", "inline_outer(IF(file_row > 0, layout, NULL))"
+        *about_file, "owner_pmn", "file_row", "cells", "inline_outer(IF(file_row > 0, layout, NULL))"
     )
     lines = _with_line_values(_with_charges(groups).where("file_row = 0 OR charged"), countries)
     line_id = f"mapping_no * {_LINE_IDS_PER_MAPPING} + file_row AS line_id"

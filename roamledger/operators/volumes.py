@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.domain import ENTRY_LISTS, PAIR, TOLERANCE
+from roamledger.domain import PAIR, TOLERANCE
 from roamledger.functions.months import month_number, utc_month
+from roamledger.operators.deal_book import inbound_entry_ids
 from roamledger.operators.monthly import ENTRY_IDS, by_month
 from roamledger.operators.skew import lookup
 
@@ -56,10 +57,7 @@ def entry_usage(monthly: DataFrame) -> DataFrame:
 def unused_entries(deals: DataFrame, monthly: DataFrame) -> DataFrame:
     """Inbound entries that no stored row points to, and stored ids that their contract does not have."""
     key = ["contract_uuid", "kind", "entry_uuid"]
-    lists = ", ".join(f"'{kind}', array_distinct(inbound.{name}.uuid)" for kind, name in ENTRY_LISTS.items())
-    agreed = deals.selectExpr("contract_uuid", f"stack({len(ENTRY_LISTS)}, {lists}) AS (kind, uuids)").selectExpr(
-        "contract_uuid", "kind", "explode(uuids) AS entry_uuid", "true AS agreed"
-    )
+    agreed = inbound_entry_ids(deals).withColumn("agreed", F.lit(True))
     used = contract_volumes(monthly).where("kind != 'standard'").withColumnRenamed("item", "entry_uuid")
     one_sided = agreed.join(used, key, "full").where("agreed IS NULL OR row_count IS NULL")
     return lookup(one_sided, deals.selectExpr("contract_uuid", "true AS known"), ["contract_uuid"]).selectExpr(

@@ -67,6 +67,11 @@ def deal_balanced_violations(spark: SparkSession, data_dir: str, out_dir: str |
     return _violations(Store(spark, data_dir, out_dir), deal_rules.BALANCED_RULES, "service", "destination", "rule_name")
 
 
+def deal_rejection_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the rejected documents by reason over all rules, to show which mistakes cost most submissions."""
+    return deal_book.rejection_summary(deal_book.validate(_parsed(Store(spark, data_dir, out_dir))))
+
+
 def deal_document_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the submitted documents, store each contract's newest good one typed, and quarantine the bad ones."""
     store = Store(spark, data_dir, out_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.domain import VIEWER_SIDES
-from roamledger.operators import deal_book, deal_periods, deal_rules
+from roamledger.operators import deal_book, deal_periods, deal_rules, rating
 from roamledger.sources.store import Store
 
 DEFAULT_AS_OF = datetime(2025, 11, 15, tzinfo=UTC)
@@ -29,6 +29,16 @@ def deal_rate_card(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store.save("rate_card", deal_book.rate_card(store.read("deals")))
 
 
+def deal_pricing_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show, before any traffic flows, which kinds of traffic each deal leaves to standard terms or unpriced."""
+    return rating.pricing_gaps(Store(spark, data_dir, out_dir).read("deals"))
+
+
+def unreachable_deal_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the entries that can never match, because earlier ones take all their traffic or they fit none."""
+    return rating.unreachable_entries(Store(spark, data_dir, out_dir).read("deals"))
+
+
 def deal_viewer_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each deal in storage form as its client and as its partner see it."""
     store = Store(spark, data_dir, out_dir)

@@ -116,6 +116,40 @@ covered AS (
     WHERE hpmn IS NOT NULL AND vpmn IS NOT NULL
 )"""
 
+_FIRST_MATCHES = f"""{_ENTRIES}, {_COVERED},
+traffic AS (
+    SELECT *, unnest(if(service_type IN ('data', 'voice_mt'), [NULL], ['home', 'local', 'international'])) AS class
+    FROM (SELECT contract_uuid, hpmn, vpmn, unnest(['voice_mo', 'voice_mt', 'sms', 'data', 'volte']) AS service_type
+          FROM covered JOIN deals USING (contract_uuid) WHERE inbound IS NOT NULL)
+),
+offers AS (
+    FROM (SELECT contract_uuid, side_name, 'iot' AS kind, entry_no, e.* FROM tariffs
+          UNION ALL BY NAME SELECT contract_uuid, side_name, 'tap' AS kind, entry_no, e.* FROM defaults
+          UNION ALL BY NAME
+          SELECT contract_uuid, side_name, 'commitment' AS kind, entry_no, e.*, i.service FROM service_rates)
+    WHERE side_name = 'inbound'
+),
+matches AS (
+    SELECT t.*, kind, first(uuid ORDER BY service != service_type, entry_no) AS entry_uuid
+    FROM traffic t LEFT JOIN offers o
+        ON o.contract_uuid = t.contract_uuid AND hpmn IN serving_party AND vpmn IN served_party
+        AND (service = service_type AND (class IS NULL OR destination IN (class, 'all'))
+             OR service = 'data' AND service_type = 'volte')
+    GROUP BY ALL
+)"""
+
+DEAL_PRICING_GAPS = f"""WITH {_FIRST_MATCHES}
+SELECT contract_uuid, service_type, class AS destination_class, count(DISTINCT (hpmn, vpmn)) AS covered_pairs,
+    covered_pairs - count(*) FILTER (kind = 'iot') AS pairs_without_tariff,
+    covered_pairs - count(DISTINCT (hpmn, vpmn)) FILTER (kind IN ('iot', 'tap')) AS pairs_without_price
+FROM matches GROUP BY contract_uuid, service_type, class HAVING pairs_without_tariff > 0"""
+
+UNREACHABLE_DEAL_ENTRIES = f"""WITH {_FIRST_MATCHES}
+SELECT contract_uuid, 'iot' AS kind, unnest(inbound.iot_rates).uuid AS entry_uuid FROM deals
+UNION SELECT contract_uuid, 'commitment', unnest(inbound.commitments).uuid FROM deals
+UNION SELECT contract_uuid, 'tap', unnest(inbound.tap_rates).uuid FROM deals
+EXCEPT SELECT contract_uuid, kind, entry_uuid FROM matches"""
+
 DEAL_COVERAGE_GAPS = f"""WITH {_COVERED}
 SELECT hpmn, vpmn, max(earlier.end_period) AT TIME ZONE 'UTC' AS gap_start, later.start_period AT TIME ZONE 'UTC' AS gap_end
 FROM covered later JOIN covered earlier USING (hpmn, vpmn)

@@ -18,7 +18,7 @@ from roamledger.operators.reshape import LINE_VALUES, reports_to_lines
 from roamledger.operators.skew import lookup, spread
 from roamledger.operators.volumes import VOLUME_KEY, contract_volumes, touched_contract_volumes
 from roamledger.session import checkpointed
-from roamledger.sources.csv_reports import open_reports
+from roamledger.sources.csv_reports import IS_LARGE, open_reports, share_out_large_reports
 from roamledger.sources.landing import landed_files
 from roamledger.sources.store import COMMIT, Store, Transaction
 
@@ -46,6 +46,8 @@ def _parse(store: Store, transaction: Transaction, files: DataFrame, chosen: Dat
     identity = ["file_id", "org_name", "file_name"]
     contents = spread(files).join(chosen.select(*identity, "file_uuid"), identity)
     reports = open_reports(intake.with_source_settings(contents, store.read("feed_sources")))
+    if not chosen.where(IS_LARGE).isEmpty():
+        reports = share_out_large_reports(reports)
     parsed = checkpointed(reports_to_lines(reports, store.read("service_mappings"), store.read("country_names")))
     unusable = parsed.where("file_row = 0 AND obstacle IS NOT NULL")
     transaction.upsert("quarantined_files", unusable.selectExpr("file_id", "obstacle AS reason"), ["file_id"])
@@ -60,6 +62,7 @@ def _load(store: Store, transaction: Transaction, files: DataFrame, chosen: Data
     transaction.upsert("quarantined_report_lines", rejected, ["file_uuid"])
 
     rated = checkpointed(rate_monthly(checked, store.read("deals"), keep))
+    # The file is part of the monthly key and these files have no stored rows, so their upsert only inserts.
     monthly = transaction.append("monthly_usage", rated.where("contract_uuid IS NOT NULL").select(*MONTHLY_COLUMNS))
     transaction.upsert("pairs_without_deal", load_audit.pairs_without_deal(rated), ["file_uuid"])
     return Load(monthly, transaction.upsert("load_audit", load_audit.audit_files(parsed, rated), ["file_uuid"]))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamledger.operators import countries, report_profile, reshape
 from roamledger.operators.intake import with_source_settings
 from roamledger.operators.skew import spread
-from roamledger.sources.csv_reports import named_records, open_reports
+from roamledger.sources.csv_reports import named_records, open_reports, share_out_large_reports
 from roamledger.sources.landing import landed_files
 from roamledger.sources.store import Store
 
@@ -27,7 +27,7 @@ def report_csv_read(
     unreadable = reports.selectExpr("file_id", "explode(array_compact(array(problem))) AS reason")
     with store.transaction() as transaction:
         transaction.upsert("quarantined_files", unreadable, ["file_id"])
-    return named_records(reports)
+    return named_records(share_out_large_reports(reports))
 
 
 def report_header_columns(
@@ -42,7 +42,8 @@ def report_column_types(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Infer each report column's type from the file's first 5,000 records, and count the values that misfit."""
-    return report_profile.column_types(_opened_reports(Store(spark, data_dir, out_dir), landing_dir))
+    reports = _opened_reports(Store(spark, data_dir, out_dir), landing_dir)
+    return report_profile.column_types(share_out_large_reports(reports))
 
 
 def mapping_column_coverage(

@@ -30,6 +30,11 @@ def destination_class_totals(spark: SparkSession, data_dir: str, out_dir: str |
     return lines.destination_totals(Store(spark, data_dir, out_dir).read("usage_lines"))
 
 
+def doubtful_local_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the files whose international calls and messages are rated as local ones."""
+    return lines.doubtful_local_traffic(Store(spark, data_dir, out_dir).read("usage_lines"))
+
+
 def operator_pair_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
     """Write the usage lines by pair of networks, in ``buckets`` sorted folders, and summarise each pair.
 

@@ -118,6 +118,12 @@ DESTINATION_CLASS_TOTALS = f"""WITH {LINES}
 SELECT home_pmn_code, file_type, service_type, destination_class, count(*) AS line_count, sum(volume_charged) AS volume
 FROM lines WHERE destination_class IS NOT NULL GROUP BY ALL"""
 
+DOUBTFUL_LOCAL_TRAFFIC = f"""WITH {LINES}
+SELECT file_uuid, service_type, count(*) AS local_lines,
+    count(*) FILTER (abroad) AS doubtful_lines, sum(volume_charged) FILTER (abroad) AS doubtful_volume
+FROM (SELECT *, left(upper(trim(visitor_pmn_code, ' ')), 3) != called_country_code AS abroad FROM lines)
+WHERE destination_class = 'local' AND reason IS DISTINCT FROM 'no_pair' GROUP BY ALL HAVING doubtful_lines > 0"""
+
 OPERATOR_PAIR_SPLIT = f"""WITH {LINES}
 SELECT if(reason = 'no_pair', NULL, home_pmn_code) AS home_pmn_code,
     if(reason = 'no_pair', NULL, visitor_pmn_code) AS visitor_pmn_code,

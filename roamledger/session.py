@@ -90,5 +90,5 @@ def materialized(rows: DataFrame) -> DataFrame:
     multiplying it takes longer than the job. A written table has its true size.
     """
     folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.hint("rebalance").write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

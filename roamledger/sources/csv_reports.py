@@ -17,6 +17,10 @@ _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 
+# A file above this size would keep one task busy for seconds, so its records are shared out in blocks.
+IS_LARGE = f"file_size > {4 * 1024**2}"
+_RECORDS_PER_BLOCK = 2_000
+
 
 def _raw_fields_sql(record: str) -> str:
     with_quotes = f"regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}')"
@@ -44,7 +48,7 @@ def open_reports(files: DataFrame) -> DataFrame:
 
     ``records`` is the text of the header and of every later record, so that a record's position in it is
     its ``file_row``. ``raw_names`` and ``header`` are the header's names as written and as cleaned.
-    ``problem`` says why the file cannot be read, and is null if it can.
+    ``problem`` says why the file cannot be read; it is null if it can, and ``record_count`` is 0 if not.
     """
     text = F.col("file_bytes").cast("string")
     title_lines = F.greatest("skip_rows", F.lit(0))
@@ -63,18 +67,38 @@ def open_reports(files: DataFrame) -> DataFrame:
         .withColumn("raw_names", F.transform(cells_of("get(records, 0)"), lambda name: F.coalesce(name, F.lit(""))))
         .withColumn("header", clean_header(F.col("raw_names")))
         .withColumn("problem", problem)
-        .drop("file_bytes", "skip_rows", "is_utf8")
+        .selectExpr(
+            "* EXCEPT (file_bytes, skip_rows, is_utf8)",
+            "IF(problem IS NULL, size(records) - 1L, 0L) AS record_count",
+            "0L AS first_row",
+        )
     )
 
 
+def share_out_large_reports(reports: DataFrame) -> DataFrame:
+    """Cut the ``records`` of large files into blocks that start at ``first_row``, and deal these out to all tasks.
+
+    Only the search for record ends then runs in the task that read the file. Other files are not shuffled.
+    """
+    blocks = f"""inline(transform(sequence(0, record_count, {_RECORDS_PER_BLOCK}), start -> named_struct(
+        'first_row', start,
+        'records', transform(sequence(start, least(start + {_RECORDS_PER_BLOCK - 1}, record_count)),
+                             position -> records[position]))))"""
+    large = reports.where(IS_LARGE).selectExpr("* EXCEPT (first_row, records)", blocks)
+    return reports.where(f"NOT {IS_LARGE}").unionByName(large.repartition("file_id", "first_row"))
+
+
 def numbered_records(reports: DataFrame, *kept: str) -> DataFrame:
     """One row per record with its ``file_row`` and ``cells``, and the ``kept`` columns of its file.
 
     Every file, readable or not, also gives a row 0 with null cells, so that none is lost from view.
     """
-    records = F.expr("posexplode(IF(problem IS NULL, records, array(''))) AS (file_row, record)")
-    cells = F.when(F.col("file_row") > 0, cells_of("record"))
-    return reports.select(*kept, records).withColumn("cells", cells).drop("record")
+    return (
+        reports.selectExpr(*kept, "first_row", "posexplode(IF(problem IS NULL, records, array(''))) AS (place, record)")
+        .selectExpr(*kept, "first_row + place AS file_row", "record")
+        .withColumn("cells", F.when(F.col("file_row") > 0, cells_of("record")))
+        .drop("record")
+    )
 
 
 def named_records(reports: DataFrame) -> DataFrame:
@@ -85,5 +109,5 @@ def named_records(reports: DataFrame) -> DataFrame:
     return (
         numbered_records(reports, "file_id", "header", "problem")
         .where("file_row > 0 OR problem IS NOT NULL")
-        .selectExpr("file_id", "CAST(file_row AS BIGINT)", f"{named} AS cells", "problem")
+        .selectExpr("file_id", "file_row", f"{named} AS cells", "problem")
     )

@@ -1,35 +1,37 @@
 """Landing folders: ``<landing_dir>/<org_name>/<file_name>``, one folder per source.
 
-Both readers return the columns of the ``landing_files`` table. Spark does not list files without content or
-with a name that starts with ``.`` or ``_``, so an upload can use such a name until it is complete.
+The readers return the columns of the ``landing_files`` table and ``file_size``. Spark does not list files
+without content or with a name that starts with ``.`` or ``_``, so an upload can use such a name until it is
+complete. A file must not change once it has landed, and must be smaller than 2 GB.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.sources.store import Store
+from roamledger.sources.tables import stream_options, stream_table
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
+_ARCHIVED_SIZE = "coalesce(BIGINT(length(file_bytes)), 0) AS file_size"
 
 
 def landed_files(store: Store, landing_dir: str | None) -> DataFrame:
-    """The files in the landing folders or, without ``landing_dir``, in the ``landing_files`` table."""
-    return read_landing_folders(store.spark, landing_dir) if landing_dir else store.read("landing_files")
+    """The files in the folders of all sources or, without ``landing_dir``, in the ``landing_files`` table."""
+    if landing_dir:
+        return _as_landing_files(store.spark.read.load(landing_dir, **_WHOLE_FILES))
+    return store.read("landing_files").selectExpr("*", _ARCHIVED_SIZE)
 
 
-def read_landing_folders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The files that lie in the folders of all sources now."""
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_landing_files(reader.load(landing_dir))
-
-
-def stream_landing_folders(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files in the folders of all sources as they arrive, oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A transfer may keep a file's old modification time; by default Spark would ignore it after a week.
-    return _as_landing_files(reader.option("maxFileAge", "36500d").load(landing_dir))
+def arriving_files(store: Store, landing_dir: str | None, files_per_batch: int | None) -> DataFrame:
+    """``landed_files`` as a stream, oldest first."""
+    if landing_dir:
+        reader = store.spark.readStream.options(**stream_options(files_per_batch))
+        return _as_landing_files(reader.load(landing_dir, **_WHOLE_FILES))
+    return stream_table(store.spark, store.data_dir, "landing_files", files_per_batch).selectExpr("*", _ARCHIVED_SIZE)
 
 
 def _as_landing_files(files: DataFrame) -> DataFrame:
@@ -40,4 +42,5 @@ def _as_landing_files(files: DataFrame) -> DataFrame:
         F.element_at(steps, -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("file_size"),
     )

@@ -126,6 +126,10 @@ class Store:
             written = transaction.replace(table, rows, **layout)
         return written.result()
 
+    def compact(self, table: str) -> None:
+        """Fold a table's changes into one folder. Reading gets slower with every upsert until this is done."""
+        self.save(table, self.read(table).hint("rebalance"))
+
     def unused_folder(self, table: str) -> str:
         """A name, relative to ``out_dir``, for one write of the next commit."""
         return f"{table}/{COMMIT}={self.commit_number + 1}/write={uuid.uuid4().hex[:12]}"

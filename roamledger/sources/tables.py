@@ -126,12 +126,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
+def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options for a stream of files. By default Spark would ignore one that is a week older than the newest."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream: the rows it has now, then those of every file added to it."""
-    reader = spark.readStream.schema(schema_of(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema_of(table)).options(**stream_options(files_per_batch))
     # Braces make the path a glob, which a stream accepts for a single file as well as for a folder.
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")

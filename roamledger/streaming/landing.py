@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 from roamledger.functions.months import utc_day
 from roamledger.operators.monthly import Keep
 from roamledger.plans.landing import load_new_files, rows_by_content
-from roamledger.sources.landing import stream_landing_folders
+from roamledger.sources.landing import arriving_files
 from roamledger.sources.store import Store, Transaction
-from roamledger.sources.tables import stream_table
 from roamledger.streaming.runner import CATCH_UP, Polling, run_stream
 
 
-def _arriving_files(store: Store, landing_dir: str | None, polling: Polling) -> DataFrame:
-    if landing_dir:
-        return stream_landing_folders(store.spark, landing_dir, polling.files_per_batch)
-    return stream_table(store.spark, store.data_dir, "landing_files", polling.files_per_batch)
-
-
 def landing_watch_stream(
     spark: SparkSession,
     data_dir: str,
@@ -41,7 +34,7 @@ def landing_watch_stream(
         registrations, _ = load_new_files(store, transaction, files, keep)
         transaction.append("watched_files", registrations)
 
-    run_stream(store, "landing_watch", _arriving_files(store, landing_dir, polling), load, polling)
+    run_stream(store, "landing_watch", arriving_files(store, landing_dir, polling.files_per_batch), load, polling)
     return rows_by_content(store.read("monthly_usage"), store.read("watched_files"))
 
 
@@ -53,7 +46,7 @@ def feed_activity(files: DataFrame) -> DataFrame:
     """
     window = ("org_name", "window_start")
     deliveries = (
-        files.selectExpr("org_name", "landed_at", "coalesce(length(file_bytes), 0) AS bytes", "unhex(sha2(file_bytes, 256)) AS hash")
+        files.selectExpr("org_name", "landed_at", "file_size AS bytes", "unhex(sha2(file_bytes, 256)) AS hash")
         .withColumn("week", F.window("landed_at", "7 days", "1 day"))
         .withColumn("window_start", utc_day(F.col("week.start")))
     )
@@ -84,5 +77,6 @@ def stream_feed_activity(
     def upsert(windows: DataFrame, transaction: Transaction) -> None:
         transaction.upsert("feed_activity", windows, ["org_name", "window_start"])
 
-    run_stream(store, "feed_activity", feed_activity(_arriving_files(store, landing_dir, polling)), upsert, polling)
+    files = arriving_files(store, landing_dir, polling.files_per_batch)
+    run_stream(store, "feed_activity", feed_activity(files), upsert, polling)
     return store.read("feed_activity")

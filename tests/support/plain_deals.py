@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import defaultdict
 from datetime import datetime
 
 from tests.support.compare import table_rows
@@ -244,6 +245,23 @@ class PlainDeals:
     def deal_balanced_violations(self):
         return self.findings(balanced_violations, "service", "destination", "rule_name")
 
+    def deal_rejection_summary(self):
+        reasons = defaultdict(set)
+        for error in self.deal_schema_errors():
+            reasons[error["document_id"]].add(("malformed", error["problem"]))
+        for rules in RULES:
+            for violation in getattr(self, f"deal_{rules.__name__}")():
+                reasons[violation["document_id"]].add(("invalid", violation["rule_name"]))
+        for rejection, reason in set().union(*reasons.values()):
+            documents = [number for number, found in reasons.items() if (rejection, reason) in found]
+            yield {
+                "rejection": rejection,
+                "reason": reason,
+                "document_count": len(documents),
+                "only_reason_count": sum(len(reasons[number]) == 1 for number in documents),
+                "example_document_id": min(documents),
+            }
+
     def deal_document_load(self):
         for document in self.documents:
             rejection = "malformed" if document["errors"] else "invalid"

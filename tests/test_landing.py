@@ -17,7 +17,7 @@ from roamledger.streaming.landing import landing_watch_stream
 from roamledger.streaming.runner import Polling
 from tests.support import builders as make
 from tests.support.builders import HOME, VISITOR
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_same_rows, final_plan, values
 from tests.support.stops import stop_after_next_commit, stop_before_writing
 
 HEADER = "Month,Country,Partner,Called,Call Type,Calls - Net,Calls - Billed"
@@ -156,6 +156,20 @@ def test_the_order_of_a_reports_columns_does_not_matter(site):
     assert (lines.count(), lines.distinct().count()) == (2, 1)
 
 
+def test_a_large_report_is_shared_among_tasks_and_keeps_its_record_numbers(site):
+    remark = '"' + "a, b\n" * 30 + '"'
+    records = [f"{calls(number)},{remark}" for number in range(1, 30_001)]
+    site.land(report(*records, header=f"{HEADER},Remark"))
+    site.land(report(*records))
+    site.land(report(calls(1)))
+
+    lines = site.run(landing.landing_to_usage)
+
+    assert values(lines, "file_row", "volume_charged") == [(1, 1.0), *((row, float(row)) for row in range(1, 30_001))]
+    assert values(site.read("quarantined_files"), "reason") == ["long_record"]
+    assert "hashpartitioning(file_id" in final_plan(site.run(reports.report_csv_read))
+
+
 def test_unreadable_files_are_named_and_quarantined(site):
     site.land(report('1,"two\r\n""lines"""', header="A,B"))
     site.land(report("1,2,3", header="A,B"))

@@ -39,6 +39,10 @@ def test_upsert_replaces_all_rows_of_a_key_even_a_null_one(spark, data_dir, out_
         transaction.upsert("notes", names(spark, d=None), ["iso3"])
     assert values(store.read("notes"), "spelling") == ["c", "d"]
 
+    store.compact("notes")
+    (folder,) = store.folders("notes")
+    assert values(spark.read.parquet(folder), "spelling") == ["c", "d"]
+
 
 def test_replacing_a_table_deletes_no_file(spark, data_dir, out_dir):
     store = Store(spark, data_dir, out_dir)
