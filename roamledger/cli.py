@@ -13,7 +13,18 @@ from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from roamledger.plans import attainment, billing, deal_documents, deals, landing, monthly, predictions, reports, usage, volumes
+from roamledger.plans import (
+    attainment,
+    billing,
+    deal_documents,
+    deals,
+    landing,
+    monthly,
+    predictions,
+    reports,
+    usage,
+    volumes,
+)
 from roamledger.session import build_session
 from roamledger.streaming import landing as landing_streams
 from roamledger.streaming import usage as usage_streams

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or exponent notation in ASCII digits. Spark's own cast would also take "1d" and "Infinity".
-DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
@@ -20,15 +20,20 @@ def clean_header(raw_names: Column) -> Column:
     return F.split(F.lower(trimmed), ",")
 
 
-def number_or_zero(cell: Column) -> Column:
-    """The number in a cell, NaN included; 0 for an empty cell and for any other text."""
-    text = F.trim(cell)
-    # Most cells of a wide report hold a plain zero, which needs no pattern match.
-    return F.when(text == "0", 0.0).when(text.rlike(DECIMAL) | (text == "NaN"), text.try_cast("double")).otherwise(0.0)
+def number_or_zero(cell: str) -> Column:
+    """The number in the cell that the SQL expression ``cell`` gives, NaN included; 0 for anything else."""
+    # Most cells of a wide report are empty or a plain zero, and need no pattern match.
+    return F.expr(
+        f"""CASE
+            WHEN coalesce({cell}, '') IN ('', '0') THEN 0D
+            WHEN {cell} RLIKE r'\\A *(?:{DECIMAL}|NaN) *\\z' THEN try_cast({cell} AS DOUBLE)
+            ELSE 0D
+        END"""
+    )
 
 
-def count_or_zero(cell: Column) -> Column:
-    """The whole part of the number in a cell; 0 unless it fits 32 bits."""
+def count_or_zero(cell: str) -> Column:
+    """The whole part of ``number_or_zero``; 0 unless it fits 32 bits."""
     return F.coalesce(number_or_zero(cell).try_cast("int"), F.lit(0))
 
 

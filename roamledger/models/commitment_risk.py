@@ -54,7 +54,7 @@ def commitment_examples(deals: DataFrame, monthly: DataFrame) -> DataFrame:
                 "season": F.month(first_month_from(start)) * F.pi() / 6,
             }
         )
-        .withColumns({"pace": F.expr("greatest(target, 1e-9) / months"), "unseen_share": F.expr("1 - early_months / months")})
+        .selectExpr("*", "greatest(target, 1e-9) / months AS pace", "1 - early_months / months AS unseen_share")
         .select(*ENTRY_KEY, end, "missed", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"))
     )
 

@@ -52,7 +52,8 @@ def _fitted_log_volumes(history: Column, horizon: int) -> Column:
         for _ in range(_REWEIGHTINGS):
             weight = np.nan_to_num(1 / (1 + (residual / tolerance) ** 2))
             weighted = (design * weight[..., None]).transpose(0, 2, 1)
-            fitted = np.linalg.solve(weighted @ design + np.diag(_PENALTIES), weighted @ np.nan_to_num(observed)[..., None])
+            moments = weighted @ np.nan_to_num(observed)[..., None]
+            fitted = np.linalg.solve(weighted @ design + np.diag(_PENALTIES), moments)
             residual = observed - (design @ fitted)[..., 0]
             tolerance = np.maximum(2 * np.nanmedian(np.abs(residual), axis=1, keepdims=True), _LEAST_TOLERANCE)
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.domain import LINE_PAIR, SERVICES
-from roamledger.operators.lines import HAS_PAIR, distinct_lines
+from roamledger.operators.lines import HAS_PAIR
+from roamledger.operators.repeats import count_packed, pack_ids
 from roamledger.session import checkpointed
 
 SHARES = tuple(f"{service}_share" for service in SERVICES)
@@ -22,13 +23,14 @@ _PAIRS_PER_TASK = 1_000_000
 def service_mix(lines: DataFrame, min_lines: int) -> DataFrame:
     """Each pair with at least ``min_lines`` lines of priced services, and each service's share of them."""
     priced = lines.where(HAS_PAIR).where(F.col("service_type").isin(*SERVICES))
+    shares = (
+        (F.expr(f"sum(IF(service_type = '{service}', bit_count(id_bits), 0))") / count_packed()).alias(share)
+        for service, share in zip(SERVICES, SHARES)
+    )
     return (
-        distinct_lines(priced, *LINE_PAIR, "service_type")
+        pack_ids(priced, "line_id", [*LINE_PAIR, "service_type"])
         .groupBy(*LINE_PAIR)
-        .agg(
-            F.count("*").alias("line_count"),
-            *(F.expr(f"count_if(service_type = '{service}') / count(*) AS {service}_share") for service in SERVICES),
-        )
+        .agg(count_packed().alias("line_count"), *shares)
         .where(F.col("line_count") >= min_lines)
     )
 
@@ -61,4 +63,5 @@ def segment_pairs(mix: DataFrame, segments: int) -> DataFrame:
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's number of pairs and their mean mix."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("pair_count"), *(F.avg(name).alias(name) for name in SHARES))
+    means = (F.avg(name).alias(name) for name in SHARES)
+    return segmented.groupBy("segment").agg(F.count("*").alias("pair_count"), *means)

@@ -37,6 +37,10 @@ def volume_commitments(deals: DataFrame) -> DataFrame:
     return commitments.withColumn("target", F.col("entry.volume") * unit_size(F.col("entry.volume_type")))
 
 
+def _totals(usage: DataFrame, *group: str) -> DataFrame:
+    return usage.groupBy(*group).agg(F.sum("volume").alias("volume"), F.sum("row_count").alias("row_count"))
+
+
 def _with_volume(rows: DataFrame, usage: DataFrame, kind: str) -> DataFrame:
     key = ["contract_uuid", _USAGE_ID[kind]]
     totals = usage.groupBy(*key).agg(F.sum("volume").alias("volume"))
@@ -86,9 +90,11 @@ def price_tiers(tariffs: DataFrame) -> DataFrame:
 
 def tier_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """One row per tier, with the tariff's volume, the tier reached and the volume that falls in this tier."""
-    return price_tiers(tariff_volumes(deals, usage)).selectExpr(
-        *ENTRY_KEY, "volume_achieved", "tier_achieved", "posexplode(tier_volumes) AS (tier_no, tier_volume)"
-    ).select(*ENTRY_KEY, "tier_no", "volume_achieved", "tier_achieved", "tier_volume")
+    return (
+        price_tiers(tariff_volumes(deals, usage))
+        .selectExpr("*", "posexplode(tier_volumes) AS (tier_no, tier_volume)")
+        .select(*ENTRY_KEY, "tier_no", "volume_achieved", "tier_achieved", "tier_volume")
+    )
 
 
 def tiered_charges(deals: DataFrame, usage: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def tiered_charges(deals: DataFrame, usage: DataFrame) -> DataFrame:
 def financial_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """The value of the traffic under each financial commitment, at its own rates, and whether that meets it."""
     key = ["contract_uuid", "commitment_uuid"]
-    totals = usage.groupBy(*key, "service_type").agg(F.sum("volume").alias("volume"), F.sum("row_count").alias("row_count"))
+    totals = _totals(usage, *key, "service_type")
     service_rate = """coalesce(
         get(entry.service_rates, CAST(array_position(entry.service_rates.service, service_type) AS INT) - 1),
         IF(service_type = 'volte',
@@ -132,9 +138,8 @@ def volume_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
         .withColumn("volume_achieved", F.col("volume") / unit_size(F.col("entry.volume_type")))
         .withColumn("met", F.expr("volume_achieved >= entry.volume"))
         .withColumn("shortfall_charge", F.when(F.col("met"), 0.0).otherwise(shortfall))
-        .selectExpr(
-            *ENTRY_KEY, "entry.volume AS committed_volume", "entry.volume_type", "volume_achieved", "met", "shortfall_charge"
-        )
+        .withColumn("committed_volume", F.col("entry.volume"))
+        .select(*ENTRY_KEY, "committed_volume", "entry.volume_type", "volume_achieved", "met", "shortfall_charge")
     )
 
 
@@ -204,9 +209,7 @@ def burn_up(deals: DataFrame, monthly: DataFrame) -> DataFrame:
 def discount_savings(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """Per contract, what the traffic with both a negotiated and a default price costs at each, and the saving."""
     one_currency = deals.where("inbound.currency_code = inbound.tap_rate_currency_code")
-    totals = usage.groupBy("contract_uuid", "service_uuid", "tap_uuid").agg(
-        F.sum("volume").alias("volume"), F.sum("row_count").alias("row_count")
-    )
+    totals = _totals(usage, "contract_uuid", "service_uuid", "tap_uuid")
     negotiated = (
         price_tiers(tariff_volumes(one_currency, usage))
         .groupBy("contract_uuid", "service_uuid", "currency_code")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from roamledger.domain import LINE_PAIR, SERVICES, TOLERANCE
 from roamledger.functions.text import sql_list
 from roamledger.functions.units import settled
-from roamledger.operators.lines import HAS_PAIR, distinct_lines, placed
+from roamledger.operators.lines import HAS_PAIR, placed
+from roamledger.operators.repeats import distinct_lines
 
 REPORTING_SIDES = ("home", "visiting")
 
@@ -76,9 +77,8 @@ def top_partners(lines: DataFrame, count: int) -> DataFrame:
         charges.withColumn("partner_rank", F.row_number().over(costliest_first))
         .where(F.col("partner_rank") <= count)
         .join(totals, payer)
-        .selectExpr(
-            *payer, "partner_rank", "visitor_pmn_code", "charge", f"IF(total < {TOLERANCE}, NULL, charge / total) AS charge_share"
-        )
+        .withColumn("charge_share", F.expr(f"IF(total < {TOLERANCE}, NULL, charge / total)"))
+        .select(*payer, "partner_rank", "visitor_pmn_code", "charge", "charge_share")
     )
 
 
@@ -108,11 +108,12 @@ def partner_statements(lines: DataFrame) -> DataFrame:
     """What each partner owes a visited network per month and currency, with one column per service."""
     statement = ("visitor_pmn_code", "home_pmn_code", "usage_month", "currency_code")
     claims = placed(lines.where("file_type = 'visiting'"))
+    per_service = (f"sum(IF(service_type = '{name}', charge_excluding_tax, 0)) AS {name}_charge" for name in SERVICES)
     return (
         distinct_lines(claims, *statement, "service_type", "charge_excluding_tax", "charge_including_tax")
         .groupBy(*statement)
         .agg(
-            *(F.expr(f"sum(IF(service_type = '{name}', charge_excluding_tax, 0)) AS {name}_charge") for name in SERVICES),
+            *map(F.expr, per_service),
             F.expr(f"sum(IF(service_type IN ({sql_list(SERVICES)}), 0, charge_excluding_tax)) AS other_charge"),
             F.sum("charge_including_tax").alias("total_including_tax"),
         )

@@ -162,10 +162,11 @@ def match_country_names(names: DataFrame, countries: DataFrame) -> DataFrame:
     known = _with_name_forms(countries)
     wanted = checkpointed(_with_name_forms(names.withColumn("spelling", F.lower(F.trim("country")))))
     same_form = forms(wanted, "country", 0).join(broadcast_if_small(forms(known, "iso3", 1)), ["rule_no", "form"])
+    compass_words = f"array({sql_list(COMPASS_WORDS)})"
     typos = (
         near_spellings(wanted.selectExpr("country", "core AS text"), known.selectExpr("core AS spelling", "iso3"))
         .where(f"distance > 0 AND distance * {_CHARACTERS_PER_EDIT} <= least(length(text), length(spelling))")
-        .where(f"forall(array({sql_list(COMPASS_WORDS)}), word -> contains(spelling, word) OR NOT contains(text, word))")
+        .where(f"forall({compass_words}, word -> contains(spelling, word) OR NOT contains(text, word))")
         .selectExpr("country", f"{len(_RULES)} + distance AS rule_no", "iso3")
     )
     candidates = same_form.drop("form").unionByName(typos)

@@ -150,7 +150,8 @@ def to_storage_form(deals: DataFrame, is_client: Column) -> DataFrame:
 
 def _sides(deals: DataFrame) -> DataFrame:
     named = ", ".join(f"'{name}', {name}" for name in SIDES)
-    return deals.selectExpr("contract_uuid", f"stack({len(SIDES)}, {named}) AS (side_name, side)").where("side IS NOT NULL")
+    sides = deals.selectExpr("contract_uuid", f"stack({len(SIDES)}, {named}) AS (side_name, side)")
+    return sides.where("side IS NOT NULL")
 
 
 def service_destinations(deals: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def service_destinations(deals: DataFrame) -> DataFrame:
     return (
         _sides(deals)
         .selectExpr("*", f"explode({SIDE_SERVICES}) AS service")
-        .selectExpr("contract_uuid", "side_name", "service", f"stack({len(DESTINATION_LISTS)}, {lists}) AS (kind, destinations)")
+        .selectExpr("*", f"stack({len(DESTINATION_LISTS)}, {lists}) AS (kind, destinations)")
         .where("size(destinations) > 0")
         .select("contract_uuid", "side_name", "kind", "service", "destinations")
     )
@@ -172,7 +173,8 @@ def rate_card(deals: DataFrame) -> DataFrame:
         terms = ", ".join(f"'{field}', item.{prefix}{field}" for field in ("rate", "rate_unit", "rate_type"))
         price = f"""named_struct('kind', '{kind}', 'entry_no', entry_no, 'item_no', item_no,
             'service', {service}, 'destination', entry.destination, 'terms', named_struct({terms}))"""
-        return f"flatten(transform(side.{entries}, (entry, entry_no) -> transform({items}, (item, item_no) -> {price})))"
+        of_entry = f"transform({items}, (item, item_no) -> {price})"
+        return f"flatten(transform(side.{entries}, (entry, entry_no) -> {of_entry}))"
 
     all_prices = (
         prices("tier", "iot_rates", "entry.tiers"),

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from roamledger.domain import LINE_PAIR, PAIR
 from roamledger.functions.months import utc_midnight
-from roamledger.operators.lines import HAS_PAIR, distinct_lines, placed, with_month
+from roamledger.operators.lines import HAS_PAIR, placed, with_month
+from roamledger.operators.repeats import count_packed, distinct_lines, pack_ids, unpack_ids
 from roamledger.operators.skew import lookup
+from roamledger.session import checkpointed
 
 FILE_PAIR = ("file_uuid", *LINE_PAIR)
 PAIR_MONTH = (*LINE_PAIR, "lookup_month")
@@ -57,34 +59,32 @@ def file_pairs(dated_lines: DataFrame) -> DataFrame:
 
 def pair_deals(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """The deal of every pair in every file, with the numbers of candidates and of lines."""
-    groups = (
-        with_month(lines.where(HAS_PAIR))
+    groups = checkpointed(
+        with_month(pack_ids(lines.where(HAS_PAIR), "line_id", [*FILE_PAIR, "call_month"]))
         .groupBy(*FILE_PAIR)
-        .agg(F.max("usage_month").alias("lookup_month"), F.count_distinct("line_id").alias("line_count"))
+        .agg(F.max("usage_month").alias("lookup_month"), count_packed().alias("line_count"))
     )
     return with_deal_in_force(groups, deals).selectExpr(
         *FILE_PAIR, "lookup_month", "contract_uuid", "coalesce(candidate_count, 0) AS candidate_count", "line_count"
     )
 
 
+def _ever_covered(deals: DataFrame) -> DataFrame:
+    """The pairs that some deal covers at any time, ``this_way`` or only the other way round."""
+    both_ways = f"stack(2, hpmn, vpmn, true, vpmn, hpmn, false) AS ({', '.join(LINE_PAIR)}, this_way)"
+    return covered_pairs(deals).selectExpr(both_ways).groupBy(*LINE_PAIR).agg(F.bool_or("this_way").alias("this_way"))
+
+
 def uncovered_traffic(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """The traffic that gets no deal, by pair and currency, with the reason."""
+    reason = """CASE
+        WHEN lookup_month IS NULL THEN 'no_month'
+        WHEN this_way THEN 'out_of_period'
+        WHEN NOT this_way THEN 'reverse_only'
+        ELSE 'no_deal'
+    END"""
     uncovered = with_deal_in_force(file_pairs(with_month(lines)), deals).where("contract_uuid IS NULL")
-    both_ways = """inline(array(
-        named_struct('home_pmn_code', hpmn, 'visitor_pmn_code', vpmn, 'this_way', true),
-        named_struct('home_pmn_code', vpmn, 'visitor_pmn_code', hpmn, 'this_way', false)))"""
-    ever_covered = (
-        covered_pairs(deals).selectExpr(both_ways).groupBy(*LINE_PAIR).agg(F.bool_or("this_way").alias("this_way"))
-    )
-    reasons = lookup(uncovered, ever_covered, LINE_PAIR).selectExpr(
-        *FILE_PAIR,
-        """CASE
-            WHEN lookup_month IS NULL THEN 'no_month'
-            WHEN this_way THEN 'out_of_period'
-            WHEN NOT this_way THEN 'reverse_only'
-            ELSE 'no_deal'
-        END AS reason""",
-    )
+    reasons = lookup(uncovered, _ever_covered(deals), LINE_PAIR).selectExpr(*FILE_PAIR, f"{reason} AS reason")
     group = (*LINE_PAIR, "currency_code", "reason")
     return (
         distinct_lines(lookup(lines, reasons, FILE_PAIR, "inner"), *group, "file_uuid", "charge_excluding_tax")
@@ -99,24 +99,24 @@ def uncovered_traffic(lines: DataFrame, deals: DataFrame) -> DataFrame:
 
 def late_line_mismatches(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """The lines that get their file's deal although another deal, or none, was in force in their own month."""
-    dated = placed(lines)
-    own_month = (*LINE_PAIR, "usage_month")
+    own_month = (*FILE_PAIR, "usage_month")
+    packed = checkpointed(placed(pack_ids(lines, "line_id", [*FILE_PAIR, "call_month"])))
     # A partition of this window has one row per calendar month.
-    file_months = (
-        dated.select("file_uuid", *own_month)
+    late_months = (
+        packed.select(*own_month)
         .distinct()
         .withColumn("lookup_month", F.max("usage_month").over(Window.partitionBy(*FILE_PAIR)))
         .where("usage_month < lookup_month")
     )
-    asked = file_months.selectExpr("*", "explode(array(usage_month, lookup_month)) AS asked_month")
+    asked = late_months.selectExpr("*", "explode(array(usage_month, lookup_month)) AS asked_month")
     mismatches = (
         with_deal_in_force(asked, deals, (*LINE_PAIR, "asked_month"))
-        .groupBy(*file_months.columns)
+        .groupBy(*late_months.columns)
         .agg(
             F.expr("max(IF(asked_month = usage_month, contract_uuid, NULL)) AS own_contract_uuid"),
             F.expr("max(IF(asked_month = lookup_month, contract_uuid, NULL)) AS file_contract_uuid"),
         )
         .where("NOT own_contract_uuid <=> file_contract_uuid")
     )
-    late = lookup(dated, mismatches, ["file_uuid", *own_month], "inner")
-    return distinct_lines(late, "usage_month", "lookup_month", "own_contract_uuid", "file_contract_uuid")
+    late = unpack_ids(lookup(packed, mismatches, own_month, "inner"), "line_id")
+    return late.select("line_id", "usage_month", "lookup_month", "own_contract_uuid", "file_contract_uuid")

@@ -62,7 +62,9 @@ def period_overlaps(deals: DataFrame) -> DataFrame:
 
 
 def _starts_with_ends(deals: DataFrame) -> DataFrame:
-    return covered_pairs(deals).selectExpr(*PAIR, "unix_micros(start_period) AS instant", "unix_micros(end_period) AS value")
+    """Per pair, each deal's start as an ``instant`` and its end as the ``value``, for ``running``."""
+    pairs = covered_pairs(deals)
+    return pairs.selectExpr(*PAIR, "unix_micros(start_period) AS instant", "unix_micros(end_period) AS value")
 
 
 def coverage_gaps(deals: DataFrame) -> DataFrame:
@@ -80,12 +82,14 @@ def expiry_alerts(deals: DataFrame, as_of: datetime, notice: timedelta) -> DataF
     stage = F.when(start > as_of, "awaiting_start").when(end < as_of, "finished").otherwise("live")
     finishing = (start <= as_of) & end.between(as_of, as_of + notice)
 
-    day_after = covered_pairs(deals.where(finishing)).selectExpr(
+    just_after = covered_pairs(deals.where(finishing)).selectExpr(
         "contract_uuid", *PAIR, f"unix_micros(end_period) + {MICROS_PER_SECOND} AS instant"
     )
-    events = _starts_with_ends(deals.where(end >= as_of)).unionByName(day_after.drop("contract_uuid"), allowMissingColumns=True)
+    # A pair is covered at an instant if the latest end among the deals started by then is no earlier.
+    starts = _starts_with_ends(deals.where(end >= as_of))
+    events = starts.unionByName(just_after.drop("contract_uuid"), allowMissingColumns=True)
     at_risk = (
-        lookup(day_after, running(events, PAIR, "max"), [*PAIR, "instant"])
+        lookup(just_after, running(events, PAIR, "max"), [*PAIR, "instant"])
         .groupBy("contract_uuid")
         .agg(F.expr("count_if(so_far < instant) AS pairs_at_risk"))
     )
@@ -98,12 +102,13 @@ def expiry_alerts(deals: DataFrame, as_of: datetime, notice: timedelta) -> DataF
 
 
 def _renewal_places(deals: DataFrame) -> DataFrame:
-    """Number the starts of deals between the same ``parties``; a deal can be renewed from ``place`` + 1 to ``reach``."""
+    """Number the starts of the same ``parties``' deals; a deal can be renewed from ``place`` + 1 to ``reach``."""
     lists = ", ".join(f"sort_array(array_distinct(array_compact({codes})))" for codes in ("home_pmns", "visitor_pmns"))
+    last_chance = f"unix_micros(end_period) + {_RENEWAL_GRACE_MICROS}"
     events = deals.selectExpr(
         "contract_uuid",
         f"unhex(sha2(to_json(array({lists})), 256)) AS parties",
-        f"stack(2, unix_micros(start_period), 1, unix_micros(end_period) + {_RENEWAL_GRACE_MICROS}, 0) AS (instant, value)",
+        f"stack(2, unix_micros(start_period), 1, {last_chance}, 0) AS (instant, value)",
     )
     return (
         lookup(events, running(events, ["parties"], "sum"), ["parties", "instant"])
@@ -123,7 +128,8 @@ def predecessors(deals: DataFrame) -> DataFrame:
     offers = (
         places.where("reach > place")
         .selectExpr("*", "explode(sequence(0, length(bin(reach - place)) - 1)) AS level")
-        .selectExpr("*", "shiftright(place, level) + 1 AS first_block", "shiftright(reach + 1, level) - 1 AS last_block")
+        .selectExpr("*", "shiftright(place, level) + 1 AS first_block")
+        .selectExpr("*", "shiftright(reach + 1, level) - 1 AS last_block")
         .where("first_block <= last_block")
         .selectExpr("*", "explode(array_distinct(array(first_block, last_block))) AS block")
         .groupBy("parties", "level", "block")
@@ -153,7 +159,8 @@ def renewal_chains(deals: DataFrame) -> DataFrame:
             "coalesce(steps, 0) AS renewal_no",
         )
     )
-    return lookup(chains, deals.selectExpr("contract_uuid AS root_uuid", "start_period AS partners_since"), ["root_uuid"])
+    starts = deals.selectExpr("contract_uuid AS root_uuid", "start_period AS partners_since")
+    return lookup(chains, starts, ["root_uuid"])
 
 
 def operator_groups(deals: DataFrame) -> DataFrame:

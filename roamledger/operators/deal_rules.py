@@ -44,7 +44,7 @@ def rule(name: str, broken: str, at: str | None = None, **details: str) -> Check
 
 def all_of(*checks: Check) -> Check:
     """The findings of several checks."""
-    return lambda path: f"concat({', '.join(check(path) for check in checks)})"
+    return lambda path: f"flatten(array({', '.join(check(path) for check in checks)}))"
 
 
 def each(items: str, name: str, *checks: Check) -> Check:
@@ -135,7 +135,8 @@ SIDE_SERVICES = """array_distinct(concat(
 DESTINATION_LISTS = {
     # A later "all" is spelled out, so it clashes with an earlier "home". A first "all" stays as it is.
     "iot": f"""flatten(transform(filter(side.iot_rates, entry -> entry.service = service), (entry, entry_no) ->
-        IF(entry_no > 0 AND entry.destination = 'all', array({sql_list(DESTINATION_CLASSES)}), array(entry.destination))))""",
+        IF(entry_no > 0 AND entry.destination = 'all',
+           array({sql_list(DESTINATION_CLASSES)}), array(entry.destination))))""",
     "commitment": """flatten(transform(side.commitments, entry ->
         array_repeat(entry.destination, size(filter(entry.service_rates, rate -> rate.service = service)))))""",
     "tap": "filter(side.tap_rates, entry -> entry.service = service).destination",
@@ -143,16 +144,18 @@ DESTINATION_LISTS = {
 
 
 def _destination_rules(kind: str) -> Check:
+    """The rules for the destinations ``listed`` for a service by one kind of entry; ``priced`` are its tariffs'."""
     about = {"side_name": _SIDE_NAME, "service": "service", "kind": f"'{kind}'"}
     if kind == "iot":
         return rule("repeated_destination", "size(array_distinct(priced)) < size(priced)", **about)
+    unpriced = "array_except(listed, priced || array('all'))"
     return each_value(
         f"array({DESTINATION_LISTS[kind]})",
         "listed",
         rule("repeated_destination", "size(array_distinct(listed)) < size(listed)", **about),
         rule("all_with_others", "size(listed) > 1 AND array_contains(listed, 'all')", **about),
         rule("no_iot_service", "size(listed) > 0 AND size(priced) = 0", **about),
-        rule("no_iot_destination", "size(priced) > 0 AND size(array_except(listed, priced || array('all'))) > 0", **about),
+        rule("no_iot_destination", f"size(priced) > 0 AND size({unpriced}) > 0", **about),
     )
 
 
@@ -188,7 +191,8 @@ def _balanced(side: str) -> str:
 
 def _balanced_price(entries: str) -> str:
     """SQL for the balanced price that stands for ``traffic`` in a list of entries: the last one, or null."""
-    matching = f"filter({entries}, entry -> entry.service = traffic.service AND entry.destination = traffic.destination)"
+    same_traffic = "entry.service = traffic.service AND entry.destination = traffic.destination"
+    matching = f"filter({entries}, entry -> {same_traffic})"
     price = "struct(entry.balanced_rate, entry.balanced_rate_unit, entry.balanced_rate_type)"
     return f"try_element_at(transform({matching}, entry -> {price}), -1)"
 
@@ -204,7 +208,11 @@ _TRAFFIC = {"service": "traffic.service", "destination": "traffic.destination"}
 
 BALANCED_RULES = all_of(
     each_side(
-        each_value(_balanced("side"), "traffic", rule("balanced_in_unilateral", "laterality = 'unilateral'", **_TRAFFIC))
+        each_value(
+            _balanced("side"),
+            "traffic",
+            rule("balanced_in_unilateral", "laterality = 'unilateral'", **_TRAFFIC),
+        )
     ),
     each_value(
         _COMPARED_COUPLE,

@@ -1,5 +1,6 @@
 """Deal documents with what has been achieved written into their inbound entries."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,75 +8,82 @@ from pyspark.sql import functions as F
 
 from roamledger.operators import attainment
 from roamledger.operators.attainment import ENTRY_KEY
-from roamledger.sources.deal_model import COMMITMENT, DEFAULT_TARIFF, TARIFF, TIER, Record
 
 
-def _extended(record: Record, value: str, **added: str) -> str:
-    """SQL for the struct ``value`` with all its fields and then the ``added`` ones."""
-    fields = {field.name: f"{value}.{field.name}" for field in record.fields} | added
-    return "named_struct(" + ", ".join(f"'{name}', {content}" for name, content in fields.items()) + ")"
+def _results_per_deal(deals: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each deal's ``results``: one per inbound entry, so no more than it has entries, in the order of its lists."""
 
+    def of_list(entries: str, results: DataFrame, *columns: str) -> DataFrame:
+        return results.selectExpr(f"'{entries}' AS entries", *ENTRY_KEY, *columns)
 
-def _with_results(entries: str, record: Record, *copied: str, **added: str) -> Column:
-    entry = _extended(record, "entry", **{name: f"result.{name}" for name in copied}, **added)
-    results = f"coalesce(filter(results, result -> result.entries = '{entries}'), array())"
-    return F.expr(f"zip_with(inbound.{entries}, {results}, (entry, result) -> {entry})")
-
-
-def enhance(deals: DataFrame, usage: DataFrame) -> DataFrame:
-    """Every deal with all its fields, and with the results of ``attainment`` added to each inbound entry and tier."""
+    tariffs = attainment.price_tiers(attainment.tariff_volumes(deals, usage))
+    measured = "IF(tier_achieved IS NULL, NULL, volume_achieved) AS volume_achieved"
     results = (
-        attainment.price_tiers(attainment.tariff_volumes(deals, usage)).selectExpr(
-            "'iot_rates' AS entries",
-            *ENTRY_KEY,
-            "IF(tier_achieved IS NULL, NULL, volume_achieved) AS volume_achieved",
-            "tier_achieved",
-            "tier_volumes",
-            "charge",
-        ),
-        attainment.financial_attainment(deals, usage).selectExpr("'commitments' AS entries", *ENTRY_KEY, "amount_achieved", "met"),
-        attainment.volume_attainment(deals, usage).selectExpr("'commitments' AS entries", *ENTRY_KEY, "volume_achieved", "met"),
-        attainment.tap_charges(deals, usage).selectExpr(
-            "'tap_rates' AS entries", *ENTRY_KEY, "volume AS volume_achieved", "chargeable", "paid"
-        ),
+        of_list("iot_rates", tariffs, measured, "tier_achieved", "tier_volumes", "charge"),
+        of_list("commitments", attainment.financial_attainment(deals, usage), "amount_achieved", "met"),
+        of_list("commitments", attainment.volume_attainment(deals, usage), "volume_achieved", "met"),
+        of_list("tap_rates", attainment.tap_charges(deals, usage), "volume AS volume_achieved", "chargeable", "paid"),
     )
-    # Every entry has exactly one result, so this list is as long as the deal's own and lines up with them.
-    per_deal = (
+    return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
         .groupBy("contract_uuid")
         .agg(F.expr("sort_array(collect_list(struct(* EXCEPT (contract_uuid)))) AS results"))
     )
-    tier = _extended(
-        TIER, "tier", tier_achieved="tier_no = result.tier_achieved", tier_achieved_volume="result.tier_volumes[tier_no]"
-    )
-    tiers = f"transform(entry.tiers, (tier, tier_no) -> {tier})"
+
+
+def _with_fields(entry: Column, result: Column, *names: str) -> Column:
+    for name in names:
+        entry = entry.withField(name, result[name])
+    return entry
+
+
+def _enhanced_tariff(entry: Column, result: Column) -> Column:
+    def enhanced_tier(tier: Column, tier_no: Column) -> Column:
+        flagged = tier.withField("tier_achieved", tier_no == result["tier_achieved"])
+        return flagged.withField("tier_achieved_volume", result["tier_volumes"][tier_no])
+
+    with_tiers = entry.withField("tiers", F.transform(entry["tiers"], enhanced_tier))
+    return _with_fields(with_tiers, result, "volume_achieved", "tier_achieved", "charge")
+
+
+def _enhanced_commitment(entry: Column, result: Column) -> Column:
+    return _with_fields(entry, result, "amount_achieved", "volume_achieved", "met")
+
+
+def _enhanced_default_tariff(entry: Column, result: Column) -> Column:
+    return _with_fields(entry, result, "volume_achieved", "chargeable", "paid")
+
+
+def _enhanced_list(entries: str, enhanced_entry: Callable[[Column, Column], Column]) -> Column:
+    results = F.expr(f"coalesce(filter(results, result -> result.entries = '{entries}'), array())")
+    return F.zip_with(f"inbound.{entries}", results, enhanced_entry)
+
+
+def enhance(deals: DataFrame, usage: DataFrame) -> DataFrame:
+    """Every deal with all its fields, and with the results of ``attainment`` added to each inbound entry and tier."""
     inbound = (
         F.col("inbound")
-        .withField("iot_rates", _with_results("iot_rates", TARIFF, "volume_achieved", "tier_achieved", "charge", tiers=tiers))
-        .withField("commitments", _with_results("commitments", COMMITMENT, "amount_achieved", "volume_achieved", "met"))
-        .withField("tap_rates", _with_results("tap_rates", DEFAULT_TARIFF, "volume_achieved", "chargeable", "paid"))
+        .withField("iot_rates", _enhanced_list("iot_rates", _enhanced_tariff))
+        .withField("commitments", _enhanced_list("commitments", _enhanced_commitment))
+        .withField("tap_rates", _enhanced_list("tap_rates", _enhanced_default_tariff))
     )
-    return deals.join(per_deal, "contract_uuid", "left").withColumn("inbound", inbound).drop("results")
+    with_results = deals.join(_results_per_deal(deals, usage), "contract_uuid", "left")
+    return with_results.withColumn("inbound", inbound).drop("results")
 
 
 def entry_results(enhanced: DataFrame) -> DataFrame:
     """The results in enhanced deals as one flat row per inbound entry."""
-    blank = dict.fromkeys(("kind", "achieved", "tier_achieved", "met", "chargeable", "paid"), "NULL")
+    columns = ("kind", "entry_no", "entry_uuid", "achieved", "tier_achieved", "met", "chargeable", "paid")
 
-    def rows(entries: str, **values: str) -> str:
-        fields = ", ".join(f"'{name}', {value}" for name, value in (blank | values).items())
-        return f"transform(inbound.{entries}, (entry, no) -> named_struct('entry_no', no, 'entry_uuid', entry.uuid, {fields}))"
+    def flat(entries: str, *copied: str, **values: str) -> str:
+        values |= {"entry_no": "entry_no", "entry_uuid": "entry.uuid"} | {name: f"entry.{name}" for name in copied}
+        fields = ", ".join(f"'{name}', {values.get(name, 'NULL')}" for name in columns)
+        return f"transform(inbound.{entries}, (entry, entry_no) -> named_struct({fields}))"
 
+    volume, amount = "entry.volume_achieved", "entry.amount_achieved"
     lists = (
-        rows("iot_rates", kind="'iot'", achieved="entry.volume_achieved", tier_achieved="entry.tier_achieved"),
-        rows(
-            "commitments",
-            kind="entry.commitment_type",
-            achieved="coalesce(entry.amount_achieved, entry.volume_achieved)",
-            met="entry.met",
-        ),
-        rows("tap_rates", kind="'tap'", achieved="entry.volume_achieved", chargeable="entry.chargeable", paid="entry.paid"),
-    )
-    return enhanced.selectExpr("contract_uuid", f"inline(concat({', '.join(lists)}))").select(
-        "contract_uuid", "kind", "entry_no", "entry_uuid", "achieved", "tier_achieved", "met", "chargeable", "paid"
+        flat("iot_rates", "tier_achieved", kind="'iot'", achieved=volume),
+        flat("commitments", "met", kind="entry.commitment_type", achieved=f"coalesce({amount}, {volume})"),
+        flat("tap_rates", "chargeable", "paid", kind="'tap'", achieved=volume),
     )
+    return enhanced.selectExpr("contract_uuid", f"inline(concat({', '.join(lists)}))")

@@ -9,6 +9,8 @@ from roamledger.session import checkpointed
 
 HASH = "sha_256_hash"
 
+_FIRST_KNOWN_COPY = "status = 'known' AND first_copy"
+
 
 def with_source_settings(files: DataFrame, sources: DataFrame) -> DataFrame:
     """The files of known sources, with ``skip_rows`` and what their name says: owner, short code and role."""
@@ -95,9 +97,19 @@ def new_registrations(screened: DataFrame) -> DataFrame:
     return screened.where("status = 'new'").selectExpr("file_uuid", HASH, "landed_at AS uploaded_at", "org_name")
 
 
+def _registrations_with_rows(known: DataFrame, registry: DataFrame, monthly: DataFrame) -> DataFrame:
+    registrations = lookup(registry, known.select(HASH), [HASH], "left_semi")
+    return registrations.join(monthly.select("file_uuid").distinct(), "file_uuid", "left_semi")
+
+
 def registered_but_not_stored(screened: DataFrame, registry: DataFrame, monthly: DataFrame) -> DataFrame:
     """The first copy of every known content that has no monthly row under any of its registrations."""
-    known = screened.where("status = 'known' AND first_copy")
-    registrations = lookup(registry, known.select(HASH), [HASH], "left_semi")
-    stored = registrations.join(monthly.select("file_uuid").distinct(), "file_uuid", "left_semi")
-    return known.join(stored.select(HASH).distinct(), HASH, "left_anti")
+    known = screened.where(_FIRST_KNOWN_COPY)
+    return known.join(_registrations_with_rows(known, registry, monthly).select(HASH).distinct(), HASH, "left_anti")
+
+
+def registered_and_stored(screened: DataFrame, registry: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The first copy of every known content with monthly rows, under its earliest registration that has any."""
+    known = screened.where(_FIRST_KNOWN_COPY)
+    stored = resolve_hashes(_registrations_with_rows(known, registry, monthly))
+    return known.drop("file_uuid").join(stored.select(HASH, "file_uuid"), HASH)

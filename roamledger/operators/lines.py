@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roamledger.domain import CLASSED_SERVICES, LINE_PAIR
 from roamledger.functions.months import month_format, parse_month
 from roamledger.functions.text import sql_list
+from roamledger.operators.repeats import count_packed, distinct_lines, pack_ids
 from roamledger.operators.skew import evaluated_once
 
 HAS_PAIR = "home_pmn_code IS NOT NULL AND visitor_pmn_code IS NOT NULL"
@@ -15,15 +16,6 @@ IS_CLASSED = f"service_type IN ({sql_list(CLASSED_SERVICES)})"
 _COUNTRY_CODE = r"\p{Lu}{3}"
 
 
-def distinct_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each line once, with ``line_id`` and the given columns only.
-
-    Rows with the same ``line_id`` are copies, so a DISTINCT over the needed columns is enough. Unlike
-    ``dropDuplicates`` it is a hash aggregation, and it folds a flood of copies before the shuffle.
-    """
-    return lines.select("line_id", *columns).distinct()
-
-
 def with_month(lines: DataFrame) -> DataFrame:
     """Add ``usage_month``, null where ``call_month`` cannot be read."""
     return lines.withColumn("usage_month", parse_month(F.col("call_month")))
@@ -65,8 +57,9 @@ def month_spellings(lines: DataFrame) -> DataFrame:
     """Each way in which a month is written, with its notation, its meaning and the number of lines."""
     text = F.col("call_month")
     return (
-        lines.groupBy("call_month")
-        .agg(F.count_distinct("line_id").alias("line_count"))
+        pack_ids(lines, "line_id", ["call_month"])
+        .groupBy("call_month")
+        .agg(count_packed().alias("line_count"))
         .select(text, month_format(text).alias("month_format"), parse_month(text).alias("usage_month"), "line_count")
     )
 

@@ -20,7 +20,9 @@ def audit_files(parsed: DataFrame, rated: DataFrame) -> DataFrame:
 
     ``parsed`` comes from ``reports_to_lines`` and ``rated`` from ``rate_monthly``.
     """
-    files = parsed.groupBy("file_id", "file_uuid", "obstacle", "record_count").agg(F.expr("count_if(file_row > 0) AS line_count"))
+    files = parsed.groupBy("file_id", "file_uuid", "obstacle", "record_count").agg(
+        F.expr("count_if(file_row > 0) AS line_count")
+    )
     fates = rated.groupBy("file_uuid").agg(
         F.expr("sum(IF(contract_uuid IS NULL, accepted_lines, 0)) AS without_deal"),
         F.expr("sum(IF(contract_uuid IS NULL, 0, accepted_lines - 1)) AS overwritten"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.operators.skew import lookup
+from roamledger.operators.skew import broadcast_if_small, lookup
 from roamledger.session import materialized
 
 # The most rows of one group that a single task is asked to sort.
@@ -41,31 +41,40 @@ def _slices(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _per_crowded_group(rows: DataFrame) -> DataFrame:
+    """Compute a table with one row per crowded group. Such groups are few, so their points need no shuffle."""
+    return broadcast_if_small(materialized(rows))
+
+
+def _narrowed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points with all values outside the slice that holds the median moved onto its ends, where they merge."""
+    quantiles = [cut / _SLICES for cut in range(1, _SLICES)]
+    cuts = _per_crowded_group(points.groupBy(*keys).agg(F.percentile_approx("value", quantiles).alias("cuts")))
+    middle = _per_crowded_group(_middle(_slices(lookup(points, cuts, keys), keys), keys))
+    return (
+        lookup(points, middle, keys)
+        .groupBy(*keys, F.expr("least(greatest(value, low), high)").alias("value"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def weighted_median(points: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per group, the smallest ``value`` at which half the ``weight`` is reached, as ``median``, and ``total_weight``.
 
     Moving a value towards the median does not change the median. So while a group is too large to sort in
-    one task, it is cut into slices at approximate quantiles, an exact count finds the slice that holds the
-    median, and all values outside are moved onto that slice's ends, where they merge. Each pass shrinks the
-    group about 64 times. ``points`` is read more than once and should be cheap to read.
+    one task, it is cut into slices at approximate quantiles, and an exact count finds the one slice that
+    must stay as it is. Each pass shrinks the group about 64 times. ``points`` is read more than once and
+    should be cheap to read.
     """
     if rows_per_task < 2 * _SLICES:
         raise ValueError(f"rows_per_task must be at least {2 * _SLICES}")
-    quantiles = [cut / _SLICES for cut in range(1, _SLICES)]
     points = points.select(*keys, "value", "weight")
     sortable = points.limit(0)
     while True:
-        crowded = materialized(points.groupBy(*keys).count().where(F.col("count") > rows_per_task).drop("count"))
+        crowded = _per_crowded_group(points.groupBy(*keys).count().where(F.col("count") > rows_per_task).drop("count"))
         if crowded.isEmpty():
             break
         sortable = sortable.union(lookup(points, crowded, keys, "left_anti"))
-        points = lookup(points, crowded, keys, "left_semi")
-        cuts = materialized(points.groupBy(*keys).agg(F.percentile_approx("value", quantiles).alias("cuts")))
-        slices = _slices(lookup(points, cuts, keys), keys)
-        points = materialized(
-            lookup(points, _middle(slices, keys), keys)
-            .groupBy(*keys, F.expr("least(greatest(value, low), high)").alias("value"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+        points = materialized(_narrowed(lookup(points, crowded, keys, "left_semi"), keys))
     single_values = sortable.union(points).selectExpr(*keys, "value AS low", "value AS high", "weight")
     return _middle(single_values, keys).selectExpr(*keys, "low AS median", "total_weight")

@@ -10,9 +10,10 @@ from roamledger.functions.ids import stable_uuid
 from roamledger.functions.months import utc_day, utc_midnight, utc_month
 from roamledger.functions.text import sql_list
 from roamledger.operators.deal_lookup import file_pairs, with_deal_in_force
-from roamledger.operators.lines import HAS_PAIR, distinct_lines, placed
+from roamledger.operators.lines import HAS_PAIR, placed
 from roamledger.operators.rating import rate
-from roamledger.operators.skew import lookup
+from roamledger.operators.repeats import distinct_lines
+from roamledger.operators.skew import broadcast_if_few, lookup
 from roamledger.session import checkpointed
 from roamledger.sources.tables import SCHEMAS
 
@@ -50,7 +51,8 @@ def collapse(checked: DataFrame, keep: Keep = "last") -> DataFrame:
         raise ValueError(f"keep must be last, first or sum, not {keep!r}")
     winner = "min_by" if keep == "first" else "max_by"
     accepted_id = "IF(reason IS NULL, line_id, NULL)"
-    volume = "sum(IF(reason IS NULL, volume_charged, NULL))" if keep == "sum" else f"{winner}(volume_charged, {accepted_id})"
+    accepted_volume = "IF(reason IS NULL, volume_charged, NULL)"
+    volume = f"sum({accepted_volume})" if keep == "sum" else f"{winner}(volume_charged, {accepted_id})"
     # The class goes through the aggregation as a number; text would turn it from hashing into sorting.
     classes = f"array({sql_list(DESTINATION_CLASSES)})"
     class_no = f"{winner}(CAST(array_position({classes}, destination_class) AS INT), {accepted_id})"
@@ -77,6 +79,11 @@ def rate_monthly(checked: DataFrame, deals: DataFrame, keep: Keep = "last") -> D
     )
 
 
+def rows_of_files(monthly: DataFrame, files: DataFrame) -> DataFrame:
+    """The stored rows with a ``file_uuid`` that occurs in ``files``. For few files, the table is only scanned."""
+    return lookup(monthly, broadcast_if_few(files.select("file_uuid").distinct()), ["file_uuid"], "left_semi")
+
+
 def match_stored(rows: DataFrame, monthly: DataFrame) -> DataFrame:
     """Give new monthly rows the uuid of the stored row with their key, the smallest if the key repeats."""
     stored = monthly.groupBy(*MONTHLY_KEY).agg(F.min("monthly_uuid").alias("stored_uuid"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from roamledger.domain import LINE_PAIR
 from roamledger.functions.units import finite_and_positive
-from roamledger.operators.lines import distinct_lines, with_month
+from roamledger.operators.lines import with_month
 from roamledger.operators.medians import weighted_median
+from roamledger.operators.repeats import distinct_lines
 from roamledger.operators.skew import lookup
 from roamledger.session import checkpointed
 
@@ -50,9 +51,9 @@ def implied_tariffs(lines: DataFrame, min_lines: int) -> DataFrame:
     volumes, so the fit is exact and a few wrong charges cannot move it.
     """
     priced = checkpointed(_priced_lines(lines.where("file_type = 'visiting'"), *TARIFF_KEY).drop("line_id"))
-    medians = weighted_median(priced.selectExpr(*TARIFF_KEY, "unit_price AS value", "volume_charged AS weight"), TARIFF_KEY)
+    weighted = priced.selectExpr(*TARIFF_KEY, "unit_price AS value", "volume_charged AS weight")
     return (
-        lookup(priced, medians, TARIFF_KEY)
+        lookup(priced, weighted_median(weighted, TARIFF_KEY), TARIFF_KEY)
         .groupBy(*TARIFF_KEY)
         .agg(
             F.count("*").alias("line_count"),

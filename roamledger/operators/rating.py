@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roamledger.domain import CLASSED_SERVICES, DESTINATION_CLASSES, ENTRY_LISTS, LINE_PAIR, SERVICES
 from roamledger.operators.deal_book import inbound_entry_ids
 from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, covered_pairs, deals_in_force, file_pairs
-from roamledger.operators.lines import check_lines, distinct_lines, with_month
+from roamledger.operators.lines import check_lines, with_month
+from roamledger.operators.repeats import distinct_lines, pack_ids, unpack_ids
 from roamledger.operators.skew import lookup
 
 TRAFFIC_KIND = ("service_type", "destination_class")
@@ -26,16 +27,23 @@ _TRAFFIC_KINDS = ", ".join(
 
 def _offers(entries: str, rates: str) -> str:
     """SQL for what a list of entries offers to the row's pair, in list order: one offer per rate of an entry."""
-    serves_pair = "array_contains(entry.serving_party, home_pmn_code) AND array_contains(entry.served_party, visitor_pmn_code)"
-    offer = "named_struct('uuid', entry.uuid, 'rate_uuid', rate.uuid, 'service', rate.service, 'destination', entry.destination)"
-    return f"flatten(transform(filter({entries}, entry -> {serves_pair}), entry -> transform({rates}, rate -> {offer})))"
+    return f"""flatten(transform(
+        filter({entries}, entry ->
+            array_contains(entry.serving_party, home_pmn_code)
+            AND array_contains(entry.served_party, visitor_pmn_code)),
+        entry -> transform({rates}, rate -> named_struct(
+            'uuid', entry.uuid,
+            'rate_uuid', rate.uuid,
+            'service', rate.service,
+            'destination', entry.destination))))"""
 
 
 def _first_match(offers: str) -> str:
     """SQL for the first offer that fits the row's kind of traffic. VoLTE without one takes the first for data."""
-    fits = "offer.service = service_type AND (destination_class IS NULL OR offer.destination IN (destination_class, 'all'))"
     return f"""coalesce(
-        get(filter({offers}, offer -> {fits}), 0),
+        get(filter({offers}, offer ->
+            offer.service = service_type
+            AND (destination_class IS NULL OR offer.destination IN (destination_class, 'all'))), 0),
         IF(service_type = 'volte', get(filter({offers}, offer -> offer.service = 'data'), 0), NULL))"""
 
 
@@ -47,8 +55,9 @@ def rate_sheet(contract_pairs: DataFrame, deals: DataFrame) -> DataFrame:
     """
     lists = deals.selectExpr("contract_uuid", *(f"inbound.{name}" for name in ENTRY_LISTS.values()))
     key = ("contract_uuid", *LINE_PAIR)
+    # Spark takes nested lists for far smaller than they are, and without the hint might broadcast the whole book.
     return (
-        contract_pairs.join(lists, "contract_uuid")
+        contract_pairs.join(lists.hint("merge"), "contract_uuid")
         .selectExpr(
             *key,
             f"{_offers('iot_rates', 'array(entry)')} AS iot",
@@ -89,12 +98,9 @@ def turned(deals: DataFrame) -> DataFrame:
 
 def rate_lines(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """The contract, destination class and rate ids of every distinct line that passes the checks and has a deal."""
-    accepted = distinct_lines(check_lines(lines).where("reason IS NULL"), *FILE_PAIR, *TRAFFIC_KIND)
-    return (
-        rate(accepted, file_pairs(with_month(lines)), deals)
-        .where("contract_uuid IS NOT NULL")
-        .select("line_id", "contract_uuid", "destination_class", *RATE_IDS)
-    )
+    accepted = pack_ids(check_lines(lines).where("reason IS NULL"), "line_id", [*FILE_PAIR, *TRAFFIC_KIND])
+    rated = rate(accepted, file_pairs(with_month(lines)), deals).where("contract_uuid IS NOT NULL")
+    return unpack_ids(rated, "line_id").select("line_id", "contract_uuid", "destination_class", *RATE_IDS)
 
 
 def volte_fallbacks(lines: DataFrame, deals: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def volte_fallbacks(lines: DataFrame, deals: DataFrame) -> DataFrame:
     return (
         rate(traffic, file_pairs(with_month(lines)), deals)
         .where("contract_uuid IS NOT NULL")
-        .selectExpr("contract_uuid", "line_count", "volume", f"stack({len(ENTRY_LISTS)}, {matches}) AS (kind, matched_by)")
+        .selectExpr("*", f"stack({len(ENTRY_LISTS)}, {matches}) AS (kind, matched_by)")
         .groupBy("contract_uuid", "kind", "matched_by")
         .agg(F.sum("line_count").alias("line_count"), F.sum("volume").alias("volume"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roamledger.domain import SERVICES
 from roamledger.functions.text import DECIMAL, service_of_call_type, sql_list
-from roamledger.operators.reshape import MAPPED_FIELDS, partner_column_sql
+from roamledger.operators.repeats import count_packed, pack_ids
+from roamledger.operators.reshape import MAPPED_FIELDS, PARTNER_COLUMN
 from roamledger.operators.skew import broadcast_if_small, evaluated_once
 from roamledger.sources.csv_reports import numbered_records
 
@@ -20,7 +21,7 @@ TYPE_SAMPLE_RECORDS = 5_000
 _CELL_TYPES = {
     "boolean": r"cell RLIKE r'(?i)\A(?:true|false)\z'",
     "integer": r"cell RLIKE r'\A[+-]?\d++\z'",
-    "float": f"cell = 'NaN' OR cell RLIKE r'{DECIMAL}'",
+    "float": rf"cell RLIKE r'\A(?:{DECIMAL}|NaN)\z'",
     "date": r"cell RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d\z' AND try_cast(cell AS DATE) IS NOT NULL",
 }
 
@@ -60,7 +61,7 @@ def mapping_coverage(reports: DataFrame, mappings: DataFrame) -> DataFrame:
             "mapping.mapping_id",
             f"{applies} AS applies",
             f"{applies} AND NOT array_contains(header, mapping.charge_incl_col) AS incl_falls_back",
-            f"{partner_column_sql('mapping')} AS partner_column",
+            f"{PARTNER_COLUMN} AS partner_column",
             f"sort_array(array_except(array_compact(array({wanted})), header)) AS missing_columns",
         )
     )
@@ -110,7 +111,7 @@ def number_audit(rows: DataFrame) -> DataFrame:
     names = [name for name in rows.columns if name in _RECORD_NUMBERS or "__" in name]
     cells = ", ".join(f"`{name}`" for name in names)
     # All numbers count as "0", so that only junk makes groups of its own.
-    label = f"CASE WHEN text = '0' OR text RLIKE r'{DECIMAL}' THEN '0' ELSE coalesce(text, '') END"
+    label = rf"CASE WHEN text = '0' OR text RLIKE r'\A{DECIMAL}\z' THEN '0' ELSE coalesce(text, '') END"
     junk = "label NOT IN ('', '0', 'NaN')"
     return (
         rows.selectExpr("row_id", "org_name", f"array({cells}) AS cells")
@@ -132,7 +133,7 @@ def number_audit(rows: DataFrame) -> DataFrame:
 
 def label_counts(rows: DataFrame, column: str) -> DataFrame:
     """Each value of a report column with the number of distinct records that have it."""
-    return rows.groupBy(column).agg(F.count_distinct("row_id").alias("row_count"))
+    return pack_ids(rows, "row_id", [column]).groupBy(column).agg(count_packed().alias("row_count"))
 
 
 def call_type_mapping(rows: DataFrame) -> DataFrame:

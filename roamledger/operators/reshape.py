@@ -20,6 +20,10 @@ MAPPED_FIELDS = tuple(name for name in SCHEMAS["service_mappings"] if name.endsw
 # Where reports keep the partner's code, in order of preference, if they lack the mapping's own column.
 PARTNER_FALLBACKS = ("tadig", "hplmn_operator_id", "vplmn_operator_id")
 
+# The column of ``header`` that holds the partner's code for a ``mapping``; null if it has none.
+PARTNER_COLUMN = f"""IF(array_contains(header, mapping.partner_col),
+    mapping.partner_col, get(array_intersect(array({sql_list(PARTNER_FALLBACKS)}), header), 0))"""
+
 # The columns of ``report_rows`` that say where a record came from. All others are its cells.
 ORIGIN_COLUMNS = ("row_id", "file_uuid", "org_name", "owner_pmn", "file_type")
 
@@ -28,28 +32,29 @@ LINE_VALUES = tuple(
     name for name in SCHEMAS["usage_lines"] if name not in ("line_id", "file_uuid", "file_type", "received_at")
 )
 
+# The cells that make up a line, and the name of the report column that a ``mapping`` reads each from.
+_CELLS = {field.removesuffix("_col"): f"mapping.{field}" for field in MAPPED_FIELDS} | {
+    "charge_incl": """IF(array_contains(header, mapping.charge_incl_col),
+        mapping.charge_incl_col, mapping.charge_excl_col)""",
+    "partner": PARTNER_COLUMN,
+    "country": "'country'",
+    "country_code": "'country_iso3'",
+}
+
 # A file holds under 2 GB, so its records can be numbered in 32 bits.
 _LINE_IDS_PER_MAPPING = 2**32
 
 
-def partner_column_sql(mapping: str) -> str:
-    """SQL for the name of the column of ``header`` that holds the partner's code; null if it has none."""
-    candidates = f"array({mapping}.partner_col, {sql_list(PARTNER_FALLBACKS)})"
-    return f"get(array_intersect({candidates}, header), 0)"
-
-
-def mappings_by_source(mappings: DataFrame) -> DataFrame:
+def _mappings_by_source(mappings: DataFrame) -> DataFrame:
     """One row per source with its ``mappings`` in order. The list is as long as the source's settings."""
     mapping = F.struct("mapping_id", "service_name", *MAPPED_FIELDS)
     return mappings.groupBy("org_name").agg(F.sort_array(F.collect_list(mapping)).alias("mappings"))
 
 
 def _layout() -> Column:
-    """For each of ``mappings`` that applies to ``header``, where its columns are (``*_at``); -1 if absent."""
-    names = {field.replace("_col", "_at"): f"mapping.{field}" for field in MAPPED_FIELDS}
-    names |= {"partner_at": partner_column_sql("mapping"), "country_at": "'country'", "iso3_at": "'country_iso3'"}
+    """For each of ``mappings`` that applies to ``header``, where its cells are (``<cell>_at``); -1 if absent."""
     positions = ", ".join(
-        f"'{position}', CAST(coalesce(array_position(header, {name}), 0) - 1 AS INT)" for position, name in names.items()
+        f"'{cell}_at', INT(coalesce(array_position(header, {column}), 0) - 1)" for cell, column in _CELLS.items()
     )
     return F.expr(
         f"""filter(
@@ -60,38 +65,35 @@ def _layout() -> Column:
     )
 
 
-def _cell(role: str) -> Column:
-    return F.expr(f"get(cells, {role}_at)")
-
-
 def _with_charges(groups: DataFrame) -> DataFrame:
-    including = F.expr("get(cells, IF(charge_incl_at >= 0, charge_incl_at, charge_excl_at))")
-    return groups.withColumns(
-        {
-            "charge_excluding_tax": number_or_zero(_cell("charge_excl")),
-            "charge_including_tax": number_or_zero(including),
-        }
-    ).withColumn("charged", F.expr("charge_excluding_tax != 0 OR charge_including_tax != 0"))
+    """Add the two charges of a record's group of columns, and whether it is ``charged`` at all."""
+    charges = {
+        "charge_excluding_tax": number_or_zero("get(cells, charge_excl_at)"),
+        "charge_including_tax": number_or_zero("get(cells, charge_incl_at)"),
+    }
+    charged = F.expr("charge_excluding_tax != 0 OR charge_including_tax != 0")
+    return groups.withColumns(charges).withColumn("charged", charged)
 
 
 def _with_line_values(groups: DataFrame, countries: DataFrame) -> DataFrame:
-    owner = F.expr("IF(owner_pmn = '', NULL, owner_pmn)")
-    is_home, is_visiting = F.col("file_type") == "home", F.col("file_type") == "visiting"
-    labelled_service = F.when(F.col("service_at") >= 0, service_of_call_type(_cell("service")))
-    return with_country_code(groups.withColumn("country", _cell("country")), countries).withColumns(
+    """Add the rest of ``LINE_VALUES`` to groups that have their charges."""
+    named = groups.selectExpr("*", *(f"get(cells, {cell}_at) AS {cell}" for cell in _CELLS))
+    owner = "nullif(owner_pmn, '')"
+    labelled_service = F.when(F.col("service_at") >= 0, service_of_call_type(F.col("service")))
+    return with_country_code(named, countries).withColumns(
         {
-            "call_month": _cell("month"),
-            "currency_code": _cell("currency"),
-            "home_country": F.when(F.col("iso3_at") >= 0, _cell("iso3")).otherwise(F.col("iso3")),
-            "destination_country": _cell("called_country"),
-            "called_country_code": _cell("called_country"),
-            "home_pmn_code": F.when(is_home, owner).when(is_visiting, _cell("partner")),
-            "visitor_pmn_code": F.when(is_home, _cell("partner")).when(is_visiting, owner),
+            "call_month": F.col("month"),
+            "currency_code": F.col("currency"),
+            "home_country": F.expr("IF(country_code_at >= 0, country_code, iso3)"),
+            "destination_country": F.col("called_country"),
+            "called_country_code": F.col("called_country"),
+            "home_pmn_code": F.expr(f"CASE file_type WHEN 'home' THEN {owner} WHEN 'visiting' THEN partner END"),
+            "visitor_pmn_code": F.expr(f"CASE file_type WHEN 'home' THEN partner WHEN 'visiting' THEN {owner} END"),
             "service_type": labelled_service.otherwise(F.col("service_name")),
-            "volume_charged": number_or_zero(_cell("volume_charged")),
-            "volume_chargeable": number_or_zero(_cell("volume_chargeable")),
-            "imsi_used": count_or_zero(_cell("imsi")),
-            "pct_of_total_charge": number_or_zero(_cell("pct")),
+            "volume_charged": number_or_zero("volume_charged"),
+            "volume_chargeable": number_or_zero("volume_chargeable"),
+            "imsi_used": count_or_zero("imsi"),
+            "pct_of_total_charge": number_or_zero("pct"),
         }
     )
 
@@ -99,12 +101,11 @@ def _with_line_values(groups: DataFrame, countries: DataFrame) -> DataFrame:
 def _column_groups(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """One row per record of a wide table and mapping that applies to the table's columns."""
     header = [name for name in rows.columns if name not in ORIGIN_COLUMNS]
-    layouts = mappings_by_source(mappings).withColumn("header", F.lit(header)).select("org_name", _layout().alias("layout"))
-    cells = ", ".join(f"CAST(`{name}` AS STRING)" for name in header)
+    sources = _mappings_by_source(mappings).withColumn("header", F.lit(header))
+    layouts = broadcast_if_small(sources.select("org_name", _layout().alias("layout")))
+    cells = ", ".join(f"STRING(`{name}`)" for name in header)
     records = rows.selectExpr(*ORIGIN_COLUMNS, f"array({cells}) AS cells")
-    return _with_charges(
-        records.join(broadcast_if_small(layouts), "org_name").select(*records.columns, F.inline("layout"))
-    )
+    return _with_charges(records.join(layouts, "org_name").select(*records.columns, F.inline("layout")))
 
 
 def wide_to_long(rows: DataFrame, mappings: DataFrame, countries: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def uncharged_volume(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     group = ("owner_pmn", "file_type", "mapping_id")
     return (
         _column_groups(rows, mappings)
-        .withColumn("volume", number_or_zero(_cell("volume_charged")))
+        .withColumn("volume", number_or_zero("get(cells, volume_charged_at)"))
         .where("volume != 0 AND NOT charged")
         .select("row_id", "file_uuid", "volume", *group)
         .distinct()
@@ -144,7 +145,7 @@ def reports_to_lines(reports: DataFrame, mappings: DataFrame, countries: DataFra
     END"""
     about_file = ("file_id", "file_uuid", "file_type", "landed_at", "obstacle", "record_count")
     laid_out = (
-        reports.join(broadcast_if_small(mappings_by_source(mappings)), "org_name", "left")
+        reports.join(broadcast_if_small(_mappings_by_source(mappings)), "org_name", "left")
         .withColumn("obstacle", F.expr(obstacle))
         .withColumn("layout", F.when(F.col("obstacle").isNull(), _layout()))
     )

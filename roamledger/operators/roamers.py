@@ -13,8 +13,8 @@ _SKETCH_BITS = 15
 
 def sightings(links: DataFrame, monthly: DataFrame) -> DataFrame:
     """Each link of a proper ``imsi`` with the monthly row that it points to, cut to the month."""
-    proper = links.select("monthly_uuid", subscriber(F.col("imsi")).alias("imsi"))
-    return lookup(proper.where("imsi IS NOT NULL AND monthly_uuid IS NOT NULL"), by_month(monthly), ["monthly_uuid"], "inner")
+    proper = links.select("monthly_uuid", subscriber(F.col("imsi")).alias("imsi")).dropna()
+    return lookup(proper, by_month(monthly), ["monthly_uuid"], "inner")
 
 
 def _months_present(seen: DataFrame, place: str) -> DataFrame:
@@ -53,7 +53,8 @@ def permanent_roamers(links: DataFrame, monthly: DataFrame, min_months: int) ->
 
 def monthly_sketches(links: DataFrame, monthly: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of each home network's subscribers in each month."""
-    return sightings(links, monthly).groupBy("hpmn", "usage_month").agg(F.hll_sketch_agg("imsi", _SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("imsi", _SKETCH_BITS)
+    return sightings(links, monthly).groupBy("hpmn", "usage_month").agg(sketch.alias("sketch"))
 
 
 def _estimate(sketch: Column) -> Column:

@@ -1,123 +1,95 @@
-"""What is finally owed under a contract once tiers, balanced traffic, commitments, tax and payments are counted."""
+"""What is finally owed under a contract once tiers, balanced traffic, commitments, tax and payments are counted.
+
+Each direction of a contract is an *account*. An account looks like a deal of its own with just an inbound
+side, under the id ``<direction>:<contract_uuid>``, so the attainment operators settle both directions at once.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.domain import LINE_PAIR
-from roamledger.functions.months import utc_midnight
 from roamledger.functions.units import base_price, settled
 from roamledger.operators import attainment
 from roamledger.operators.attainment import ENTRY_KEY
+from roamledger.operators.balanced import balanced_settlement
 from roamledger.operators.deal_lookup import FILE_PAIR, file_pairs
-from roamledger.operators.lines import HAS_PAIR, check_lines, distinct_lines, placed
+from roamledger.operators.lines import HAS_PAIR, check_lines
 from roamledger.operators.monthly import ENTRY_IDS
 from roamledger.operators.rating import TRAFFIC_KIND, rate, turned
+from roamledger.operators.repeats import distinct_lines
 from roamledger.operators.skew import lookup
-from roamledger.session import checkpointed
+from roamledger.session import checkpointed, materialized
 
-_PAIR_SERVICE = (*LINE_PAIR, "service_type")
 _AMOUNTS = ("tariff_charge", "balanced_charge", "shortfall_charge", "paid")
 
 
-def home_reported_traffic(lines: DataFrame) -> DataFrame:
-    """The ``volume`` of each distinct line that a home network reported, with its pair, service and month."""
-    reported = placed(lines.where("file_type = 'home'")).withColumnRenamed("volume_charged", "volume")
-    return distinct_lines(reported, *_PAIR_SERVICE, "usage_month", "volume")
-
-
-def balanced_settlement(deals: DataFrame, traffic: DataFrame) -> DataFrame:
-    """For each balanced tariff, the traffic that return traffic offsets, its price, and the excess."""
-    totals = traffic.groupBy(*_PAIR_SERVICE, "usage_month").agg(F.sum("volume").alias("volume"))
-    routes = (
-        attainment.entries(deals, "iot")
-        .where("entry.model_type = 'balanced'")
-        .withColumn("price", base_price(F.col("entry"), "balanced_"))
-        .selectExpr("*", "entry.service AS service_type", "explode_outer(array_distinct(entry.serving_party)) AS serving")
-        .selectExpr("*", "explode_outer(array_distinct(entry.served_party)) AS served")
-        .selectExpr("*", f"stack(2, true, serving, served, false, served, serving) AS (forward, {', '.join(LINE_PAIR)})")
-    )
-    in_period = utc_midnight(F.col("usage_month")).between(F.col("start_period"), F.col("end_period"))
-    return (
-        lookup(routes, totals, _PAIR_SERVICE)
-        .withColumn("volume", F.when(in_period, F.col("volume")).otherwise(0.0))
-        .groupBy(*ENTRY_KEY, "price")
-        .agg(
-            settled(F.expr("sum(IF(forward, volume, 0))")).alias("forward_volume"),
-            settled(F.expr("sum(IF(forward, 0, volume))")).alias("return_volume"),
-        )
-        .withColumn("balanced_volume", F.expr("greatest(least(forward_volume, return_volume), 0)"))
-        .selectExpr(
-            *ENTRY_KEY,
-            "forward_volume",
-            "return_volume",
-            "balanced_volume",
-            "forward_volume - balanced_volume AS excess_volume",
-            "balanced_volume * price AS balanced_charge",
-        )
-    )
-
-
-def _for_client(deals: DataFrame) -> DataFrame:
-    """Deals with the sides of those in storage form put where their client sees them."""
+def _books(deals: DataFrame) -> dict[str, DataFrame]:
+    """The deals as they apply in each direction. Those in storage form are taken as their client sees them."""
     is_stored = "inbound IS NULL AND outbound IS NULL"
-    return deals.withColumns(
+    for_client = deals.withColumns(
         {
-            "rated_on_load": F.col("inbound").isNotNull(),
             "inbound": F.expr(f"IF({is_stored}, partner_to_client, inbound)"),
             "outbound": F.expr(f"IF({is_stored}, client_to_partner, outbound)"),
         }
     )
+    return {"inbound": for_client, "outbound": turned(for_client)}
 
 
 def _as_account(rows: DataFrame, direction: str) -> DataFrame:
-    """Make one direction of each contract look like a contract of its own, so that both are settled in one plan."""
     return rows.withColumn("contract_uuid", F.concat(F.lit(f"{direction}:"), "contract_uuid"))
 
 
-def _file_totals(lines: DataFrame) -> DataFrame:
+def _accounts(deals: DataFrame) -> DataFrame:
+    """Both accounts of every deal, each with its ``direction``; ``inbound`` is null where the deal has no such side."""
+    about = ("contract_uuid", "home_pmns", "visitor_pmns", "start_period", "end_period", "inbound")
+    sides = (
+        _as_account(book, direction).select(*about, F.lit(direction).alias("direction"))
+        for direction, book in _books(deals).items()
+    )
+    return reduce(DataFrame.union, sides)
+
+
+def _reported_totals(lines: DataFrame) -> DataFrame:
     """The lines of home networks summed as far as rating allows, with ``accepted`` false for quarantined ones."""
     group = (*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "accepted")
     sums = {"volume_charged": "volume", "charge_excluding_tax": "net_charge", "charge_including_tax": "gross_charge"}
-    checked = check_lines(lines.where(f"file_type = 'home' AND {HAS_PAIR}")).withColumn("accepted", F.col("reason").isNull())
+    checked = check_lines(lines.where(f"file_type = 'home' AND {HAS_PAIR}"))
     return (
-        distinct_lines(checked, *group, *sums)
+        distinct_lines(checked.withColumn("accepted", F.col("reason").isNull()), *group, *sums)
         .groupBy(*group)
         .agg(F.count("*").alias("row_count"), *(F.sum(column).alias(name) for column, name in sums.items()))
     )
 
 
-def _account_usage(books: dict[str, DataFrame], monthly: DataFrame, reported: DataFrame) -> DataFrame:
-    """Usage by account and entry, with the reported charges from which its tax rate is read.
+def _account_usage(accounts: DataFrame, deals: DataFrame, monthly: DataFrame, reported: DataFrame) -> DataFrame:
+    """Stored and reported usage by account and entry, and which of the two ``counts`` for the account.
 
     Loads store volumes under inbound entries only. For every other side the volumes come from the lines.
     """
-    rated = (
-        _as_account(rate(reported.where("accepted"), file_pairs(reported), book), direction)
-        for direction, book in books.items()
+    accepted, pairs = reported.where("accepted").drop("usage_month"), file_pairs(reported)
+    inbound, outbound = (
+        rate(accepted, pairs, accounts.where(F.col("direction") == direction)) for direction in ("inbound", "outbound")
     )
     stored = _as_account(monthly, "inbound").selectExpr("*", "1L AS row_count", "true AS stored")
-    group = ("contract_uuid", *ENTRY_IDS, "service_type", "stored")
     totals = (
-        reduce(DataFrame.unionByName, rated)
+        inbound.union(outbound)
         .withColumn("stored", F.lit(False))
-        .drop("usage_month")
         .unionByName(stored, allowMissingColumns=True)
         .where("contract_uuid IS NOT NULL")
-        .groupBy(*group)
+        .groupBy("contract_uuid", *ENTRY_IDS, "service_type", "stored")
         .agg(*(F.sum(name).alias(name) for name in ("volume", "row_count", "net_charge", "gross_charge")))
     )
-    on_load = _as_account(books["inbound"].where("rated_on_load"), "inbound").select("contract_uuid", "rated_on_load")
-    return lookup(totals, on_load, ["contract_uuid"]).withColumn("counts", F.expr("stored = (rated_on_load IS NOT NULL)"))
+    loaded = _as_account(deals.where("inbound IS NOT NULL"), "inbound").selectExpr("contract_uuid", "true AS loaded")
+    return lookup(totals, loaded, ["contract_uuid"]).withColumn("counts", F.expr("stored = (loaded IS NOT NULL)"))
 
 
-def _amounts(accounts: DataFrame, usage: DataFrame, reported: DataFrame) -> DataFrame:
-    """Per account, the sum of each of its amounts, and how many entries could not be priced."""
+def _priced_tariffs(accounts: DataFrame, usage: DataFrame, reported: DataFrame) -> DataFrame:
+    """Each tariff with the volume that return traffic ``offset``, and the tiered ``charge`` for the rest."""
     offset_shares = balanced_settlement(accounts, reported).selectExpr(
         *ENTRY_KEY, "IF(balanced_volume > 0, balanced_volume / forward_volume, 0) AS offset_share"
     )
-    tariffs = attainment.price_tiers(
+    return attainment.price_tiers(
         attainment.tariff_volumes(accounts, usage)
         .join(offset_shares, list(ENTRY_KEY), "left")
         .withColumn("offset", F.expr("IF(offset_share > 0, offset_share * greatest(volume_achieved, 0), 0)"))
@@ -125,87 +97,99 @@ def _amounts(accounts: DataFrame, usage: DataFrame, reported: DataFrame) -> Data
         .withColumn("offset_price", base_price(F.col("entry"), "balanced_"))
     )
 
-    def items(rows: DataFrame, unpriced: str = "false", **amounts: str) -> DataFrame:
-        any_null = " OR ".join(f"({amount}) IS NULL" for amount in amounts.values())
-        return rows.selectExpr(
-            "contract_uuid", f"{unpriced} OR {any_null} AS unpriced", *(f"{amounts.get(name, '0D')} AS {name}" for name in _AMOUNTS)
-        )
 
-    all_items = (
-        items(tariffs, tariff_charge="charge", balanced_charge="IF(offset = 0, 0, offset * offset_price)"),
-        items(
+def _items(entries: DataFrame, unpriced: str = "false", **amounts: str) -> DataFrame:
+    """What each entry adds to its account's amounts. It is ``unpriced`` if that holds or an amount is null."""
+    any_null = " OR ".join(f"({amount}) IS NULL" for amount in amounts.values())
+    all_amounts = (f"{amounts.get(name, '0D')} AS {name}" for name in _AMOUNTS)
+    return entries.selectExpr("contract_uuid", f"{unpriced} OR {any_null} AS unpriced", *all_amounts)
+
+
+def _amounts(accounts: DataFrame, usage: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per account, the sum of each of its amounts, and how many entries could not be priced."""
+    items = (
+        _items(
+            _priced_tariffs(accounts, usage, reported),
+            tariff_charge="charge",
+            balanced_charge="IF(offset = 0, 0, offset * offset_price)",
+        ),
+        _items(
             attainment.financial_attainment(accounts, usage),
             unpriced="unpriced_rows > 0 AND NOT met",
             shortfall_charge="IF(met, 0, amount - amount_achieved)",
         ),
-        items(attainment.volume_attainment(accounts, usage), shortfall_charge="shortfall_charge"),
-        items(attainment.tap_charges(accounts, usage), paid="IF(volume = 0, 0, paid)"),
+        _items(attainment.volume_attainment(accounts, usage), shortfall_charge="shortfall_charge"),
+        _items(attainment.tap_charges(accounts, usage), paid="IF(volume = 0, 0, paid)"),
     )
     return (
-        reduce(DataFrame.union, all_items)
+        reduce(DataFrame.union, items)
         .groupBy("contract_uuid")
         .agg(F.count_if("unpriced").alias("unpriced_entries"), *(F.sum(name).alias(name) for name in _AMOUNTS))
     )
 
 
-def contract_settlement(deals: DataFrame, monthly: DataFrame, lines: DataFrame, tax_rate: float | None = None) -> DataFrame:
-    """One row per contract and direction with what is due, what was paid and the balance.
-
-    * ``balanced_charge``: under a balanced tariff, the share of the traffic that return traffic offsets.
-    * ``tariff_charge``: all other traffic under negotiated tariffs, priced by tiers.
-    * ``shortfall_charge``: what missed financial and volume commitments add. These three make ``net_due``.
-    * ``tax_due``: on sides with the tax flag. Deals state no rate, so it is ``tax_rate`` or, without one,
-      the rate that the contract's own reports show.
-    * ``already_paid``: the default tariffs, paid month by month, with tax if they carry it.
-    * ``balance``: still to pay by the home networks, or to be refunded if negative.
+def _reported_tax_rates(usage: DataFrame) -> DataFrame:
+    """The ``tax_rate`` that the charges reported under each account show."""
+    added = "round(sum(gross_charge) / sum(net_charge) - 1, 4)"
+    return usage.groupBy("contract_uuid").agg(F.expr(f"IF(sum(net_charge) > 0, greatest({added}, 0), NULL) tax_rate"))
 
-    Nothing is guessed. An entry with an unusable unit adds nothing and is counted in ``unpriced_entries``;
-    without a tax rate, or with payments in another currency, the balance is null. ``status`` says which.
-    """
-    for_client = _for_client(deals)
-    books = {"inbound": for_client, "outbound": turned(for_client)}
-    sides = (
-        _as_account(book, direction).select("contract_uuid", "start_period", "end_period", "inbound")
-        for direction, book in books.items()
-    )
-    accounts = checkpointed(reduce(DataFrame.union, sides).where("inbound IS NOT NULL"))
-    reported = checkpointed(_file_totals(lines))
-    usage = checkpointed(_account_usage(books, monthly, reported))
 
-    reported_rates = usage.groupBy("contract_uuid").agg(
-        F.expr("IF(sum(net_charge) > 0, greatest(round(sum(gross_charge) / sum(net_charge) - 1, 4), 0), NULL) AS reported_rate")
-    )
+def _balances(totals: DataFrame) -> DataFrame:
+    """From accounts with their amounts and ``tax_rate`` to what is due, what was paid and the balance."""
     paid_with_tax = "coalesce(inbound.tap_rate_tax, inbound.tax) AND paid != 0"
+    one_currency = "(paid = 0 OR inbound.currency_code <=> inbound.tap_rate_currency_code)"
     return (
-        accounts.join(_amounts(accounts, usage.where("counts"), reported), "contract_uuid", "left")
-        .join(reported_rates, "contract_uuid", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in (*_AMOUNTS, "unpriced_entries")})
-        .withColumns(
-            {
-                "tax_rate": F.col("reported_rate") if tax_rate is None else F.lit(float(tax_rate)),
-                "net_due": F.expr("tariff_charge + balanced_charge + shortfall_charge"),
-                "one_currency": F.expr("paid = 0 OR inbound.currency_code <=> inbound.tap_rate_currency_code"),
-            }
-        )
-        .withColumns(
-            {
-                "tax_due": F.expr("IF(inbound.tax AND net_due != 0, net_due * tax_rate, 0)"),
-                "already_paid": F.expr(f"IF({paid_with_tax}, paid * (1 + tax_rate), paid)"),
-            }
-        )
+        totals.withColumn("net_due", F.expr("tariff_charge + balanced_charge + shortfall_charge"))
+        .withColumn("tax_due", F.expr("IF(inbound.tax AND net_due != 0, net_due * tax_rate, 0)"))
+        .withColumn("already_paid", F.expr(f"IF({paid_with_tax}, paid * (1 + tax_rate), paid)"))
         .selectExpr(
             "split(contract_uuid, ':', 2)[1] AS contract_uuid",
-            "split(contract_uuid, ':', 2)[0] AS direction",
+            "direction",
             "inbound.currency_code",
-            *("tariff_charge", "balanced_charge", "shortfall_charge", "net_due", "tax_rate", "tax_due", "already_paid"),
+            "tariff_charge",
+            "balanced_charge",
+            "shortfall_charge",
+            "net_due",
+            "tax_rate",
+            "tax_due",
+            "already_paid",
             "inbound.tap_rate_currency_code AS paid_currency_code",
-            "IF(one_currency, net_due + tax_due - already_paid, NULL) AS balance",
+            f"IF({one_currency}, net_due + tax_due - already_paid, NULL) AS balance",
             "unpriced_entries",
-            """CASE
-                WHEN NOT one_currency THEN 'paid_in_other_currency'
+            f"""CASE
+                WHEN NOT {one_currency} THEN 'paid_in_other_currency'
                 WHEN tax_due IS NULL OR already_paid IS NULL THEN 'no_tax_rate'
                 WHEN unpriced_entries > 0 THEN 'partly_priced'
                 ELSE 'complete'
             END AS status""",
         )
     )
+
+
+def contract_settlement(
+    deals: DataFrame, monthly: DataFrame, lines: DataFrame, tax_rate: float | None = None
+) -> DataFrame:
+    """One row per contract and direction with what is due, what was paid and the balance.
+
+    * ``balanced_charge``: under a balanced tariff, the share of the traffic that return traffic offsets.
+    * ``tariff_charge``: all other traffic under negotiated tariffs, priced by tiers.
+    * ``shortfall_charge``: what missed financial and volume commitments add. These three make ``net_due``.
+    * ``tax_due``: on sides with the tax flag. Deals state no rate, so it is ``tax_rate`` or, without one,
+      the rate that the contract's own reports show.
+    * ``already_paid``: the default tariffs, paid month by month, with tax if they carry it.
+    * ``balance``: still to pay by the home networks, or to be refunded if negative.
+
+    Nothing is guessed. An entry with an unusable unit adds nothing and is counted in ``unpriced_entries``;
+    without a tax rate, or with payments in another currency, the balance is null. ``status`` says which.
+    """
+    accounts = materialized(_accounts(deals))
+    reported = checkpointed(_reported_totals(lines))
+    usage = checkpointed(_account_usage(accounts, deals, monthly, reported))
+    totals = (
+        accounts.where("inbound IS NOT NULL")
+        .join(_amounts(accounts, usage.where("counts"), reported), "contract_uuid", "left")
+        .withColumns({name: F.coalesce(name, F.lit(0)) for name in (*_AMOUNTS, "unpriced_entries")})
+    )
+    if tax_rate is None:
+        return _balances(totals.join(_reported_tax_rates(usage), "contract_uuid", "left"))
+    return _balances(totals.withColumn("tax_rate", F.lit(float(tax_rate))))

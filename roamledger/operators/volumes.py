@@ -1,13 +1,13 @@
 """Stored volumes by contract, by deal entry and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.domain import PAIR, TOLERANCE
 from roamledger.functions.months import month_number, utc_month
 from roamledger.operators.deal_book import inbound_entry_ids
 from roamledger.operators.monthly import ENTRY_IDS, by_month
-from roamledger.operators.skew import lookup
+from roamledger.operators.skew import broadcast_if_few, lookup
 
 VOLUME_KEY = ("contract_uuid", "kind", "item")
 
@@ -24,25 +24,20 @@ def contract_items(monthly: DataFrame) -> DataFrame:
     return monthly.where("contract_uuid IS NOT NULL").selectExpr("*", items).where("item IS NOT NULL")
 
 
-def contract_volumes(monthly: DataFrame) -> DataFrame:
-    """Volume and number of rows by contract, kind and item: four groupings in one scan and one shuffle."""
-    return contract_items(monthly).groupBy(*VOLUME_KEY).agg(F.sum("volume").alias("volume"), F.count("*").alias("row_count"))
+def contract_volumes(monthly: DataFrame, *more: Column) -> DataFrame:
+    """Volume, rows and any ``more`` aggregates by contract, kind and item: four groupings in one scan and shuffle."""
+    totals = (F.sum("volume").alias("volume"), F.count("*").alias("row_count"))
+    return contract_items(monthly).groupBy(*VOLUME_KEY).agg(*totals, *more)
 
 
 def touched_contract_volumes(monthly: DataFrame) -> DataFrame:
     """``contract_volumes`` of the contracts with a row flagged ``added``, and their volumes without such rows."""
-    touched = monthly.where("added").select("contract_uuid").distinct()
-    volumes = (
-        contract_items(monthly)
-        .groupBy(*VOLUME_KEY)
-        .agg(
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("row_count"),
-            F.expr("sum(IF(added, 0, volume)) AS volume_before"),
-            F.count_if("added").alias("added_rows"),
-        )
+    touched = broadcast_if_few(monthly.where("added").select("contract_uuid").distinct())
+    return contract_volumes(
+        lookup(monthly, touched, ["contract_uuid"], "left_semi"),
+        F.expr("sum(IF(added, 0, volume)) AS volume_before"),
+        F.count_if("added").alias("added_rows"),
     )
-    return lookup(volumes, touched, ["contract_uuid"], "left_semi")
 
 
 def entry_usage(monthly: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.operators import attainment, enhanced_deals, settlement
+from roamledger.operators import attainment, balanced, enhanced_deals, settlement
 from roamledger.operators.volumes import entry_usage
 from roamledger.session import checkpointed
 from roamledger.sources.store import Store
@@ -75,7 +75,7 @@ def enhanced_deal_report(
 def balanced_traffic_settlement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the traffic under balanced tariffs into what return traffic offsets and the excess; price the first."""
     store = Store(spark, data_dir, out_dir)
-    return settlement.balanced_settlement(store.read("deals"), settlement.home_reported_traffic(store.read("usage_lines")))
+    return balanced.balanced_settlement(store.read("deals"), balanced.home_reported_traffic(store.read("usage_lines")))
 
 
 def contract_settlement(

@@ -15,7 +15,7 @@ def _price(rate: str) -> str:
 
 
 def inbound_entries(entries: str, usage_id: str) -> str:
-    """SQL for the entries ``e`` of an inbound list, each with its position and the stored volume that it has ``used``."""
+    """SQL for the entries ``e`` of an inbound list, each with its position and the stored volume it has ``used``."""
     return f"""(
     SELECT d.*, e, (position - 1)::INT AS entry_no,
         (SELECT coalesce(sum(m.volume), 0) FROM monthly_usage m
@@ -34,7 +34,8 @@ bounds AS (
 ),
 tiers AS (
     SELECT *,
-        coalesce(max(if(bound <= volume_achieved AND volume_achieved > 0, tier_no, NULL)) OVER tariff, -1) AS tier_achieved,
+        coalesce(max(if(bound <= volume_achieved AND volume_achieved > 0, tier_no, NULL)) OVER tariff, -1)
+            AS tier_achieved,
         greatest(0, least(volume_achieved, min(bound) OVER later_tiers) - bound) AS tier_volume
     FROM bounds
     WINDOW tariff AS (PARTITION BY contract_uuid, entry_no),
@@ -112,7 +113,8 @@ FROM bounds LEFT JOIN totals USING (contract_uuid, service_uuid) GROUP BY ALL"""
 COMMITMENT_BURN_UP = f"""WITH {STORED},
 months AS (
     SELECT *, e.uuid AS commitment_uuid,
-        unnest(generate_series({utc_month("start_period")}, {utc_month("end_period")}, INTERVAL 1 MONTH))::DATE AS usage_month
+        unnest(generate_series({utc_month("start_period")}, {utc_month("end_period")}, INTERVAL 1 MONTH))::DATE
+            AS usage_month
     FROM {inbound_entries("commitments", "commitment_uuid")} WHERE e.commitment_type = 'volume'
 ),
 totals AS (SELECT contract_uuid, commitment_uuid, usage_month, sum(volume) AS total FROM stored GROUP BY ALL)

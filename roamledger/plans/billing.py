@@ -45,7 +45,9 @@ def unit_price_outliers(
     return prices.price_outliers(Store(spark, data_dir, out_dir).read("usage_lines"), factor, min_lines)
 
 
-def implied_tariff_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_lines: int = 10) -> DataFrame:
+def implied_tariff_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_lines: int = 10
+) -> DataFrame:
     """Learn and write the unit price that each partner really applies, also where no deal states one."""
     store = Store(spark, data_dir, out_dir)
     return store.save("implied_tariffs", prices.implied_tariffs(store.read("usage_lines"), min_lines))

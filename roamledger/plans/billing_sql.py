@@ -17,7 +17,8 @@ FROM (
 
 BILATERAL_NET_POSITIONS = f"""WITH {LINES},
 claims AS (
-    SELECT *, least(home_pmn_code, visitor_pmn_code) AS network_a, greatest(home_pmn_code, visitor_pmn_code) AS network_b
+    SELECT *, least(home_pmn_code, visitor_pmn_code) AS network_a,
+        greatest(home_pmn_code, visitor_pmn_code) AS network_b
     FROM placed WHERE file_type = 'visiting' AND home_pmn_code != visitor_pmn_code
 )
 SELECT *, abs(a_owes - b_owes) AS net_amount,
@@ -62,7 +63,8 @@ FROM placed WHERE file_type = 'visiting' GROUP BY ALL"""
 _PRICED = f"""{LINES},
 priced AS (
     SELECT *, charge_excluding_tax / volume_charged AS unit_price FROM lines
-    WHERE isfinite(volume_charged) AND volume_charged > 0 AND isfinite(charge_excluding_tax) AND charge_excluding_tax > 0
+    WHERE isfinite(volume_charged) AND volume_charged > 0
+      AND isfinite(charge_excluding_tax) AND charge_excluding_tax > 0
       AND service_type IS NOT NULL AND currency_code IS NOT NULL
 )"""
 

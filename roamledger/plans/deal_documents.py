@@ -12,7 +12,7 @@ from roamledger.operators import deal_book, deal_rules
 from roamledger.operators.deal_book import DEAL_COLUMNS, NETWORK_LISTS, TERMS, entry_count
 from roamledger.operators.skew import spread
 from roamledger.session import checkpointed
-from roamledger.sources.deal_json import parse_documents, well_formed, with_defaults
+from roamledger.sources.deal_json import parse_documents, schema_errors, well_formed, with_defaults
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import SCHEMAS
 
@@ -37,7 +37,7 @@ def _admit(store: Store, transaction: Transaction) -> DataFrame:
 
 def deal_schema_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report every missing field and wrongly typed value in the submitted documents, by its path."""
-    return _parsed(Store(spark, data_dir, out_dir)).selectExpr("document_id", "inline(schema_errors)").distinct()
+    return schema_errors(spread(Store(spark, data_dir, out_dir).read("deal_documents"))).distinct()
 
 
 def deal_party_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,8 @@ def deal_term_violations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def deal_balanced_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the balanced tariffs that stand in a unilateral deal or differ between the two directions."""
-    return _violations(Store(spark, data_dir, out_dir), deal_rules.BALANCED_RULES, "service", "destination", "rule_name")
+    store = Store(spark, data_dir, out_dir)
+    return _violations(store, deal_rules.BALANCED_RULES, "service", "destination", "rule_name")
 
 
 def deal_rejection_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,5 +110,8 @@ def deal_storage_form(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select("document_id", "contract_uuid", "org_uuid", "received_at", "sent_by_client", *TERMS)
     )
     written = store.save("deals_in_storage_form", deal_book.to_storage_form(as_sent, F.col("sent_by_client")))
-    tariffs = (f"transform({side}.iot_rates, entry -> entry.service || '/' || entry.destination) AS {side}_rates" for side in STORAGE_SIDES)
+    tariffs = (
+        f"transform({side}.iot_rates, entry -> entry.service || '/' || entry.destination) AS {side}_rates"
+        for side in STORAGE_SIDES
+    )
     return written.selectExpr("document_id", "sent_by_client", *tariffs)

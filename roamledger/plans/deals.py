@@ -14,7 +14,8 @@ DEFAULT_AS_OF = datetime(2025, 11, 15, tzinfo=UTC)
 
 def deal_domain_warnings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Warn about values in valid deals that validation lets through but that break matching or pricing."""
-    found = deal_rules.list_findings(Store(spark, data_dir, out_dir).read("deals"), "contract_uuid", deal_rules.DOMAIN_WARNINGS)
+    deals = Store(spark, data_dir, out_dir).read("deals")
+    found = deal_rules.list_findings(deals, "contract_uuid", deal_rules.DOMAIN_WARNINGS)
     return found.selectExpr("contract_uuid", "field_path", "rule_name AS warning", "found_text")
 
 
@@ -63,7 +64,11 @@ def deal_coverage_gaps(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def deal_expiry_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, notice_days: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    notice_days: int = 60,
 ) -> DataFrame:
     """Give every deal its stage at ``as_of``, and warn of those about to finish without a follow-up."""
     deals = Store(spark, data_dir, out_dir).read("deals")

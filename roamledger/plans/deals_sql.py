@@ -76,7 +76,8 @@ prices AS (
     FROM defaults
 )
 SELECT contract_uuid, side_name, kind, entry_no, item_no, service, destination,
-    rate / nullif(rate_unit, 0) * CASE WHEN rate_type = 'seconds' THEN 60 WHEN rate_type IN ('minutes', 'sms', 'MB') THEN 1
+    rate / nullif(rate_unit, 0) * CASE
+        WHEN rate_type = 'seconds' THEN 60 WHEN rate_type IN ('minutes', 'sms', 'MB') THEN 1
         WHEN rate_type = 'KB' THEN 1024 WHEN rate_type = 'GB' THEN 1 / 1024
         WHEN rate_type = 'TB' THEN 1 / 1024 / 1024 END AS effective_rate,
     CASE WHEN rate_type IN ('seconds', 'minutes') THEN 'minute' WHEN rate_type = 'sms' THEN 'sms'
@@ -151,7 +152,8 @@ UNION SELECT contract_uuid, 'tap', unnest(inbound.tap_rates).uuid FROM deals
 EXCEPT SELECT contract_uuid, kind, entry_uuid FROM matches"""
 
 DEAL_COVERAGE_GAPS = f"""WITH {_COVERED}
-SELECT hpmn, vpmn, max(earlier.end_period) AT TIME ZONE 'UTC' AS gap_start, later.start_period AT TIME ZONE 'UTC' AS gap_end
+SELECT hpmn, vpmn, max(earlier.end_period) AT TIME ZONE 'UTC' AS gap_start,
+    later.start_period AT TIME ZONE 'UTC' AS gap_end
 FROM covered later JOIN covered earlier USING (hpmn, vpmn)
 WHERE earlier.start_period < later.start_period
 GROUP BY hpmn, vpmn, later.start_period HAVING gap_end > gap_start + INTERVAL 1 SECOND"""
@@ -159,7 +161,8 @@ GROUP BY hpmn, vpmn, later.start_period HAVING gap_end > gap_start + INTERVAL 1
 DEAL_EXPIRY_ALERTS = f"""WITH {_COVERED},
 staged AS (
     SELECT contract_uuid, TIMESTAMPTZ '2025-11-15 00:00:00+00' AS as_of,
-        CASE WHEN start_period > as_of THEN 'awaiting_start' WHEN end_period < as_of THEN 'finished' ELSE 'live' END AS stage,
+        CASE WHEN start_period > as_of THEN 'awaiting_start'
+             WHEN end_period < as_of THEN 'finished' ELSE 'live' END AS stage,
         stage = 'live' AND end_period <= as_of + 60 * INTERVAL 24 HOURS AS finishing
     FROM deals
 ),

@@ -4,84 +4,19 @@ Every job here takes ``landing_dir``, the folder that holds one landing folder p
 files come from the ``landing_files`` table, an archive of such folders.
 """
 
-from concurrent.futures import Future
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamledger.loading import Loader, rows_by_content, screen
 from roamledger.operators import intake, load_audit
 from roamledger.operators.intake import HASH
-from roamledger.operators.lines import check_lines
-from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, Keep, by_month, rate_monthly
-from roamledger.operators.reshape import LINE_VALUES, reports_to_lines
-from roamledger.operators.skew import lookup, spread
-from roamledger.operators.volumes import VOLUME_KEY, contract_volumes, touched_contract_volumes
-from roamledger.session import checkpointed
-from roamledger.sources.csv_reports import IS_LARGE, open_reports, share_out_large_reports
+from roamledger.operators.monthly import MONTHLY_COLUMNS, Keep, match_stored, rows_of_files
+from roamledger.operators.reshape import LINE_VALUES
+from roamledger.operators.volumes import VOLUME_KEY, touched_contract_volumes
+from roamledger.plans.volumes import VOLUMES_MARK, replace_all_volumes
+from roamledger.session import checkpointed, materialized
 from roamledger.sources.landing import landed_files
-from roamledger.sources.store import COMMIT, Store, Transaction
-
-# The last commit whose monthly rows are counted in the ``contract_volumes`` table.
-VOLUMES_MARK = "contract_volumes"
-
-
-class Load(NamedTuple):
-    """The monthly rows and the audit rows that a load writes."""
-
-    monthly: Future[DataFrame]
-    audit: Future[DataFrame]
-
-
-def _screen(store: Store, files: DataFrame) -> DataFrame:
-    return intake.screen_files(files, store.read("feed_sources"), store.read("file_registry"))
-
-
-def _screen_and_log(store: Store, transaction: Transaction, files: DataFrame) -> DataFrame:
-    return transaction.upsert("intake_log", _screen(store, files), ["file_id"]).result()
-
-
-def _parse(store: Store, transaction: Transaction, files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Parse the ``chosen`` files once, as ``reports_to_lines`` does, and quarantine those that can give no lines."""
-    identity = ["file_id", "org_name", "file_name"]
-    contents = spread(files).join(chosen.select(*identity, "file_uuid"), identity)
-    reports = open_reports(intake.with_source_settings(contents, store.read("feed_sources")))
-    if not chosen.where(IS_LARGE).isEmpty():
-        reports = share_out_large_reports(reports)
-    parsed = checkpointed(reports_to_lines(reports, store.read("service_mappings"), store.read("country_names")))
-    unusable = parsed.where("file_row = 0 AND obstacle IS NOT NULL")
-    transaction.upsert("quarantined_files", unusable.selectExpr("file_id", "obstacle AS reason"), ["file_id"])
-    return parsed
-
-
-def _load(store: Store, transaction: Transaction, files: DataFrame, chosen: DataFrame, keep: Keep) -> Load:
-    """Store the monthly rows of the ``chosen`` files, and account for everything in them that is not stored."""
-    parsed = _parse(store, transaction, files, chosen)
-    checked = check_lines(parsed.where("file_row > 0"))
-    rejected = checked.where("reason IS NOT NULL").select("file_id", "file_uuid", "file_row", "mapping_id", *LINE_VALUES, "reason")
-    transaction.upsert("quarantined_report_lines", rejected, ["file_uuid"])
-
-    rated = checkpointed(rate_monthly(checked, store.read("deals"), keep))
-    # The file is part of the monthly key and these files have no stored rows, so their upsert only inserts.
-    monthly = transaction.append("monthly_usage", rated.where("contract_uuid IS NOT NULL").select(*MONTHLY_COLUMNS))
-    transaction.upsert("pairs_without_deal", load_audit.pairs_without_deal(rated), ["file_uuid"])
-    return Load(monthly, transaction.upsert("load_audit", load_audit.audit_files(parsed, rated), ["file_uuid"]))
-
-
-def load_new_files(store: Store, transaction: Transaction, files: DataFrame, keep: Keep = "last") -> tuple[DataFrame, Load]:
-    """Screen landed files, then load and register the new ones. Returns their registrations and their load."""
-    screened = _screen_and_log(store, transaction, files)
-    registrations = intake.new_registrations(screened)
-    load = _load(store, transaction, files, screened.where("status = 'new'"), keep)
-    transaction.append("file_registry", registrations)
-    return registrations, load
-
-
-def rows_by_content(monthly: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The monthly rows of the registered files, named by their file's hash and source instead of its uuid."""
-    return lookup(by_month(monthly), registrations, ["file_uuid"], "inner").select(
-        HASH, "usage_month", "hpmn", "vpmn", "service_type", "org_name", "volume", "contract_uuid", *ENTRY_IDS
-    )
+from roamledger.sources.store import COMMIT, Store
 
 
 def landing_to_monthly(
@@ -95,8 +30,8 @@ def landing_to_monthly(
     """
     store = Store(spark, data_dir, out_dir)
     with store.transaction() as transaction:
-        registrations, load = load_new_files(store, transaction, landed_files(store, landing_dir), keep)
-    return rows_by_content(load.monthly.result(), registrations).drop("org_name")
+        loaded = Loader(store, transaction, landed_files(store, landing_dir), keep).load_new_files()
+    return rows_by_content(loaded.monthly.result(), loaded.registrations).drop("org_name")
 
 
 def ingest_run_audit(
@@ -105,8 +40,8 @@ def ingest_run_audit(
     """Load the new reports and account for each: lines made, quarantined, without a deal, overwritten and stored."""
     store = Store(spark, data_dir, out_dir)
     with store.transaction() as transaction:
-        _, load = load_new_files(store, transaction, landed_files(store, landing_dir))
-    return load.audit.result().drop("file_uuid")
+        loaded = Loader(store, transaction, landed_files(store, landing_dir)).load_new_files()
+    return loaded.audit.result().drop("file_uuid")
 
 
 def landing_to_contract_volumes(
@@ -114,21 +49,22 @@ def landing_to_contract_volumes(
 ) -> DataFrame:
     """The month-end run: load the new reports, then update the volumes of the contracts that they touch.
 
-    The second stage takes in all monthly rows committed since the volumes were last updated. It therefore
-    also catches up on a run that stopped between the stages, and on loads by other jobs.
+    The second stage takes in all monthly rows added since the volumes were last updated. It therefore also
+    catches up on a run that stopped between the stages, and on loads by other jobs. If stored rows have
+    been changed or purged since, the first stage sums all contracts anew.
     """
     store = Store(spark, data_dir, out_dir)
     with store.transaction() as transaction:
-        if store.mark(VOLUMES_MARK) is None:
-            transaction.replace("contract_volumes", contract_volumes(store.read("monthly_usage")))
-            transaction.marks[VOLUMES_MARK] = store.commit_number
-        load_new_files(store, transaction, landed_files(store, landing_dir), keep)
+        counted = store.mark(VOLUMES_MARK)
+        if counted is None or not store.only_grew_since("monthly_usage", counted):
+            replace_all_volumes(store, transaction)
+        Loader(store, transaction, landed_files(store, landing_dir), keep).load_new_files()
 
     monthly = store.read_with_commits("monthly_usage").withColumn("added", F.col(COMMIT) > store.mark(VOLUMES_MARK))
     volumes = checkpointed(touched_contract_volumes(monthly))
     with store.transaction() as transaction:
         transaction.upsert("contract_volumes", volumes.select(*VOLUME_KEY, "volume", "row_count"), ["contract_uuid"])
-        transaction.marks[VOLUMES_MARK] = store.commit_number
+        transaction.marks[VOLUMES_MARK] = store.last_commit("monthly_usage")
     return volumes.selectExpr(*VOLUME_KEY, "volume_before", "volume AS volume_after", "added_rows")
 
 
@@ -138,12 +74,39 @@ def landing_restart_recovery(
     """Load the landed files that are registered but have no stored rows, under their existing registration."""
     store = Store(spark, data_dir, out_dir)
     files = landed_files(store, landing_dir)
-    stranded = checkpointed(
-        intake.registered_but_not_stored(_screen(store, files), store.read("file_registry"), store.read("monthly_usage"))
-    )
+    registry, monthly = store.read("file_registry"), store.read("monthly_usage")
+    stranded = materialized(intake.registered_but_not_stored(screen(store, files), registry, monthly))
     with store.transaction() as transaction:
-        load = _load(store, transaction, files, stranded, keep)
-    return load_audit.with_stored_totals(stranded.select(HASH, "file_id", "file_uuid"), load.monthly.result())
+        loader = Loader(store, transaction, files, keep)
+        recovered = loader.insert(loader.rate(stranded).rows)
+    return load_audit.with_stored_totals(stranded.select(HASH, "file_id", "file_uuid"), recovered.result())
+
+
+def landing_reload(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    keep: Keep = "last",
+    listed_only: bool = False,
+) -> DataFrame:
+    """After deals or mappings change, load the landed files that have stored rows again, and upsert their rows.
+
+    Returns the rows written, with the uuid of the stored row that each updates. A stored row whose deal has
+    gone loses its contract. With ``listed_only``, just the files that ``monthly_contract_backfill`` last
+    listed are loaded.
+    """
+    store = Store(spark, data_dir, out_dir)
+    files = landed_files(store, landing_dir)
+    monthly = store.read("monthly_usage")
+    wanted = store.read("files_to_reload") if listed_only else monthly
+    chosen = materialized(intake.registered_and_stored(screen(store, files), store.read("file_registry"), wanted))
+    with store.transaction() as transaction:
+        rated = Loader(store, transaction, files, keep).rate(chosen).rows
+        matched = match_stored(rated, rows_of_files(monthly, chosen))
+        changes = checkpointed(matched.where("contract_uuid IS NOT NULL OR stored_uuid IS NOT NULL"))
+        transaction.upsert("monthly_usage", changes.select(*MONTHLY_COLUMNS), ["monthly_uuid"])
+    return changes.select(*MONTHLY_COLUMNS, "stored_uuid").drop("monthly_uuid")
 
 
 def landing_to_usage(
@@ -151,10 +114,9 @@ def landing_to_usage(
 ) -> DataFrame:
     """Turn the new reports, whatever their layouts, into one long usage table, without loading or registering them."""
     store = Store(spark, data_dir, out_dir)
-    files = landed_files(store, landing_dir)
     with store.transaction() as transaction:
-        new_files = _screen_and_log(store, transaction, files).where("status = 'new'")
-        lines = _parse(store, transaction, files, new_files).where("file_row > 0")
+        loader = Loader(store, transaction, landed_files(store, landing_dir))
+        lines = loader.parse(loader.screen_and_log().where("status = 'new'")).where("file_row > 0")
         usage = transaction.replace(
             "new_usage_lines", lines.drop("obstacle", "record_count").withColumnRenamed("landed_at", "received_at")
         )
@@ -167,7 +129,7 @@ def landing_file_intake(
     """Screen the landed files by name and content hash, and log for each whether it is new or why it is skipped."""
     store = Store(spark, data_dir, out_dir)
     with store.transaction() as transaction:
-        screened = _screen_and_log(store, transaction, landed_files(store, landing_dir))
+        screened = Loader(store, transaction, landed_files(store, landing_dir)).screen_and_log()
     return screened.select("file_id", HASH, "status")
 
 
@@ -176,9 +138,9 @@ def file_registry_append(
 ) -> DataFrame:
     """Register the new contents without loading them, and resolve every registered hash to one file."""
     store = Store(spark, data_dir, out_dir)
+    stored_uuid = F.when(F.col(COMMIT) <= store.last_commit("file_registry"), F.col("file_uuid"))
     with store.transaction() as transaction:
-        transaction.append("file_registry", intake.new_registrations(_screen(store, landed_files(store, landing_dir))))
-    stored_uuid = F.when(F.col(COMMIT) < store.commit_number, F.col("file_uuid"))
+        transaction.append("file_registry", intake.new_registrations(screen(store, landed_files(store, landing_dir))))
     return intake.resolve_hashes(store.read_with_commits("file_registry")).select(
         HASH, stored_uuid.alias("stored_uuid"), "uploaded_at", "org_name", "registrations"
     )

@@ -10,30 +10,33 @@ from roamledger.operators import integrity, monthly
 from roamledger.operators.lines import check_lines
 from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, MONTHLY_KEY, Keep
 from roamledger.session import checkpointed
-from roamledger.sources.store import COMMIT, Store, in_month_folders
+from roamledger.sources.store import Store, in_month_folders
 
 
 def _linked_tables(store: Store) -> dict[str, DataFrame]:
     return {table: store.read(table) for table in integrity.ROW_KEYS}
 
 
-def usage_to_monthly_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: Keep = "last") -> DataFrame:
+def usage_to_monthly_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: Keep = "last"
+) -> DataFrame:
     """Rate the usage lines and upsert them into the monthly table; return that table with what happened to each row.
 
     Only the updated and inserted rows are written. Updated ones keep their uuid, and inserted ones get a
     uuid made from their key, so that a replay changes nothing.
     """
     store = Store(spark, data_dir, out_dir)
-    usage = store.read("usage_lines")
+    usage, stored = store.read("usage_lines"), store.read("monthly_usage")
     checked = check_lines(usage.distinct() if keep == "sum" else usage)
     with store.transaction() as transaction:
-        transaction.replace("quarantined_lines", checked.where("reason IS NOT NULL").select(*usage.columns, "reason").distinct())
+        rejected = checked.where("reason IS NOT NULL").select(*usage.columns, "reason")
+        transaction.replace("quarantined_lines", rejected.distinct())
         rated = monthly.rate_monthly(checked, store.read("deals"), keep).where("contract_uuid IS NOT NULL")
-        changes = checkpointed(monthly.match_stored(rated, store.read("monthly_usage")))
+        changes = checkpointed(monthly.match_stored(rated, monthly.rows_of_files(stored, usage)))
         transaction.upsert("monthly_usage", changes.select(*MONTHLY_COLUMNS), ["monthly_uuid"])
 
     values = ("volume", "contract_uuid", *ENTRY_IDS)
-    kept = store.read_with_commits("monthly_usage").where(F.col(COMMIT) < store.commit_number)
+    kept = stored.join(changes.where("stored_uuid IS NOT NULL"), "monthly_uuid", "left_anti")
     return kept.selectExpr(*MONTHLY_KEY, "monthly_uuid AS stored_uuid", "'kept' AS merge_action", *values).union(
         changes.selectExpr(*MONTHLY_KEY, "stored_uuid", "IF(stored_uuid IS NULL, 'inserted', 'updated')", *values)
     )
@@ -57,7 +60,8 @@ def monthly_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store(spark, data_dir, out_dir)
     stored = store.read("monthly_usage")
     survivors = checkpointed(monthly.surviving_rows(stored))
-    compacted = in_month_folders(survivors.select(*MONTHLY_COLUMNS)).withColumn("usage_month", utc_midnight(F.col("usage_month")))
+    by_folder = in_month_folders(survivors.select(*MONTHLY_COLUMNS))
+    compacted = by_folder.withColumn("usage_month", utc_midnight(F.col("usage_month")))
     with store.transaction() as transaction:
         transaction.replace("monthly_usage", compacted, folder_per="month")
         links = transaction.replace("imsi_links", monthly.repoint_links(store.read("imsi_links"), stored, survivors))

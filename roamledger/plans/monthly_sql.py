@@ -84,7 +84,9 @@ files AS (
 ),
 months AS (SELECT monthly_uuid FROM monthly_usage JOIN files USING (file_uuid)),
 days AS (SELECT daily_uuid FROM daily_usage JOIN files USING (file_uuid)),
-links AS (SELECT link_uuid, monthly_uuid IN (FROM months) AS by_month, daily_uuid IN (FROM days) AS by_day FROM imsi_links)
+links AS (
+    SELECT link_uuid, monthly_uuid IN (FROM months) AS by_month, daily_uuid IN (FROM days) AS by_day FROM imsi_links
+)
 SELECT 'file_registry' AS table_name, file_uuid AS row_uuid, 'deleted' AS effect FROM files
 UNION ALL SELECT 'monthly_usage', monthly_uuid, 'deleted' FROM months
 UNION ALL SELECT 'daily_usage', daily_uuid, 'deleted' FROM days

@@ -22,7 +22,11 @@ DEFAULT_RISK_HORIZON = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def volume_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_FORECAST_CUTOFF, months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = DEFAULT_FORECAST_CUTOFF,
+    months: int = 3,
 ) -> DataFrame:
     """Forecast each pair's volume per service for ``months`` months from ``cutoff``, checked against stored months."""
     store = Store(spark, data_dir, out_dir)

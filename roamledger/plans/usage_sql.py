@@ -20,7 +20,8 @@ def candidates(home: str, visitor: str, month: str) -> str:
 
 def deal_in_force(home: str, visitor: str, month: str) -> str:
     """SQL for the uuid of the deal in force."""
-    return f"(SELECT first(d.contract_uuid ORDER BY d.start_period DESC, d.contract_uuid) {candidates(home, visitor, month)})"
+    latest = "first(d.contract_uuid ORDER BY d.start_period DESC, d.contract_uuid)"
+    return f"(SELECT {latest} {candidates(home, visitor, month)})"
 
 
 # Every distinct line with its month, its destination class and the reason why it cannot be rated.
@@ -136,7 +137,8 @@ PAIR_DEAL_LOOKUP = f"""WITH {FILE_DEALS}
 SELECT file_uuid, home_pmn_code, visitor_pmn_code, lookup_month, contract_uuid, candidate_count, line_count
 FROM file_deals"""
 
-_RATING = """SELECT line_id, contract_uuid, destination_class, service_uuid, commitment_uuid, service_rate_uuid, tap_uuid
+_RATING = """
+SELECT line_id, contract_uuid, destination_class, service_uuid, commitment_uuid, service_rate_uuid, tap_uuid
 FROM rated"""
 
 USAGE_RATING = f"WITH {RATED} {_RATING}"
@@ -159,7 +161,8 @@ SELECT home_pmn_code, visitor_pmn_code, currency_code, uncovered.reason,
 FROM lines JOIN uncovered USING (file_uuid, home_pmn_code, visitor_pmn_code) GROUP BY ALL"""
 
 VOLTE_FALLBACK_USAGE = f"""WITH {RATED}
-SELECT contract_uuid, kind, coalesce(service, 'none') AS matched_by, count(*) AS line_count, sum(volume_charged) AS volume
+SELECT contract_uuid, kind, coalesce(service, 'none') AS matched_by,
+    count(*) AS line_count, sum(volume_charged) AS volume
 FROM (SELECT *, unnest(['iot', 'commitment', 'tap']) AS kind FROM contracted WHERE service_type = 'volte')
 LEFT JOIN matches USING (line_id, kind) GROUP BY ALL"""
 

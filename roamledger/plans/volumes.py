@@ -1,13 +1,22 @@
 """Reports on the stored volumes and on the subscribers behind them."""
 
+from concurrent.futures import Future
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.operators import roamers, volumes
-from roamledger.plans.landing import VOLUMES_MARK
-from roamledger.sources.store import Store
+from roamledger.sources.store import Store, Transaction
+
+# The last commit whose monthly rows are counted in the ``contract_volumes`` table.
+VOLUMES_MARK = "contract_volumes"
+
+
+def replace_all_volumes(store: Store, transaction: Transaction) -> Future[DataFrame]:
+    """Write the volumes of all contracts anew, and note up to which commit they count the monthly table."""
+    transaction.marks[VOLUMES_MARK] = store.last_commit("monthly_usage")
+    return transaction.replace("contract_volumes", volumes.contract_volumes(store.read("monthly_usage")))
 
 
 def contract_volumes(
@@ -18,14 +27,12 @@ def contract_volumes(
     With ``contract_uuid`` only that contract is read, and only its sums are replaced.
     """
     store = Store(spark, data_dir, out_dir)
-    monthly = store.read("monthly_usage")
     with store.transaction() as transaction:
         if contract_uuid is None:
-            written = transaction.replace("contract_volumes", volumes.contract_volumes(monthly))
-            transaction.marks[VOLUMES_MARK] = store.commit_number
+            written = replace_all_volumes(store, transaction)
         else:
-            of_contract = volumes.contract_volumes(monthly.where(F.col("contract_uuid") == contract_uuid))
-            written = transaction.upsert("contract_volumes", of_contract, ["contract_uuid"])
+            of_contract = store.read("monthly_usage").where(F.col("contract_uuid") == contract_uuid)
+            written = transaction.upsert("contract_volumes", volumes.contract_volumes(of_contract), ["contract_uuid"])
     return written.result()
 
 
@@ -71,4 +78,5 @@ def approx_distinct_roamers(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def roamers_between(store: Store, first_month: date, last_month: date) -> DataFrame:
     """Distinct subscribers over any range of months, from the sketches that ``approx_distinct_roamers`` wrote."""
-    return roamers.estimate_roamers(store.read("roamer_sketches").where(F.col("usage_month").between(first_month, last_month)))
+    in_range = F.col("usage_month").between(first_month, last_month)
+    return roamers.estimate_roamers(store.read("roamer_sketches").where(in_range))

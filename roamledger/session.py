@@ -84,10 +84,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """As ``checkpointed``, but as a Parquet table, for the passes of a loop.
+    """As ``checkpointed``, but as a Parquet table, which has a true size and can be read column by column.
 
-    A checkpoint inherits the size estimate of its plan. Every self-join squares that estimate, until
-    multiplying it takes longer than the job. A written table has its true size.
+    A checkpoint inherits the size estimate of its plan. In a loop, every self-join squares that estimate,
+    until multiplying it takes longer than the job.
     """
     folder = fresh_folder(rows.sparkSession)
     rows.hint("rebalance").write.parquet(folder)

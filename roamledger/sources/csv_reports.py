@@ -2,6 +2,7 @@
 
 Spark's CSV reader wants one schema for all files and cannot skip title lines or number records. Here the
 header travels with its file as data, so that any mix of layouts is read in one scan without a shuffle.
+Text without a double quote is simply split; only quoted text needs a pattern.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,36 +11,64 @@ from pyspark.sql import functions as F
 from roamledger.functions.text import clean_header
 
 # Quotes are special only at the start of a field. Possessive repeats keep long fields off the regex stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
-
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
 
 # A file above this size would keep one task busy for seconds, so its records are shared out in blocks.
 IS_LARGE = f"file_size > {4 * 1024**2}"
 _RECORDS_PER_BLOCK = 2_000
 
 
-def _raw_fields_sql(record: str) -> str:
-    with_quotes = f"regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}')"
-    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+def _body() -> Column:
+    """A file's text after its title lines or, if it has none, after any byte order mark; null unless it is UTF-8."""
+    skipped_bytes = r"""CASE
+        WHEN skip_rows > 0 THEN octet_length(substring_index(STRING(file_bytes), '\n', skip_rows)) + 1
+        WHEN startswith(file_bytes, X'EFBBBF') THEN 3
+        ELSE 0
+    END"""
+    return F.expr(f"IF(is_utf8, STRING(substring(file_bytes, {skipped_bytes} + 1)), NULL)")
+
+
+def _records() -> Column:
+    """The non-empty records of ``body``."""
+    return F.expr(
+        rf"""IF(contains(body, '"'),
+                regexp_extract_all(body, r'{_RECORD}', 0),
+                array_remove(split(replace(body, '\r\n', '\n'), '\n'), ''))"""
+    )
+
+
+def _quoted_fields_sql(record: str) -> str:
+    return f"regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}')"
 
 
-def cells_of(record: str) -> Column:
-    """The fields of the record that the SQL expression ``record`` gives, without quoting; empty ones are null.
+def _fields(record: str) -> Column:
+    """The fields of the record that the SQL expression ``record`` gives, without their quoting.
 
     Text after a closing quote belongs to the field, and a quote that is never closed is an ordinary character.
     """
+    unquoted = rf"""replace(regexp_extract(field, r'\A"({_INSIDE_QUOTES})"'), '""', '"')
+        || regexp_replace(field, r'\A{_QUOTED}', '')"""
+    return F.expr(
+        f"""IF(contains({record}, '"'),
+               transform({_quoted_fields_sql(record)}, field -> IF(startswith(field, '"'), {unquoted}, field)),
+               split({record}, ','))"""
+    )
+
+
+def _problem() -> Column:
+    # Counting commas clears almost every record without splitting it.
+    commas = "octet_length(record) - octet_length(replace(record, ','))"
+    too_long = f"{commas} >= size(header) AND size({_quoted_fields_sql('record')}) > size(header)"
     return F.expr(
-        rf"""transform({_raw_fields_sql(record)}, field -> CASE
-                WHEN field IN ('', '""') THEN NULL
-                WHEN startswith(field, '"')
-                    THEN replace(regexp_extract(field, r'\A"({_INSIDE_QUOTES})"'), '""', '"')
-                         || regexp_replace(field, r'\A{_QUOTED}', '')
-                ELSE field
-            END)"""
+        f"""CASE
+            WHEN NOT is_utf8 THEN 'bad_encoding'
+            WHEN header IS NULL THEN 'no_header'
+            WHEN size(array_distinct(header)) < size(header) THEN 'repeated_name'
+            WHEN exists(records, record -> {too_long}) THEN 'long_record'
+        END"""
     )
 
 
@@ -50,25 +79,15 @@ def open_reports(files: DataFrame) -> DataFrame:
     its ``file_row``. ``raw_names`` and ``header`` are the header's names as written and as cleaned.
     ``problem`` says why the file cannot be read; it is null if it can, and ``record_count`` is 0 if not.
     """
-    text = F.col("file_bytes").cast("string")
-    title_lines = F.greatest("skip_rows", F.lit(0))
-    body = F.get(F.split(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), "\n", title_lines + 1), title_lines)
-    problem = F.expr(
-        f"""CASE
-            WHEN NOT is_utf8 THEN 'bad_encoding'
-            WHEN header IS NULL THEN 'no_header'
-            WHEN size(array_distinct(header)) < size(header) THEN 'repeated_name'
-            WHEN exists(records, record -> size({_raw_fields_sql("record")}) > size(header)) THEN 'long_record'
-        END"""
-    )
     return (
-        files.withColumn("is_utf8", F.is_valid_utf8(text))
-        .withColumn("records", F.when(F.col("is_utf8"), F.regexp_extract_all(body, F.lit(_RECORD), 0)))
-        .withColumn("raw_names", F.transform(cells_of("get(records, 0)"), lambda name: F.coalesce(name, F.lit(""))))
+        files.withColumn("is_utf8", F.is_valid_utf8(F.col("file_bytes").cast("string")))
+        .withColumn("body", _body())
+        .withColumn("records", _records())
+        .withColumn("raw_names", _fields("get(records, 0)"))
         .withColumn("header", clean_header(F.col("raw_names")))
-        .withColumn("problem", problem)
+        .withColumn("problem", _problem())
         .selectExpr(
-            "* EXCEPT (file_bytes, skip_rows, is_utf8)",
+            "* EXCEPT (file_bytes, skip_rows, is_utf8, body)",
             "IF(problem IS NULL, size(records) - 1L, 0L) AS record_count",
             "0L AS first_row",
         )
@@ -91,23 +110,28 @@ def share_out_large_reports(reports: DataFrame) -> DataFrame:
 def numbered_records(reports: DataFrame, *kept: str) -> DataFrame:
     """One row per record with its ``file_row`` and ``cells``, and the ``kept`` columns of its file.
 
-    Every file, readable or not, also gives a row 0 with null cells, so that none is lost from view.
+    Empty cells are null. Every file, readable or not, also gives a row 0 without cells, so that none is lost
+    from view.
     """
+    cells = F.transform(_fields("record"), lambda field: F.when(F.octet_length(field) > 0, field))
+    records = "posexplode(IF(problem IS NULL, records, array(''))) AS (place, record)"
     return (
-        reports.selectExpr(*kept, "first_row", "posexplode(IF(problem IS NULL, records, array(''))) AS (place, record)")
+        reports.selectExpr(*kept, "first_row", records)
         .selectExpr(*kept, "first_row + place AS file_row", "record")
-        .withColumn("cells", F.when(F.col("file_row") > 0, cells_of("record")))
-        .drop("record")
+        .select(*kept, "file_row", F.when(F.col("file_row") > 0, cells).alias("cells"))
     )
 
 
 def named_records(reports: DataFrame) -> DataFrame:
     """Each record's non-empty cells under their clean names; an unreadable file gives one row with its problem."""
-    named = """filter(
-        zip_with(header, cells, (name, text) -> named_struct('clean_name', name, 'cell_text', text)),
-        cell -> cell.cell_text IS NOT NULL)"""
     return (
         numbered_records(reports, "file_id", "header", "problem")
         .where("file_row > 0 OR problem IS NOT NULL")
-        .selectExpr("file_id", "file_row", f"{named} AS cells", "problem")
+        .withColumnsRenamed({"header": "clean_name", "cells": "cell_text"})
+        .selectExpr(
+            "file_id",
+            "file_row",
+            "filter(arrays_zip(clean_name, cell_text), cell -> cell.cell_text IS NOT NULL) AS cells",
+            "problem",
+        )
     )

@@ -83,7 +83,7 @@ def _record_faults(record: Record, value: str, path: Path) -> str:
             applies = f"CAST({value}.{record.tag} AS STRING) = '{alike.only_for}'"
             faults = [f"IF({applies}, {check}, {_NO_FAULTS})" for check in faults]
         checks += faults
-    all_faults = f"concat({', '.join(checks)})"
+    all_faults = f"flatten(array({', '.join(checks)}))"
     if record.tag is None:
         return all_faults
     tag = next(field for field in record.fields if field.name == record.tag)
@@ -92,8 +92,8 @@ def _record_faults(record: Record, value: str, path: Path) -> str:
     return f"IF({tag.shape.test.replace(VALUE, raw_tag)}, {all_faults}, {faulty_tag})"
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add ``schema_errors`` and the deal's typed fields to each document; the fields are null if it has errors."""
+def _checked(documents: DataFrame) -> DataFrame:
+    """Add each document's ``schema_errors``, and its JSON as the first item of the variant ``wrapped``."""
     # Of two equal keys in a JSON object the last one counts, as it does for most JSON readers.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. A seal behind the text shows that nothing else followed.
@@ -104,11 +104,18 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
     not_object = _fault((), "'not_object'")
     errors = F.expr(f"IF(loose IS NULL, {not_object}, {_record_faults(DEAL, 'loose', ())})")
-    typed = F.expr(f"IF(size(schema_errors) = 0, try_variant_get(wrapped, '$[0]', '{ddl(DEAL)}'), NULL)")
+    return evaluated_once(documents.withColumn("wrapped", wrapped).withColumn("loose", loose), "schema_errors", errors)
+
+
+def schema_errors(documents: DataFrame) -> DataFrame:
+    """One row per document and faulty ``field_path``, with its ``problem``: not_object, missing or bad_value."""
+    return _checked(documents).selectExpr("document_id", "inline(schema_errors)")
 
-    parsed = documents.withColumn("wrapped", wrapped).withColumn("loose", loose)
-    parsed = evaluated_once(evaluated_once(parsed, "schema_errors", errors), "deal", typed)
-    return parsed.selectExpr(
+
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Add ``schema_errors`` and the deal's typed fields to each document; the fields are null if it has errors."""
+    typed = F.expr(f"IF(size(schema_errors) = 0, try_variant_get(wrapped, '$[0]', '{ddl(DEAL)}'), NULL)")
+    return evaluated_once(_checked(documents), "deal", typed).selectExpr(
         *documents.columns,
         "schema_errors",
         *(f"{parse_instant_sql(f'deal.contract_period.{end}')} AS {end}" for end in ("start_period", "end_period")),

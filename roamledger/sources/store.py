@@ -13,7 +13,7 @@ only the rows that it writes, however large the table is.
 
 from __future__ import annotations
 
-import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -26,10 +26,19 @@ from pyspark.sql import functions as F
 
 from roamledger.operators.skew import lookup
 from roamledger.session import fresh_folder
+from roamledger.sources import manifest
+from roamledger.sources.manifest import ConcurrentWriteError, Manifest, Mode, Part, Table
 from roamledger.sources.tables import SCHEMAS, read_table
 
+logger = logging.getLogger(__name__)
+
 COMMIT = "commit"
 
+# This many small changes of a table are merged into one folder.
+CHANGES_PER_MERGE = 32
+
+_WRITES_AT_ONCE = 8
+
 # With these options a CSV file keeps padded codes, quotes and line breaks.
 _CSV_OPTIONS = {
     "header": True,
@@ -41,11 +50,7 @@ _CSV_OPTIONS = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS}
 # Naming a null marker that never occurs makes Spark tell an empty field (null) from "" (empty text).
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_OPTIONS, "nullValue": "\uffff"}}
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table first. Nothing was committed, and the job can be run again."""
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_OPTIONS, "nullValue": chr(0xFFFF)}}
 
 
 class Store:
@@ -58,35 +63,48 @@ class Store:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._out_dir = str(out_dir).rstrip("/") if out_dir else None
-        self._state = self._newest_state()
+        self._manifest = manifest.read_newest(spark, self._out_dir) if self._out_dir else Manifest()
 
     @property
     def out_dir(self) -> str:
         """The folder that takes all writes."""
         if self._out_dir is None:
             self._out_dir = fresh_folder(self.spark)
+            logger.info("no out_dir given; writing to %s", self._out_dir)
         return self._out_dir
 
     @property
     def commit_number(self) -> int:
         """The commit that this store shows; 0 before the first."""
-        return self._state["number"]
+        return self._manifest.commit
 
     def refresh(self) -> None:
         """Show what other jobs have committed since this store was opened."""
-        self._state = self._newest_state()
+        self._manifest = self._newest_manifest()
 
     def was_written(self, table: str) -> bool:
         """Whether any job has written to the table."""
-        return table in self._state["tables"]
+        return table in self._manifest.tables
+
+    def parts(self, table: str) -> list[Part]:
+        """What jobs have written of a table, oldest first."""
+        return self._manifest.tables[table].parts if self.was_written(table) else []
 
     def folders(self, table: str) -> list[str]:
-        """The written folders that make up a table, oldest first."""
-        return [f"{self.out_dir}/{part['folder']}" for part in self._parts(table)]
+        """The paths of a table's ``parts``."""
+        return [f"{self.out_dir}/{part.folder}" for part in self.parts(table)]
+
+    def last_commit(self, table: str) -> int:
+        """The ``commit`` of a table's newest rows; 0 if no job has written to it."""
+        return max((part.commit for part in self.parts(table)), default=0)
+
+    def only_grew_since(self, table: str, commit: int) -> bool:
+        """Whether all rows written after ``commit`` are new ones, and none was changed, deleted or rewritten."""
+        return all(part.mode == "append" and not part.merges for part in self.parts(table) if part.commit > commit)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that a transaction recorded together with its writes, such as a stream's last batch."""
-        return self._state["marks"].get(name, default)
+        return self._manifest.marks.get(name, default)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
@@ -96,29 +114,21 @@ class Store:
 
     def read_with_commits(self, table: str) -> DataFrame:
         """The current rows of a table, each with the number of the ``commit`` that wrote it (0 for input)."""
-        parts = self._parts(table)
-        if table in SCHEMAS and not (parts and parts[0]["mode"] == "replace"):
-            rows, changes = read_table(self.spark, self.data_dir, table).withColumn(COMMIT, F.lit(0)), parts
-        else:
-            rows, changes = self._read_parts(table, self._state["tables"][table], parts[:1]), parts[1:]
-        if changes:
-            rows = rows.unionByName(self._read_parts(table, self._state["tables"][table], changes))
-        for keys in sorted({tuple(part["keys"]) for part in changes if part["mode"] == "upsert"}):
-            upserts = [part for part in changes if tuple(part["keys"]) == keys]
-            newest = self._read_parts(table, self._state["tables"][table], upserts).groupBy(*keys)
-            rows = lookup(rows, newest.agg(F.max(COMMIT).alias("newest_commit")), keys)
-            rows = rows.where(F.col(COMMIT) >= F.coalesce("newest_commit", F.lit(0))).drop("newest_commit")
-        return rows
+        parts = self.parts(table)
+        if table in SCHEMAS and all(part.mode != "replace" for part in parts):
+            given = read_table(self.spark, self.data_dir, table).withColumn(COMMIT, F.lit(0))
+            return self._with_changes(table, given, parts)
+        return self._with_changes(table, self._read_parts(table, parts[:1]), parts[1:])
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Write to any number of tables; all changes take effect together when the block ends without error."""
-        with ThreadPoolExecutor(max_workers=8) as pool:
+        with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
             transaction = Transaction(self, pool)
             yield transaction
-            for write in transaction.writes.values():
+            for write in transaction.writes:
                 write.result()
-        self._commit(transaction.changes, transaction.marks)
+        self._commit(transaction.tables, transaction.marks)
 
     def save(self, table: str, rows: DataFrame, **layout: str) -> DataFrame:
         """Replace one table, as ``Transaction.replace`` does, and return the written rows."""
@@ -127,62 +137,54 @@ class Store:
         return written.result()
 
     def compact(self, table: str) -> None:
-        """Fold a table's changes into one folder. Reading gets slower with every upsert until this is done."""
+        """Write a table's current rows into one folder, which any Parquet reader can use on its own."""
         self.save(table, self.read(table).hint("rebalance"))
 
+    def merge_small_changes(self, table: str, changes_per_merge: int = CHANGES_PER_MERGE) -> None:
+        """Merge a table's newest changes into one folder whenever ``changes_per_merge`` of them are alike.
+
+        Merged folders are merged again only with each other. A stream that calls this after every batch
+        keeps few folders without rewriting its tables over and over.
+        """
+        while True:
+            newest = self.parts(table)[-changes_per_merge:]
+            kinds = {(part.mode, tuple(part.keys), part.merges) for part in newest}
+            if len(newest) < changes_per_merge or len(kinds) > 1:
+                return
+            rows = self._with_changes(table, self._read_parts(table, newest[:1]), newest[1:])
+            with self.transaction() as transaction:
+                transaction.merge(table, rows.drop(COMMIT).hint("rebalance"), newest)
+
     def unused_folder(self, table: str) -> str:
         """A name, relative to ``out_dir``, for one write of the next commit."""
         return f"{table}/{COMMIT}={self.commit_number + 1}/write={uuid.uuid4().hex[:12]}"
 
-    def _parts(self, table: str) -> list[dict]:
-        return self._state["tables"].get(table, {}).get("parts", [])
-
-    def _read_parts(self, table: str, entry: dict, parts: Sequence[dict]) -> DataFrame:
-        rows = self.spark.read.load(
-            [f"{self.out_dir}/{part['folder']}" for part in parts],
-            format=entry["format"],
-            schema=f"{entry['schema']}, `{COMMIT}` int, `write` string",
-            basePath=f"{self.out_dir}/{table}",
-            **_READ_OPTIONS[entry["format"]],
-        )
-        return rows.selectExpr(*(f"`{name}`" for name in (*SCHEMAS.get(table, entry["columns"]), COMMIT)))
-
-    def _commit_file(self, name: str) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.out_dir}/_commits/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def _newest_state(self) -> dict:
-        if self._out_dir is not None:
-            file_system, pattern = self._commit_file("*.json")
-            commits = file_system.globStatus(pattern)
-            if commits:
-                stream = file_system.open(commits[len(commits) - 1].getPath())
-                try:
-                    return json.loads(bytes(stream.readAllBytes()))
-                finally:
-                    stream.close()
-        return {"number": 0, "tables": {}, "marks": {}}
-
-    def _commit(self, changes: dict[str, dict], marks: dict[str, Any]) -> None:
-        state = self._newest_state()
-        for table, change in changes.items():
-            if state["tables"].get(table) != self._state["tables"].get(table):
+    def _read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        return _read_folders(self, table, self._manifest.tables[table], parts)
+
+    def _with_changes(self, table: str, rows: DataFrame, changes: Sequence[Part]) -> DataFrame:
+        """``rows`` and those of later ``changes``, without the ones whose key a later upsert has written."""
+        if changes:
+            rows = rows.unionByName(self._read_parts(table, changes))
+        for keys in sorted({tuple(part.keys) for part in changes if part.mode == "upsert"}):
+            upserted = self._read_parts(table, [part for part in changes if tuple(part.keys) == keys])
+            rows = lookup(rows, upserted.groupBy(*keys).agg(F.max(COMMIT).alias("newest_commit")), keys)
+            rows = rows.where(F.col(COMMIT) >= F.coalesce("newest_commit", F.lit(0))).drop("newest_commit")
+        return rows
+
+    def _newest_manifest(self) -> Manifest:
+        if manifest.is_newest(self.spark, self.out_dir, self._manifest):
+            return self._manifest
+        return manifest.read_newest(self.spark, self.out_dir)
+
+    def _commit(self, tables: dict[str, Table], marks: dict[str, Any]) -> None:
+        newest = self._newest_manifest()
+        for table in tables:
+            if newest.tables.get(table) != self._manifest.tables.get(table):
                 raise ConcurrentWriteError(f"{table} was changed by another job")
-            earlier = [] if change["parts"][0]["mode"] == "replace" else self._parts(table)
-            state["tables"][table] = {**change, "parts": earlier + change["parts"]}
-        state["marks"].update(marks)
-        state["number"] += 1
-
-        file_system, draft = self._commit_file(f"{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(state, indent=1).encode())
-        finally:
-            stream.close()
-        _, final = self._commit_file(f"{state['number']:010d}.json")
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise ConcurrentWriteError(f"commit {state['number']} was taken by another job")
-        self._state = state
+        following = Manifest(newest.commit + 1, newest.tables | tables, newest.marks | marks)
+        manifest.publish(self.spark, self.out_dir, following)
+        self._manifest = following
 
 
 class Transaction:
@@ -195,48 +197,66 @@ class Transaction:
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
         self._store = store
         self._pool = pool
-        self.writes: dict[str, Future[DataFrame]] = {}
-        self.changes: dict[str, dict] = {}
+        self.writes: list[Future[DataFrame]] = []
+        self.tables: dict[str, Table] = {}
         self.marks: dict[str, Any] = {}
 
     def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows to a table."""
-        return self._write(table, rows, "append")
+        return self._write(table, rows, [*self._store.parts(table), self._new_part(table, "append")])
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Future[DataFrame]:
         """Add rows to a table, in place of all its earlier rows that have the same ``keys``."""
-        return self._write(table, rows, "upsert", keys)
+        return self._write(table, rows, [*self._store.parts(table), self._new_part(table, "upsert", keys)])
 
     def replace(
         self, table: str, rows: DataFrame, folder_per: str | None = None, file_format: str = "parquet"
     ) -> Future[DataFrame]:
         """Make ``rows`` the whole table, optionally with one folder per value of a column."""
-        return self._write(table, rows, "replace", (), folder_per, file_format)
+        return self._write(table, rows, [self._new_part(table, "replace")], folder_per, file_format)
+
+    def merge(self, table: str, rows: DataFrame, newest: Sequence[Part]) -> Future[DataFrame]:
+        """Put ``rows`` in place of the table's ``newest`` parts, which are all of one kind."""
+        merged = self._new_part(table, newest[0].mode, newest[0].keys, newest[0].merges + 1)
+        return self._write(table, rows, [*self._store.parts(table)[: -len(newest)], merged])
+
+    def _new_part(self, table: str, mode: Mode, keys: Sequence[str] = (), merges: int = 0) -> Part:
+        return Part(self._store.unused_folder(table), self._store.commit_number + 1, mode, list(keys), merges)
 
     def _write(
         self,
         table: str,
         rows: DataFrame,
-        mode: str,
-        keys: Sequence[str] = (),
+        parts: list[Part],
         folder_per: str | None = None,
         file_format: str = "parquet",
     ) -> Future[DataFrame]:
-        if table in self.changes:
+        """Start writing ``rows`` as the last of the ``parts`` that the table is to have."""
+        if table in self.tables:
             raise ValueError(f"{table} is already written in this transaction")
-        part = {"folder": self._store.unused_folder(table), "mode": mode, "keys": list(keys)}
-        schema = ", ".join(f"`{name}` {spark_type}" for name, spark_type in rows.dtypes)
-        entry = {"format": file_format, "schema": schema, "columns": rows.columns, "parts": [part]}
-        path = f"{self._store.out_dir}/{part['folder']}"
+        self.tables[table] = Table(file_format, dict(rows.dtypes), parts)
+        path = f"{self._store.out_dir}/{parts[-1].folder}"
 
         @inheritable_thread_target(self._store.spark)
         def write() -> DataFrame:
             rows.write.save(path, format=file_format, partitionBy=folder_per, **_WRITE_OPTIONS[file_format])
-            return self._store._read_parts(table, entry, [part]).drop(COMMIT)
-
-        self.changes[table] = entry
-        self.writes[table] = self._pool.submit(write)
-        return self.writes[table]
+            return _read_folders(self._store, table, self.tables[table], parts[-1:]).drop(COMMIT)
+
+        self.writes.append(self._pool.submit(write))
+        return self.writes[-1]
+
+
+def _read_folders(store: Store, name: str, table: Table, parts: Sequence[Part]) -> DataFrame:
+    """All rows in the folders of ``parts``, in one scan, with the ``commit`` that their path names."""
+    columns = table.columns | {COMMIT: "int", "write": "string"}
+    rows = store.spark.read.load(
+        [f"{store.out_dir}/{part.folder}" for part in parts],
+        format=table.file_format,
+        schema=", ".join(f"`{column}` {spark_type}" for column, spark_type in columns.items()),
+        basePath=f"{store.out_dir}/{name}",
+        **_READ_OPTIONS[table.file_format],
+    )
+    return rows.selectExpr(*(f"`{column}`" for column in (*SCHEMAS.get(name, table.columns), COMMIT)))
 
 
 def in_month_folders(rows: DataFrame) -> DataFrame:

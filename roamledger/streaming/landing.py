@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.functions.months import utc_day
+from roamledger.loading import Loader, rows_by_content
 from roamledger.operators.monthly import Keep
-from roamledger.plans.landing import load_new_files, rows_by_content
 from roamledger.sources.landing import arriving_files
 from roamledger.sources.store import Store, Transaction
 from roamledger.streaming.runner import CATCH_UP, Polling, run_stream
@@ -31,8 +31,8 @@ def landing_watch_stream(
     store = Store(spark, data_dir, out_dir)
 
     def load(files: DataFrame, transaction: Transaction) -> None:
-        registrations, _ = load_new_files(store, transaction, files, keep)
-        transaction.append("watched_files", registrations)
+        loaded = Loader(store, transaction, files, keep).load_new_files()
+        transaction.append("watched_files", loaded.registrations)
 
     run_stream(store, "landing_watch", arriving_files(store, landing_dir, polling.files_per_batch), load, polling)
     return rows_by_content(store.read("monthly_usage"), store.read("watched_files"))

@@ -56,6 +56,8 @@ def run_stream(
         with _adaptive_execution(batch.sparkSession), store.transaction() as transaction:
             write_batch(batch, transaction)
             transaction.marks[last_batch] = batch_id
+        for table in transaction.tables:
+            store.merge_small_changes(table)
 
     trigger = {"processingTime": f"{polling.poll_seconds} seconds"} if polling.follow else {"availableNow": True}
     query = (

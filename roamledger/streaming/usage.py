@@ -16,7 +16,7 @@ from roamledger.operators.deal_lookup import with_deal_in_force
 from roamledger.operators.lines import check_lines, placed
 from roamledger.operators.monthly import MONTHLY_KEY, key_of_line
 from roamledger.operators.skew import lookup
-from roamledger.operators.volumes import VOLUME_KEY, contract_items
+from roamledger.operators.volumes import VOLUME_KEY, contract_volumes
 from roamledger.session import checkpointed
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import stream_table
@@ -53,7 +53,8 @@ def stream_monthly_upsert(
         rejected = changes.where("rejected IS NOT NULL").select("rejected.*")
         transaction.upsert("live_quarantined_lines", rejected, ["line_id"])
         rows = with_deal_in_force(changes.where("rejected IS NULL"), store.read("deals"), (*PAIR, "usage_month"))
-        transaction.upsert("live_monthly_usage", rows.select(*MONTHLY_KEY, "line_id", "volume", "contract_uuid"), MONTHLY_KEY)
+        values = ("line_id", "volume", "contract_uuid")
+        transaction.upsert("live_monthly_usage", rows.select(*MONTHLY_KEY, *values), MONTHLY_KEY)
 
     lines = stream_table(spark, data_dir, "usage_lines", polling.files_per_batch)
     run_stream(store, "monthly_upsert", latest_lines(lines), upsert, polling)
@@ -65,15 +66,8 @@ def stream_contract_volumes(
 ) -> DataFrame:
     """Keep each contract's volumes by kind and item current while monthly rows arrive."""
     store = Store(spark, data_dir, out_dir)
-    totals = (
-        contract_items(stream_table(spark, data_dir, "monthly_usage", polling.files_per_batch))
-        .groupBy(*VOLUME_KEY)
-        .agg(
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("row_count"),
-            utc_month(F.max("usage_month")).alias("latest_month"),
-        )
-    )
+    monthly = stream_table(spark, data_dir, "monthly_usage", polling.files_per_batch)
+    totals = contract_volumes(monthly, utc_month(F.max("usage_month")).alias("latest_month"))
 
     def upsert(changed: DataFrame, transaction: Transaction) -> None:
         transaction.upsert("live_contract_volumes", changed, VOLUME_KEY)
@@ -94,7 +88,10 @@ def match_reports(lines: DataFrame) -> DataFrame:
     return (
         placed(lines.where(F.col("file_type").isin(*REPORTING_SIDES)))
         .groupBy(*LINE_PAIR, "usage_month")
-        .agg(*(F.expr(f"min(IF(file_type = '{side}', received_at, NULL)) AS {side}_received_at") for side in REPORTING_SIDES))
+        .agg(
+            F.expr("min(IF(file_type = 'home', received_at, NULL)) AS home_received_at"),
+            F.expr("min(IF(file_type = 'visiting', received_at, NULL)) AS visiting_received_at"),
+        )
         .withColumn("status", F.expr(status))
     )
 
@@ -150,5 +147,6 @@ def stream_commitment_alerts(
         commitments = volume_commitments(store.read("deals")).where("target > 0")
         transaction.upsert("commitment_alerts", commitment_levels(commitments, usage), ENTRY_KEY)
 
-    run_stream(store, "commitment_alerts", stream_table(spark, data_dir, "daily_usage", polling.files_per_batch), revise, polling)
+    daily = stream_table(spark, data_dir, "daily_usage", polling.files_per_batch)
+    run_stream(store, "commitment_alerts", daily, revise, polling)
     return store.read("commitment_alerts").where("reached_on IS NOT NULL")

@@ -30,7 +30,9 @@ def uuid_of(name: object) -> str:
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     if table in SCHEMAS:
         return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema_of(table))))
-    return pa.Table.from_pylist(rows, pa.schema((name, pa.int64() if name == "row_id" else pa.string()) for name in rows[0]))
+    return pa.Table.from_pylist(
+        rows, pa.schema((name, pa.int64() if name == "row_id" else pa.string()) for name in rows[0])
+    )
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
@@ -60,7 +62,9 @@ def tier(rate=1.0, threshold=None, unit="minutes", **values) -> dict:
 
 
 def _entry(name: str | None, destination: str) -> dict:
-    return ({"uuid": name} if name else {}) | {"destination": destination, "serving_party": [HOME], "served_party": [VISITOR]}
+    return ({"uuid": name} if name else {}) | {
+        "destination": destination, "serving_party": [HOME], "served_party": [VISITOR]
+    }
 
 
 def tariff(name=None, service="voice_mo", destination="all", **values) -> dict:
@@ -69,7 +73,9 @@ def tariff(name=None, service="voice_mo", destination="all", **values) -> dict:
 
 
 def balanced_tariff(name=None, rate=0.5, **values) -> dict:
-    terms = {"model_type": "balanced", "balanced_rate": rate, "balanced_rate_unit": 1.0, "balanced_rate_type": "minutes"}
+    terms = {
+        "model_type": "balanced", "balanced_rate": rate, "balanced_rate_unit": 1.0, "balanced_rate_type": "minutes"
+    }
     return tariff(name) | terms | values
 
 

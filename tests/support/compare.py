@@ -23,7 +23,9 @@ def table_rows(data_dir: Path | str, table: str) -> list[dict]:
 def sql_rows(data_dir: Path | str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, "report_rows"):
+            if table not in sql:
+                continue
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
@@ -48,15 +50,14 @@ def _same(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
+def _sorted_rows(rows: DataFrame | Iterable[dict]) -> list[dict]:
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return sorted(({name: _plain(value) for name, value in row.items()} for row in rows), key=_order)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
     """Both have the same columns in the same order, and the same rows in any order."""
-    actual, expected = (
-        sorted(
-            ({name: _plain(value) for name, value in row.items()} for row in (rows_of(rows) if isinstance(rows, DataFrame) else rows)),
-            key=_order,
-        )
-        for rows in (actual, expected)
-    )
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted)
         assert all(map(_same, got.values(), wanted.values())), f"\ngot    {got}\nwanted {wanted}"

@@ -1,5 +1,6 @@
-"""What a job must return: the result of its SQL if it has any, else that of its plain-Python version."""
+"""What a job must return: the result of its SQL, of its plain-Python version, or of both."""
 
+from collections.abc import Iterator
 from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
@@ -16,12 +17,17 @@ def sql_of(name: str) -> str | None:
 
 
 @cache
-def _plain_versions(tables: str) -> tuple:
-    return PlainReports(tables), PlainDeals(tables)
+def _opened(versions: type, tables: str):
+    return versions(tables)
 
 
-def expected_rows(name: str, tables: str) -> list[dict]:
+def all_expected_rows(name: str, tables: str) -> Iterator[list[dict]]:
     if sql_of(name):
-        return sql_rows(tables, sql_of(name))
-    (plain,) = (getattr(versions, name) for versions in _plain_versions(tables) if hasattr(versions, name))
-    return list(plain())
+        yield sql_rows(tables, sql_of(name))
+    for versions in (PlainReports, PlainDeals):
+        if hasattr(versions, name):
+            yield list(getattr(_opened(versions, tables), name)())
+
+
+def expected_rows(name: str, tables: str) -> list[dict]:
+    return next(all_expected_rows(name, tables))

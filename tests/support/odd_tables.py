@@ -19,8 +19,12 @@ NAN = float("nan")
 NETWORKS = ["XAA01", "XBB02", "XCC_3", "XDÉ04"]
 SERVICES = ["voice_mo", "voice_mt", "sms", "data", "volte"]
 UNITS = ["seconds", "minutes", "minutes", "sms", "KB", "KB", "MB", "GB", "mb"]
-COUNTRIES = {"alduria": "XAA", "bévaland": "XBB", "republic of alduria": "XAA", "aldurio": "XCC", "xaa": "XAA", "q": "ÅÄÖ"}
-COUNTRY_TEXTS = ["Alduria"] * 8 + [" BÉVALAND ", "Bevaland", "Alduri", "Aldruia", "XAB", "Q", "", "😀lduria", "Nowhere", None]
+COUNTRIES = {
+    "alduria": "XAA", "bévaland": "XBB", "republic of alduria": "XAA", "aldurio": "XCC", "xaa": "XAA", "q": "ÅÄÖ"
+}
+COUNTRY_TEXTS = ["Alduria"] * 8 + [
+    " BÉVALAND ", "Bevaland", "Alduri", "Aldruia", "XAB", "Q", "", "😀lduria", "Nowhere", None
+]
 COUNTRY_CODES = ["XAA", "XBB", "XCC"] * 8 + ["ÅÄÖ", "xaa", " XAA", "XAA\n", "X1A", "not found", None]
 MONTH_TEXTS = ["202503", "202504", "202505"] * 8 + [
     *(" 202502 ", "20250531", "2025-06-01T00:30:00+02:00", "20250430 late", "2024-02-29", "2025-03-31 \n"),
@@ -30,7 +34,9 @@ NUMBER_TEXTS = ["0", "12", "3.25", "40"] * 4 + [
     *(" 7 ", "-2", "+4.", ".5", "3e2", "-0", "0.0", "NaN", "2147483648", "-1.9"),
     *("nan", "1,5", "1d", "0x1F", "１２", "5\n", "\t5", "Infinity", ".", "n/a", "", None),
 ]
-CALL_TYPES = ["Voice MO", "Voice MT", "SMS MO", "GPRS", "VoLTE"] * 3 + ["sms mt", "GPRS ", "SMS-MO", "VIDÉO Call", "", None]
+CALL_TYPES = ["Voice MO", "Voice MT", "SMS MO", "GPRS", "VoLTE"] * 3 + [
+    "sms mt", "GPRS ", "SMS-MO", "VIDÉO Call", "", None
+]
 HEADER = [
     *("Month", "Currency", "Country", "Partner", "TADIG", "Called", "Call Type", "No. IMSI", "% of Total charge"),
     *(f"{group} - {measure}" for group in ("Calls", "Texts") for measure in ("Gross", "Net", "Billed", "Used")),
@@ -62,7 +68,9 @@ class OddTables:
 
     def instant(self):
         month_start = at(f"2025-{self.random.randint(1, 12):02d}-01")
-        return month_start + timedelta(seconds=self.pick(0, 0, 0, 0, -1, 1, -2, -1.000001, 0.5, -86_400, -86_401, 14 * 86_400))
+        return month_start + timedelta(
+            seconds=self.pick(0, 0, 0, 0, -1, 1, -2, -1.000001, 0.5, -86_400, -86_401, 14 * 86_400)
+        )
 
     def side(self, home, visitor):
         def entry(kind):
@@ -76,7 +84,9 @@ class OddTables:
         def price():
             rate = self.seldom(NAN, self.pick(0.0, 0.5, 1.0, 3.0), 0.01)
             service = self.seldom("fax", self.pick(*SERVICES))
-            return make.price(rate, self.pick(*UNITS), rate_unit=self.pick(1.0, 1.0, 1.0, 10.0, 0.0, -2.0), service=service)
+            return make.price(
+                rate, self.pick(*UNITS), rate_unit=self.pick(1.0, 1.0, 1.0, 10.0, 0.0, -2.0), service=service
+            )
 
         def tier():
             threshold = self.pick(None, 0, 1, 30, 100, 600, 6000, -5)
@@ -88,13 +98,19 @@ class OddTables:
             }
 
         def tariff():
-            terms = {"service": price()["service"], "back_to_first": self.pick(True, False), "tiers": [tier(), *self.some(tier, 3)]}
+            terms = {
+                "service": price()["service"],
+                "back_to_first": self.pick(True, False),
+                "tiers": [tier(), *self.some(tier, 3)],
+            }
             balanced = {"model_type": "balanced"} | {f"balanced_{name}": value for name, value in price().items()}
             return entry("iot") | terms | self.pick({"model_type": "structured"}, balanced)
 
         def commitment():
             rates = self.some(lambda: price() | {"uuid": uuid_of(self.random.random())}, 3)
-            by_volume = {"commitment_type": "volume", "volume": self.pick(0, 1, 100, 6000), "volume_type": self.pick(*UNITS)}
+            by_volume = {
+                "commitment_type": "volume", "volume": self.pick(0, 1, 100, 6000), "volume_type": self.pick(*UNITS)
+            }
             financial = {"commitment_type": "financial", "amount": self.pick(0.0, 50.5, 777.7)}
             return entry("commitment") | {"service_rates": rates} | self.pick(by_volume, financial)
 
@@ -112,7 +128,12 @@ class OddTables:
         home = self.pick([first], [first], [first, first], [second], [second, third], [third, None, second], [])
         visitor = self.pick([second], [second], [first], [fourth, first], [f"XZZ{number:02d}", f"XZZ{number + 3:02d}"])
         start, end = sorted([self.instant(), self.seldom(at("2031-12-31 23:59:59"), self.instant())])
-        names = self.pick(*[["inbound"], ["inbound", "outbound"]] * 3, ["outbound"], ["partner_to_client"], ["inbound", "client_to_partner"])
+        names = self.pick(
+            *[["inbound"], ["inbound", "outbound"]] * 3,
+            ["outbound"],
+            ["partner_to_client"],
+            ["inbound", "client_to_partner"],
+        )
         return make.deal(
             f"deal {number}",
             home_pmns=home,
@@ -139,12 +160,17 @@ class OddTables:
             volume_charged=self.volume(),
             charge_excluding_tax=self.seldom(float("inf"), self.volume(), 0.002),
             charge_including_tax=self.volume(),
-            **{name: self.pick(*COUNTRY_CODES) for name in ("home_country", "destination_country", "called_country_code")},
+            **{
+                name: self.pick(*COUNTRY_CODES)
+                for name in ("home_country", "destination_country", "called_country_code")
+            },
         )
 
     def stored_ids(self):
         columns = {"service_uuid": "iot", "commitment_uuid": "commitment", "tap_uuid": "tap"}
-        return {"file_uuid": self.pick(*self.files)} | {column: f"{kind} {self.pick(0, 1, 1, 3)}" for column, kind in columns.items()}
+        return {"file_uuid": self.pick(*self.files)} | {
+            column: f"{kind} {self.pick(0, 1, 1, 3)}" for column, kind in columns.items()
+        }
 
     def monthly_row(self, number):
         return make.monthly_row(
@@ -176,7 +202,9 @@ class OddTables:
             "Call Type": CALL_TYPES,
             "Remark": ['said "no", twice\r\n\r\nand left', '"', "x," * 20_000, "2025-02-28", "2025-02-30", None],
         }
-        return self.pick(*texts.get(name, [*NETWORKS[:2] * 4, "XCC_3", None] if name in ("Partner", "TADIG") else NUMBER_TEXTS))
+        return self.pick(
+            *texts.get(name, [*NETWORKS[:2] * 4, "XCC_3", None] if name in ("Partner", "TADIG") else NUMBER_TEXTS)
+        )
 
     def report(self, title_lines):
         header = [name for name in HEADER if self.random.random() > 0.06]
@@ -189,22 +217,34 @@ class OddTables:
         quoting = self.seldom(csv.QUOTE_ALL, csv.QUOTE_MINIMAL)
         writer = csv.writer(text, lineterminator=self.pick("\n", "\r\n"), quoting=quoting)
         writer.writerows([*self.seldom([[]], []), header, *records])
-        return self.seldom(self.pick(None, b"", b"title only", "Bévaland\n".encode("latin-1")), text.getvalue().encode())
+        return self.seldom(
+            self.pick(None, b"", b"title only", "Bévaland\n".encode("latin-1")), text.getvalue().encode()
+        )
 
     def landing_files(self, sources):
         files = []
         for number in range(70):
             source = self.pick(*sources, *sources[:2] * 3, make.source("stranger"))
             role = self.pick(*["OUT", "IN"] * 4, "IN_OUT", "X")
-            name = f"{self.seldom('', self.pick(*NETWORKS[:2]))}_{self.seldom('use', 'USE')}_{role}_1.{self.seldom('txt', self.pick('csv', 'CSV'))}"
+            owner, kind = self.seldom("", self.pick(*NETWORKS[:2])), self.seldom("use", "USE")
+            name = f"{owner}_{kind}_{role}_1.{self.seldom('txt', self.pick('csv', 'CSV'))}"
             content = self.pick(*files)["file_bytes"] if number % 6 == 5 else self.report(source["skip_rows"])
-            files.append(make.landed(content, file_id=number, org_name=source["org_name"], file_name=name, landed_at=self.instant()))
+            files.append(
+                make.landed(
+                    content, file_id=number, org_name=source["org_name"], file_name=name, landed_at=self.instant()
+                )
+            )
         return files
 
     def registry(self, files):
         hashes = [hashlib.sha256(file["file_bytes"] or b"").hexdigest() for file in files[:22]]
         return [
-            {"file_uuid": name, "sha_256_hash": self.pick(*hashes), "uploaded_at": self.instant(), "org_name": self.pick("north", None)}
+            {
+                "file_uuid": name,
+                "sha_256_hash": self.pick(*hashes),
+                "uploaded_at": self.instant(),
+                "org_name": self.pick("north", None),
+            }
             for name in self.files[2:] + [uuid_of(f"not stored {number}") for number in range(16)]
         ]
 
@@ -237,7 +277,9 @@ class OddTables:
             "balanced_rate": [0.25],
             "laterality": ["unilateral", "unilateral", "Bilateral"],
             "addendum_type": ["system"],
-            "start_period": ["2025-12-31T22:59:59Z", "2025-12-31T23:00+00:00", "2025-02-30T00:00:00Z", "2025-01-01T00:00:00"],
+            "start_period": [
+                "2025-12-31T22:59:59Z", "2025-12-31T23:00+00:00", "2025-02-30T00:00:00Z", "2025-01-01T00:00:00"
+            ],
             "client_uuid": [uuid_of("client").upper(), "client"],
         } | dict.fromkeys(("tap_rate_currency_code", "org_uuid", "inbound", "outbound", "client_to_partner"), [None])
 
@@ -256,8 +298,12 @@ class OddTables:
     def document(self, number):
         deal = self.submitted_deal()
         self.some(lambda: self.tamper(deal), 3)
-        text = json.dumps(deal, indent=self.pick(None, 1), ensure_ascii=self.pick(True, False), sort_keys=self.pick(True, False))
-        unusual = self.pick(None, "", "null", f"[{text}]", text[:-9], text + " x", text + "]", '{"laterality": 1,' + text[1:])
+        text = json.dumps(
+            deal, indent=self.pick(None, 1), ensure_ascii=self.pick(True, False), sort_keys=self.pick(True, False)
+        )
+        unusual = self.pick(
+            None, "", "null", f"[{text}]", text[:-9], text + " x", text + "]", '{"laterality": 1,' + text[1:]
+        )
         return make.document(
             self.seldom(unusual, text),
             document_id=number,
@@ -273,7 +319,9 @@ class OddTables:
             make.source("idle", skip_rows=3, owner_token=9, pmn_length=3),
         ]
         files = self.landing_files(sources)
-        clean_names = [name.lower().replace("- ", " ").replace(" ", "_").replace(".", "").replace("%", "") for name in HEADER]
+        clean_names = [
+            name.lower().replace("- ", " ").replace(" ", "_").replace(".", "").replace("%", "") for name in HEADER
+        ]
         wide_rows = [
             {"row_id": number, "file_uuid": self.pick(*self.files), "org_name": self.pick("north", "south", "idle")}
             | {"owner_pmn": self.pick("XAA01", ""), "file_type": self.pick("home", "visiting", "unknown")}
@@ -298,7 +346,12 @@ class OddTables:
             "deal_documents": self.with_repeats([self.document(number) for number in range(300)]),
             "monthly_usage": [self.monthly_row(number) for number in range(1500)],
             "daily_usage": [
-                make.daily_row(volume=self.volume(), daily_uuid=uuid_of(f"day {number}"), usage_day=self.instant(), **self.stored_ids())
+                make.daily_row(
+                    volume=self.volume(),
+                    daily_uuid=uuid_of(f"day {number}"),
+                    usage_day=self.instant(),
+                    **self.stored_ids(),
+                )
                 for number in range(300)
             ],
             "imsi_links": [self.link(number) for number in range(400)],

@@ -64,7 +64,9 @@ SIDE = {
     "commitments": [("commitment_type", COMMITMENTS)],
     "tap_rates": [("model_type", {"tap_rate": ENTRY | STEPPED | {"service": is_text}})],
 }
-ADDENDUM = {"heading": is_text, "content": is_text, "org_uuid?!": matches(UUID), "addendum_type": matches("system|custom")}
+ADDENDUM = {
+    "heading": is_text, "content": is_text, "org_uuid?!": matches(UUID), "addendum_type": matches("system|custom")
+}
 DEAL = {
     "deal_type?": is_text,
     "contract_period": {"start_period": is_instant, "end_period": is_instant},
@@ -111,7 +113,11 @@ def party_violations(deal):
             if not entry[party]:
                 yield f"{path}.{party}", "party_empty", None
             for position, code in enumerate(entry[party]):
-                passed = {"pmn_length": len(code) == 5, "pmn_not_alphanumeric": code.isalnum(), "pmn_prefix": code[:3].isalpha()}
+                passed = {
+                    "pmn_length": len(code) == 5,
+                    "pmn_not_alphanumeric": code.isalnum(),
+                    "pmn_prefix": code[:3].isalpha(),
+                }
                 if not all(passed.values()):
                     yield f"{path}.{party}[{position}]", min(passed, key=passed.get), code
 
@@ -146,7 +152,8 @@ def destination_violations(deal):
         lists = {}
         for kind, service, destination in named:
             listed = lists.setdefault((kind, service), [])
-            listed += ["home", "local", "international"] if listed and (kind, destination) == ("iot", "all") else [destination]
+            spelled_out = listed and (kind, destination) == ("iot", "all")
+            listed += ["home", "local", "international"] if spelled_out else [destination]
         for (kind, service), listed in lists.items():
             priced = lists.get(("iot", service), [])
             broken = {
@@ -196,7 +203,9 @@ def balanced_violations(deal):
     elif couples(deal):
         one, other = map(prices, couples(deal)[0])
         yield from ((*traffic, "balanced_one_side") for traffic in one.keys() ^ other.keys())
-        yield from ((*traffic, "balanced_differs") for traffic in one.keys() & other.keys() if one[traffic] != other[traffic])
+        yield from (
+            (*traffic, "balanced_differs") for traffic in one.keys() & other.keys() if one[traffic] != other[traffic]
+        )
 
 
 RULES = (party_violations, tier_violations, destination_violations, term_violations, balanced_violations)
@@ -214,7 +223,9 @@ class PlainDeals:
                 deal = document["deal"] = json.loads(document["deal_json"])
             except (TypeError, ValueError):
                 deal = None
-            document["errors"] = list(schema_errors(deal, DEAL, "")) if isinstance(deal, dict) else [("$", "not_object")]
+            document["errors"] = (
+                list(schema_errors(deal, DEAL, "")) if isinstance(deal, dict) else [("$", "not_object")]
+            )
             document["valid"] = not document["errors"] and not any(list(rules(deal)) for rules in RULES)
             if document["valid"]:
                 self.current[document["contract_uuid"]] = document
@@ -270,7 +281,10 @@ class PlainDeals:
                 "document_id": document["document_id"],
                 "contract_uuid": document["contract_uuid"],
                 "status": version if document["valid"] else rejection,
-            } | {f"{name[:-1]}_count": len(entries(document["deal"], name)) if document["valid"] else None for name in LISTS}
+            } | {
+                f"{name[:-1]}_count": len(entries(document["deal"], name)) if document["valid"] else None
+                for name in LISTS
+            }
 
     def deal_book_merge(self):
         stored = {deal["contract_uuid"]: deal for deal in self.deals}
@@ -295,7 +309,9 @@ class PlainDeals:
             deal = document["deal"]
             by_client = (document["org_uuid"] or "").lower() == deal["client_uuid"].lower()
             sides = [deal.get("inbound"), deal.get("outbound")][:: -1 if by_client else 1]
-            rates = [side and [f"{entry['service']}/{entry['destination']}" for entry in side["iot_rates"]] for side in sides]
+            rates = [
+                side and [f"{entry['service']}/{entry['destination']}" for entry in side["iot_rates"]] for side in sides
+            ]
             if any(sides):
                 yield {
                     "document_id": document["document_id"],

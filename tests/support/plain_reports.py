@@ -7,9 +7,11 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from functools import cached_property
+from operator import itemgetter
 
+from roamledger.sources.tables import SCHEMAS
 from tests.support.compare import table_rows
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -92,7 +94,7 @@ def rejection_of(line):
 
 def first_entry(entries, line):
     called = line["called_country_code"]
-    place = "home" if called == line["home_country"] else "local" if called == line["destination_country"] else "international"
+    place = {line["destination_country"]: "local", line["home_country"]: "home"}.get(called, "international")
     service = line["service_type"]
     for wanted in [service] * (service in PRICED) + ["data"] * (service == "volte"):
         for entry in entries:
@@ -158,6 +160,7 @@ class PlainReports:
         country = record.get("country")
         code = None if country is None else self.codes.get(country.strip(" ").lower(), "not found")
         subscribers = number(cell("imsi_col"))
+        labelled = mapping["service_col"] in record
         return {
             "call_month": cell("month_col"),
             "currency_code": cell("currency_col"),
@@ -166,7 +169,7 @@ class PlainReports:
             "called_country_code": cell("called_country_col"),
             "home_pmn_code": home,
             "visitor_pmn_code": visitor,
-            "service_type": service_of(cell("service_col")) if mapping["service_col"] in record else mapping["service_name"],
+            "service_type": service_of(cell("service_col")) if labelled else mapping["service_name"],
             "volume_charged": number(cell("volume_charged_col")),
             "volume_chargeable": number(cell("volume_chargeable_col")),
             "imsi_used": int(subscribers) if -(2**31) - 1 < subscribers < 2**31 else 0,
@@ -186,8 +189,8 @@ class PlainReports:
             if "call_type" in record and (line := self.line_of(record, mapping, owner, role))
         ]
 
-    def load(self, file):
-        """The monthly rows of a file, and how many of its lines met each fate."""
+    def load(self, file, stored_keys=()):
+        """The monthly rows of a file, and how many of its lines met each fate. Stored keys need no deal."""
         by_pair, rows, fates = defaultdict(list), {}, Counter()
         for line in self.lines_of(file):
             by_pair[line["home_pmn_code"], line["visitor_pmn_code"]].append(line)
@@ -200,16 +203,16 @@ class PlainReports:
             for line in lines:
                 fate = "quarantined" if rejection_of(line) else "rated" if deal else "without_deal"
                 fates[fate] += 1
-                if fate == "rated":
-                    side = deal["inbound"] or defaultdict(list)
-                    key = {"usage_month": month_of(line["call_month"]), "hpmn": home, "vpmn": visitor}
-                    key["service_type"] = line["service_type"] or ""
+                key = {"usage_month": month_of(line["call_month"]), "hpmn": home, "vpmn": visitor}
+                key["service_type"] = line["service_type"] or ""
+                if fate == "rated" or fate == "without_deal" and tuple(key.values()) in stored_keys:
+                    side = deal and deal["inbound"] or defaultdict(list)
                     rows[tuple(key.values())] = {
                         "sha_256_hash": file["hash"],
                         **key,
                         "org_name": file["org_name"],
                         "volume": line["volume_charged"],
-                        "contract_uuid": deal["contract_uuid"],
+                        "contract_uuid": deal and deal["contract_uuid"],
                         "service_uuid": first_entry(side["iot_rates"], line),
                         "commitment_uuid": first_entry(side["commitments"], line),
                         "tap_uuid": first_entry(side["tap_rates"], line),
@@ -259,6 +262,19 @@ class PlainReports:
                     "volume_checksum": sum((row["volume"] for row in rows), 0.0),
                 }
 
+    def landing_reload(self):
+        key_of = itemgetter("usage_month", "hpmn", "vpmn", "service_type")
+        stored = defaultdict(dict)
+        for row in sorted(self.table("monthly_usage"), key=itemgetter("monthly_uuid")):
+            day = row["usage_month"].date() if row["usage_month"].time() == time.min else None
+            stored[row["file_uuid"]].setdefault(key_of(row | {"usage_month": day}), row["monthly_uuid"])
+        for file in self.first_copies(registered=True):
+            file_uuid = next((uuid for uuid in self.registrations[file["hash"]] if uuid in stored), None)
+            for row in self.load(file, stored[file_uuid])[0] if file_uuid else []:
+                whole = row | {"file_uuid": file_uuid, "usage_month": datetime.combine(row["usage_month"], time.min)}
+                columns = [name for name in SCHEMAS["monthly_usage"] if name != "monthly_uuid"]
+                yield {name: whole[name] for name in columns} | {"stored_uuid": stored[file_uuid].get(key_of(row))}
+
     def landing_to_contract_volumes(self):
         added = self.landing_to_monthly()
         touched = {row["contract_uuid"] for row in added}
@@ -287,7 +303,9 @@ class PlainReports:
     def report_header_columns(self):
         for file in self.files:
             report = file["report"]
-            read = {mapping[key] for mapping in self.mappings[file["org_name"]] for key in mapping if key.endswith("_col")}
+            read = {
+                mapping[key] for mapping in self.mappings[file["org_name"]] for key in mapping if key.endswith("_col")
+            }
             for column_no, (raw_name, name) in enumerate(zip(report.raw_names, report.names)):
                 yield {
                     "file_id": file["file_id"],

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from roamledger import cli
@@ -30,3 +33,8 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(cli.jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_job_list_in_the_docs_is_complete():
+    text = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(cli.jobs())

@@ -34,8 +34,11 @@ def test_good_documents_are_stored_complete_and_bad_ones_with_their_reasons(spar
     assert (current["deal_type"], current["end_period"]) == ("AA12", make.at("2025-12-31 22:59:59"))
     side = current["inbound"]
     assert side["tap_rate_tax"] is True and side["iot_rates"][1]["balanced_rate"] is None
-    uuids = [entry["uuid"] for entry in (*side["iot_rates"], *side["commitments"], *side["commitments"][0]["service_rates"])]
-    assert uuids[0] == make.uuid_of("given") and len(set(uuids)) == 4 and all(re.fullmatch(UUID, uuid) for uuid in uuids)
+    uuids = [
+        entry["uuid"] for entry in (*side["iot_rates"], *side["commitments"], *side["commitments"][0]["service_rates"])
+    ]
+    assert uuids[0] == make.uuid_of("given") and len(set(uuids)) == 4
+    assert all(re.fullmatch(UUID, uuid) for uuid in uuids)
 
     deal_documents.deal_book_merge(spark, data_dir, out_dir)
     assert rows_of(Store(spark, data_dir, out_dir).read("deals"))[0]["inbound"] == side

@@ -42,7 +42,9 @@ def test_large_sketches_ignore_repeats_and_combine_over_any_months(spark, tmp_pa
     once = make.write_tables(tmp_path / "once", monthly_usage=months, imsi_links=links)
     repeated = make.write_tables(tmp_path / "repeated", monthly_usage=months, imsi_links=links[::-3] + links)
 
-    assert_same_rows(volumes.approx_distinct_roamers(spark, once, out_dir), volumes.approx_distinct_roamers(spark, repeated))
+    assert_same_rows(
+        volumes.approx_distinct_roamers(spark, once, out_dir), volumes.approx_distinct_roamers(spark, repeated)
+    )
     two_months = volumes.roamers_between(Store(spark, "nowhere", out_dir), date(2025, 2, 1), date(2025, 3, 1))
     assert values(two_months, "roamers") == [pytest.approx(30_000, rel=0.03)]
 
@@ -100,7 +102,9 @@ def test_a_forecast_ignores_spikes_credits_and_the_future(spark):
     past = [f"{year}-{month:02d}-01" for year in (2024, 2025) for month in range(1, 10)]
     odd_months = {"2025-09-01": 5_000.0, "2024-03-01": -4.0, "2024-04-01": math.nan}
     rows = [make.monthly_row(month, odd_months.get(month, 100.0)) for month in past]
-    rows += [make.monthly_row("2025-11-01", 9e9), *(make.monthly_row(month, math.nan, service_type="") for month in past)]
+    rows += [
+        make.monthly_row("2025-11-01", 9e9), *(make.monthly_row(month, math.nan, service_type="") for month in past)
+    ]
 
     forecasts = forecast_volumes(make.frame(spark, "monthly_usage", rows), date(2025, 10, 1), 3)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamledger.cli import jobs
-from roamledger.operators import skew
+from roamledger.operators import repeats, skew
 from roamledger.operators.graphs import smallest_connected
 from roamledger.operators.medians import weighted_median
 from roamledger.operators.rating import rate_lines
@@ -45,12 +45,25 @@ def test_rating_spreads_the_lines_of_one_huge_file_and_pair(spark, as_if_large):
     lines = line.withColumn("line_id", F.explode(F.expr("sequence(1L, 100000L)"))).repartition(8)
     deals = make.frame(spark, "deals", [make.deal(inbound=make.side(iot_rates=[make.tariff("iot")]))])
 
-    per_task = rate_lines(lines, deals).groupBy(F.spark_partition_id()).agg(F.count("service_uuid"), F.sum("line_id")).collect()
+    by_task = rate_lines(lines, deals).groupBy(F.spark_partition_id())
+    per_task = by_task.agg(F.count("service_uuid"), F.sum("line_id")).collect()
 
     assert sum(task[1] for task in per_task) == 100_000
     assert max(task[1] for task in per_task) < 30_000
 
 
+def test_packed_ids_lose_their_copies_and_nothing_else(spark):
+    ids = [-(2**63), -65, -64, -1, *range(640), 2**63 - 1]
+    rows = [(number, None if number % 3 else "third") for number in ids]
+    flooded = spark.createDataFrame(rows + rows[5:6] * 1_000, "id bigint, kind string")
+
+    packed = repeats.pack_ids(flooded, "id", ["kind"])
+
+    assert packed.count() < 30
+    assert values(repeats.unpack_ids(packed, "id"), "id", "kind") == rows
+    assert packed.agg(repeats.count_packed()).first()[0] == len(ids)
+
+
 def test_only_tables_of_a_proven_size_are_broadcast(spark, sample_tables, as_if_large):
     def is_broadcast(side):
         return "Broadcast" in final_plan(spark.range(10).join(side, "id"))
@@ -86,7 +99,8 @@ def test_long_shuffled_paths_and_a_star_are_each_one_group(spark):
     path = random.Random(7).sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((2_000, leaf) for leaf in range(1_000, 1_300)), (5_000, 5_000)]
     roots = smallest_connected(spark.createDataFrame(edges, "one int, other int"))
-    assert dict(values(roots, "node", "root")) == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1_001, 1_300), 2_000], 1_000)
+    expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1_001, 1_300), 2_000], 1_000)
+    assert dict(values(roots, "node", "root")) == expected
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +119,9 @@ def one_busy_pair(spark, tmp_path_factory):
     return make.write_tables(tmp_path_factory.mktemp("busy"), deals=book)
 
 
-@pytest.mark.parametrize("name", ["deal_period_overlaps", "deal_coverage_gaps", "deal_expiry_alerts", "deal_renewal_chains"])
+@pytest.mark.parametrize(
+    "name", ["deal_period_overlaps", "deal_coverage_gaps", "deal_expiry_alerts", "deal_renewal_chains"]
+)
 def test_period_jobs_agree_with_comparing_all_deals_of_a_busy_pair(spark, one_busy_pair, name):
     assert_same_rows(jobs()[name](spark, one_busy_pair), expected_rows(name, one_busy_pair))
 

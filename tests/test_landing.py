@@ -3,6 +3,7 @@
 import hashlib
 import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
@@ -12,12 +13,13 @@ import pytest
 
 from roamledger import Store
 from roamledger.operators.volumes import contract_volumes
-from roamledger.plans import landing, reports
+from roamledger.plans import landing, monthly, reports
 from roamledger.streaming.landing import landing_watch_stream
 from roamledger.streaming.runner import Polling
 from tests.support import builders as make
 from tests.support.builders import HOME, VISITOR
-from tests.support.compare import assert_same_rows, final_plan, values
+from tests.support.compare import assert_same_rows, final_plan, table_rows, values
+from tests.support.expected import expected_rows
 from tests.support.stops import stop_after_next_commit, stop_before_writing
 
 HEADER = "Month,Country,Partner,Called,Call Type,Calls - Net,Calls - Billed"
@@ -76,7 +78,11 @@ def test_a_load_stores_what_it_can_accounts_for_the_rest_and_is_not_repeated(sit
     mixed = report(calls(1), calls(2), calls(3, month="May"), calls(4, partner="XZZ99"), calls(5, country="Atlantis"))
     site.land(mixed, f"{HOME}_USE_OUT_May (final) 100%.CSV")
     site.land(mixed)
-    site.land(f"Calls - Billed,Calls - Net,Call Type,TADIG,Month\r\n6,1,GPRS,{HOME},2025-04-30".encode(), f"{VISITOR}_USE_IN_1.csv", "south")
+    site.land(
+        f"Calls - Billed,Calls - Net,Call Type,TADIG,Month\r\n6,1,GPRS,{HOME},2025-04-30".encode(),
+        f"{VISITOR}_USE_IN_1.csv",
+        "south",
+    )
     site.land("Bévaland".encode("latin-1"))
     site.land(report(calls(8)), "notes.txt")
     site.land(report(calls(9)), source="stranger")
@@ -110,15 +116,61 @@ def test_the_month_end_run_resumes_after_a_stop_in_either_stage(site):
 
     resumed = site.run(landing.landing_to_contract_volumes)
 
-    assert values(resumed, "contract_uuid", "volume_before", "volume_after", "added_rows") == [("deal", 100.0, 111.0, 1)]
+    assert values(resumed, "contract_uuid", "volume_before", "volume_after", "added_rows") == [
+        ("deal", 100.0, 111.0, 1)
+    ]
     assert_same_rows(site.read("contract_volumes"), contract_volumes(site.read("monthly_usage")))
     last_write = Store(site.spark, site.data_dir, site.out_dir).folders("contract_volumes")[-1]
     assert values(site.spark.read.parquet(last_write), "contract_uuid") == ["deal"]
 
 
+def test_the_month_end_run_drops_the_volumes_of_purged_files(site):
+    site.run(landing.landing_to_contract_volumes)
+    monthly.file_purge_cascade(site.spark, site.data_dir, site.out_dir, files=["old"])
+    site.land(report(calls(5)))
+
+    touched = site.run(landing.landing_to_contract_volumes)
+
+    assert values(touched, "volume_before", "volume_after", "added_rows") == [(0.0, 5.0, 1)]
+    assert values(site.read("contract_volumes"), "contract_uuid", "volume") == [("deal", 5.0)]
+
+
+def test_reloading_the_listed_files_moves_their_rows_to_the_new_deal_under_the_same_uuids(site):
+    site.land(report(calls(1, month="202503")))
+    site.land(report(calls(2), calls(3, partner="XZZ99")))
+    site.run(landing.landing_to_monthly)
+    (stored_uuid,) = values(site.read("monthly_usage").where("volume = 2"), "monthly_uuid")
+    make.add_rows(site.data_dir, "deals", [make.deal("renewal", "2025-05-01", visitor_pmns=[VISITOR, "XZZ99"])])
+    monthly.monthly_contract_backfill(site.spark, site.data_dir, site.out_dir)
+
+    reloaded = site.run(landing.landing_reload, listed_only=True)
+
+    assert values(reloaded, "volume", "stored_uuid") == [(2.0, stored_uuid), (3.0, None)]
+    loaded = site.read("monthly_usage").where("file_uuid != 'old'")
+    assert values(loaded, "volume", "contract_uuid") == [(1.0, "deal"), (2.0, "renewal"), (3.0, "renewal")]
+    assert stored_uuid in values(loaded, "monthly_uuid")
+
+
+def test_the_archive_put_back_into_folders_loads_to_the_same_rows(spark, sample_tables, tmp_path):
+    files = sorted(table_rows(sample_tables, "landing_files"), key=lambda file: (file["landed_at"], file["file_id"]))
+    deliveries = Counter()
+    for second, file in enumerate(files, 1_750_000_000):
+        deliveries[file["file_name"]] += 1
+        path = Path(tmp_path, f"delivery {deliveries[file['file_name']]}", file["org_name"], file["file_name"])
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_bytes"] or b"")
+        os.utime(path, (second, second))
+
+    added = landing.landing_to_monthly(spark, sample_tables, landing_dir=str(tmp_path))
+
+    assert_same_rows(added, expected_rows("landing_to_monthly", sample_tables))
+
+
 def test_recovery_loads_a_stranded_file_once_under_its_first_registration(site):
     stranded, stored = report(calls(5)), report(calls(6))
-    registrations = [("later", stranded, "2025-02-01"), ("first", stranded, "2025-01-01"), ("old", stored, "2025-01-01")]
+    registrations = [
+        ("later", stranded, "2025-02-01"), ("first", stranded, "2025-01-01"), ("old", stored, "2025-01-01")
+    ]
     make.add_rows(
         site.data_dir,
         "file_registry",
@@ -142,7 +194,9 @@ def test_registrations_get_the_same_uuids_in_every_run_and_are_made_once(site):
     site.run(landing.file_registry_append)
     uuids = values(site.read("file_registry"), "file_uuid")
 
-    assert values(site.run(landing.file_registry_append), "stored_uuid", "registrations") == [(uuid, 1) for uuid in uuids]
+    assert values(site.run(landing.file_registry_append), "stored_uuid", "registrations") == [
+        (uuid, 1) for uuid in uuids
+    ]
     site.out_dir += "-elsewhere"
     site.run(landing.file_registry_append)
     assert values(site.read("file_registry"), "file_uuid") == uuids

@@ -36,11 +36,15 @@ def test_the_first_fitting_entry_wins_and_volte_falls_back_per_kind(spark):
 
 def test_a_files_latest_month_picks_the_deal_even_if_that_line_is_quarantined(spark):
     deals = [make.deal("spring", end="2025-05-31"), make.deal("summer", start="2025-06-01")]
-    lines = [line(line_id=1), line(line_id=2, call_month="202506", home_country="?"), line(line_id=3, file_uuid="other")]
+    lines = [
+        line(line_id=1), line(line_id=2, call_month="202506", home_country="?"), line(line_id=3, file_uuid="other")
+    ]
     assert values(rated(spark, lines, deals), "line_id", "contract_uuid") == [(1, "summer"), (3, "spring")]
 
 
-@pytest.mark.parametrize(("keep", "expected"), [("last", (2.0, "local")), ("first", (1.0, "home")), ("sum", (3.0, "local"))])
+@pytest.mark.parametrize(
+    ("keep", "expected"), [("last", (2.0, "local")), ("first", (1.0, "home")), ("sum", (3.0, "local"))]
+)
 def test_lines_of_one_monthly_key_are_kept_as_asked(spark, keep, expected):
     lines = [
         line(line_id=1, volume_charged=1.0),

@@ -44,7 +44,9 @@ def test_tiers_carry_their_volume_and_back_to_first_prices_all_at_the_tier_reach
 
 def test_enhanced_deals_keep_every_original_field_in_order(spark, sample_tables, out_dir):
     attainment.enhanced_deal_report(spark, sample_tables, out_dir)
-    written = {row["contract_uuid"]: row for row in rows_of(Store(spark, sample_tables, out_dir).read("enhanced_deals"))}
+    written = {
+        row["contract_uuid"]: row for row in rows_of(Store(spark, sample_tables, out_dir).read("enhanced_deals"))
+    }
     originals = table_rows(sample_tables, "deals")
     assert len(written) == len(originals)
     assert all(keeps_all_of(written[deal["contract_uuid"]], deal) for deal in originals)
@@ -67,7 +69,9 @@ def test_a_bilateral_contract_is_settled_in_both_directions(spark, tmp_path):
     data_dir = make.write_tables(
         tmp_path / "data",
         deals=[make.deal(laterality="bilateral", inbound=inbound, outbound=outbound)],
-        monthly_usage=[make.monthly_row(volume=200.0, service_uuid="iot", commitment_uuid="commitment", tap_uuid="tap")],
+        monthly_usage=[
+            make.monthly_row(volume=200.0, service_uuid="iot", commitment_uuid="commitment", tap_uuid="tap")
+        ],
         usage_lines=[forward, back, back, back | {"line_id": -1, "file_type": "visiting"}],
     )
 
@@ -86,7 +90,9 @@ def test_a_settlement_says_what_it_could_not_work_out(spark, tmp_path, tax_rate,
     plain = [make.tariff("iot")]
     sides = {
         "odd unit": make.side(iot_rates=[*plain, make.tariff("iot", tiers=[make.tier(unit="Minutes")])]),
-        "other currency": make.side(iot_rates=plain, tap_rates=[make.default_tariff("tap")], tap_rate_currency_code="USD"),
+        "other currency": make.side(
+            iot_rates=plain, tap_rates=[make.default_tariff("tap")], tap_rate_currency_code="USD"
+        ),
         "taxed": make.side(iot_rates=plain, tax=True),
     }
     data_dir = make.write_tables(
@@ -98,7 +104,8 @@ def test_a_settlement_says_what_it_could_not_work_out(spark, tmp_path, tax_rate,
         monthly_usage=[make.monthly_row(contract_uuid=name, service_uuid="iot", tap_uuid="tap") for name in sides],
         usage_lines=[make.line(volume_charged=7.0)],
     )
-    assert values(attainment.contract_settlement(spark, data_dir, tax_rate=tax_rate), "contract_uuid", "balance", "status") == [
+    settled = attainment.contract_settlement(spark, data_dir, tax_rate=tax_rate)
+    assert values(settled, "contract_uuid", "balance", "status") == [
         ("odd unit", 10.0, "partly_priced"),
         ("other currency", None, "paid_in_other_currency"),
         ("storage: form", 7.0, "complete"),
@@ -107,7 +114,10 @@ def test_a_settlement_says_what_it_could_not_work_out(spark, tmp_path, tax_rate,
 
 
 def test_settlements_cover_every_side_and_agree_with_the_tiered_charges(spark, sample_tables):
-    settled = {(row["contract_uuid"], row["direction"]): row for row in rows_of(attainment.contract_settlement(spark, sample_tables))}
+    settled = {
+        (row["contract_uuid"], row["direction"]): row
+        for row in rows_of(attainment.contract_settlement(spark, sample_tables))
+    }
     charges = defaultdict(float)
     for tariff in expected_rows("tiered_charges", sample_tables):
         charges[tariff["contract_uuid"]] += tariff["charge"] or 0
@@ -117,4 +127,6 @@ def test_settlements_cover_every_side_and_agree_with_the_tiered_charges(spark, s
     assert len(settled) == sum(deal[side] is not None for deal in book for side in sides)
     for deal in book:
         if deal["inbound"] and all(entry["model_type"] == "structured" for entry in deal["inbound"]["iot_rates"]):
-            assert settled[deal["contract_uuid"], "inbound"]["tariff_charge"] == pytest.approx(charges[deal["contract_uuid"]])
+            assert settled[deal["contract_uuid"], "inbound"]["tariff_charge"] == pytest.approx(
+                charges[deal["contract_uuid"]]
+            )

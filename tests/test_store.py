@@ -5,14 +5,17 @@ import pytest
 
 from roamledger import Store
 from roamledger.session import shared_folder
-from roamledger.sources.store import COMMIT, ConcurrentWriteError
+from roamledger.sources.manifest import ConcurrentWriteError
+from roamledger.sources.store import COMMIT
 from tests.support.builders import frame, write_tables
 from tests.support.compare import values
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    return write_tables(tmp_path / "data", country_names=[{"spelling": "a", "iso3": "XAA"}, {"spelling": "b", "iso3": "XBB"}])
+    return write_tables(
+        tmp_path / "data", country_names=[{"spelling": "a", "iso3": "XAA"}, {"spelling": "b", "iso3": "XBB"}]
+    )
 
 
 def names(spark, **codes):
@@ -28,7 +31,9 @@ def test_changes_are_laid_over_the_input_table_in_commit_order(spark, data_dir,
             transaction.upsert("country_names", names(spark, **changes), ["spelling"])
 
     rows = Store(spark, data_dir, out_dir).read_with_commits("country_names")
-    assert values(rows, "spelling", "iso3", COMMIT) == [("a", "END", 3), ("b", "XBB", 0), ("c", "NEW", 2), ("d", "NEW", 2)]
+    assert values(rows, "spelling", "iso3", COMMIT) == [
+        ("a", "END", 3), ("b", "XBB", 0), ("c", "NEW", 2), ("d", "NEW", 2)
+    ]
     assert values(Store(spark, data_dir).read("country_names"), "iso3") == ["XAA", "XBB"]
 
 
@@ -44,6 +49,27 @@ def test_upsert_replaces_all_rows_of_a_key_even_a_null_one(spark, data_dir, out_
     assert values(spark.read.parquet(folder), "spelling") == ["c", "d"]
 
 
+@pytest.mark.parametrize("keys", [None, ["spelling"]])
+def test_merging_small_changes_keeps_the_rows_and_few_folders(spark, data_dir, out_dir, keys):
+    store = Store(spark, data_dir, out_dir)
+    changes = [("a", "1"), ("c", "2"), ("a", "3"), ("d", "4"), ("c", "5")]
+    for spelling, code in changes:
+        with store.transaction() as transaction:
+            rows = names(spark, **{spelling: code})
+            if keys:
+                transaction.upsert("country_names", rows, keys)
+            else:
+                transaction.append("country_names", rows)
+        store.merge_small_changes("country_names", changes_per_merge=2)
+
+    all_rows = [("a", "XAA"), ("b", "XBB"), *changes]
+    reopened = Store(spark, data_dir, out_dir)
+    assert [part.merges for part in reopened.parts("country_names")] == [2, 0]
+    assert values(reopened.read("country_names"), "spelling", "iso3") == sorted(
+        dict(all_rows).items() if keys else all_rows
+    )
+
+
 def test_replacing_a_table_deletes_no_file(spark, data_dir, out_dir):
     store = Store(spark, data_dir, out_dir)
     first = store.save("country_names", names(spark, c="XCC"))

@@ -40,7 +40,9 @@ def test_one_pair_is_read_from_one_folder(spark, odd_tables, out_dir):
     pair = usage.read_pair(Store(spark, odd_tables, out_dir), "XAA01", "XCC_3")
 
     lines = {row["line_id"]: row for row in table_rows(odd_tables, "usage_lines")}.values()
-    assert_same_rows(pair, [row for row in lines if (row["home_pmn_code"], row["visitor_pmn_code"]) == ("XAA01", "XCC_3")])
+    assert_same_rows(
+        pair, [row for row in lines if (row["home_pmn_code"], row["visitor_pmn_code"]) == ("XAA01", "XCC_3")]
+    )
     assert "PartitionFilters: [isnotnull(pair_bucket" in final_plan(pair)
 
 
@@ -54,27 +56,35 @@ def test_an_interrupted_purge_can_be_run_again_and_leaves_no_new_orphans(spark,
     for table, key in ROW_KEYS.items():
         before = {row[key] for row in table_rows(odd_tables, table)}
         assert values(Store(spark, odd_tables, out_dir).read(table), key) == sorted(before - deleted)
-    assert_same_rows(monthly.orphan_references(spark, odd_tables, out_dir), expected_rows("orphan_references", odd_tables))
+    assert_same_rows(
+        monthly.orphan_references(spark, odd_tables, out_dir), expected_rows("orphan_references", odd_tables)
+    )
     assert monthly.file_purge_cascade(spark, odd_tables, out_dir).isEmpty()
 
 
 def test_any_list_of_files_can_be_purged(spark, tmp_path, out_dir):
     data_dir = make.write_tables(
         tmp_path / "data",
-        monthly_usage=[make.monthly_row(monthly_uuid="gone"), make.monthly_row(monthly_uuid="stays", file_uuid="other")],
+        monthly_usage=[
+            make.monthly_row(monthly_uuid="gone"), make.monthly_row(monthly_uuid="stays", file_uuid="other")
+        ],
         imsi_links=[{"link_uuid": "link", "daily_uuid": "dangling", "monthly_uuid": "gone", "imsi": ""}],
     )
     effects = monthly.file_purge_cascade(spark, data_dir, out_dir, files=["file", "file", "unknown"])
 
     assert values(effects, "row_uuid", "effect") == [("gone", "deleted"), ("link", "monthly_cleared")]
-    assert values(Store(spark, data_dir, out_dir).read("imsi_links"), "daily_uuid", "monthly_uuid") == [("dangling", None)]
+    assert values(
+        Store(spark, data_dir, out_dir).read("imsi_links"), "daily_uuid", "monthly_uuid"
+    ) == [("dangling", None)]
 
 
 def test_compaction_writes_month_folders_keeps_links_and_is_stable(spark, odd_tables, out_dir):
     first = rows_of(monthly.monthly_compaction(spark, odd_tables, out_dir))
     store = Store(spark, odd_tables, out_dir)
     (folder,) = store.folders("monthly_usage")
-    assert {path.name for path in Path(folder).glob("month=*")} == {f"month={row['usage_month']:%Y-%m}" for row in first}
+    assert {path.name for path in Path(folder).glob("month=*")} == {
+        f"month={row['usage_month']:%Y-%m}" for row in first
+    }
 
     second = monthly.monthly_compaction(spark, odd_tables, out_dir)
 
