@@ -2,7 +2,11 @@
 
 Rules are written as a tree that mirrors the deal. The tree becomes one Spark expression that lists all
 of a deal's findings, each with the path of the field concerned, so any number of rules costs one pass
-over the deals and no shuffle.
+over the deals and no shuffle. A rule against tariffs without tiers, say, reads::
+
+    each_side(each("side.iot_rates", "entry", rule("no_tiers", "size(entry.tiers) = 0")))
+
+and finds ``no_tiers`` at a path such as ``inbound.iot_rates[2]``. A condition that is null finds nothing.
 """
 
 from collections.abc import Callable

@@ -11,6 +11,7 @@ from roamledger.functions.months import MICROS_PER_DAY
 _BROADCAST_BYTES = 4 * 1024**2
 _BROADCAST_KEYS = 200_000
 _BYTES_PER_CORE = 32 * 1024**2
+_LEAST_BYTES_PER_TASK = 64 * 1024
 
 
 def lookup(rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,9 +47,10 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of few bytes out to all cores before costly parsing. A large one has splits enough."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _planned_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    """Deal a table of few bytes out to more cores before costly parsing. A large one has splits enough."""
+    size, cores = _planned_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_CORE else rows
 
 
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

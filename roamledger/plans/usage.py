@@ -14,14 +14,19 @@ def usage_month_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines.month_spellings(Store(spark, data_dir, out_dir).read("usage_lines"))
 
 
-def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the usage lines that can be rated apart from those that cannot, and list the latter with a reason."""
+def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Write the usage lines that can be rated apart from those that cannot, and list the latter with a reason.
+
+    With ``strict``, any such line fails the job instead, and neither table changes.
+    """
     store = Store(spark, data_dir, out_dir)
     usage = store.read("usage_lines")
     checked = lines.check_lines(usage).select(*usage.columns, "reason")
     with store.transaction() as transaction:
         transaction.replace("accepted_lines", checked.where("reason IS NULL").drop("reason").distinct())
         rejected = transaction.replace("quarantined_lines", checked.where("reason IS NOT NULL").distinct())
+        if strict and (example := rejected.result().first()):
+            raise ValueError(f"line {example.line_id} of file {example.file_uuid} cannot be rated: {example.reason}")
     return rejected.result().select("line_id", "file_uuid", "reason")
 
 

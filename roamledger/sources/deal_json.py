@@ -2,6 +2,10 @@
 
 ``from_json`` cannot tell an absent field from a null or a wrongly typed one. Each document is therefore
 parsed into a variant, once, and both its faults and its typed content are read from that.
+
+The variant is first cast to the shape of a deal with its single values left as variants. One expression
+walks that shape: a single value gives a fault unless it passes its test, a list gives the faults of its
+items, and an object those of its fields. To add a field or change a test, edit ``deal_model`` only.
 """
 
 from dataclasses import replace

@@ -24,7 +24,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.operators.skew import lookup
+from roamledger.operators.skew import broadcast_if_small, lookup
 from roamledger.session import fresh_folder
 from roamledger.sources import manifest
 from roamledger.sources.manifest import ConcurrentWriteError, Manifest, Mode, Part, Table
@@ -168,7 +168,8 @@ class Store:
             rows = rows.unionByName(self._read_parts(table, changes))
         for keys in sorted({tuple(part.keys) for part in changes if part.mode == "upsert"}):
             upserted = self._read_parts(table, [part for part in changes if tuple(part.keys) == keys])
-            rows = lookup(rows, upserted.groupBy(*keys).agg(F.max(COMMIT).alias("newest_commit")), keys)
+            newest = upserted.groupBy(*keys).agg(F.max(COMMIT).alias("newest_commit"))
+            rows = lookup(rows, broadcast_if_small(newest), keys)
             rows = rows.where(F.col(COMMIT) >= F.coalesce("newest_commit", F.lit(0))).drop("newest_commit")
         return rows
 

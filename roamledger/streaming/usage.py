@@ -15,7 +15,7 @@ from roamledger.operators.billing import REPORTING_SIDES
 from roamledger.operators.deal_lookup import with_deal_in_force
 from roamledger.operators.lines import check_lines, placed
 from roamledger.operators.monthly import MONTHLY_KEY, key_of_line
-from roamledger.operators.skew import lookup
+from roamledger.operators.skew import broadcast_if_small, lookup
 from roamledger.operators.volumes import VOLUME_KEY, contract_volumes
 from roamledger.session import checkpointed
 from roamledger.sources.store import Store, Transaction
@@ -142,7 +142,7 @@ def stream_commitment_alerts(
         totals = batch.groupBy("commitment_uuid", "usage_day").agg(F.sum("volume").alias("volume"))
         usage = transaction.append("commitment_usage", totals).result()
         if store.was_written("commitment_usage"):
-            touched = usage.select("commitment_uuid").distinct()
+            touched = broadcast_if_small(usage.select("commitment_uuid").distinct())
             usage = usage.unionByName(lookup(store.read("commitment_usage"), touched, ["commitment_uuid"], "left_semi"))
         commitments = volume_commitments(store.read("deals")).where("target > 0")
         transaction.upsert("commitment_alerts", commitment_levels(commitments, usage), ENTRY_KEY)

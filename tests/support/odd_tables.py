@@ -213,7 +213,9 @@ class OddTables:
         records = self.some(lambda: [self.cell(name) for name in header][: self.seldom(self.pick(0, 3), None)], 30)
         records += self.seldom([["total"] * (len(header) + 1)], [], 0.05)
         text = io.StringIO(newline="")
-        text.write(self.seldom("﻿", "") + "".join(self.pick('"Usage\n', "\n", "a,b\r\n") for _ in range(title_lines)))
+        text.write(
+            self.seldom("\ufeff", "") + "".join(self.pick('"Usage\n', "\n", "a,b\r\n") for _ in range(title_lines))
+        )
         quoting = self.seldom(csv.QUOTE_ALL, csv.QUOTE_MINIMAL)
         writer = csv.writer(text, lineterminator=self.pick("\n", "\r\n"), quoting=quoting)
         writer.writerows([*self.seldom([[]], []), header, *records])

@@ -58,7 +58,7 @@ class Report:
 
 def read_report(content, title_lines):
     try:
-        text = (content or b"").decode().removeprefix("﻿")
+        text = (content or b"").decode().removeprefix("\ufeff")
     except UnicodeDecodeError:
         return Report("bad_encoding")
     body = "\n".join(text.split("\n")[title_lines:])

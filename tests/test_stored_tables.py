@@ -3,6 +3,8 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from roamledger import Store
 from roamledger.operators.integrity import ROW_KEYS
 from roamledger.plans import billing, monthly, usage, volumes
@@ -35,6 +37,16 @@ def test_every_line_is_either_accepted_or_quarantined_whole(spark, odd_tables, o
     assert_same_rows(both, {row["line_id"]: row for row in table_rows(odd_tables, "usage_lines")}.values())
 
 
+def test_a_strict_quarantine_fails_on_a_bad_line_and_changes_nothing(spark, tmp_path, out_dir):
+    data_dir = make.write_tables(tmp_path / "data", usage_lines=[make.line(line_id=1)])
+    usage.usage_quarantine(spark, data_dir, out_dir, strict=True)
+    make.add_rows(data_dir, "usage_lines", [make.line(line_id=2), make.line(line_id=3, home_country="xho")])
+
+    with pytest.raises(ValueError, match="line 3 .* bad_country"):
+        usage.usage_quarantine(spark, data_dir, out_dir, strict=True)
+    assert values(Store(spark, data_dir, out_dir).read("accepted_lines"), "line_id") == [1]
+
+
 def test_one_pair_is_read_from_one_folder(spark, odd_tables, out_dir):
     usage.operator_pair_split(spark, odd_tables, out_dir)
     pair = usage.read_pair(Store(spark, odd_tables, out_dir), "XAA01", "XCC_3")
