@@ -1,18 +1,21 @@
 """The command line: ``python -m roamledger <job> <data_dir> [--out-dir DIR] [options]``.
 
-Each job's options are the parameters of its function.
+A job's arguments are the parameters of its function; those with a default are options.
 """
 
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from types import ModuleType
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from roamledger import admin
 from roamledger.plans import (
     attainment,
     billing,
@@ -30,7 +33,7 @@ from roamledger.streaming import landing as landing_streams
 from roamledger.streaming import usage as usage_streams
 from roamledger.streaming.runner import Polling
 
-Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame | None]
 
 _JOB_MODULES = (
     landing,
@@ -48,11 +51,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of the job modules that take a session and a data folder."""
+def _commands_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own functions that take a session and a data folder, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -60,6 +63,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def jobs() -> dict[str, Job]:
+    """Every batch and streaming job by name."""
+    return _commands_in(*_JOB_MODULES)
+
+
 def _utc_instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -78,28 +86,39 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **how)
 
 
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    signature = inspect.signature(job)
+    command.add_argument("data_dir", help="folder of the input tables")
+    command.add_argument(
+        "--master", default=os.environ.get("ROAMLEDGER_MASTER"), help="such as local[8]; leave out under spark-submit"
+    )
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--result-dir", help="new folder for the returned rows, as Parquet; else some are printed")
+    for parameter in list(signature.parameters.values())[2:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        elif parameter.annotation is Polling:
+            for field in fields(Polling):
+                _add_option(command, field.name, field.type, field.default)
+        else:
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roamledger", description="Roaming usage reports, deals and settlement.")
-    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(metavar="job", required=True)
+    for name, job in _commands_in(admin, *_JOB_MODULES).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--master", help="such as local[8]; leave out under spark-submit")
-        command.add_argument("--result-dir", help="new folder for the returned rows, as Parquet; else some are printed")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.annotation is Polling:
-                for field in fields(Polling):
-                    _add_option(command, field.name, field.type, field.default)
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        command.set_defaults(job=job)
+        _add_arguments(command, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(_parser().parse_args(arguments))
-    job, master, result_dir = jobs()[options.pop("job")], options.pop("master"), options.pop("result_dir")
+    job, master, result_dir = options.pop("job"), options.pop("master"), options.pop("result_dir", None)
     if "polling" in inspect.signature(job).parameters:
         options["polling"] = Polling(**{field.name: options.pop(field.name) for field in fields(Polling)})
     logging.basicConfig()
@@ -108,5 +127,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(build_session(master), **options)
     if result_dir:
         result.write.parquet(result_dir)
-    else:
+    elif result is not None:
         result.show(truncate=40)

@@ -73,9 +73,13 @@ _PLAIN_LETTERS = {
 }
 
 
+def _spelling() -> Column:
+    return F.lower(F.trim("country"))
+
+
 def with_country_code(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the ``iso3`` of each row's ``country``, ignoring case and outer spaces; "not found" if unknown."""
-    spelled = rows.withColumn("spelling", F.lower(F.trim("country")))
+    spelled = rows.withColumn("spelling", _spelling())
     code = F.when(F.col("country").isNotNull(), F.coalesce("iso3", F.lit(NOT_FOUND)))
     return spelled.join(broadcast_if_small(countries), "spelling", "left").withColumn("iso3", code)
 
@@ -160,7 +164,7 @@ def match_country_names(names: DataFrame, countries: DataFrame) -> DataFrame:
         return rows.selectExpr(kept, f"stack({len(_RULES)}, {numbered}) AS (rule_no, form)").where("form != ''")
 
     known = _with_name_forms(countries)
-    wanted = checkpointed(_with_name_forms(names.withColumn("spelling", F.lower(F.trim("country")))))
+    wanted = checkpointed(_with_name_forms(names.withColumn("spelling", _spelling())))
     same_form = forms(wanted, "country", 0).join(broadcast_if_small(forms(known, "iso3", 1)), ["rule_no", "form"])
     compass_words = f"array({sql_list(COMPASS_WORDS)})"
     typos = (
@@ -185,3 +189,9 @@ def match_country_names(names: DataFrame, countries: DataFrame) -> DataFrame:
             ELSE coalesce(get(array({sql_list(_RULES)}), best.rule_no), 'typo')
         END AS matched_by""",
     )
+
+
+def new_spellings(matched: DataFrame) -> DataFrame:
+    """The names that ``match_country_names`` resolved by a loose rule, as rows for the table of known spellings."""
+    resolved = matched.where(f"matched_by != 'exact' AND iso3 != '{NOT_FOUND}'")
+    return resolved.select(_spelling().alias("spelling"), "iso3").distinct()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from roamledger.domain import ENTRY_LISTS, SIDES
 from roamledger.functions.units import quoted_price, quoted_unit
-from roamledger.operators.deal_rules import ALL_RULES, DESTINATION_LISTS, SIDE_SERVICES, findings
+from roamledger.operators.deal_rules import ALL_RULES, DESTINATION_LISTS, SIDE_SERVICES, Check, findings
 from roamledger.operators.skew import evaluated_once, lookup
 from roamledger.session import checkpointed
-from roamledger.sources.deal_json import with_defaults
+from roamledger.sources.deal_json import well_formed, with_defaults, with_schema_errors, with_terms
 from roamledger.sources.deal_model import SIDE, ddl
 from roamledger.sources.tables import SCHEMAS
 
@@ -34,9 +34,16 @@ def inbound_entry_ids(deals: DataFrame) -> DataFrame:
     return by_kind.selectExpr("contract_uuid", "kind", "explode(uuids) AS entry_uuid")
 
 
+def violations(parsed: DataFrame, rules: Check) -> DataFrame:
+    """One row per well-formed document and finding of the ``rules``."""
+    suspects = evaluated_once(with_terms(parsed), "found", findings(rules)).where("size(found) > 0")
+    return well_formed(suspects).selectExpr("document_id", "inline(found)")
+
+
 def validate(parsed: DataFrame) -> DataFrame:
-    """Add each parsed document's ``rejection`` (malformed, invalid or null) and the ``reasons`` for it."""
-    checked = evaluated_once(parsed, "violations", F.when(F.size("schema_errors") == 0, findings(ALL_RULES)))
+    """Add each parsed document's terms, its ``rejection`` (malformed, invalid or null) and the ``reasons`` for it."""
+    broken_rules = F.when(F.size("schema_errors") == 0, findings(ALL_RULES))
+    checked = evaluated_once(with_terms(with_schema_errors(parsed)), "violations", broken_rules)
     reasons = """array_distinct(coalesce(
         transform(violations, found -> named_struct(
             'field_path', found.field_path,
@@ -46,7 +53,7 @@ def validate(parsed: DataFrame) -> DataFrame:
             'field_path', error.field_path, 'reason', error.problem, 'detail', ''))))"""
     rejection = "CASE WHEN violations IS NULL THEN 'malformed' WHEN size(violations) > 0 THEN 'invalid' END"
     return checked.withColumns({"rejection": F.expr(rejection), "reasons": F.expr(reasons)}).drop(
-        "schema_errors", "violations"
+        "wrapped", "schema_errors", "violations"
     )
 
 

@@ -12,18 +12,17 @@ from roamledger.operators import deal_book, deal_rules
 from roamledger.operators.deal_book import DEAL_COLUMNS, NETWORK_LISTS, TERMS, entry_count
 from roamledger.operators.skew import spread
 from roamledger.session import checkpointed
-from roamledger.sources.deal_json import parse_documents, schema_errors, well_formed, with_defaults
+from roamledger.sources.deal_json import parse_json, well_formed, with_defaults, with_schema_errors, with_terms
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import SCHEMAS
 
 
 def _parsed(store: Store) -> DataFrame:
-    return parse_documents(spread(store.read("deal_documents")))
+    return parse_json(spread(store.read("deal_documents")))
 
 
 def _violations(store: Store, rules: deal_rules.Check, *columns: str) -> DataFrame:
-    found = deal_rules.list_findings(well_formed(_parsed(store)), "document_id", rules)
-    return found.selectExpr("document_id", *columns).distinct()
+    return deal_book.violations(_parsed(store), rules).selectExpr("document_id", *columns).distinct()
 
 
 def _admit(store: Store, transaction: Transaction) -> DataFrame:
@@ -37,7 +36,8 @@ def _admit(store: Store, transaction: Transaction) -> DataFrame:
 
 def deal_schema_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report every missing field and wrongly typed value in the submitted documents, by its path."""
-    return schema_errors(spread(Store(spark, data_dir, out_dir).read("deal_documents"))).distinct()
+    checked = with_schema_errors(_parsed(Store(spark, data_dir, out_dir)))
+    return checked.selectExpr("document_id", "inline(schema_errors)").distinct()
 
 
 def deal_party_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,8 +103,9 @@ def deal_book_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def deal_storage_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the submitted deals from their sender's point of view to the neutral form, and write them whole."""
     store = Store(spark, data_dir, out_dir)
+    parsed = parse_json(spread(store.read("deal_documents").distinct()))
     as_sent = (
-        with_defaults(well_formed(parse_documents(spread(store.read("deal_documents").distinct()))))
+        with_defaults(with_terms(well_formed(parsed)))
         .where("inbound IS NOT NULL OR outbound IS NOT NULL")
         .withColumn("sent_by_client", F.expr("lower(org_uuid) <=> lower(client_uuid)"))
         .select("document_id", "contract_uuid", "org_uuid", "received_at", "sent_by_client", *TERMS)

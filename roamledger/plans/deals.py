@@ -15,7 +15,7 @@ DEFAULT_AS_OF = datetime(2025, 11, 15, tzinfo=UTC)
 def deal_domain_warnings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Warn about values in valid deals that validation lets through but that break matching or pricing."""
     deals = Store(spark, data_dir, out_dir).read("deals")
-    found = deal_rules.list_findings(deals, "contract_uuid", deal_rules.DOMAIN_WARNINGS)
+    found = deals.select("contract_uuid", F.inline(deal_rules.findings(deal_rules.DOMAIN_WARNINGS)))
     return found.selectExpr("contract_uuid", "field_path", "rule_name AS warning", "found_text")
 
 

@@ -83,8 +83,16 @@ def country_code_lookup(spark: SparkSession, data_dir: str, out_dir: str | None
     return resolved.select("country", "iso3", "suggested_iso3", "distance", "row_count")
 
 
-def country_free_text_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resolve free-form country names (abbreviated, reordered, outdated or mistyped) and say by which rule."""
+def country_free_text_match(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn: bool = False
+) -> DataFrame:
+    """Resolve free-form country names (abbreviated, reordered, outdated or mistyped) and say by which rule.
+
+    Loads accept known spellings only. With ``learn``, the resolved names are added to these.
+    """
     store = Store(spark, data_dir, out_dir)
     matched = countries.match_country_names(_reported_countries(store), store.read("country_names"))
+    if learn:
+        with store.transaction() as transaction:
+            transaction.append("country_names", countries.new_spellings(matched))
     return matched.select("country", "iso3", "matched_by", "row_count")

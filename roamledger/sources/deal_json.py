@@ -23,6 +23,7 @@ from roamledger.sources.deal_model import DEAL, DEFAULT_DEAL_TYPE, SIDE, VALUE,
 # A place in a document, as the SQL pieces of its name: ("'addendums'", "'['", "i1", "']'").
 Path = tuple[str, ...]
 
+_SEAL = "xxhash64(deal_json)"
 _NO_FAULTS = "CAST(array() AS array<struct<field_path: string, problem: string>>)"
 
 
@@ -96,40 +97,37 @@ def _record_faults(record: Record, value: str, path: Path) -> str:
     return f"IF({tag.shape.test.replace(VALUE, raw_tag)}, {all_faults}, {faulty_tag})"
 
 
-def _checked(documents: DataFrame) -> DataFrame:
-    """Add each document's ``schema_errors``, and its JSON as the first item of the variant ``wrapped``."""
+def parse_json(documents: DataFrame) -> DataFrame:
+    """Add the variant ``wrapped``, whose first item is the document's JSON; null if the text is no single value."""
     # Of two equal keys in a JSON object the last one counts, as it does for most JSON readers.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. A seal behind the text shows that nothing else followed.
-    wrapped = F.expr("try_parse_json('[' || deal_json || ',' || xxhash64(deal_json) || ']')")
-    loose = F.expr(
-        f"""IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(deal_json),
-               try_variant_get(wrapped, '$[0]', '{ddl(DEAL, scalars_as="variant")}'), NULL)"""
-    )
-    not_object = _fault((), "'not_object'")
-    errors = F.expr(f"IF(loose IS NULL, {not_object}, {_record_faults(DEAL, 'loose', ())})")
-    return evaluated_once(documents.withColumn("wrapped", wrapped).withColumn("loose", loose), "schema_errors", errors)
+    sealed = documents.withColumn("wrapped", F.expr(f"try_parse_json('[' || deal_json || ',' || {_SEAL} || ']')"))
+    seal_follows = F.expr(f"try_variant_get(wrapped, '$[1]', 'bigint') = {_SEAL}")
+    return sealed.withColumn("wrapped", F.when(seal_follows, F.col("wrapped")))
 
 
-def schema_errors(documents: DataFrame) -> DataFrame:
-    """One row per document and faulty ``field_path``, with its ``problem``: not_object, missing or bad_value."""
-    return _checked(documents).selectExpr("document_id", "inline(schema_errors)")
+def with_schema_errors(parsed: DataFrame) -> DataFrame:
+    """Add ``schema_errors``: each faulty ``field_path`` with its ``problem``, not_object, missing or bad_value."""
+    loose = F.expr(f"try_variant_get(wrapped, '$[0]', '{ddl(DEAL, scalars_as='variant')}')")
+    not_object = _fault((), "'not_object'")
+    errors = F.expr(f"IF(loose IS NULL, {not_object}, {_record_faults(DEAL, 'loose', ())})")
+    return evaluated_once(parsed.withColumn("loose", loose), "schema_errors", errors).drop("loose")
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add ``schema_errors`` and the deal's typed fields to each document; the fields are null if it has errors."""
-    typed = F.expr(f"IF(size(schema_errors) = 0, try_variant_get(wrapped, '$[0]', '{ddl(DEAL)}'), NULL)")
-    return evaluated_once(_checked(documents), "deal", typed).selectExpr(
-        *documents.columns,
-        "schema_errors",
+def with_terms(parsed: DataFrame) -> DataFrame:
+    """Add the deal's fields as typed columns. They can be trusted only for a document without schema errors."""
+    typed = F.expr(f"try_variant_get(wrapped, '$[0]', '{ddl(DEAL)}')")
+    return evaluated_once(parsed, "deal", typed).selectExpr(
+        *parsed.columns,
         *(f"{parse_instant_sql(f'deal.contract_period.{end}')} AS {end}" for end in ("start_period", "end_period")),
         *(f"deal.{field.name}" for field in DEAL.fields if field.name != "contract_period"),
     )
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
-    """The parsed documents that fit the deal model."""
-    return parsed.where("size(schema_errors) = 0").drop("schema_errors")
+    """The parsed documents that fit the deal model. This check is the costliest step, so filter before it."""
+    return with_schema_errors(parsed).where("size(schema_errors) = 0").drop("schema_errors")
 
 
 def _completed(record: Record, value: str, place: tuple[str, ...]) -> str:

@@ -186,6 +186,7 @@ class Store:
         following = Manifest(newest.commit + 1, newest.tables | tables, newest.marks | marks)
         manifest.publish(self.spark, self.out_dir, following)
         self._manifest = following
+        logger.info("commit %d changed %s", following.commit, ", ".join(tables))
 
 
 class Transaction:

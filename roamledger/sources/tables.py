@@ -120,10 +120,15 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {spark_type}" for name, spark_type in SCHEMAS[table].items())
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table. One without a declared schema, such as the wide ``report_rows``, brings its own."""
     reader = spark.read.schema(schema_of(table)) if table in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    return reader.parquet(table_path(data_dir, table))
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
@@ -135,4 +140,4 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     """Read an input table as a stream: the rows it has now, then those of every file added to it."""
     reader = spark.readStream.schema(schema_of(table)).options(**stream_options(files_per_batch))
     # Braces make the path a glob, which a stream accepts for a single file as well as for a folder.
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    return reader.parquet(table_path(data_dir, "{" + table + "}"))

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from roamledger import cli
+from roamledger import Store, admin, cli
 from tests.support import builders as make
 from tests.support.compare import values
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
@@ -29,6 +31,32 @@ def test_streams_take_polling_options(run, out_dir):
     assert values(run("stream_contract_volumes", "--out-dir", out_dir, "--files-per-batch", "1"), "volume") == [10.0]
 
 
+def test_the_quick_start_in_the_readme_ends_in_the_refund_it_promises(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    readme = Path(REPOSITORY, "README.md").read_text()
+    for command in re.findall(r"^python -m roamledger (.* demo/data.*)", readme, re.MULTILINE):
+        folders = {"demo": tmp_path, "example": REPOSITORY}
+        cli.main([str(folders.get(word.split("/")[0], Path()) / word) for word in command.split()])
+
+    store = Store(spark, tmp_path / "demo/data", tmp_path / "demo/ledger")
+    assert values(
+        store.read("load_audit"), "line_count", "quarantined", "without_deal", "stored_rows"
+    ) == [(5, 1, 1, 3)]
+    assert values(store.read("settlements"), "net_due", "already_paid", "balance") == [pytest.approx((125, 300, -175))]
+
+
+def test_setting_up_keeps_existing_rows_and_refuses_values_of_the_wrong_type(spark, tmp_path):
+    data_dir = str(tmp_path / "data")
+    make.add_rows(data_dir, "feed_sources", [make.source("north")])
+    admin.create_tables(spark, data_dir)
+    Path(tmp_path, "sources.json").write_text('{"org_name": "south", "skip_rows": "one"}')
+
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        admin.import_rows(spark, data_dir, "feed_sources", str(tmp_path / "sources.json"))
+    assert values(admin.show_table(spark, data_dir, "feed_sources"), "org_name") == ["north"]
+    assert admin.show_table(spark, data_dir, "deals").isEmpty()
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
@@ -36,5 +64,5 @@ def test_the_help_lists_every_job(capsys):
 
 
 def test_the_job_list_in_the_docs_is_complete():
-    text = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    text = Path(REPOSITORY, "docs", "jobs.md").read_text()
     assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(cli.jobs())

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from roamledger import Store
+from roamledger import Store, admin
 from roamledger.session import shared_folder
 from roamledger.sources.manifest import ConcurrentWriteError
 from roamledger.sources.store import COMMIT
@@ -44,7 +44,8 @@ def test_upsert_replaces_all_rows_of_a_key_even_a_null_one(spark, data_dir, out_
         transaction.upsert("notes", names(spark, d=None), ["iso3"])
     assert values(store.read("notes"), "spelling") == ["c", "d"]
 
-    store.compact("notes")
+    admin.compact_table(spark, data_dir, "notes", out_dir)
+    store.refresh()
     (folder,) = store.folders("notes")
     assert values(spark.read.parquet(folder), "spelling") == ["c", "d"]
 
