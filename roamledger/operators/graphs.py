@@ -16,14 +16,14 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     paths = links.selectExpr("node", "parent AS root", "1 AS steps", "false AS arrived")
     while True:
         onward = paths.selectExpr("node AS root", "root AS next_root", "steps AS next_steps", "arrived AS next_arrived")
-        advanced = lookup(paths.where("NOT arrived"), onward, ["root"]).selectExpr(
+        advanced = lookup(paths, onward, ["root"]).selectExpr(
             "node",
             "coalesce(next_root, root) AS root",
             "steps + coalesce(next_steps, 0) AS steps",
             "coalesce(next_arrived, true) AS arrived",
         )
-        paths = materialized(paths.where("arrived").union(advanced))
-        if paths.where("NOT arrived").count() == 0:
+        paths = materialized(advanced)
+        if paths.where("NOT arrived").isEmpty():
             return paths.drop("arrived")
 
 

@@ -9,6 +9,7 @@ from roamledger.session import checkpointed
 
 HASH = "sha_256_hash"
 
+_ABOUT_FILE = ("file_id", "org_name", "file_name", "landed_at", "file_size")
 _FIRST_KNOWN_COPY = "status = 'known' AND first_copy"
 
 
@@ -41,37 +42,39 @@ def resolve_hashes(registry: DataFrame) -> DataFrame:
     )
 
 
-def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give every landed file its content hash and a ``status``; at most one file per content is ``new``.
-
-    Files that pass the checks on name and size also get the ``file_uuid`` of their content, registered or
-    not, and ``first_copy``, which is true for the earliest of them. Contents are hashed where they are
-    read; only the hashes are shuffled.
-    """
+def _hashed(files: DataFrame, sources: DataFrame) -> DataFrame:
+    """The files with their hash in place of their content, and the ``rejection`` that name or size earns them."""
     rejection = r"""CASE
         WHEN file_pattern IS NULL THEN 'no_source'
         WHEN NOT file_name RLIKE r'(?i)\.csv\z' THEN 'not_csv'
         WHEN NOT file_name RLIKE r'\A(?:' || file_pattern || ')' THEN 'name_mismatch'
         WHEN file_size = 0 THEN 'empty'
     END"""
-    hashed = checkpointed(
-        files.join(broadcast_if_small(sources), "org_name", "left").selectExpr(
-            "file_id",
-            "org_name",
-            "file_name",
-            "landed_at",
-            "file_size",
-            f"IF(file_size > 0, sha2(file_bytes, 256), NULL) AS {HASH}",
-            f"{rejection} AS rejection",
-        )
+    return files.join(broadcast_if_small(sources), "org_name", "left").selectExpr(
+        *_ABOUT_FILE, f"IF(file_size > 0, sha2(file_bytes, 256), NULL) AS {HASH}", f"{rejection} AS rejection"
     )
-    contents = (
-        hashed.where("rejection IS NULL")
+
+
+def _contents(hashed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per delivered content, its earliest acceptable file and the ``file_uuid`` of its earliest registration."""
+    arrivals = hashed.where("rejection IS NULL").selectExpr(HASH, "struct(landed_at, file_id) AS arrival")
+    registered = lookup(registry, broadcast_if_few(hashed.select(HASH)), [HASH], "left_semi")
+    registrations = registered.selectExpr(HASH, "struct(uploaded_at, file_uuid) AS registration")
+    return (
+        arrivals.unionByName(registrations, allowMissingColumns=True)
         .groupBy(HASH)
-        .agg(F.min(F.struct("landed_at", "file_id"))["file_id"].alias("first_file_id"))
+        .agg(F.expr("min(arrival).file_id AS first_file_id"), F.expr("min(registration).file_uuid AS file_uuid"))
     )
-    delivered = broadcast_if_few(hashed.select(HASH))
-    registered = resolve_hashes(lookup(registry, delivered, [HASH], "left_semi")).select(HASH, "file_uuid")
+
+
+def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
+    """Give every landed file its content hash and a ``status``; at most one file per content is ``new``.
+
+    Files that pass the checks on name and size also get the ``file_uuid`` of their content, registered or
+    not, and ``first_copy``, which is true for the earliest of them. Contents are hashed where they are
+    read; only the hashes are shuffled.
+    """
+    hashed = checkpointed(_hashed(files, sources))
     status = """CASE
         WHEN rejection IS NOT NULL THEN rejection
         WHEN file_uuid IS NOT NULL THEN 'known'
@@ -79,12 +82,8 @@ def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> D
         ELSE 'new'
     END"""
     passed = F.col("rejection").isNull()
-    return lookup(hashed, contents.join(registered, HASH, "left"), [HASH]).select(
-        "file_id",
-        "org_name",
-        "file_name",
-        "landed_at",
-        "file_size",
+    return lookup(hashed, _contents(hashed, registry), [HASH]).select(
+        *_ABOUT_FILE,
         HASH,
         F.expr(status).alias("status"),
         F.when(passed, F.coalesce("file_uuid", stable_uuid("file", HASH))).alias("file_uuid"),
