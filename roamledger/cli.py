@@ -50,6 +50,16 @@ _JOB_MODULES = (
     usage_streams,
 )
 
+# The options that many jobs share. A job's own options are explained in its description.
+_OPTION_HELP = {
+    "out_dir": "folder of the written tables; without it, the job is a trial run",
+    "landing_dir": "folder with one landing folder per source; without it, the landing_files table is read",
+    "keep": "what to store of a file's lines with the same month, pair and service",
+    "follow": "keep polling, instead of stopping once everything that has arrived is taken in",
+    "poll_seconds": "time between two polls",
+    "files_per_batch": "most input files in one batch",
+}
+
 
 def _commands_in(*modules: ModuleType) -> dict[str, Job]:
     """The modules' own functions that take a session and a data folder, by name."""
@@ -83,7 +93,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
         how = {"nargs": "+"}
     else:
         how = {"type": {date: date.fromisoformat, datetime: _utc_instant}.get(kinds[0], kinds[0])}
-    parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **how)
+    about = _OPTION_HELP.get(name, "see above") + (f" (default: {default})" if default else "")
+    parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **how)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:

@@ -16,7 +16,7 @@ from roamledger.operators import intake, load_audit
 from roamledger.operators.lines import check_lines
 from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, Keep, by_month, rate_monthly
 from roamledger.operators.reshape import LINE_VALUES, reports_to_lines
-from roamledger.operators.skew import broadcast_if_small, lookup, spread
+from roamledger.operators.skew import broadcast_if_few, lookup, spread
 from roamledger.session import checkpointed
 from roamledger.sources.csv_reports import IS_LARGE, open_reports, share_out_large_reports
 from roamledger.sources.store import Store, Transaction
@@ -71,9 +71,10 @@ class Loader:
     def parse(self, chosen: DataFrame) -> DataFrame:
         """Parse the ``chosen`` screened files as ``reports_to_lines`` does; quarantine those that give no lines."""
         identity = ["file_id", "org_name", "file_name"]
-        contents = spread(self.files).join(broadcast_if_small(chosen.select(*identity, "file_uuid")), identity)
+        count, any_large = chosen.selectExpr("count(*)", f"bool_or({IS_LARGE})").first()
+        contents = spread(self.files).join(broadcast_if_few(chosen.select(*identity, "file_uuid"), count), identity)
         reports = open_reports(intake.with_source_settings(contents, self.store.read("feed_sources")))
-        if not chosen.where(IS_LARGE).isEmpty():
+        if any_large:
             reports = share_out_large_reports(reports)
         mappings, countries = self.store.read("service_mappings"), self.store.read("country_names")
         parsed = checkpointed(reports_to_lines(reports, mappings, countries))

@@ -38,12 +38,13 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
     return F.broadcast(settings) if _planned_bytes(settings) <= _BROADCAST_BYTES else settings
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Broadcast a list of short keys if a count proves them few; otherwise leave the join to a shuffle.
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast a list of short keys if their ``count``, given or taken here, is small; otherwise shuffle them.
 
     The other side is then only scanned. Adaptive execution would shuffle it before it finds that out.
     """
-    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys.distinct()
+    count = keys.count() if count is None else count
+    return F.broadcast(keys) if count <= _BROADCAST_KEYS else keys.distinct()
 
 
 def spread(rows: DataFrame) -> DataFrame:

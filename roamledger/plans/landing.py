@@ -14,7 +14,7 @@ from roamledger.operators.monthly import MONTHLY_COLUMNS, Keep, match_stored, ro
 from roamledger.operators.reshape import LINE_VALUES
 from roamledger.operators.volumes import VOLUME_KEY, touched_contract_volumes
 from roamledger.plans.volumes import VOLUMES_MARK, replace_all_volumes
-from roamledger.session import checkpointed, materialized
+from roamledger.session import checkpointed
 from roamledger.sources.landing import landed_files
 from roamledger.sources.store import COMMIT, Store
 
@@ -75,7 +75,7 @@ def landing_restart_recovery(
     store = Store(spark, data_dir, out_dir)
     files = landed_files(store, landing_dir)
     registry, monthly = store.read("file_registry"), store.read("monthly_usage")
-    stranded = materialized(intake.registered_but_not_stored(screen(store, files), registry, monthly))
+    stranded = checkpointed(intake.registered_but_not_stored(screen(store, files), registry, monthly))
     with store.transaction() as transaction:
         loader = Loader(store, transaction, files, keep)
         recovered = loader.insert(loader.rate(stranded).rows)
@@ -100,7 +100,7 @@ def landing_reload(
     files = landed_files(store, landing_dir)
     monthly = store.read("monthly_usage")
     wanted = store.read("files_to_reload") if listed_only else monthly
-    chosen = materialized(intake.registered_and_stored(screen(store, files), store.read("file_registry"), wanted))
+    chosen = checkpointed(intake.registered_and_stored(screen(store, files), store.read("file_registry"), wanted))
     with store.transaction() as transaction:
         rated = Loader(store, transaction, files, keep).rate(chosen).rows
         matched = match_stored(rated, rows_of_files(monthly, chosen))
