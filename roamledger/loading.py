@@ -16,9 +16,10 @@ from roamledger.operators import intake, load_audit
 from roamledger.operators.lines import check_lines
 from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, Keep, by_month, rate_monthly
 from roamledger.operators.reshape import LINE_VALUES, reports_to_lines
-from roamledger.operators.skew import broadcast_if_few, lookup, spread
+from roamledger.scaling import broadcast_if_few, lookup, spread
 from roamledger.session import checkpointed
 from roamledger.sources.csv_reports import IS_LARGE, open_reports, share_out_large_reports
+from roamledger.sources.landing import FILE_IDENTITY
 from roamledger.sources.store import Store, Transaction
 
 
@@ -70,17 +71,18 @@ class Loader:
 
     def parse(self, chosen: DataFrame) -> DataFrame:
         """Parse the ``chosen`` screened files as ``reports_to_lines`` does; quarantine those that give no lines."""
-        identity = ["file_id", "org_name", "file_name"]
         count, any_large = chosen.selectExpr("count(*)", f"bool_or({IS_LARGE})").first()
-        contents = spread(self.files).join(broadcast_if_few(chosen.select(*identity, "file_uuid"), count), identity)
+        names = broadcast_if_few(chosen.select(*FILE_IDENTITY, "file_uuid"), count)
+        contents = spread(self.files).join(names, list(FILE_IDENTITY))
         reports = open_reports(intake.with_source_settings(contents, self.store.read("feed_sources")))
         if any_large:
             reports = share_out_large_reports(reports)
         mappings, countries = self.store.read("service_mappings"), self.store.read("country_names")
         parsed = checkpointed(reports_to_lines(reports, mappings, countries))
 
-        unusable = parsed.where("file_row = 0 AND obstacle IS NOT NULL")
-        self.transaction.upsert("quarantined_files", unusable.selectExpr("file_id", "obstacle AS reason"), ["file_id"])
+        unusable = parsed.where("file_row = 0 AND obstacle IS NOT NULL").join(names, ["file_id", "file_uuid"])
+        reasons = unusable.selectExpr(*FILE_IDENTITY, "obstacle AS reason")
+        self.transaction.upsert("quarantined_files", reasons, ["file_id"])
         return parsed
 
     def rate(self, chosen: DataFrame) -> Rated:

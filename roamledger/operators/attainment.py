@@ -11,7 +11,7 @@ from roamledger.domain import ENTRY_LISTS
 from roamledger.functions.months import first_month_from, months_starting_within
 from roamledger.functions.units import base_price, settled, unit_size, whole_steps
 from roamledger.operators.monthly import by_month
-from roamledger.operators.skew import evaluated_once
+from roamledger.scaling import evaluated_once
 
 ENTRY_KEY = ("contract_uuid", "entry_no")
 

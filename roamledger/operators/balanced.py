@@ -9,7 +9,7 @@ from roamledger.functions.units import base_price, settled
 from roamledger.operators.attainment import ENTRY_KEY, entries
 from roamledger.operators.lines import placed
 from roamledger.operators.repeats import distinct_lines
-from roamledger.operators.skew import lookup
+from roamledger.scaling import lookup
 
 _ROUTE = (*LINE_PAIR, "service_type")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import sql_list
-from roamledger.operators.skew import broadcast_if_small, lookup
+from roamledger.scaling import broadcast_if_small, lookup
 from roamledger.session import checkpointed
 
 NOT_FOUND = "not found"

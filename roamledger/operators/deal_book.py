@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roamledger.domain import ENTRY_LISTS, SIDES
 from roamledger.functions.units import quoted_price, quoted_unit
 from roamledger.operators.deal_rules import ALL_RULES, DESTINATION_LISTS, SIDE_SERVICES, Check, findings
-from roamledger.operators.skew import evaluated_once, lookup
+from roamledger.scaling import evaluated_once, lookup
 from roamledger.session import checkpointed
 from roamledger.sources.deal_json import well_formed, with_defaults, with_schema_errors, with_terms
 from roamledger.sources.deal_model import SIDE, ddl

@@ -11,7 +11,7 @@ from roamledger.domain import LINE_PAIR, PAIR
 from roamledger.functions.months import utc_midnight
 from roamledger.operators.lines import HAS_PAIR, placed, with_month
 from roamledger.operators.repeats import count_packed, distinct_lines, pack_ids, unpack_ids
-from roamledger.operators.skew import lookup
+from roamledger.scaling import lookup
 from roamledger.session import checkpointed
 
 FILE_PAIR = ("file_uuid", *LINE_PAIR)

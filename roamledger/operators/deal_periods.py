@@ -12,7 +12,8 @@ from roamledger.domain import PAIR
 from roamledger.functions.months import MICROS_PER_DAY, MICROS_PER_SECOND
 from roamledger.operators.deal_lookup import covered_pairs
 from roamledger.operators.graphs import follow_to_root, smallest_connected
-from roamledger.operators.skew import lookup, running
+from roamledger.operators.running import running
+from roamledger.scaling import lookup
 from roamledger.session import checkpointed
 
 # Grids over time with cells of 2**20 microseconds (a second), 2**24, and so on past any possible period.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.operators.skew import lookup
+from roamledger.scaling import lookup
 from roamledger.session import materialized
 
 

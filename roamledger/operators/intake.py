@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.ids import stable_uuid
-from roamledger.operators.skew import broadcast_if_few, broadcast_if_small, lookup
+from roamledger.scaling import broadcast_if_few, broadcast_if_small, lookup
 from roamledger.session import checkpointed
 
 HASH = "sha_256_hash"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.ids import UUID_PATTERN
 from roamledger.operators.intake import resolve_hashes
-from roamledger.operators.skew import broadcast_if_few, lookup
+from roamledger.scaling import broadcast_if_few, lookup
 from roamledger.session import checkpointed
 
 # Each table's own key.

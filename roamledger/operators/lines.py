@@ -7,7 +7,7 @@ from roamledger.domain import CLASSED_SERVICES, LINE_PAIR
 from roamledger.functions.months import month_format, parse_month
 from roamledger.functions.text import sql_list
 from roamledger.operators.repeats import count_packed, distinct_lines, pack_ids
-from roamledger.operators.skew import evaluated_once
+from roamledger.scaling import evaluated_once
 
 HAS_PAIR = "home_pmn_code IS NOT NULL AND visitor_pmn_code IS NOT NULL"
 IS_CLASSED = f"service_type IN ({sql_list(CLASSED_SERVICES)})"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.operators.skew import broadcast_if_small, lookup
+from roamledger.scaling import broadcast_if_small, lookup
 from roamledger.session import materialized
 
 # The most rows of one group that a single task is asked to sort.

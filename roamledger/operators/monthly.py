@@ -13,7 +13,7 @@ from roamledger.operators.deal_lookup import file_pairs, with_deal_in_force
 from roamledger.operators.lines import HAS_PAIR, placed
 from roamledger.operators.rating import rate
 from roamledger.operators.repeats import distinct_lines
-from roamledger.operators.skew import broadcast_if_few, lookup
+from roamledger.scaling import broadcast_if_few, lookup
 from roamledger.session import checkpointed
 from roamledger.sources.tables import SCHEMAS
 

@@ -8,7 +8,7 @@ from roamledger.functions.units import finite_and_positive
 from roamledger.operators.lines import with_month
 from roamledger.operators.medians import weighted_median
 from roamledger.operators.repeats import distinct_lines
-from roamledger.operators.skew import lookup
+from roamledger.scaling import lookup
 from roamledger.session import checkpointed
 
 TARIFF_KEY = (*LINE_PAIR, "service_type", "currency_code")

@@ -13,7 +13,7 @@ from roamledger.operators.deal_book import inbound_entry_ids
 from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, covered_pairs, deals_in_force, file_pairs
 from roamledger.operators.lines import check_lines, with_month
 from roamledger.operators.repeats import distinct_lines, pack_ids, unpack_ids
-from roamledger.operators.skew import lookup
+from roamledger.scaling import lookup
 
 TRAFFIC_KIND = ("service_type", "destination_class")
 RATE_IDS = ("service_uuid", "commitment_uuid", "service_rate_uuid", "tap_uuid")

@@ -11,7 +11,7 @@ from roamledger.domain import SERVICES
 from roamledger.functions.text import DECIMAL, service_of_call_type, sql_list
 from roamledger.operators.repeats import count_packed, pack_ids
 from roamledger.operators.reshape import MAPPED_FIELDS, PARTNER_COLUMN
-from roamledger.operators.skew import broadcast_if_small, evaluated_once
+from roamledger.scaling import broadcast_if_small, evaluated_once
 from roamledger.sources.csv_reports import numbered_records
 
 # How many records at the start of a file decide the type of its columns.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.text import count_or_zero, number_or_zero, service_of_call_type, sql_list
 from roamledger.operators.countries import with_country_code
-from roamledger.operators.skew import broadcast_if_small
+from roamledger.scaling import broadcast_if_small
 from roamledger.sources.csv_reports import numbered_records
 from roamledger.sources.tables import SCHEMAS
 

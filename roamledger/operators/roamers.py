@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.ids import subscriber
 from roamledger.operators.monthly import by_month
-from roamledger.operators.skew import lookup
+from roamledger.scaling import lookup
 
 # Sketches have 2**15 registers, for a standard error of 0.6 percent.
 _SKETCH_BITS = 15

@@ -18,7 +18,7 @@ from roamledger.operators.lines import HAS_PAIR, check_lines
 from roamledger.operators.monthly import ENTRY_IDS
 from roamledger.operators.rating import TRAFFIC_KIND, rate, turned
 from roamledger.operators.repeats import distinct_lines
-from roamledger.operators.skew import lookup
+from roamledger.scaling import lookup
 from roamledger.session import checkpointed, materialized
 
 _AMOUNTS = ("tariff_charge", "balanced_charge", "shortfall_charge", "paid")

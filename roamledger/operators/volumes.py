@@ -7,7 +7,7 @@ from roamledger.domain import PAIR, TOLERANCE
 from roamledger.functions.months import month_number, utc_month
 from roamledger.operators.deal_book import inbound_entry_ids
 from roamledger.operators.monthly import ENTRY_IDS, by_month
-from roamledger.operators.skew import broadcast_if_few, lookup
+from roamledger.scaling import broadcast_if_few, lookup
 
 VOLUME_KEY = ("contract_uuid", "kind", "item")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roamledger.domain import STORAGE_SIDES
 from roamledger.operators import deal_book, deal_rules
 from roamledger.operators.deal_book import DEAL_COLUMNS, NETWORK_LISTS, TERMS, entry_count
-from roamledger.operators.skew import spread
+from roamledger.scaling import spread
 from roamledger.session import checkpointed
 from roamledger.sources.deal_json import parse_json, well_formed, with_defaults, with_schema_errors, with_terms
 from roamledger.sources.store import Store, Transaction

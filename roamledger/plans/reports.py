@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamledger.operators import countries, report_profile, reshape
 from roamledger.operators.intake import with_source_settings
-from roamledger.operators.skew import spread
+from roamledger.scaling import spread
 from roamledger.sources.csv_reports import named_records, open_reports, share_out_large_reports
-from roamledger.sources.landing import landed_files
+from roamledger.sources.landing import FILE_IDENTITY, landed_files
 from roamledger.sources.store import Store
 
 
@@ -24,7 +24,7 @@ def report_csv_read(
     """Read every landed report into records of named cells, and quarantine the files that cannot be read."""
     store = Store(spark, data_dir, out_dir)
     reports = _opened_reports(store, landing_dir)
-    unreadable = reports.selectExpr("file_id", "explode(array_compact(array(problem))) AS reason")
+    unreadable = reports.selectExpr(*FILE_IDENTITY, "explode(array_compact(array(problem))) AS reason")
     with store.transaction() as transaction:
         transaction.upsert("quarantined_files", unreadable, ["file_id"])
     return named_records(share_out_large_reports(reports))

@@ -1,15 +1,15 @@
-"""Joins and running totals that stay balanced when one key holds much of the data."""
+"""Helpers that keep a plan sound at any size: joins that can split a hot key, checked broadcasts, even parsing."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.functions.months import MICROS_PER_DAY
-
+# The most that is broadcast, as bytes of files or as rows of short keys.
 _BROADCAST_BYTES = 4 * 1024**2
 _BROADCAST_KEYS = 200_000
+
+# Input of this many bytes per core needs no spreading, and no task is started for less than the second number.
 _BYTES_PER_CORE = 32 * 1024**2
 _LEAST_BYTES_PER_TASK = 64 * 1024
 
@@ -33,9 +33,9 @@ def _planned_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def broadcast_if_small(settings: DataFrame) -> DataFrame:
-    """Broadcast a table of settings if its files prove it small; otherwise leave the join to a shuffle."""
-    return F.broadcast(settings) if _planned_bytes(settings) <= _BROADCAST_BYTES else settings
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast rows if the files that they come from prove them small; otherwise leave the join to a shuffle."""
+    return F.broadcast(rows) if _planned_bytes(rows) <= _BROADCAST_BYTES else rows
 
 
 def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
@@ -57,40 +57,3 @@ def spread(rows: DataFrame) -> DataFrame:
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Spark would copy a plain one into every later filter and compute it again there."""
     return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
-def running(events: DataFrame, keys: Sequence[str], aggregate: Literal["max", "sum"]) -> DataFrame:
-    """Accumulate each key's ``value`` along ``instant``, which is in microseconds.
-
-    Returns one row per key and instant, with the aggregate of the events ``before`` it and of those
-    ``so_far``, itself included. A window over the key alone would sort a hot key in one task. Here one
-    window runs within each day, and another, over one row per day, carries the earlier days forward.
-    """
-
-    def over(partition: Sequence[str], order: str, last_row: str) -> str:
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"
-        return f"{aggregate}(value) OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
-
-    def with_earlier_days(today: str) -> str:
-        return f"greatest({today}, earlier)" if aggregate == "max" else f"coalesce({today} + earlier, {today}, earlier)"
-
-    key_and_day = [*keys, "day"]
-    instants = (
-        events.groupBy(*keys, "instant")
-        .agg(F.expr(f"{aggregate}(value) AS value"))
-        .withColumn("day", F.expr(f"instant DIV {MICROS_PER_DAY}"))
-    )
-    carried = (
-        instants.groupBy(*key_and_day)
-        .agg(F.expr(f"{aggregate}(value) AS value"))
-        .selectExpr(*key_and_day, f"{over(keys, 'day', '1 PRECEDING')} AS earlier")
-    )
-    within_day = instants.selectExpr(
-        *key_and_day,
-        "instant",
-        f"{over(key_and_day, 'instant', '1 PRECEDING')} AS before",
-        f"{over(key_and_day, 'instant', 'CURRENT ROW')} AS so_far",
-    )
-    return lookup(within_day, carried, key_and_day).selectExpr(
-        *keys, "instant", f"{with_earlier_days('before')} AS before", f"{with_earlier_days('so_far')} AS so_far"
-    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roamledger.domain import SIDES
 from roamledger.functions.ids import stable_uuid_sql
 from roamledger.functions.months import parse_instant_sql
-from roamledger.operators.skew import evaluated_once
+from roamledger.scaling import evaluated_once
 from roamledger.sources.deal_model import DEAL, DEFAULT_DEAL_TYPE, SIDE, VALUE, Field, ListOf, Record, Scalar, ddl
 
 # A place in a document, as the SQL pieces of its name: ("'addendums'", "'['", "i1", "']'").

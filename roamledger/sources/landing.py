@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from roamledger.sources.store import Store
 from roamledger.sources.tables import stream_options, stream_table
 
+# The columns that tell a person which file is meant.
+FILE_IDENTITY = ("file_id", "org_name", "file_name")
+
 _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",

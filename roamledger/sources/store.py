@@ -24,7 +24,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.operators.skew import broadcast_if_small, lookup
+from roamledger.scaling import broadcast_if_small, lookup
 from roamledger.session import fresh_folder
 from roamledger.sources import manifest
 from roamledger.sources.manifest import ConcurrentWriteError, Manifest, Mode, Part, Table

@@ -15,8 +15,8 @@ from roamledger.operators.billing import REPORTING_SIDES
 from roamledger.operators.deal_lookup import with_deal_in_force
 from roamledger.operators.lines import check_lines, placed
 from roamledger.operators.monthly import MONTHLY_KEY, key_of_line
-from roamledger.operators.skew import broadcast_if_small, lookup
 from roamledger.operators.volumes import VOLUME_KEY, contract_volumes
+from roamledger.scaling import broadcast_if_small, lookup
 from roamledger.session import checkpointed
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import stream_table

@@ -7,8 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from roamledger import scaling
 from roamledger.cli import jobs
-from roamledger.operators import repeats, skew
+from roamledger.operators import repeats
 from roamledger.operators.graphs import smallest_connected
 from roamledger.operators.medians import weighted_median
 from roamledger.operators.rating import rate_lines
@@ -37,7 +38,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_to_an_aggregate_does_not(spa
     rows = spark.range(40_000, numPartitions=8).selectExpr("id", "IF(id % 8 = 0, id, 0) AS key")
     sizes = rows.groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(sizes, "key", "left"))
-    assert "skew=true" in final_plan(skew.lookup(rows, sizes, ["key"]))
+    assert "skew=true" in final_plan(scaling.lookup(rows, sizes, ["key"]))
 
 
 def test_rating_spreads_the_lines_of_one_huge_file_and_pair(spark, as_if_large):
@@ -69,8 +70,8 @@ def test_only_tables_of_a_proven_size_are_broadcast(spark, sample_tables, as_if_
         return "Broadcast" in final_plan(spark.range(10).join(side, "id"))
 
     small, large = spark.range(100), spark.range(1_000_000)
-    assert is_broadcast(skew.broadcast_if_small(small)) and not is_broadcast(skew.broadcast_if_small(large))
-    assert is_broadcast(skew.broadcast_if_few(small)) and not is_broadcast(skew.broadcast_if_few(large))
+    assert is_broadcast(scaling.broadcast_if_small(small)) and not is_broadcast(scaling.broadcast_if_small(large))
+    assert is_broadcast(scaling.broadcast_if_few(small)) and not is_broadcast(scaling.broadcast_if_few(large))
 
 
 def test_medians_stay_exact_when_groups_must_be_narrowed_down(spark):

@@ -83,7 +83,7 @@ def test_a_load_stores_what_it_can_accounts_for_the_rest_and_is_not_repeated(sit
         f"{VISITOR}_USE_IN_1.csv",
         "south",
     )
-    site.land("Bévaland".encode("latin-1"))
+    site.land("Bévaland".encode("latin-1"), "latin_USE_1.csv")
     site.land(report(calls(8)), "notes.txt")
     site.land(report(calls(9)), source="stranger")
 
@@ -95,7 +95,7 @@ def test_a_load_stores_what_it_can_accounts_for_the_rest_and_is_not_repeated(sit
     ]
     assert values(site.read("intake_log"), "status") == ["duplicate", "new", "new", "new", "no_source", "not_csv"]
     assert (f"{HOME}_USE_OUT_May (final) 100%.CSV", "new") in values(site.read("intake_log"), "file_name", "status")
-    assert values(site.read("quarantined_files"), "reason") == ["bad_encoding"]
+    assert values(site.read("quarantined_files"), "file_name", "reason") == [("latin_USE_1.csv", "bad_encoding")]
     assert values(site.read("quarantined_report_lines"), "file_row", "reason") == [(3, "bad_month"), (5, "bad_country")]
     assert values(site.read("pairs_without_deal"), "hpmn", "vpmn", "line_count") == [(HOME, "XZZ99", 1)]
     registered = site.read("monthly_usage").join(site.read("file_registry"), "file_uuid")
