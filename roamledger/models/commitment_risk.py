@@ -1,4 +1,4 @@
-"""The risk that a volume commitment will be missed, judged from the first months of its deal."""
+"""The risk that a volume commitment will be missed, estimated from the first months of its deal."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array

@@ -34,16 +34,16 @@ def inbound_entry_ids(deals: DataFrame) -> DataFrame:
     return by_kind.selectExpr("contract_uuid", "kind", "explode(uuids) AS entry_uuid")
 
 
-def violations(parsed: DataFrame, rules: Check) -> DataFrame:
+def violations(documents: DataFrame, rules: Check) -> DataFrame:
     """One row per well-formed document and finding of the ``rules``."""
-    suspects = evaluated_once(with_terms(parsed), "found", findings(rules)).where("size(found) > 0")
+    suspects = evaluated_once(with_terms(documents), "found", findings(rules)).where("size(found) > 0")
     return well_formed(suspects).selectExpr("document_id", "inline(found)")
 
 
-def validate(parsed: DataFrame) -> DataFrame:
-    """Add each parsed document's terms, its ``rejection`` (malformed, invalid or null) and the ``reasons`` for it."""
+def validate(documents: DataFrame) -> DataFrame:
+    """Add each document's terms, its ``rejection`` (malformed, invalid or null) and the ``reasons`` for it."""
     broken_rules = F.when(F.size("schema_errors") == 0, findings(ALL_RULES))
-    checked = evaluated_once(with_terms(with_schema_errors(parsed)), "violations", broken_rules)
+    checked = evaluated_once(with_terms(with_schema_errors(documents)), "violations", broken_rules)
     reasons = """array_distinct(coalesce(
         transform(violations, found -> named_struct(
             'field_path', found.field_path,
@@ -52,9 +52,8 @@ def validate(parsed: DataFrame) -> DataFrame:
         transform(schema_errors, error -> named_struct(
             'field_path', error.field_path, 'reason', error.problem, 'detail', ''))))"""
     rejection = "CASE WHEN violations IS NULL THEN 'malformed' WHEN size(violations) > 0 THEN 'invalid' END"
-    return checked.withColumns({"rejection": F.expr(rejection), "reasons": F.expr(reasons)}).drop(
-        "wrapped", "schema_errors", "violations"
-    )
+    decided = checked.withColumns({"rejection": F.expr(rejection), "reasons": F.expr(reasons)})
+    return decided.drop("schema_errors", "violations")
 
 
 def rejection_summary(validated: DataFrame) -> DataFrame:

@@ -12,23 +12,23 @@ from roamledger.operators import deal_book, deal_rules
 from roamledger.operators.deal_book import DEAL_COLUMNS, NETWORK_LISTS, TERMS, entry_count
 from roamledger.scaling import spread
 from roamledger.session import checkpointed
-from roamledger.sources.deal_json import parse_json, well_formed, with_defaults, with_schema_errors, with_terms
+from roamledger.sources.deal_json import well_formed, with_defaults, with_schema_errors, with_terms
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import SCHEMAS
 
 
-def _parsed(store: Store) -> DataFrame:
-    return parse_json(spread(store.read("deal_documents")))
+def _documents(store: Store) -> DataFrame:
+    return spread(store.read("deal_documents"))
 
 
 def _violations(store: Store, rules: deal_rules.Check, *columns: str) -> DataFrame:
-    return deal_book.violations(_parsed(store), rules).selectExpr("document_id", *columns).distinct()
+    return deal_book.violations(_documents(store), rules).selectExpr("document_id", *columns).distinct()
 
 
 def _admit(store: Store, transaction: Transaction) -> DataFrame:
     """Validate the documents in one pass, quarantine the rejected ones with their text, and return all."""
     text_if_rejected = F.expr("IF(rejection IS NULL, NULL, deal_json)")
-    validated = checkpointed(deal_book.validate(_parsed(store)).withColumn("deal_json", text_if_rejected))
+    validated = checkpointed(deal_book.validate(_documents(store)).withColumn("deal_json", text_if_rejected))
     rejected = validated.where("rejection IS NOT NULL").select(*SCHEMAS["deal_documents"], "rejection", "reasons")
     transaction.replace("quarantined_documents", rejected.distinct())
     return validated
@@ -36,7 +36,7 @@ def _admit(store: Store, transaction: Transaction) -> DataFrame:
 
 def deal_schema_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report every missing field and wrongly typed value in the submitted documents, by its path."""
-    checked = with_schema_errors(_parsed(Store(spark, data_dir, out_dir)))
+    checked = with_schema_errors(_documents(Store(spark, data_dir, out_dir)))
     return checked.selectExpr("document_id", "inline(schema_errors)").distinct()
 
 
@@ -70,7 +70,7 @@ def deal_balanced_violations(spark: SparkSession, data_dir: str, out_dir: str |
 
 def deal_rejection_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the rejected documents by reason over all rules, to show which mistakes cost most submissions."""
-    return deal_book.rejection_summary(deal_book.validate(_parsed(Store(spark, data_dir, out_dir))))
+    return deal_book.rejection_summary(deal_book.validate(_documents(Store(spark, data_dir, out_dir))))
 
 
 def deal_document_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,9 +103,9 @@ def deal_book_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def deal_storage_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the submitted deals from their sender's point of view to the neutral form, and write them whole."""
     store = Store(spark, data_dir, out_dir)
-    parsed = parse_json(spread(store.read("deal_documents").distinct()))
+    documents = spread(store.read("deal_documents").distinct())
     as_sent = (
-        with_defaults(with_terms(well_formed(parsed)))
+        with_defaults(with_terms(well_formed(documents)))
         .where("inbound IS NOT NULL OR outbound IS NOT NULL")
         .withColumn("sent_by_client", F.expr("lower(org_uuid) <=> lower(client_uuid)"))
         .select("document_id", "contract_uuid", "org_uuid", "received_at", "sent_by_client", *TERMS)

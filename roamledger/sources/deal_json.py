@@ -1,7 +1,7 @@
 """Submitted deal documents: JSON read strictly against the declared deal model.
 
-``from_json`` cannot tell an absent field from a null or a wrongly typed one. Each document is therefore
-parsed into a variant, once, and both its faults and its typed content are read from that.
+``from_json`` reads a deal's terms, but cannot tell an absent field from a null or a wrongly typed one. To
+find such faults, a document is parsed into a variant, which keeps the JSON type of every value.
 
 The variant is first cast to the shape of a deal with its single values left as variants. One expression
 walks that shape: a single value gives a fault unless it passes its test, a list gives the faults of its
@@ -11,19 +11,18 @@ items, and an object those of its fields. To add a field or change a test, edit
 from dataclasses import replace
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.domain import SIDES
 from roamledger.functions.ids import stable_uuid_sql
 from roamledger.functions.months import parse_instant_sql
 from roamledger.scaling import evaluated_once
-from roamledger.sources.deal_model import DEAL, DEFAULT_DEAL_TYPE, SIDE, VALUE, Field, ListOf, Record, Scalar, ddl
+from roamledger.sources.deal_model import DEAL, DEFAULT_DEAL_TYPE, SIDE, TEXT, VALUE, Field, ListOf, Record, Scalar, ddl
 
 # A place in a document, as the SQL pieces of its name: ("'addendums'", "'['", "i1", "']'").
 Path = tuple[str, ...]
 
-_SEAL = "xxhash64(deal_json)"
 _NO_FAULTS = "CAST(array() AS array<struct<field_path: string, problem: string>>)"
 
 
@@ -97,39 +96,47 @@ def _record_faults(record: Record, value: str, path: Path) -> str:
     return f"IF({tag.shape.test.replace(VALUE, raw_tag)}, {all_faults}, {faulty_tag})"
 
 
-def parse_json(documents: DataFrame) -> DataFrame:
-    """Add the variant ``wrapped``, whose first item is the document's JSON; null if the text is no single value."""
-    # Of two equal keys in a JSON object the last one counts, as it does for most JSON readers.
+def _parse_variant(documents: DataFrame, text: str) -> Column:
+    """The variant of the JSON that the SQL expression ``text`` gives; null if it cannot be parsed."""
+    # Of two equal keys in a JSON object the last one counts, as it does for from_json.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. A seal behind the text shows that nothing else followed.
-    sealed = documents.withColumn("wrapped", F.expr(f"try_parse_json('[' || deal_json || ',' || {_SEAL} || ']')"))
-    seal_follows = F.expr(f"try_variant_get(wrapped, '$[1]', 'bigint') = {_SEAL}")
-    return sealed.withColumn("wrapped", F.when(seal_follows, F.col("wrapped")))
+    return F.try_parse_json(F.expr(text))
 
 
-def with_schema_errors(parsed: DataFrame) -> DataFrame:
+def with_schema_errors(documents: DataFrame) -> DataFrame:
     """Add ``schema_errors``: each faulty ``field_path`` with its ``problem``, not_object, missing or bad_value."""
-    loose = F.expr(f"try_variant_get(wrapped, '$[0]', '{ddl(DEAL, scalars_as='variant')}')")
+    # Spark stops reading after the first value. A seal behind the text shows that nothing else followed.
+    seal = "xxhash64(deal_json)"
+    wrapped = _parse_variant(documents, f"'[' || deal_json || ',' || {seal} || ']'")
+    loose = F.expr(
+        f"""IF(try_variant_get(wrapped, '$[1]', 'bigint') = {seal},
+               try_variant_get(wrapped, '$[0]', '{ddl(DEAL, scalars_as="variant")}'), NULL)"""
+    )
     not_object = _fault((), "'not_object'")
     errors = F.expr(f"IF(loose IS NULL, {not_object}, {_record_faults(DEAL, 'loose', ())})")
-    return evaluated_once(parsed.withColumn("loose", loose), "schema_errors", errors).drop("loose")
+    parsed = documents.withColumn("wrapped", wrapped).withColumn("loose", loose)
+    return evaluated_once(parsed, "schema_errors", errors).drop("wrapped", "loose")
+
 
+def well_formed(documents: DataFrame) -> DataFrame:
+    """The documents that fit the deal model. This check is the costliest step, so filter before it."""
+    return with_schema_errors(documents).where("size(schema_errors) = 0").drop("schema_errors")
 
-def with_terms(parsed: DataFrame) -> DataFrame:
+
+def with_terms(documents: DataFrame) -> DataFrame:
     """Add the deal's fields as typed columns. They can be trusted only for a document without schema errors."""
-    typed = F.expr(f"try_variant_get(wrapped, '$[0]', '{ddl(DEAL)}')")
-    return evaluated_once(parsed, "deal", typed).selectExpr(
-        *parsed.columns,
+    schema = ddl(Record((*DEAL.fields, Field("unread", TEXT))))
+    # from_json is fast, but gives up on some values that the model allows, such as 5.0 for a whole number.
+    quick = F.from_json("deal_json", schema, {"columnNameOfCorruptRecord": "unread"})
+    lenient = F.try_variant_get(_parse_variant(documents, "deal_json"), "$", schema)
+    typed = F.when(F.col("quick.unread").isNull(), F.col("quick")).otherwise(lenient)
+    return evaluated_once(documents.withColumn("quick", quick), "deal", typed).selectExpr(
+        *documents.columns,
         *(f"{parse_instant_sql(f'deal.contract_period.{end}')} AS {end}" for end in ("start_period", "end_period")),
         *(f"deal.{field.name}" for field in DEAL.fields if field.name != "contract_period"),
     )
 
 
-def well_formed(parsed: DataFrame) -> DataFrame:
-    """The parsed documents that fit the deal model. This check is the costliest step, so filter before it."""
-    return with_schema_errors(parsed).where("size(schema_errors) = 0").drop("schema_errors")
-
-
 def _completed(record: Record, value: str, place: tuple[str, ...]) -> str:
     """SQL that rebuilds a record with its defaults filled in and the fields of other variants emptied."""
     names = {field.name for field in record.fields}

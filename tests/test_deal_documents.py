@@ -1,3 +1,4 @@
+import json
 import re
 
 from pyspark.sql import functions as F
@@ -44,6 +45,23 @@ def test_good_documents_are_stored_complete_and_bad_ones_with_their_reasons(spar
     assert rows_of(Store(spark, data_dir, out_dir).read("deals"))[0]["inbound"] == side
 
 
+def test_unusual_but_allowed_json_gives_the_same_terms(spark):
+    plain = json.dumps(make.submitted_deal(inbound=make.side(iot_rates=[make.tariff(tiers=[make.tier(0.1, 5)])])))
+    spellings = [
+        plain,
+        plain.replace('"threshold": 5', '"threshold": 5.0'),
+        plain.replace('"rate": 0.1', '"rate": "first", "rate": 1e-1'),
+        plain.replace('"tiers": ', '"tiers": [1, [2]], "tiers": '),
+        plain.replace("{", '{"unread": "x", "LATERALITY": 1, ', 1),
+    ]
+    documents = make.frame(spark, "deal_documents", [make.document(text) for text in spellings])
+
+    first, *others = rows_of(deal_book.validate(documents).select("rejection", *deal_book.TERMS))
+
+    assert len(set(spellings)) == 5 and first["rejection"] is None
+    assert others == [first] * 4
+
+
 def test_merging_again_changes_nothing_and_keeps_the_schema(spark, sample_tables, out_dir):
     deal_documents.deal_book_merge(spark, sample_tables, out_dir)
     merged = Store(spark, sample_tables, out_dir).read("deals")

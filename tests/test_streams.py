@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partialmethod
 
 import pytest
 
@@ -41,6 +42,21 @@ def test_batching_and_a_replayed_batch_do_not_change_the_result(spark, odd_table
     assert_same_rows(result, expected_rows(name, odd_tables))
 
 
+def test_a_long_stream_merges_its_folders_without_changing_the_result(
+    spark, odd_tables, tmp_path, out_dir, monkeypatch
+):
+    monkeypatch.setattr(Store, "merge_small_changes", partialmethod(Store.merge_small_changes, changes_per_merge=2))
+    data_dir = make.write_tables(tmp_path / "data", deals=table_rows(odd_tables, "deals"))
+    for start in range(4):
+        make.add_rows(data_dir, "daily_usage", table_rows(odd_tables, "daily_usage")[start::4])
+
+    alerts = stream_commitment_alerts(spark, data_dir, out_dir, Polling(files_per_batch=1))
+
+    assert_same_rows(alerts, expected_rows("stream_commitment_alerts", odd_tables))
+    store = Store(spark, data_dir, out_dir)
+    assert [len(store.folders(table)) for table in ("commitment_usage", "commitment_alerts")] == [2, 2]
+
+
 def test_an_earlier_line_that_arrives_later_does_not_win_and_bad_lines_are_kept_once(spark, tmp_path, out_dir):
     bad = [make.line(line_id=1, call_month="May"), make.line(line_id=2, home_pmn_code=None)]
     data_dir = make.write_tables(tmp_path / "data", usage_lines=[make.line(line_id=9, volume_charged=9.0), *bad])
