@@ -11,6 +11,7 @@ from roamledger.domain import ENTRY_LISTS
 from roamledger.functions.months import first_month_from, months_starting_within
 from roamledger.functions.units import base_price, settled, unit_size, whole_steps
 from roamledger.operators.monthly import by_month
+from roamledger.operators.rating import rate_totals
 from roamledger.scaling import evaluated_once
 
 ENTRY_KEY = ("contract_uuid", "entry_no")
@@ -206,6 +207,15 @@ def burn_up(deals: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
+def _default_prices(deals: DataFrame) -> DataFrame:
+    """The ``default_price`` of each default tariff; of entries that share a uuid, that of the first."""
+    return (
+        entries(deals, "tap")
+        .groupBy("contract_uuid", "tap_uuid", "tap_rate_currency_code")
+        .agg(F.min_by(base_price(F.col("entry")), "entry_no").alias("default_price"))
+    )
+
+
 def discount_savings(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """Per contract, what the traffic with both a negotiated and a default price costs at each, and the saving."""
     one_currency = deals.where("inbound.currency_code = inbound.tap_rate_currency_code")
@@ -215,14 +225,9 @@ def discount_savings(deals: DataFrame, usage: DataFrame) -> DataFrame:
         .groupBy("contract_uuid", "service_uuid", "currency_code")
         .agg(F.expr("min_by(IF(volume_achieved > 0, charge / volume_achieved, NULL), entry_no) AS negotiated_price"))
     )
-    default = (
-        entries(one_currency, "tap")
-        .groupBy("contract_uuid", "tap_uuid")
-        .agg(F.min_by(base_price(F.col("entry")), "entry_no").alias("default_price"))
-    )
     return (
         totals.join(negotiated, ["contract_uuid", "service_uuid"])
-        .join(default, ["contract_uuid", "tap_uuid"])
+        .join(_default_prices(one_currency), ["contract_uuid", "tap_uuid"])
         .where("negotiated_price IS NOT NULL AND default_price IS NOT NULL")
         .groupBy("contract_uuid", "currency_code")
         .agg(
@@ -232,3 +237,21 @@ def discount_savings(deals: DataFrame, usage: DataFrame) -> DataFrame:
         )
         .withColumn("saving", F.expr("default_charge - negotiated_charge"))
     )
+
+
+def default_tariff_overcharges(deals: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per default tariff and month, what visited networks claim beside what their volume costs at its price.
+
+    Only claims in the tariff's currency are compared. Charged volumes are in whole billing steps already.
+    """
+    tariff, claim = ["contract_uuid", "tap_uuid"], ["usage_month", "currency_code"]
+    sums = {"volume": "volume_charged", "claimed_charge": "charge_excluding_tax"}
+    return (
+        rate_totals(lines, deals, "file_type = 'visiting'", *claim, **sums)
+        .groupBy(*tariff, *claim)
+        .agg(*(F.sum(name).alias(name) for name in ("line_count", *sums)))
+        .join(_default_prices(deals), tariff)
+        .where("currency_code = tap_rate_currency_code AND default_price IS NOT NULL")
+        .selectExpr(*tariff, *claim, "line_count", *sums, "volume * default_price AS tariff_charge")
+        .withColumn("overcharge", F.expr("claimed_charge - tariff_charge"))
+    )

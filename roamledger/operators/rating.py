@@ -103,18 +103,25 @@ def rate_lines(lines: DataFrame, deals: DataFrame) -> DataFrame:
     return unpack_ids(rated, "line_id").select("line_id", "contract_uuid", "destination_class", *RATE_IDS)
 
 
+def rate_totals(lines: DataFrame, deals: DataFrame, wanted: str, *group: str, **sums: str) -> DataFrame:
+    """As ``rate_lines`` for the lines that meet the condition ``wanted``, but summed before they are rated.
+
+    There is one row per file, pair, kind of traffic and ``group``, with ``line_count`` and the named ``sums``.
+    """
+    key = (*FILE_PAIR, *TRAFFIC_KIND, *group)
+    totals = (
+        distinct_lines(check_lines(lines.where(wanted)).where("reason IS NULL"), *key, *sums.values())
+        .groupBy(*key)
+        .agg(F.count("*").alias("line_count"), *(F.sum(column).alias(name) for name, column in sums.items()))
+    )
+    return rate(totals, file_pairs(with_month(lines)), deals).where("contract_uuid IS NOT NULL")
+
+
 def volte_fallbacks(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """Each contract's VoLTE traffic by the service whose terms it got, for each kind of entry."""
-    accepted = check_lines(lines).where("service_type = 'volte' AND reason IS NULL")
-    traffic = (
-        distinct_lines(accepted, *FILE_PAIR, *TRAFFIC_KIND, "volume_charged")
-        .groupBy(*FILE_PAIR, *TRAFFIC_KIND)
-        .agg(F.count("*").alias("line_count"), F.sum("volume_charged").alias("volume"))
-    )
     matches = ", ".join(f"'{kind}', coalesce({kind}_service, 'none')" for kind in ENTRY_LISTS)
     return (
-        rate(traffic, file_pairs(with_month(lines)), deals)
-        .where("contract_uuid IS NOT NULL")
+        rate_totals(lines, deals, "service_type = 'volte'", volume="volume_charged")
         .selectExpr("*", f"stack({len(ENTRY_LISTS)}, {matches}) AS (kind, matched_by)")
         .groupBy("contract_uuid", "kind", "matched_by")
         .agg(F.sum("line_count").alias("line_count"), F.sum("volume").alias("volume"))

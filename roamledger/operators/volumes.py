@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.domain import PAIR, TOLERANCE
+from roamledger.domain import ENTRY_LISTS, PAIR, TOLERANCE
 from roamledger.functions.months import month_number, utc_month
 from roamledger.operators.deal_book import inbound_entry_ids
 from roamledger.operators.monthly import ENTRY_IDS, by_month
@@ -11,6 +11,8 @@ from roamledger.scaling import broadcast_if_few, lookup
 
 VOLUME_KEY = ("contract_uuid", "kind", "item")
 
+_ENTRY_ID = ["contract_uuid", "kind", "entry_uuid"]
+
 
 def contract_items(monthly: DataFrame) -> DataFrame:
     """Each row with a contract once per ``kind`` and ``item`` that it counts towards.
@@ -49,20 +51,35 @@ def entry_usage(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _used_entries(monthly: DataFrame) -> DataFrame:
+    return contract_volumes(monthly).where("kind != 'standard'").withColumnRenamed("item", "entry_uuid")
+
+
 def unused_entries(deals: DataFrame, monthly: DataFrame) -> DataFrame:
     """Inbound entries that no stored row points to, and stored ids that their contract does not have."""
-    key = ["contract_uuid", "kind", "entry_uuid"]
     agreed = inbound_entry_ids(deals).withColumn("agreed", F.lit(True))
-    used = contract_volumes(monthly).where("kind != 'standard'").withColumnRenamed("item", "entry_uuid")
-    one_sided = agreed.join(used, key, "full").where("agreed IS NULL OR row_count IS NULL")
+    one_sided = agreed.join(_used_entries(monthly), _ENTRY_ID, "full").where("agreed IS NULL OR row_count IS NULL")
     return lookup(one_sided, deals.selectExpr("contract_uuid", "true AS known"), ["contract_uuid"]).selectExpr(
-        *key,
+        *_ENTRY_ID,
         "CASE WHEN agreed THEN 'unused' WHEN known THEN 'unknown_entry' ELSE 'unknown_contract' END AS status",
         "coalesce(row_count, 0) AS row_count",
         "coalesce(volume, 0) AS volume",
     )
 
 
+def dropped_entries_in_use(deals: DataFrame, amendments: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The inbound entries with stored usage that a contract has now, but not in its row of ``amendments``."""
+    new_ids = ", ".join(f"'{kind}', inbound.{name}.uuid" for kind, name in ENTRY_LISTS.items())
+    amended = amendments.selectExpr("contract_uuid", "document_id", f"map({new_ids}) AS new_ids")
+    return (
+        inbound_entry_ids(deals)
+        .join(amended, "contract_uuid")
+        .where("array_contains(new_ids[kind], entry_uuid) IS NOT TRUE")
+        .join(_used_entries(monthly), _ENTRY_ID)
+        .select(*_ENTRY_ID, "document_id", "row_count", "volume")
+    )
+
+
 def standard_terms_share(monthly: DataFrame) -> DataFrame:
     """By home network, month and service: the volume that missed every tariff, and that without a contract."""
     return (

@@ -53,6 +53,12 @@ def discount_savings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return attainment.discount_savings(*_deals_and_usage(Store(spark, data_dir, out_dir)))
 
 
+def default_tariff_overcharges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check, month by month, whether visited networks charge the default tariff that their deal states."""
+    store = Store(spark, data_dir, out_dir)
+    return attainment.default_tariff_overcharges(store.read("deals"), store.read("usage_lines"))
+
+
 def enhanced_deal_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, contract_uuid: str | None = None
 ) -> DataFrame:

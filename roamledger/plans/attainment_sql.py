@@ -1,7 +1,7 @@
 """What the jobs in ``attainment`` return, in plain DuckDB SQL."""
 
 from roamledger.plans.monthly_sql import STORED
-from roamledger.plans.usage_sql import LINES, midnight, utc_month
+from roamledger.plans.usage_sql import LINES, RATED, midnight, utc_month
 
 
 def size(unit: str) -> str:
@@ -169,3 +169,15 @@ sums AS (
 SELECT * EXCLUDE (price), greatest(0, least(forward_volume, return_volume)) AS balanced_volume,
     forward_volume - balanced_volume AS excess_volume, balanced_volume * price AS balanced_charge
 FROM sums"""
+
+DEFAULT_TARIFF_OVERCHARGES = f"""WITH {RATED},
+claims AS (
+    SELECT rated.*, inbound.tap_rates[list_position([entry.uuid FOR entry IN inbound.tap_rates], tap_uuid)] AS e
+    FROM rated JOIN deals USING (contract_uuid)
+    WHERE file_type = 'visiting' AND currency_code = inbound.tap_rate_currency_code
+)
+SELECT contract_uuid, tap_uuid, usage_month, currency_code, count(*) AS line_count, sum(volume_charged) AS volume,
+    sum(charge_excluding_tax) AS claimed_charge, sum(volume_charged * {_price("e.rate")}) AS tariff_charge,
+    claimed_charge - tariff_charge AS overcharge
+FROM claims WHERE {_price("e.rate")} IS NOT NULL
+GROUP BY contract_uuid, tap_uuid, usage_month, currency_code"""

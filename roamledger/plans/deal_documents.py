@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.domain import STORAGE_SIDES
-from roamledger.operators import deal_book, deal_rules
+from roamledger.operators import deal_book, deal_rules, volumes
 from roamledger.operators.deal_book import DEAL_COLUMNS, NETWORK_LISTS, TERMS, entry_count
 from roamledger.scaling import spread
 from roamledger.session import checkpointed
@@ -83,6 +83,13 @@ def deal_document_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return statuses
 
 
+def deal_amendment_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Before a merge, find the stored usage that would lose its tariff or commitment because an amendment drops it."""
+    store = Store(spark, data_dir, out_dir)
+    amendments = deal_book.current_terms(deal_book.validate(_documents(store)))
+    return volumes.dropped_entries_in_use(store.read("deals"), amendments, store.read("monthly_usage"))
+
+
 def deal_book_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert each contract's newest valid document into the deals table; return every contract after the merge."""
     store = Store(spark, data_dir, out_dir)

@@ -183,6 +183,14 @@ class OddTables:
             contract_uuid=self.seldom(self.pick(None, "gone"), f"deal {self.random.randrange(40)}"),
         ) | self.stored_ids() | self.seldom({self.pick("service_uuid", "commitment_uuid", "tap_uuid"): None}, {}, 0.3)
 
+    def monthly_rows(self):
+        rows = [self.monthly_row(number) for number in range(1500)]
+        of_amended_deals = [
+            row | {"monthly_uuid": uuid_of(f"amended {number}"), "contract_uuid": f"deal {40 + number % 50}"}
+            for number, row in enumerate(rows[:200])
+        ]
+        return rows + of_amended_deals
+
     def link(self, number):
         imsi = f"00101{self.random.randrange(6):010d}"
         return {
@@ -346,7 +354,7 @@ class OddTables:
             "usage_lines": self.with_repeats([self.usage_line(number) for number in range(2000)]),
             "deals": [self.deal(number) for number in range(70)],
             "deal_documents": self.with_repeats([self.document(number) for number in range(300)]),
-            "monthly_usage": [self.monthly_row(number) for number in range(1500)],
+            "monthly_usage": self.monthly_rows(),
             "daily_usage": [
                 make.daily_row(
                     volume=self.volume(),

@@ -216,6 +216,7 @@ class PlainDeals:
 
     def __init__(self, data_dir):
         self.deals = table_rows(data_dir, "deals")
+        self.monthly = table_rows(data_dir, "monthly_usage")
         self.documents = list({row["document_id"]: row for row in table_rows(data_dir, "deal_documents")}.values())
         self.current = {}
         for document in sorted(self.documents, key=lambda row: (row["received_at"], row["document_id"])):
@@ -286,6 +287,25 @@ class PlainDeals:
                 for name in LISTS
             }
 
+    def deal_amendment_impact(self):
+        def uuids(deal, name):
+            return {entry.get("uuid") for entry in (deal.get("inbound") or {}).get(name, [])}
+
+        pointers = [
+            ("iot", "iot_rates", "service_uuid"),
+            ("commitment", "commitments", "commitment_uuid"),
+            ("tap", "tap_rates", "tap_uuid"),
+        ]
+        stored, volumes = {deal["contract_uuid"]: deal for deal in self.deals}, defaultdict(list)
+        for row in self.monthly:
+            old, new = stored.get(row["contract_uuid"]), self.current.get(row["contract_uuid"])
+            for kind, name, column in pointers if old and new else []:
+                if row[column] in uuids(old, name) - uuids(new["deal"], name):
+                    volumes[row["contract_uuid"], kind, row[column], new["document_id"]].append(row["volume"])
+        for key, found in volumes.items():
+            about = dict(zip(("contract_uuid", "kind", "entry_uuid", "document_id"), key))
+            yield about | {"row_count": len(found), "volume": sum(found)}
+
     def deal_book_merge(self):
         stored = {deal["contract_uuid"]: deal for deal in self.deals}
         for contract in stored.keys() | self.current.keys():

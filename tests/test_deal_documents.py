@@ -62,6 +62,21 @@ def test_unusual_but_allowed_json_gives_the_same_terms(spark):
     assert others == [first] * 4
 
 
+def test_only_used_entries_that_a_valid_amendment_drops_are_reported(spark, tmp_path):
+    kept, dropped, idle = (make.tariff(make.uuid_of(service), service) for service in ("sms", "data", "volte"))
+    data_dir = make.write_tables(
+        tmp_path / "data",
+        deals=[make.deal(inbound=make.side(iot_rates=[kept, dropped, idle]))],
+        deal_documents=[
+            make.document(make.submitted_deal(inbound=make.side(iot_rates=[kept]))),
+            make.document(make.submitted_deal(laterality="bilateral"), received_at=make.at("2025-01-01")),
+        ],
+        monthly_usage=[make.monthly_row(service_uuid=entry["uuid"]) for entry in (kept, dropped, dropped)],
+    )
+    impact = deal_documents.deal_amendment_impact(spark, data_dir)
+    assert values(impact, "entry_uuid", "row_count", "volume") == [(dropped["uuid"], 2, 20.0)]
+
+
 def test_merging_again_changes_nothing_and_keeps_the_schema(spark, sample_tables, out_dir):
     deal_documents.deal_book_merge(spark, sample_tables, out_dir)
     merged = Store(spark, sample_tables, out_dir).read("deals")
