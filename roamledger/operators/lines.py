@@ -42,15 +42,16 @@ def destination_class() -> Column:
     )
 
 
+def check_keys(lines: DataFrame) -> DataFrame:
+    """Add ``usage_month`` and the ``reason`` why a line has no place in a monthly table (null if it has one)."""
+    reason = f"CASE WHEN NOT ({HAS_PAIR}) THEN 'no_pair' WHEN usage_month IS NULL THEN 'bad_month' END"
+    return evaluated_once(lines, "usage_month", parse_month(F.col("call_month"))).withColumn("reason", F.expr(reason))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``usage_month``, ``destination_class`` and the ``reason`` why a line cannot be rated (null if it can)."""
-    reason = f"""CASE
-        WHEN NOT ({HAS_PAIR}) THEN 'no_pair'
-        WHEN usage_month IS NULL THEN 'bad_month'
-        WHEN destination_class = 'invalid' THEN 'bad_country'
-    END"""
-    dated = evaluated_once(lines, "usage_month", parse_month(F.col("call_month")))
-    return evaluated_once(dated, "destination_class", destination_class()).withColumn("reason", F.expr(reason))
+    reason = F.expr("coalesce(reason, IF(destination_class = 'invalid', 'bad_country', NULL))")
+    return evaluated_once(check_keys(lines), "destination_class", destination_class()).withColumn("reason", reason)
 
 
 def month_spellings(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from roamledger.functions.units import settled
 from roamledger.operators.attainment import ENTRY_KEY, volume_commitments
 from roamledger.operators.billing import REPORTING_SIDES
 from roamledger.operators.deal_lookup import with_deal_in_force
-from roamledger.operators.lines import check_lines, placed
+from roamledger.operators.lines import check_keys, placed
 from roamledger.operators.monthly import MONTHLY_KEY, key_of_line
 from roamledger.operators.volumes import VOLUME_KEY, contract_volumes
 from roamledger.scaling import broadcast_if_small, lookup
@@ -34,9 +34,9 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     Rejected lines pass through the same aggregation, each as a group of its own, so that one query with
     one checkpoint feeds both the table and the quarantine.
     """
-    rejected = F.when(F.col("reason").isin("no_pair", "bad_month"), F.struct(*lines.columns, "reason"))
+    rejected = F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason"))
     return (
-        check_lines(lines)
+        check_keys(lines)
         .groupBy(*key_of_line(), rejected.alias("rejected"))
         .agg(F.max("line_id").alias("line_id"), F.max_by("volume_charged", "line_id").alias("volume"))
     )
