@@ -6,17 +6,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.llm.exact_dedup import exact_duplicates
+from roamledger.llm.jaccard_join import JaccardJoin
+from roamledger.llm.license_scan import fit_license_model, scan_licenses
+from roamledger.llm.lm_scoring import leave_one_out_scores
 from roamledger.llm.packing import cut_pieces, pack_pieces
+from roamledger.llm.secret_scan import SecretScanner, find_secrets, identifier_dictionary
+from roamledger.llm.sentence_pieces import decode_pieces, encode_pieces
+from roamledger.llm.tasks import whole_text
 from roamledger.llm.token_files import read_token_files, write_token_files
 from roamledger.llm.tokenizing import vocabulary_file
+from roamledger.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
 from roamledger.scaling import spread
 from roamledger.session import fresh_folder
 
 SEQUENCE_TOKENS = 1024
+TOXIC_FROM = 0.3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +62,66 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every piece of every document its place in as few training sequences as the packing finds."""
     return pack_pieces(training_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a chain of links connects, where a link is 90 percent of three-word shingles in common."""
+    return JaccardJoin(read_documents(spark, data_dir), n=3, threshold=0.9).components()
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list each document's secrets. ``base_sha256`` digests those of a known form."""
+    docs = read_documents(spark, data_dir)
+    found = find_secrets(docs, SecretScanner(identifier_dictionary(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(_listed(F.filter("secrets", lambda span: span.kind != "novel")), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        count("novel"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document states, with the paragraphs that state them."""
+    docs = read_documents(spark, data_dir)
+    return scan_licenses(docs, fit_license_model(docs))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that three quarters of the ``labels`` table give; the rest is held out to measure it."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return fit_toxicity(read_documents(spark, data_dir), labels.where(~_held_out()))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels were held out of the training."""
+    scores = toxicity_scores(read_documents(spark, data_dir), toxicity_model(spark, data_dir), TOXIC_FROM)
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the trigram counts of all the others."""
+    return leave_one_out_scores(read_documents(spark, data_dir), order=3)
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, decode its ids, and say whether that gives the text back."""
+    model_path = vocabulary_file("piece_bpe_32k.model")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
+    encoded = encode_pieces(docs, model_path, keep=("doc_id", "text_hash"))
+    return decode_pieces(encoded, model_path, keep=encoded.columns).selectExpr(
+        "doc_id", "CAST(size(ids) AS long) AS n_pieces", "xxhash64(text) = text_hash AS round_trip", "ids"
+    )
