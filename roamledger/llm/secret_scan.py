@@ -9,7 +9,7 @@ import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,9 @@ _SENSITIVE_WORDS = "passw|passphrase|pwd|secret|token|key|credential|bearer|auth
 _SENSITIVE = re.compile(_SENSITIVE_WORDS, re.ASCII | re.IGNORECASE)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
+# A long word of a language that the dictionary does not know is as hard to compress as a key, so it is no candidate.
+_PLAIN_WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+")
+
 # Every text with a finding matches this, which Arrow tests far faster than Python could.
 _WORTH_SCANNING = f"(?i:{_SENSITIVE_WORDS})|AKIA|[0-9a-f]{{32}}"
 
@@ -89,31 +92,33 @@ def identifier_dictionary(docs: DataFrame, words: int = 4_000) -> bytes:
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=6, level=19).as_bytes()
 
 
-@dataclass
+@lru_cache(maxsize=2)
+def _primed(content: bytes) -> zstandard.ZstdCompressor:
+    dictionary = zstandard.ZstdCompressionDict(content)
+    dictionary.precompute_compress(level=19)
+    return zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+
+
+@dataclass(frozen=True)
 class SecretScanner:
     """Finds secrets with an ``identifier_dictionary``. From ``least_novelty`` bytes per character on, one is novel."""
 
     dictionary: bytes
     least_novelty: float = 0.75
 
-    @cached_property
-    def _compressor(self) -> zstandard.ZstdCompressor:
-        dictionary = zstandard.ZstdCompressionDict(self.dictionary)
-        dictionary.precompute_compress(level=19)
-        return zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
-
     def novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that a span adds to its surroundings.
 
         Its own repeats are taken out of these, and a long span is measured in parts, since the compressor would
         otherwise learn the span from itself.
         """
-        candidate = text[start:end]
-        around = text[end : end + _SURROUNDINGS] + text[max(0, start - _SURROUNDINGS) : start]
-        known = around.replace(candidate, "").encode().rjust(_SURROUNDINGS)
-        without = len(self._compressor.compress(known))
+        compress, candidate, reach = _primed(self.dictionary).compress, text[start:end], _SURROUNDINGS + end - start
+        before = text[max(0, start - reach) : start].replace(candidate, "")[-_SURROUNDINGS:]
+        after = text[end : end + reach].replace(candidate, "")[:_SURROUNDINGS]
+        known = (after + before).encode().rjust(_SURROUNDINGS)
+        without = len(compress(known))
         parts = (candidate[first : first + _PART].encode() for first in range(0, len(candidate), _PART))
-        return sum(len(self._compressor.compress(known + part)) - without for part in parts) / len(candidate)
+        return sum(len(compress(known + part)) - without for part in parts) / len(candidate)
 
     def spans(self, text: str) -> list[Span]:
         """All findings, by start and then in the order assign, access, hex, novel. Kinds may overlap."""
@@ -124,7 +129,7 @@ class SecretScanner:
             if len(match[pattern.groups]) >= least
         ]
         for start, end in (match.span() for match in _CANDIDATE.finditer(text)):
-            if _SENSITIVE.search(text, max(0, start - _CONTEXT), start):
+            if _SENSITIVE.search(text, max(0, start - _CONTEXT), start) and not _PLAIN_WORD.fullmatch(text, start, end):
                 novelty = self.novelty(text, start, end)
                 if novelty >= self.least_novelty:
                     found.append(Span("novel", start, end, novelty))

@@ -20,7 +20,7 @@ _IS_BREAK = bytes(byte in b" \n.,;:!?" for byte in range(256))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Has every kind of cut that ``cut_words`` makes, and places where it must make none.
-_PROBE = "One of the cafés, it's said: no. 12!\nÉté  ends;\n\n so?! e.g. x  y\n"
+_PROBE = "One of the cafés, it's said: no. 12!\nÉté  ends;\n\n so?! e.g. x\u00a0 y\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:

@@ -64,6 +64,9 @@ class Dictionaries:
     toxic: list[str]
     ordinary: list[str]
 
+    def __reduce__(self) -> tuple:
+        return Dictionaries, (self.toxic, self.ordinary)
+
     @cached_property
     def _thresholds_passed(self) -> WordCache:
         as_toxic, as_ordinary = _length_with(self.toxic), _length_with(self.ordinary)
