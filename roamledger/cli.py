@@ -29,8 +29,10 @@ from roamledger.plans import (
     volumes,
 )
 from roamledger.session import build_session
+from roamledger.sources.landing import UNFINISHED_NAMES
 from roamledger.streaming import landing as landing_streams
 from roamledger.streaming import usage as usage_streams
+from roamledger.streaming import volumes as volume_streams
 from roamledger.streaming.runner import Polling
 
 Job = Callable[..., DataFrame | None]
@@ -48,6 +50,7 @@ _JOB_MODULES = (
     predictions,
     landing_streams,
     usage_streams,
+    volume_streams,
 )
 
 # The options that many jobs share. A job's own options are explained in its description.
@@ -105,6 +108,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     )
     if signature.return_annotation is DataFrame:
         command.add_argument("--result-dir", help="new folder for the returned rows, as Parquet; else some are printed")
+    if "landing_dir" in signature.parameters:
+        command.add_argument("--unfinished-names", help="regular expression for the names of uploads to leave alone")
     for parameter in list(signature.parameters.values())[2:]:
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
@@ -135,7 +140,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("roamledger").setLevel(logging.INFO)
 
-    result = job(build_session(master), **options)
+    spark = build_session(master)
+    if unfinished := options.pop("unfinished_names", None):
+        spark.conf.set(UNFINISHED_NAMES, unfinished)
+    result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
     elif result is not None:

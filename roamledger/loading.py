@@ -1,9 +1,9 @@
-"""The steps that take landed reports into the monthly table, shared by the batch loads and the watcher.
+"""The steps that take landed reports into the usage and monthly tables, shared by the batch loads and the watcher.
 
-    screen -> parse -> check -> collapse -> rate -> store and register
+    screen -> parse -> store lines -> check -> collapse -> rate -> store and register
 
-A file's content is read twice, to hash it and, if it is to be loaded, to parse it. Whatever a step sets
-aside goes to a table of its own, in the same transaction as the monthly rows.
+A file in a folder is read to hash it when it is first seen and, if it is to be loaded, to parse it. Whatever a
+step sets aside goes to a table of its own, in the same transaction as the lines and the monthly rows.
 """
 
 from concurrent.futures import Future
@@ -11,36 +11,55 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roamledger.operators import intake, load_audit
 from roamledger.operators.lines import check_lines
-from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, Keep, by_month, rate_monthly
-from roamledger.operators.reshape import LINE_VALUES, reports_to_lines
+from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, Keep, by_month, collapse, rate_monthly
+from roamledger.operators.reshape import ID_LANES, LINE_VALUES, reports_to_lines, with_lasting_ids
 from roamledger.scaling import broadcast_if_few, lookup, spread
 from roamledger.session import checkpointed
-from roamledger.sources.csv_reports import IS_LARGE, open_reports, share_out_large_reports
-from roamledger.sources.landing import FILE_IDENTITY
+from roamledger.sources.csv_reports import IS_LARGE, share_out_large_reports
+from roamledger.sources.landing import FILE_IDENTITY, HASH, landed_reports, with_hash
 from roamledger.sources.store import Store, Transaction
 
+# The tables in which a load keeps rows under each file's uuid, beside the registry and the monthly table.
+TABLES_PER_FILE = ("usage_lines", "quarantined_report_lines", "pairs_without_deal", "load_audit")
+
+# The mark with the next free line id. Loads start no lower than the second number, to leave room for imported lines.
+_NEXT_LINE_ID = "next_line_id"
+_LEAST_LINE_ID = 2**48
+
 
 class Rated(NamedTuple):
-    """The monthly ``rows`` of some files, with a null contract where no deal is in force, and the files' audit."""
+    """The monthly ``rows`` of some files, with a null contract where no deal is in force, their lines and audit."""
 
     rows: DataFrame
+    lines: Future[DataFrame]
     audit: Future[DataFrame]
 
 
 class Loaded(NamedTuple):
-    """What a load of new files adds to the registry, the monthly table and the audit."""
+    """What a load of new files adds to the registry, the usage lines, the monthly table and the audit."""
 
     registrations: DataFrame
+    lines: Future[DataFrame]
     monthly: Future[DataFrame]
     audit: Future[DataFrame]
 
 
-def screen(store: Store, files: DataFrame) -> DataFrame:
-    """Each landed file with its hash and its status against the store's sources and registry."""
-    return intake.screen_files(files, store.read("feed_sources"), store.read("file_registry"))
+def _intake_log(store: Store) -> DataFrame | None:
+    return store.read("intake_log") if store.was_written("intake_log") else None
+
+
+def screen(store: Store, files: DataFrame, hash_all: bool = False) -> DataFrame:
+    """Each landed file with its hash and its status against the store's sources and registry.
+
+    A file that its name rules out is left unopened, except with ``hash_all``.
+    """
+    judged = intake.with_rejection(files, store.read("feed_sources"))
+    hashed = with_hash(judged, None if hash_all else F.isnull("rejection"), _intake_log(store))
+    return intake.screen_files(hashed, store.read("file_registry"))
 
 
 @dataclass(frozen=True)
@@ -48,33 +67,41 @@ class Loader:
     """Loads some of the landed ``files`` within one transaction.
 
     Of a file's lines with the same month, pair and service, ``keep`` says whether the last, the first or
-    their sum is stored.
+    their sum is stored. With ``again``, the files may have been loaded before, and their earlier lines and
+    notes all go.
     """
 
     store: Store
     transaction: Transaction
     files: DataFrame
     keep: Keep = "last"
+    again: bool = False
 
     def load_new_files(self) -> Loaded:
-        """Screen the files, then store the monthly rows of the new ones and register them."""
+        """Screen the files, then store the lines and monthly rows of the new ones and register them."""
         new_files = self.screen_and_log().where("status = 'new'")
         rated = self.rate(new_files)
         monthly = self.insert(rated.rows)
         registrations = intake.new_registrations(new_files)
         self.transaction.append("file_registry", registrations)
-        return Loaded(registrations, monthly, rated.audit)
-
-    def screen_and_log(self) -> DataFrame:
-        """Screen the files, and log each one's latest status in ``intake_log``."""
-        return self.transaction.upsert("intake_log", screen(self.store, self.files), ["file_id"]).result()
+        return Loaded(registrations, rated.lines, monthly, rated.audit)
+
+    def screen_and_log(self, hash_all: bool = False) -> DataFrame:
+        """Screen the files, and write to ``intake_log`` those that it lacks or whose status has changed."""
+        screened, log = screen(self.store, self.files, hash_all), _intake_log(self.store)
+        if log is None:
+            return self.transaction.upsert("intake_log", screened, ["file_id"]).result()
+        screened = checkpointed(screened)
+        changed = lookup(screened, log, ["file_id", HASH, "status"], "left_anti")
+        self.transaction.upsert("intake_log", changed, ["file_id"])
+        return screened
 
     def parse(self, chosen: DataFrame) -> DataFrame:
         """Parse the ``chosen`` screened files as ``reports_to_lines`` does; quarantine those that give no lines."""
         count, any_large = chosen.selectExpr("count(*)", f"bool_or({IS_LARGE})").first()
         names = broadcast_if_few(chosen.select(*FILE_IDENTITY, "file_uuid"), count)
         contents = spread(self.files).join(names, list(FILE_IDENTITY))
-        reports = open_reports(intake.with_source_settings(contents, self.store.read("feed_sources")))
+        reports = landed_reports(intake.with_source_settings(contents, self.store.read("feed_sources")))
         if any_large:
             reports = share_out_large_reports(reports)
         mappings, countries = self.store.read("service_mappings"), self.store.read("country_names")
@@ -82,19 +109,20 @@ class Loader:
 
         unusable = parsed.where("file_row = 0 AND obstacle IS NOT NULL").join(names, ["file_id", "file_uuid"])
         reasons = unusable.selectExpr(*FILE_IDENTITY, "obstacle AS reason")
-        self.transaction.upsert("quarantined_files", reasons, ["file_id"])
+        self._note("quarantined_files", chosen.select("file_id"), reasons)
         return parsed
 
     def rate(self, chosen: DataFrame) -> Rated:
-        """Make the monthly rows of the ``chosen`` files, and account for everything in them that gives none."""
-        parsed = self.parse(chosen)
+        """Store the lines of the ``chosen`` files, make their monthly rows, and account for all that gives none."""
+        parsed, files = self.parse(chosen), chosen.select("file_uuid")
         checked = check_lines(parsed.where("file_row > 0"))
         whole_line = ("file_id", "file_uuid", "file_row", "mapping_id", *LINE_VALUES, "reason")
-        self._note_per_file("quarantined_report_lines", checked.where("reason IS NOT NULL").select(*whole_line))
+        self._note("quarantined_report_lines", files, checked.where("reason IS NOT NULL").select(*whole_line))
+        lines = self._store_lines(files, parsed)
 
-        rows = checkpointed(rate_monthly(checked, self.store.read("deals"), self.keep))
-        self._note_per_file("pairs_without_deal", load_audit.pairs_without_deal(rows))
-        return Rated(rows, self._note_per_file("load_audit", load_audit.audit_files(parsed, rows)))
+        rows = checkpointed(rate_monthly(checkpointed(collapse(checked, self.keep)), self.store.read("deals")))
+        self._note("pairs_without_deal", files, load_audit.pairs_without_deal(rows))
+        return Rated(rows, lines, self._note("load_audit", files, load_audit.audit_files(parsed, rows)))
 
     def insert(self, rows: DataFrame) -> Future[DataFrame]:
         """Store the rated rows that have a deal, for files without stored rows.
@@ -104,12 +132,30 @@ class Loader:
         contracted = rows.where("contract_uuid IS NOT NULL")
         return self.transaction.append("monthly_usage", contracted.select(*MONTHLY_COLUMNS))
 
-    def _note_per_file(self, table: str, rows: DataFrame) -> Future[DataFrame]:
-        return self.transaction.upsert(table, rows, ["file_uuid"])
+    def _next_line_id(self) -> int:
+        if marked := self.store.mark(_NEXT_LINE_ID):
+            return marked
+        high = self.store.read("usage_lines").where(F.col("line_id") >= _LEAST_LINE_ID).select("line_id")
+        highest = high.orderBy(F.desc("line_id")).first()
+        return highest.line_id + 1 if highest else _LEAST_LINE_ID
+
+    def _store_lines(self, files: DataFrame, parsed: DataFrame) -> Future[DataFrame]:
+        count, ids = parsed.where("file_row = 0").selectExpr("count(*)", "coalesce(sum(id_count), 0)").first()
+        first_id = self._next_line_id()
+        self.transaction.marks[_NEXT_LINE_ID] = first_id + ID_LANES * ids
+        lines = with_lasting_ids(parsed, first_id, ids, count)
+        if self.again:
+            return self.transaction.overwrite("usage_lines", files, lines)
+        return self.transaction.append("usage_lines", lines)
+
+    def _note(self, table: str, files: DataFrame, rows: DataFrame) -> Future[DataFrame]:
+        if self.again:
+            return self.transaction.overwrite(table, files, rows)
+        return self.transaction.upsert(table, rows, files.columns)
 
 
 def rows_by_content(monthly: DataFrame, registrations: DataFrame) -> DataFrame:
     """The monthly rows of the registered files, named by their file's hash and source instead of its uuid."""
     return lookup(by_month(monthly), registrations, ["file_uuid"], "inner").select(
-        intake.HASH, "usage_month", "hpmn", "vpmn", "service_type", "org_name", "volume", "contract_uuid", *ENTRY_IDS
+        HASH, "usage_month", "hpmn", "vpmn", "service_type", "org_name", "volume", "contract_uuid", *ENTRY_IDS
     )

@@ -1,6 +1,6 @@
 """What networks say they owe each other, straight from the usage lines. Currencies are never mixed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.domain import LINE_PAIR, SERVICES, TOLERANCE
@@ -11,30 +11,44 @@ from roamledger.operators.repeats import distinct_lines
 
 REPORTING_SIDES = ("home", "visiting")
 
+_TRAFFIC = (*LINE_PAIR, "usage_month", "service_type", "currency_code")
+_MEASURES = {"volume": "volume_charged", "charge": "charge_excluding_tax"}
 
-def reconcile_sides(lines: DataFrame) -> DataFrame:
-    """What the home and the visited network report for the same traffic, and whether they agree."""
-    traffic = (*LINE_PAIR, "usage_month", "service_type", "currency_code")
-    measures = {"volume": "volume_charged", "charge": "charge_excluding_tax"}
+
+def _reported(lines: DataFrame) -> DataFrame:
+    of_either_side = placed(lines.where(F.col("file_type").isin(*REPORTING_SIDES)))
+    return distinct_lines(of_either_side, *_TRAFFIC, "file_type", *_MEASURES.values())
+
+
+def _comparison(counted: str = "true") -> list[Column]:
+    """Aggregates over the lines that are ``counted``: each side's volume and charge, and last their ``status``."""
+    sums = {
+        f"{side}_{measure}": f"sum(IF(file_type = '{side}' AND {counted}, {column}, NULL))"
+        for measure, column in _MEASURES.items()
+        for side in REPORTING_SIDES
+    }
+    home_volume, visiting_volume, home_charge, visiting_charge = sums.values()
     status = f"""CASE
-        WHEN visiting_volume IS NULL THEN 'home_only'
-        WHEN home_volume IS NULL THEN 'visiting_only'
-        WHEN abs(home_volume - visiting_volume) >= {TOLERANCE} THEN 'volume_differs'
-        WHEN abs(home_charge - visiting_charge) >= {TOLERANCE} THEN 'charge_differs'
+        WHEN coalesce({home_volume}, {visiting_volume}) IS NULL THEN NULL
+        WHEN {visiting_volume} IS NULL THEN 'home_only'
+        WHEN {home_volume} IS NULL THEN 'visiting_only'
+        WHEN abs({home_volume} - {visiting_volume}) >= {TOLERANCE} THEN 'volume_differs'
+        WHEN abs({home_charge} - {visiting_charge}) >= {TOLERANCE} THEN 'charge_differs'
         ELSE 'agreed'
     END"""
-    reported = placed(lines.where(F.col("file_type").isin(*REPORTING_SIDES)))
-    return (
-        distinct_lines(reported, *traffic, "file_type", *measures.values())
-        .groupBy(*traffic)
-        .agg(
-            *(
-                F.expr(f"sum(IF(file_type = '{side}', {column}, NULL)) AS {side}_{measure}")
-                for measure, column in measures.items()
-                for side in REPORTING_SIDES
-            )
-        )
-        .withColumn("status", F.expr(status))
+    return [F.expr(value).alias(name) for name, value in (sums | {"status": status}).items()]
+
+
+def reconcile_sides(lines: DataFrame) -> DataFrame:
+    """What the home and the visited network report for the same traffic, and whether they agree."""
+    return _reported(lines).groupBy(*_TRAFFIC).agg(*_comparison())
+
+
+def reconcile_added_lines(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """``reconcile_sides`` of both together, with the ``status_before`` and the number of ``added_lines``."""
+    lines = _reported(stored).withColumn("added", F.lit(False)).union(_reported(added).withColumn("added", F.lit(True)))
+    return lines.groupBy(*_TRAFFIC).agg(
+        *_comparison(), _comparison("NOT added")[-1].alias("status_before"), F.count_if("added").alias("added_lines")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.text import sql_list
 from roamledger.scaling import broadcast_if_small, lookup
-from roamledger.session import checkpointed
+from roamledger.session import checkpointed, materialized
 
 NOT_FOUND = "not found"
 MAX_EDITS = 2
@@ -54,16 +54,25 @@ STATE_WORDS = (
 # Two edits turn "south" into "north", but that is another country and no typo.
 COMPASS_WORDS = ("north", "south", "east", "west")
 
+# Beside these, a name is that of another country, so they are never dropped as noise.
+_QUALIFIERS = (*COMPASS_WORDS, *(f"{word}ern" for word in COMPASS_WORDS), "new", "upper", "lower")
+
+# A word that is cut short must keep this many letters.
+_SHORTEST_STUMP = 4
+
 # A typo is believed only if the name has this many characters per edit; "XAB" is no misspelling of "XAF".
 _CHARACTERS_PER_EDIT = 3.5
 
 # The rules for free-form names, strictest first: which form of the name must equal which form of a known one.
-_RULES = {
-    "exact": ("spelling", "spelling"),
-    "words": ("words", "words"),
-    "core": ("core", "core"),
-    "initials": ("words", "initials"),
-}
+_RULES = (
+    ("exact", "spelling", "spelling"),
+    ("words", "words", "words"),
+    ("core", "core", "core"),
+    ("core", "core_words", "core_words"),
+    ("initials", "words", "initials"),
+)
+_RULES_AFTER_REPAIR = (("repaired", "words", "words"), ("repaired", "core_words", "core_words"))
+_RULE_NAMES = (*(rule[0] for rule in _RULES), *["typo"] * MAX_EDITS, *(rule[0] for rule in _RULES_AFTER_REPAIR))
 
 # Accented Latin letters and their plain forms.
 _PLAIN_LETTERS = {
@@ -135,7 +144,7 @@ def _name_words(spelling: Column) -> Column:
 
 
 def _with_name_forms(names: DataFrame) -> DataFrame:
-    """Add the forms of ``spelling`` that are compared: ``words``, ``core`` (no form of government), ``initials``."""
+    """Add the ``tokens`` of ``spelling`` and the forms that are compared. A ``core`` has no form of government."""
     long_forms = "map(" + sql_list(word for pair in ABBREVIATIONS.items() for word in pair) + ")"
     spelled_out = f"transform(tokens, token -> coalesce(try_element_at({long_forms}, token), token))"
     return (
@@ -143,51 +152,88 @@ def _with_name_forms(names: DataFrame) -> DataFrame:
         .withColumn("tokens", F.expr(f"array_except({spelled_out}, array({sql_list(FILLER_WORDS)}))"))
         .selectExpr(
             *names.columns,
+            "tokens",
             "array_join(array_sort(tokens), ' ') AS words",
+            f"array_join(array_except(array_sort(tokens), array({sql_list(STATE_WORDS)})), ' ') AS core_words",
             f"array_join(array_except(tokens, array({sql_list(STATE_WORDS)})), '') AS core",
             "IF(size(tokens) > 1, array_join(transform(tokens, token -> left(token, 1)), ''), '') AS initials",
         )
     )
 
 
-def match_country_names(names: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add ``iso3`` and ``matched_by`` to distinct free-form ``country`` names.
-
-    The rules are tried from strict to loose: ``exact``; ``words`` (any order, accents, punctuation and
-    abbreviations); ``core`` (any form of government); ``initials``; ``typo`` (the nearest core). The first
-    that finds anything decides. If it finds several countries, the name is ``ambiguous`` and not guessed at.
-    A name that a country has given up altogether is one more row in ``countries``.
-    """
-
-    def forms(rows: DataFrame, kept: str, which: int) -> DataFrame:
-        numbered = ", ".join(f"{rule_no}, {compared[which]}" for rule_no, compared in enumerate(_RULES.values()))
-        return rows.selectExpr(kept, f"stack({len(_RULES)}, {numbered}) AS (rule_no, form)").where("form != ''")
-
-    known = _with_name_forms(countries)
-    wanted = checkpointed(_with_name_forms(names.withColumn("spelling", _spelling())))
-    same_form = forms(wanted, "country", 0).join(broadcast_if_small(forms(known, "iso3", 1)), ["rule_no", "form"])
+def _believable_typos(texts: DataFrame, known: DataFrame) -> DataFrame:
     compass_words = f"array({sql_list(COMPASS_WORDS)})"
-    typos = (
-        near_spellings(wanted.selectExpr("country", "core AS text"), known.selectExpr("core AS spelling", "iso3"))
+    return (
+        near_spellings(texts, known)
         .where(f"distance > 0 AND distance * {_CHARACTERS_PER_EDIT} <= least(length(text), length(spelling))")
         .where(f"forall({compass_words}, word -> contains(spelling, word) OR NOT contains(text, word))")
-        .selectExpr("country", f"{len(_RULES)} + distance AS rule_no", "iso3")
     )
-    candidates = same_form.drop("form").unionByName(typos)
-    best = (
-        candidates.groupBy("country", "rule_no")
-        .agg(F.min("iso3").alias("iso3"), (F.min("iso3") == F.max("iso3")).alias("unique"))
-        .groupBy("country")
-        .agg(F.min(F.struct("rule_no", "iso3", "unique")).alias("best"))
+
+
+def _best(candidates: DataFrame, key: str, value: str, *rank: str) -> DataFrame:
+    """Per key a struct ``best`` with the least rank, a value of that rank, and whether it is ``unique``."""
+    return (
+        candidates.groupBy(key, *rank)
+        .agg(F.min(value).alias(value), (F.min(value) == F.max(value)).alias("unique"))
+        .groupBy(key)
+        .agg(F.min(F.struct(*rank, value, "unique")).alias("best"))
+    )
+
+
+def _repaired(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Respell names in the words of known ones: complete a stump, correct a typo, and drop a word like none of them."""
+    vocabulary = known.selectExpr(f"explode(concat(tokens, array({sql_list(_QUALIFIERS)}))) AS spelling").distinct()
+    words = wanted.selectExpr("country", "explode(tokens) AS text")
+    lengths = f"explode(sequence(least({_SHORTEST_STUMP}, length(spelling)), length(spelling))) AS letters"
+    stumps = vocabulary.selectExpr("*", lengths).selectExpr(
+        "left(spelling, letters) AS text", "spelling", "INT(letters < length(spelling)) AS doubt"
+    )
+    typos = _believable_typos(words.select("text").distinct(), vocabulary)
+    readings = stumps.union(typos.selectExpr("text", "spelling", "1 + distance"))
+    respelled = lookup(words, _best(readings, "text", "spelling", "doubt"), ["text"], "inner")
+    spelling = "concat_ws(' ', collect_list(IF(best.unique, best.spelling, text))) AS spelling"
+    return _with_name_forms(respelled.groupBy("country").agg(F.expr(spelling)))
+
+
+def _same_form(wanted: DataFrame, known: DataFrame, rules: tuple[tuple[str, str, str], ...]) -> DataFrame:
+    def forms(rows: DataFrame, which: int, *kept: str) -> DataFrame:
+        first = _RULE_NAMES.index(rules[0][0])
+        numbered = ", ".join(f"{rule_no}, {rule[which]}" for rule_no, rule in enumerate(rules, first))
+        return rows.selectExpr(*kept, f"stack({len(rules)}, {numbered}) AS (rule_no, form)").where("form != ''")
+
+    pairs = forms(wanted, 1, "country").join(broadcast_if_small(forms(known, 2, "iso3", "former")), ["rule_no", "form"])
+    return pairs.drop("form")
+
+
+def match_country_names(names: DataFrame, countries: DataFrame, former_names: DataFrame | None = None) -> DataFrame:
+    """Add ``iso3``, ``matched_by`` and ``by_former_name`` to distinct free-form ``country`` names.
+
+    The rules are tried from strict to loose: ``exact``; ``words`` (any order, accents, punctuation and
+    abbreviations); ``core`` (any form of government); ``initials``; ``typo`` (the nearest core); ``repaired``
+    (word by word, without added words). The first that finds anything decides, and a present name beats one of
+    the ``former_names``. If that leaves several countries, as after a split, the name is ``ambiguous``.
+    """
+    spellings = countries.selectExpr("spelling", "iso3", "false AS former")
+    if former_names is not None:
+        spellings = spellings.union(former_names.selectExpr("lower(trim(former_name))", "iso3", "true"))
+    known = materialized(_with_name_forms(spellings))
+    wanted = checkpointed(_with_name_forms(names.withColumn("spelling", _spelling())))
+    cores = known.selectExpr("core AS spelling", "iso3", "former")
+    typos = _believable_typos(wanted.selectExpr("country", "core AS text"), cores)
+    candidates = (
+        typos.selectExpr("country", f"{len(_RULES) - 1} + distance AS rule_no", "iso3", "former")
+        .unionByName(_same_form(wanted, known, _RULES))
+        .unionByName(_same_form(_repaired(wanted, known), known, _RULES_AFTER_REPAIR))
     )
-    return wanted.join(best, "country", "left").selectExpr(
+    return wanted.join(_best(candidates, "country", "iso3", "rule_no", "former"), "country", "left").selectExpr(
         *names.columns,
         f"IF(best.unique, best.iso3, '{NOT_FOUND}') AS iso3",
         f"""CASE
             WHEN best IS NULL THEN 'none'
             WHEN NOT best.unique THEN 'ambiguous'
-            ELSE coalesce(get(array({sql_list(_RULES)}), best.rule_no), 'typo')
+            ELSE get(array({sql_list(_RULE_NAMES)}), best.rule_no)
         END AS matched_by""",
+        "best.former IS TRUE AS by_former_name",
     )
 
 

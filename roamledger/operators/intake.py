@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from roamledger.functions.ids import stable_uuid
 from roamledger.scaling import broadcast_if_few, broadcast_if_small, lookup
 from roamledger.session import checkpointed
-
-HASH = "sha_256_hash"
+from roamledger.sources.landing import HASH
 
 _ABOUT_FILE = ("file_id", "org_name", "file_name", "landed_at", "file_size")
 _FIRST_KNOWN_COPY = "status = 'known' AND first_copy"
@@ -42,17 +41,14 @@ def resolve_hashes(registry: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(files: DataFrame, sources: DataFrame) -> DataFrame:
-    """The files with their hash in place of their content, and the ``rejection`` that name or size earns them."""
+def with_rejection(files: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the ``rejection`` that a file's source or name earns it; null if it may be a report."""
     rejection = r"""CASE
         WHEN file_pattern IS NULL THEN 'no_source'
         WHEN NOT file_name RLIKE r'(?i)\.csv\z' THEN 'not_csv'
         WHEN NOT file_name RLIKE r'\A(?:' || file_pattern || ')' THEN 'name_mismatch'
-        WHEN file_size = 0 THEN 'empty'
-    END"""
-    return files.join(broadcast_if_small(sources), "org_name", "left").selectExpr(
-        *_ABOUT_FILE, f"IF(file_size > 0, sha2(file_bytes, 256), NULL) AS {HASH}", f"{rejection} AS rejection"
-    )
+    END AS rejection"""
+    return files.join(broadcast_if_small(sources), "org_name", "left").selectExpr(*files.columns, rejection)
 
 
 def _contents(hashed: DataFrame, registry: DataFrame) -> DataFrame:
@@ -67,14 +63,14 @@ def _contents(hashed: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def screen_files(files: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give every landed file its content hash and a ``status``; at most one file per content is ``new``.
+def screen_files(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Give files that have their ``rejection`` and hash a ``status``; at most one file per content is ``new``.
 
     Files that pass the checks on name and size also get the ``file_uuid`` of their content, registered or
-    not, and ``first_copy``, which is true for the earliest of them. Contents are hashed where they are
-    read; only the hashes are shuffled.
+    not, and ``first_copy``, which is true for the earliest of them. No content is shuffled.
     """
-    hashed = checkpointed(_hashed(files, sources))
+    rejection = f"coalesce(rejection, IF({HASH} IS NULL, 'empty', NULL)) AS rejection"
+    hashed = checkpointed(files.selectExpr(*_ABOUT_FILE, HASH, rejection))
     status = """CASE
         WHEN rejection IS NOT NULL THEN rejection
         WHEN file_uuid IS NOT NULL THEN 'known'

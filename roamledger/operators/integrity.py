@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.ids import UUID_PATTERN
 from roamledger.operators.intake import resolve_hashes
-from roamledger.scaling import broadcast_if_few, lookup
+from roamledger.scaling import broadcast_if_few, lookup, lookup_pointer
 from roamledger.session import checkpointed
 
 # Each table's own key.
@@ -82,6 +82,12 @@ def repeated_registrations(registry: DataFrame) -> DataFrame:
     return registry.join(resolve_hashes(registry).select("file_uuid"), "file_uuid", "left_anti").select("file_uuid")
 
 
+def cleared_links(links: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The links that point to one of the ``deleted`` monthly rows, with that pointer cleared."""
+    pointing = lookup(links.where("monthly_uuid IS NOT NULL"), deleted, ["monthly_uuid"], "left_semi")
+    return pointing.withColumn("monthly_uuid", F.lit(None).cast("string"))
+
+
 def purge_files(tables: dict[str, DataFrame], files: DataFrame) -> Purge:
     """Delete ``files`` with their monthly and daily rows, and clear the subscriber links to those rows."""
     doomed = broadcast_if_few(checkpointed(files.select("file_uuid")))
@@ -92,7 +98,8 @@ def purge_files(tables: dict[str, DataFrame], files: DataFrame) -> Purge:
 
     links = tables["imsi_links"]
     for grain in ("monthly", "daily"):
-        links = lookup(links, deleted[f"{grain}_usage"].withColumn(f"{grain}_gone", F.lit(True)), [f"{grain}_uuid"])
+        gone = deleted[f"{grain}_usage"].withColumn(f"{grain}_gone", F.lit(True))
+        links = lookup_pointer(links, gone, f"{grain}_uuid", "link_uuid")
     after["imsi_links"] = links.selectExpr(
         "link_uuid",
         "IF(daily_gone, NULL, daily_uuid) AS daily_uuid",

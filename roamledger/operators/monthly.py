@@ -13,8 +13,7 @@ from roamledger.operators.deal_lookup import file_pairs, with_deal_in_force
 from roamledger.operators.lines import HAS_PAIR, placed
 from roamledger.operators.rating import rate
 from roamledger.operators.repeats import distinct_lines
-from roamledger.scaling import broadcast_if_few, lookup
-from roamledger.session import checkpointed
+from roamledger.scaling import broadcast_if_few, lookup, lookup_pointer
 from roamledger.sources.tables import SCHEMAS
 
 MONTHLY_COLUMNS = tuple(SCHEMAS["monthly_usage"])
@@ -67,9 +66,8 @@ def collapse(checked: DataFrame, keep: Keep = "last") -> DataFrame:
     )
 
 
-def rate_monthly(checked: DataFrame, deals: DataFrame, keep: Keep = "last") -> DataFrame:
-    """The monthly rows of checked lines, with ``accepted_lines``. Pairs without a deal have a null contract."""
-    collapsed = checkpointed(collapse(checked, keep))
+def rate_monthly(collapsed: DataFrame, deals: DataFrame) -> DataFrame:
+    """The monthly rows of ``collapse``, which is read several times. Pairs without a deal have a null contract."""
     return (
         rate(collapsed.where("accepted_lines > 0"), file_pairs(collapsed), deals)
         .withColumnsRenamed(dict(zip(LINE_PAIR, PAIR)))
@@ -85,10 +83,19 @@ def rows_of_files(monthly: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def match_stored(rows: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Give new monthly rows the uuid of the stored row with their key, the smallest if the key repeats."""
-    stored = monthly.groupBy(*MONTHLY_KEY).agg(F.min("monthly_uuid").alias("stored_uuid"))
-    matched = rows.join(stored, list(MONTHLY_KEY), "left")
-    return matched.withColumn("monthly_uuid", F.coalesce("stored_uuid", "monthly_uuid"))
+    """Give new monthly rows the uuid of the stored row with their key, the smallest if the key repeats.
+
+    That is also their ``stored_uuid``. A row ``differs`` unless the stored one has all its values.
+    """
+    values = ("volume", "contract_uuid", *ENTRY_IDS)
+    stored = monthly.groupBy(*MONTHLY_KEY).agg(F.min(F.struct("monthly_uuid", *values)).alias("stored"))
+    same = " AND ".join(f"{name} <=> stored.{name}" for name in values)
+    matched = {
+        "monthly_uuid": F.coalesce("stored.monthly_uuid", "monthly_uuid"),
+        "stored_uuid": F.col("stored.monthly_uuid"),
+        "differs": F.expr(f"stored IS NULL OR NOT ({same})"),
+    }
+    return rows.join(stored, list(MONTHLY_KEY), "left").withColumns(matched).drop("stored")
 
 
 def collapse_loss(lines: DataFrame) -> DataFrame:
@@ -142,7 +149,7 @@ def repoint_links(links: DataFrame, monthly: DataFrame, survivors: DataFrame) ->
     merged = survivors.where("merged_rows > 1").selectExpr(*MONTHLY_KEY, "monthly_uuid AS survivor_uuid")
     moves = lookup(by_month(monthly), merged, MONTHLY_KEY, "inner").select("monthly_uuid", "survivor_uuid")
     return (
-        lookup(links, moves, ["monthly_uuid"])
+        lookup_pointer(links, moves, "monthly_uuid", "link_uuid")
         .withColumn("monthly_uuid", F.coalesce("survivor_uuid", "monthly_uuid"))
         .drop("survivor_uuid")
     )

@@ -5,12 +5,12 @@ those columns, once per header. Records are then read by position in a single pa
 mappings and different headers there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import count_or_zero, number_or_zero, service_of_call_type, sql_list
 from roamledger.operators.countries import with_country_code
-from roamledger.scaling import broadcast_if_small
+from roamledger.scaling import broadcast_if_few, broadcast_if_small, lookup
 from roamledger.sources.csv_reports import numbered_records
 from roamledger.sources.tables import SCHEMAS
 
@@ -41,8 +41,8 @@ _CELLS = {field.removesuffix("_col"): f"mapping.{field}" for field in MAPPED_FIE
     "country_code": "'country_iso3'",
 }
 
-# A file holds under 2 GB, so its records can be numbered in 32 bits.
-_LINE_IDS_PER_MAPPING = 2**32
+# The files of a load take their line ids from this many ranges, so that no task has to count through all files.
+ID_LANES = 64
 
 
 def _mappings_by_source(mappings: DataFrame) -> DataFrame:
@@ -136,22 +136,40 @@ def reports_to_lines(reports: DataFrame, mappings: DataFrame, countries: DataFra
     """The usage lines of opened CSV reports, and one row with ``file_row`` 0 about each file.
 
     That row has the file's ``record_count`` and, if it can give no lines, the ``obstacle``. Returning both
-    kinds together lets a load parse every file once. ``line_id`` orders a file's lines by mapping, then record.
+    kinds together lets a load parse every file once. ``line_id`` orders a file's lines by mapping, then record,
+    from 0 to below the file's ``id_count``.
     """
     obstacle = """CASE
         WHEN problem IS NOT NULL THEN problem
         WHEN mappings IS NULL THEN 'no_mappings'
         WHEN NOT array_contains(header, 'call_type') THEN 'no_call_type'
     END"""
-    about_file = ("file_id", "file_uuid", "file_type", "landed_at", "obstacle", "record_count")
+    about_file = ("file_id", "file_uuid", "file_type", "landed_at", "obstacle", "record_count", "id_count")
     laid_out = (
         reports.join(broadcast_if_small(_mappings_by_source(mappings)), "org_name", "left")
         .withColumn("obstacle", F.expr(obstacle))
+        .withColumn("id_count", F.expr("coalesce(array_size(mappings) * record_count, 0)"))
         .withColumn("layout", F.when(F.col("obstacle").isNull(), _layout()))
     )
     groups = numbered_records(laid_out, *about_file, "owner_pmn", "layout").selectExpr(
         *about_file, "owner_pmn", "file_row", "cells", "inline_outer(IF(file_row > 0, layout, NULL))"
     )
     lines = _with_line_values(_with_charges(groups).where("file_row = 0 OR charged"), countries)
-    line_id = f"mapping_no * {_LINE_IDS_PER_MAPPING} + file_row AS line_id"
+    line_id = "mapping_no * record_count + file_row - 1 AS line_id"
     return lines.selectExpr(*about_file, "file_row", "mapping_id", line_id, *LINE_VALUES)
+
+
+def with_lasting_ids(parsed: DataFrame, first_id: int, id_count: int, file_count: int) -> DataFrame:
+    """The lines of ``reports_to_lines`` as rows of ``usage_lines``, with ids that no two of its files share.
+
+    ``id_count`` is the sum over all ``file_count`` files. The ids lie within ``ID_LANES`` times that from ``first_id``.
+    """
+    in_lane = F.sum("id_count").over(Window.partitionBy("lane").orderBy("file_id")) - F.col("id_count")
+    starts = (
+        parsed.where("file_row = 0")
+        .withColumn("lane", F.pmod("file_id", F.lit(ID_LANES)))
+        .select("file_id", (first_id + F.col("lane") * id_count + in_lane).alias("first_id"))
+    )
+    lines = lookup(parsed.where("file_row > 0"), broadcast_if_few(starts, file_count), ["file_id"], "inner")
+    stored = {"line_id": F.col("first_id") + F.col("line_id"), "received_at": F.col("landed_at")}
+    return lines.withColumns(stored).select(*SCHEMAS["usage_lines"])

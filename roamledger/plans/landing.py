@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.loading import Loader, rows_by_content, screen
-from roamledger.operators import intake, load_audit
-from roamledger.operators.intake import HASH
+from roamledger.operators import billing, intake, integrity, load_audit
 from roamledger.operators.monthly import MONTHLY_COLUMNS, Keep, match_stored, rows_of_files
 from roamledger.operators.reshape import LINE_VALUES
 from roamledger.operators.volumes import VOLUME_KEY, touched_contract_volumes
 from roamledger.plans.volumes import VOLUMES_MARK, replace_all_volumes
 from roamledger.session import checkpointed
-from roamledger.sources.landing import landed_files
+from roamledger.sources.landing import HASH, landed_files
 from roamledger.sources.store import COMMIT, Store
 
 
 def landing_to_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None, keep: Keep = "last"
 ) -> DataFrame:
-    """Load every new report of all sources, match it to deals and store its monthly volumes.
+    """Load every new report of all sources, match it to deals and store its lines and monthly volumes.
 
-    Returns the rows added. Files are registered in the same transaction that stores their rows, so a rerun
+    Returns the monthly rows. Files are registered in the same transaction that stores their rows, so a rerun
     adds nothing and a stop loses nothing. Of a file's lines with the same month, pair and service, ``keep``
     says whether the last, the first or their sum is stored.
     """
@@ -77,7 +76,7 @@ def landing_restart_recovery(
     registry, monthly = store.read("file_registry"), store.read("monthly_usage")
     stranded = checkpointed(intake.registered_but_not_stored(screen(store, files), registry, monthly))
     with store.transaction() as transaction:
-        loader = Loader(store, transaction, files, keep)
+        loader = Loader(store, transaction, files, keep, again=True)
         recovered = loader.insert(loader.rate(stranded).rows)
     return load_audit.with_stored_totals(stranded.select(HASH, "file_id", "file_uuid"), recovered.result())
 
@@ -90,11 +89,11 @@ def landing_reload(
     keep: Keep = "last",
     listed_only: bool = False,
 ) -> DataFrame:
-    """After deals or mappings change, load the landed files that have stored rows again, and upsert their rows.
+    """After deals or mappings change, load the landed files that have stored rows again, in place of these rows.
 
-    Returns the rows written, with the uuid of the stored row that each updates. A stored row whose deal has
-    gone loses its contract. With ``listed_only``, just the files that ``monthly_contract_backfill`` last
-    listed are loaded.
+    A file is left with the rows, lines and notes that a first load would give. A row whose key stays keeps its
+    uuid, which is returned as ``stored_uuid``; links to the others are cleared. With ``listed_only``, just the
+    files that ``monthly_contract_backfill`` last listed are loaded.
     """
     store = Store(spark, data_dir, out_dir)
     files = landed_files(store, landing_dir)
@@ -102,11 +101,31 @@ def landing_reload(
     wanted = store.read("files_to_reload") if listed_only else monthly
     chosen = checkpointed(intake.registered_and_stored(screen(store, files), store.read("file_registry"), wanted))
     with store.transaction() as transaction:
-        rated = Loader(store, transaction, files, keep).rate(chosen).rows
-        matched = match_stored(rated, rows_of_files(monthly, chosen))
-        changes = checkpointed(matched.where("contract_uuid IS NOT NULL OR stored_uuid IS NOT NULL"))
-        transaction.upsert("monthly_usage", changes.select(*MONTHLY_COLUMNS), ["monthly_uuid"])
-    return changes.select(*MONTHLY_COLUMNS, "stored_uuid").drop("monthly_uuid")
+        rated = Loader(store, transaction, files, keep, again=True).rate(chosen).rows
+        earlier = rows_of_files(monthly, chosen)
+        rows = checkpointed(match_stored(rated.where("contract_uuid IS NOT NULL"), earlier))
+        transaction.overwrite("monthly_usage", chosen.select("file_uuid"), rows.select(*MONTHLY_COLUMNS))
+        removed = earlier.join(rows, "monthly_uuid", "left_anti").select("monthly_uuid")
+        links = checkpointed(integrity.cleared_links(store.read("imsi_links"), removed))
+        if not links.isEmpty():
+            transaction.overwrite("imsi_links", links.select("link_uuid"), links)
+    return rows.select(*MONTHLY_COLUMNS, "stored_uuid").drop("monthly_uuid")
+
+
+def landing_to_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None, keep: Keep = "last"
+) -> DataFrame:
+    """Load the new reports, write the list of disputes anew, and return the traffic that their lines belong to.
+
+    ``status_before`` shows which disputes the reports open, change or settle. The load and the list are one
+    transaction, so a stop leaves neither.
+    """
+    store = Store(spark, data_dir, out_dir)
+    with store.transaction() as transaction:
+        loaded = Loader(store, transaction, landed_files(store, landing_dir), keep).load_new_files()
+        reconciled = checkpointed(billing.reconcile_added_lines(store.read("usage_lines"), loaded.lines.result()))
+        transaction.replace("disputes", reconciled.where("status != 'agreed'").drop("status_before", "added_lines"))
+    return reconciled.where("added_lines > 0")
 
 
 def landing_to_usage(
@@ -117,9 +136,8 @@ def landing_to_usage(
     with store.transaction() as transaction:
         loader = Loader(store, transaction, landed_files(store, landing_dir))
         lines = loader.parse(loader.screen_and_log().where("status = 'new'")).where("file_row > 0")
-        usage = transaction.replace(
-            "new_usage_lines", lines.drop("obstacle", "record_count").withColumnRenamed("landed_at", "received_at")
-        )
+        long_form = lines.drop("obstacle", "record_count", "id_count").withColumnRenamed("landed_at", "received_at")
+        usage = transaction.replace("new_usage_lines", long_form)
     return usage.result().select("file_id", "file_row", "mapping_id", *LINE_VALUES)
 
 
@@ -129,7 +147,7 @@ def landing_file_intake(
     """Screen the landed files by name and content hash, and log for each whether it is new or why it is skipped."""
     store = Store(spark, data_dir, out_dir)
     with store.transaction() as transaction:
-        screened = Loader(store, transaction, landed_files(store, landing_dir)).screen_and_log()
+        screened = Loader(store, transaction, landed_files(store, landing_dir)).screen_and_log(hash_all=True)
     return screened.select("file_id", HASH, "status")
 
 

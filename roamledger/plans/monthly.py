@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.functions.months import utc_midnight
+from roamledger.loading import TABLES_PER_FILE
 from roamledger.operators import integrity, monthly
 from roamledger.operators.lines import check_lines
 from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, MONTHLY_KEY, Keep
@@ -22,8 +23,8 @@ def usage_to_monthly_merge(
 ) -> DataFrame:
     """Rate the usage lines and upsert them into the monthly table; return that table with what happened to each row.
 
-    Only the updated and inserted rows are written. Updated ones keep their uuid, and inserted ones get a
-    uuid made from their key, so that a replay changes nothing.
+    Only the folders with a row that changes are written anew. Updated rows keep their uuid, and inserted ones
+    get a uuid made from their key, so that a replay writes no monthly row.
     """
     store = Store(spark, data_dir, out_dir)
     usage, stored = store.read("usage_lines"), store.read("monthly_usage")
@@ -31,9 +32,13 @@ def usage_to_monthly_merge(
     with store.transaction() as transaction:
         rejected = checked.where("reason IS NOT NULL").select(*usage.columns, "reason")
         transaction.replace("quarantined_lines", rejected.distinct())
-        rated = monthly.rate_monthly(checked, store.read("deals"), keep).where("contract_uuid IS NOT NULL")
-        changes = checkpointed(monthly.match_stored(rated, monthly.rows_of_files(stored, usage)))
-        transaction.upsert("monthly_usage", changes.select(*MONTHLY_COLUMNS), ["monthly_uuid"])
+        collapsed = checkpointed(monthly.collapse(checked, keep))
+        rated = monthly.rate_monthly(collapsed, store.read("deals")).where("contract_uuid IS NOT NULL")
+        changes = checkpointed(monthly.match_stored(rated, monthly.rows_of_files(stored, collapsed)))
+        differing = changes.where("differs").select(*MONTHLY_COLUMNS)
+        if not differing.isEmpty():
+            updated = changes.where("differs AND stored_uuid IS NOT NULL").select("monthly_uuid")
+            transaction.overwrite("monthly_usage", updated, differing)
 
     values = ("volume", "contract_uuid", *ENTRY_IDS)
     kept = stored.join(changes.where("stored_uuid IS NOT NULL"), "monthly_uuid", "left_anti")
@@ -90,7 +95,8 @@ def file_purge_cascade(
     """Delete files with their monthly and daily rows, clear the links to these, and list every row affected.
 
     ``files`` is a list of file uuids or a DataFrame with a ``file_uuid`` column. By default it is every
-    registration of a content but the first. The four tables change together or not at all.
+    registration of a content but the first. The lines and notes that a load stored for a file go with it.
+    All tables change together or not at all.
     """
     store = Store(spark, data_dir, out_dir)
     tables = _linked_tables(store)
@@ -102,6 +108,10 @@ def file_purge_cascade(
     with store.transaction() as transaction:
         for table, rows in purge.tables.items():
             transaction.replace(table, rows)
+        if store.was_written("load_audit"):
+            loaded = checkpointed(store.read("load_audit").join(files, "file_uuid", "left_semi").select("file_uuid"))
+            for table in () if loaded.isEmpty() else TABLES_PER_FILE:
+                transaction.overwrite(table, loaded, store.read(table).limit(0))
         effects = transaction.append("purge_log", purge.effects)
     return effects.result()
 

@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamledger.operators import countries, report_profile, reshape
 from roamledger.operators.intake import with_source_settings
-from roamledger.scaling import spread
-from roamledger.sources.csv_reports import named_records, open_reports, share_out_large_reports
-from roamledger.sources.landing import FILE_IDENTITY, landed_files
+from roamledger.scaling import lookup, spread
+from roamledger.sources.csv_reports import named_records, share_out_large_reports
+from roamledger.sources.landing import FILE_IDENTITY, landed_files, landed_reports
 from roamledger.sources.store import Store
 
 
 def _opened_reports(store: Store, landing_dir: str | None) -> DataFrame:
-    return open_reports(with_source_settings(spread(landed_files(store, landing_dir)), store.read("feed_sources")))
+    return landed_reports(with_source_settings(spread(landed_files(store, landing_dir)), store.read("feed_sources")))
+
+
+def _report_heads(store: Store, landing_dir: str | None) -> DataFrame:
+    return _opened_reports(store, landing_dir).where("first_row = 0")
 
 
 def _reported_countries(store: Store) -> DataFrame:
     return report_profile.label_counts(store.read("report_rows").where("country IS NOT NULL"), "country")
 
 
+def _matched_countries(store: Store, names: DataFrame) -> DataFrame:
+    return countries.match_country_names(names, store.read("country_names"), store.read("former_country_names"))
+
+
 def report_csv_read(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -35,7 +43,7 @@ def report_header_columns(
 ) -> DataFrame:
     """List each landed report's header names, raw and cleaned, and flag clashes and columns that nothing reads."""
     store = Store(spark, data_dir, out_dir)
-    return report_profile.header_columns(_opened_reports(store, landing_dir), store.read("service_mappings"))
+    return report_profile.header_columns(_report_heads(store, landing_dir), store.read("service_mappings"))
 
 
 def report_column_types(
@@ -51,7 +59,7 @@ def mapping_column_coverage(
 ) -> DataFrame:
     """Show which mappings apply to each landed report and which columns it lacks, so a new layout is noticed."""
     store = Store(spark, data_dir, out_dir)
-    return report_profile.mapping_coverage(_opened_reports(store, landing_dir), store.read("service_mappings"))
+    return report_profile.mapping_coverage(_report_heads(store, landing_dir), store.read("service_mappings"))
 
 
 def report_wide_to_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,8 +99,15 @@ def country_free_text_match(
     Loads accept known spellings only. With ``learn``, the resolved names are added to these.
     """
     store = Store(spark, data_dir, out_dir)
-    matched = countries.match_country_names(_reported_countries(store), store.read("country_names"))
+    matched = _matched_countries(store, _reported_countries(store))
     if learn:
         with store.transaction() as transaction:
             transaction.append("country_names", countries.new_spellings(matched))
-    return matched.select("country", "iso3", "matched_by", "row_count")
+    return matched.select("country", "iso3", "matched_by", "by_former_name", "row_count")
+
+
+def typed_country_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every hand-typed country cell its code, as ``country_free_text_match`` would, or say why it has none."""
+    store = Store(spark, data_dir, out_dir)
+    texts = store.read("country_texts")
+    return lookup(texts.distinct(), _matched_countries(store, texts.select("country").distinct()), ["country"])

@@ -27,13 +27,15 @@ def contract_volumes(
     With ``contract_uuid`` only that contract is read, and only its sums are replaced.
     """
     store = Store(spark, data_dir, out_dir)
+    wanted = F.lit(True) if contract_uuid is None else F.col("contract_uuid") == contract_uuid
     with store.transaction() as transaction:
         if contract_uuid is None:
-            written = replace_all_volumes(store, transaction)
+            replace_all_volumes(store, transaction)
         else:
-            of_contract = store.read("monthly_usage").where(F.col("contract_uuid") == contract_uuid)
-            written = transaction.upsert("contract_volumes", volumes.contract_volumes(of_contract), ["contract_uuid"])
-    return written.result()
+            sums = volumes.contract_volumes(store.read("monthly_usage").where(wanted))
+            contract = spark.range(1).select(F.lit(contract_uuid).alias("contract_uuid"))
+            transaction.overwrite("contract_volumes", contract, sums)
+    return store.read("contract_volumes").where(wanted)
 
 
 def unused_deal_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,6 +27,16 @@ def lookup(rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str =
     return rows.join(answers.withColumnsRenamed(theirs), F.expr(same_keys), how).drop(*theirs.values())
 
 
+def lookup_pointer(rows: DataFrame, answers: DataFrame, key: str, row_key: str) -> DataFrame:
+    """A left ``lookup`` by a ``key`` that is often null and then points to nothing.
+
+    Such rows are dealt out by their own ``row_key``, so that they do not all meet in one task.
+    """
+    placed = rows.withColumn("place", F.coalesce(key, row_key))
+    targets = answers.withColumnRenamed(key, "target")
+    return placed.join(targets, F.expr(f"place <=> target AND `{key}` IS NOT NULL"), "left").drop("place", "target")
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     """Size of the files or rows that ``rows`` reads; a huge number where Spark does not know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -54,6 +64,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_CORE else rows
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that each cause much work to all tasks. Adaptive execution would put them into one."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Spark would copy a plain one into every later filter and compute it again there."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -1,13 +1,21 @@
-"""Spark session settings and the shared folder in which jobs keep intermediate results."""
+"""Spark session settings, the code that executors need, and the shared folder for intermediate results."""
 
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
+from threading import Lock
 
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# With this, the last of two equal keys in a JSON object counts for a variant, as it does for from_json.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +26,7 @@ _EVERYWHERE = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    REPEATED_JSON_KEYS: "true",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -47,6 +56,9 @@ _ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_have_the_code: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Leave ``master`` out under ``spark-submit``; ``settings`` win."""
@@ -56,6 +68,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_code(spark: SparkSession) -> None:
+    """Hand this library to the executors' Python workers, once per application, so that they need no install."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context in _have_the_code or not package.is_dir():
+            return
+        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), f"{package.name}-code.zip")
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
+            for source in package.rglob("*.py"):
+                files.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        _have_the_code.add(context)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from roamledger.functions.text import clean_header
 
 # Quotes are special only at the start of a field. Possessive repeats keep long fields off the regex stack.
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_QUOTED = f'"{_INSIDE_QUOTES}"'
+INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_QUOTED = f'"{INSIDE_QUOTES}"'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
 
@@ -49,7 +49,7 @@ def _fields(record: str) -> Column:
 
     Text after a closing quote belongs to the field, and a quote that is never closed is an ordinary character.
     """
-    unquoted = rf"""replace(regexp_extract(field, r'\A"({_INSIDE_QUOTES})"'), '""', '"')
+    unquoted = rf"""replace(regexp_extract(field, r'\A"({INSIDE_QUOTES})"'), '""', '"')
         || regexp_replace(field, r'\A{_QUOTED}', '')"""
     return F.expr(
         f"""IF(contains({record}, '"'),
@@ -99,10 +99,11 @@ def share_out_large_reports(reports: DataFrame) -> DataFrame:
 
     Only the search for record ends then runs in the task that read the file. Other files are not shuffled.
     """
-    blocks = f"""inline(transform(sequence(0, record_count, {_RECORDS_PER_BLOCK}), start -> named_struct(
-        'first_row', start,
-        'records', transform(sequence(start, least(start + {_RECORDS_PER_BLOCK - 1}, record_count)),
-                             position -> records[position]))))"""
+    last = "IF(problem IS NULL, size(records) - 1, 0)"
+    blocks = f"""inline(transform(sequence(0, {last}, {_RECORDS_PER_BLOCK}), start -> named_struct(
+        'first_row', first_row + start,
+        'records', transform(sequence(start, least(start + {_RECORDS_PER_BLOCK - 1}, {last})),
+                             position -> get(records, position)))))"""
     large = reports.where(IS_LARGE).selectExpr("* EXCEPT (first_row, records)", blocks)
     return reports.where(f"NOT {IS_LARGE}").unionByName(large.repartition("file_id", "first_row"))
 

@@ -1,49 +1,75 @@
-"""Landing folders: ``<landing_dir>/<org_name>/<file_name>``, one folder per source.
+"""Landed files: those in the folders ``<landing_dir>/<org_name>/``, or the rows of the ``landing_files`` table.
 
-The readers return the columns of the ``landing_files`` table and ``file_size``. Spark does not list files
-without content or with a name that starts with ``.`` or ``_``, so an upload can use such a name until it is
-complete. A file must not change once it has landed, and must be smaller than 2 GB.
+Both have ``file_id``, ``org_name``, ``file_name``, ``landed_at`` and ``file_size``. A file in a folder is opened only
+when its hash or its records are asked for. It gets a new id when its time or size changes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamledger.session import checkpointed
+from roamledger.sources import folders
+from roamledger.sources.csv_parts import open_folder_reports
+from roamledger.sources.csv_reports import open_reports
 from roamledger.sources.store import Store
-from roamledger.sources.tables import stream_options, stream_table
+from roamledger.sources.tables import stream_table
+
+HASH = "sha_256_hash"
 
 # The columns that tell a person which file is meant.
 FILE_IDENTITY = ("file_id", "org_name", "file_name")
 
-_WHOLE_FILES = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "recursiveFileLookup": True,
-}
+# The session setting with a regular expression for the names of uploads that are still being written.
+UNFINISHED_NAMES = "spark.roamledger.landing.unfinishedNames"
+
 _ARCHIVED_SIZE = "coalesce(BIGINT(length(file_bytes)), 0) AS file_size"
 
 
 def landed_files(store: Store, landing_dir: str | None) -> DataFrame:
-    """The files in the folders of all sources or, without ``landing_dir``, in the ``landing_files`` table."""
-    if landing_dir:
-        return _as_landing_files(store.spark.read.load(landing_dir, **_WHOLE_FILES))
-    return store.read("landing_files").selectExpr("*", _ARCHIVED_SIZE)
+    """All files in the folders, empty ones too, or, without ``landing_dir``, those in the ``landing_files`` table.
+
+    A file belongs to the first folder on its path that is named after a source, or else to the first of all.
+    """
+    if not landing_dir:
+        return store.read("landing_files").selectExpr("*", _ARCHIVED_SIZE)
+    source_names = store.read("feed_sources").agg(F.collect_set("org_name")).scalar()
+    steps = F.split("path", "/")
+    parents = F.slice(steps, 1, F.size(steps) - 1)
+    files = folders.list_files(store.spark, landing_dir).withColumns(
+        {
+            "file_id": F.xxhash64("folder", "path", "landed_at", "file_size"),
+            "org_name": F.coalesce(F.get(F.array_intersect(parents, source_names), 0), F.get(parents, 0), F.lit("")),
+            "file_name": F.element_at(steps, -1),
+        }
+    )
+    unfinished = store.spark.conf.get(UNFINISHED_NAMES, None)
+    return checkpointed(files.where(~F.col("file_name").rlike(unfinished)) if unfinished else files)
 
 
-def arriving_files(store: Store, landing_dir: str | None, files_per_batch: int | None) -> DataFrame:
-    """``landed_files`` as a stream, oldest first."""
-    if landing_dir:
-        reader = store.spark.readStream.options(**stream_options(files_per_batch))
-        return _as_landing_files(reader.load(landing_dir, **_WHOLE_FILES))
+def archived_files_stream(store: Store, files_per_batch: int | None) -> DataFrame:
+    """The ``landing_files`` table as a stream."""
     return stream_table(store.spark, store.data_dir, "landing_files", files_per_batch).selectExpr("*", _ARCHIVED_SIZE)
 
 
-def _as_landing_files(files: DataFrame) -> DataFrame:
-    steps = F.split("path", "/")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.element_at(steps, -2).alias("org_name"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("file_size"),
-    )
+def _hash_if_needed(file: dict) -> Iterator[tuple[str | None]]:
+    yield (file.get("earlier_hash") or (folders.sha256_of(file) if file["needed"] and file["file_size"] else None),)
+
+
+def with_hash(files: DataFrame, needed: Column | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """Add the ``sha_256_hash`` of each non-empty content.
+
+    A file in a folder is not opened if ``earlier`` has a hash for its id, nor unless it meets the condition ``needed``.
+    """
+    if "file_bytes" in files.columns:
+        return files.withColumn(HASH, F.expr("IF(file_size > 0, sha2(file_bytes, 256), NULL)"))
+    asked = files.withColumn("needed", F.lit(True) if needed is None else needed)
+    if earlier is not None:
+        asked = asked.join(earlier.selectExpr("file_id", f"{HASH} AS earlier_hash"), "file_id", "left")
+    return folders.expand_files(asked, _hash_if_needed, f"{HASH} string").select(*files.columns, HASH)
+
+
+def landed_reports(files: DataFrame) -> DataFrame:
+    """``open_reports`` of landed files that have their source's ``skip_rows``."""
+    return open_reports(files) if "file_bytes" in files.columns else open_folder_reports(files)

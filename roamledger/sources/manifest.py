@@ -26,6 +26,7 @@ class Part:
     mode: Mode
     keys: list[str]
     merges: int = 0
+    folder_per: str | None = None
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ plain Parquet folders that are written once and never changed or deleted::
     out_dir/_commits/0000000007.json
 
 The newest file in ``_commits`` lists the folders that make up each table. It is written last, so the
-changes of a transaction appear in all its tables at once or, after a stop, not at all. A change costs
-only the rows that it writes, however large the table is.
+changes of a transaction appear in all its tables at once or, after a stop, not at all. An append or upsert
+costs only the rows that it writes; an overwrite also writes anew the folders that hold its keys.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.scaling import broadcast_if_small, lookup
+from roamledger.functions.months import utc_midnight
+from roamledger.scaling import broadcast_if_few, broadcast_if_small, lookup
 from roamledger.session import fresh_folder
 from roamledger.sources import manifest
 from roamledger.sources.manifest import ConcurrentWriteError, Manifest, Mode, Part, Table
@@ -78,6 +79,11 @@ class Store:
         """The commit that this store shows; 0 before the first."""
         return self._manifest.commit
 
+    @property
+    def commit_files(self) -> str:
+        """A pattern of paths that gains one file with every commit."""
+        return f"{self.out_dir}/_commits/*.json"
+
     def refresh(self) -> None:
         """Show what other jobs have committed since this store was opened."""
         self._manifest = self._newest_manifest()
@@ -98,6 +104,12 @@ class Store:
         """The ``commit`` of a table's newest rows; 0 if no job has written to it."""
         return max((part.commit for part in self.parts(table)), default=0)
 
+    def commits_in(self, table: str) -> set[int]:
+        """The commits whose folders make up a table, and 0 while its input table is part of it."""
+        parts = self.parts(table)
+        has_input = table in SCHEMAS and all(part.mode != "replace" for part in parts)
+        return {part.commit for part in parts} | ({0} if has_input else set())
+
     def only_grew_since(self, table: str, commit: int) -> bool:
         """Whether all rows written after ``commit`` are new ones, and none was changed, deleted or rewritten."""
         return all(part.mode == "append" and not part.merges for part in self.parts(table) if part.commit > commit)
@@ -115,7 +127,7 @@ class Store:
     def read_with_commits(self, table: str) -> DataFrame:
         """The current rows of a table, each with the number of the ``commit`` that wrote it (0 for input)."""
         parts = self.parts(table)
-        if table in SCHEMAS and all(part.mode != "replace" for part in parts):
+        if 0 in self.commits_in(table):
             given = read_table(self.spark, self.data_dir, table).withColumn(COMMIT, F.lit(0))
             return self._with_changes(table, given, parts)
         return self._with_changes(table, self._read_parts(table, parts[:1]), parts[1:])
@@ -128,7 +140,8 @@ class Store:
             yield transaction
             for write in transaction.writes:
                 write.result()
-        self._commit(transaction.tables, transaction.marks)
+        if transaction.tables or transaction.marks:
+            self._commit(transaction.tables, transaction.marks)
 
     def save(self, table: str, rows: DataFrame, **layout: str) -> DataFrame:
         """Replace one table, as ``Transaction.replace`` does, and return the written rows."""
@@ -211,28 +224,43 @@ class Transaction:
         """Add rows to a table, in place of all its earlier rows that have the same ``keys``."""
         return self._write(table, rows, [*self._store.parts(table), self._new_part(table, "upsert", keys)])
 
+    def overwrite(self, table: str, keys: DataFrame, rows: DataFrame) -> Future[DataFrame]:
+        """Put ``rows`` in place of all that have one of ``keys``, also where there is no new row for a key.
+
+        The folders that hold such a key are written anew as one, so unlike an upsert this costs readers nothing.
+        The future has that whole folder's rows.
+        """
+        parts, commits = self._store.parts(table), self._store.commits_in(table)
+        if not commits:
+            return self.append(table, rows)
+        stored, named = self._store.read_with_commits(table), broadcast_if_few(keys)
+        if all(part.mode != "upsert" for part in parts):
+            holding = lookup(stored, named, keys.columns, "left_semi").agg(F.collect_set(COMMIT))
+            commits = set(holding.first()[0])
+        remaining = lookup(stored.where(F.col(COMMIT).isin(commits)), named, keys.columns, "left_anti").drop(COMMIT)
+        is_base = 0 in commits or any(part.mode == "replace" and part.commit in commits for part in parts)
+        rewritten = self._new_part(table, "replace" if is_base else "append", merges=int(bool(commits)))
+        others = [part for part in parts if part.commit not in commits]
+        return self._write(table, remaining.unionByName(rows), [*others, rewritten])
+
     def replace(
         self, table: str, rows: DataFrame, folder_per: str | None = None, file_format: str = "parquet"
     ) -> Future[DataFrame]:
         """Make ``rows`` the whole table, optionally with one folder per value of a column."""
-        return self._write(table, rows, [self._new_part(table, "replace")], folder_per, file_format)
+        return self._write(table, rows, [self._new_part(table, "replace", folder_per=folder_per)], file_format)
 
     def merge(self, table: str, rows: DataFrame, newest: Sequence[Part]) -> Future[DataFrame]:
         """Put ``rows`` in place of the table's ``newest`` parts, which are all of one kind."""
         merged = self._new_part(table, newest[0].mode, newest[0].keys, newest[0].merges + 1)
         return self._write(table, rows, [*self._store.parts(table)[: -len(newest)], merged])
 
-    def _new_part(self, table: str, mode: Mode, keys: Sequence[str] = (), merges: int = 0) -> Part:
-        return Part(self._store.unused_folder(table), self._store.commit_number + 1, mode, list(keys), merges)
+    def _new_part(
+        self, table: str, mode: Mode, keys: Sequence[str] = (), merges: int = 0, folder_per: str | None = None
+    ) -> Part:
+        folder, commit = self._store.unused_folder(table), self._store.commit_number + 1
+        return Part(folder, commit, mode, list(keys), merges, folder_per)
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        parts: list[Part],
-        folder_per: str | None = None,
-        file_format: str = "parquet",
-    ) -> Future[DataFrame]:
+    def _write(self, table: str, rows: DataFrame, parts: list[Part], file_format: str = "parquet") -> Future[DataFrame]:
         """Start writing ``rows`` as the last of the ``parts`` that the table is to have."""
         if table in self.tables:
             raise ValueError(f"{table} is already written in this transaction")
@@ -241,7 +269,7 @@ class Transaction:
 
         @inheritable_thread_target(self._store.spark)
         def write() -> DataFrame:
-            rows.write.save(path, format=file_format, partitionBy=folder_per, **_WRITE_OPTIONS[file_format])
+            rows.write.save(path, format=file_format, partitionBy=parts[-1].folder_per, **_WRITE_OPTIONS[file_format])
             return _read_folders(self._store, table, self.tables[table], parts[-1:]).drop(COMMIT)
 
         self.writes.append(self._pool.submit(write))
@@ -258,6 +286,9 @@ def _read_folders(store: Store, name: str, table: Table, parts: Sequence[Part])
         basePath=f"{store.out_dir}/{name}",
         **_READ_OPTIONS[table.file_format],
     )
+    if name == "monthly_usage" and parts[0].folder_per == "month":
+        # Taking the month from the folder's name lets a filter on it skip the other folders.
+        rows = rows.withColumn("usage_month", utc_midnight(F.col("month").cast("date")))
     return rows.selectExpr(*(f"`{column}`" for column in (*SCHEMAS.get(name, table.columns), COMMIT)))
 
 

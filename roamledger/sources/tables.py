@@ -34,6 +34,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "pct_col": "string",
     },
     "country_names": {"spelling": "string", "iso3": "string"},
+    "former_country_names": {"name_id": "bigint", "former_name": "string", "iso3": "string"},
+    "country_texts": {"text_id": "bigint", "country": "string"},
     "landing_files": {
         "file_id": "bigint",
         "org_name": "string",
@@ -112,6 +114,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "volume": "double",
     },
     "imsi_links": {"link_uuid": "string", "daily_uuid": "string", "monthly_uuid": "string", "imsi": "string"},
+    "tax_rates": {"rate_id": "bigint", "iso3": "string", "valid_from": "timestamp", "tax_rate": "double"},
+    "exchange_rates": {
+        "rate_id": "bigint",
+        "currency_code": "string",
+        "valid_from": "timestamp",
+        "xdr_per_unit": "double",
+    },
 }
 
 

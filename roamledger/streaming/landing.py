@@ -7,12 +7,15 @@ Both take ``landing_dir``, the folder that holds one landing folder per source.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.functions.months import utc_day
+from roamledger.functions.months import MICROS_PER_DAY, utc_day
 from roamledger.loading import Loader, rows_by_content
 from roamledger.operators.monthly import Keep
-from roamledger.sources.landing import arriving_files
+from roamledger.sources.landing import HASH, archived_files_stream, with_hash
 from roamledger.sources.store import Store, Transaction
-from roamledger.streaming.runner import CATCH_UP, Polling, run_stream
+from roamledger.streaming.runner import CATCH_UP, Polling, run_stream, watch_folders
+
+_WINDOW = ("org_name", "window_start")
+_WINDOW_DAYS = 7
 
 
 def landing_watch_stream(
@@ -34,7 +37,10 @@ def landing_watch_stream(
         loaded = Loader(store, transaction, files, keep).load_new_files()
         transaction.append("watched_files", loaded.registrations)
 
-    run_stream(store, "landing_watch", arriving_files(store, landing_dir, polling.files_per_batch), load, polling)
+    if landing_dir:
+        watch_folders(store, "landing_watch", landing_dir, load, polling)
+    else:
+        run_stream(store, "landing_watch", archived_files_stream(store, polling.files_per_batch), load, polling)
     return rows_by_content(store.read("monthly_usage"), store.read("watched_files"))
 
 
@@ -44,17 +50,16 @@ def feed_activity(files: DataFrame) -> DataFrame:
     A stream cannot count distinct values. Each content's first appearance in a window is therefore sent as
     a row of its own; the state for that is keyed by hash and spreads evenly even if one source sends most.
     """
-    window = ("org_name", "window_start")
     deliveries = (
-        files.selectExpr("org_name", "landed_at", "file_size AS bytes", "unhex(sha2(file_bytes, 256)) AS hash")
-        .withColumn("week", F.window("landed_at", "7 days", "1 day"))
+        files.selectExpr("org_name", "landed_at", "file_size AS bytes", f"unhex({HASH}) AS hash")
+        .withColumn("week", F.window("landed_at", f"{_WINDOW_DAYS} days", "1 day"))
         .withColumn("window_start", utc_day(F.col("week.start")))
     )
-    first_appearances = deliveries.where("bytes > 0").select(*window, "hash").dropDuplicates()
+    first_appearances = deliveries.where("bytes > 0").select(*_WINDOW, "hash").dropDuplicates()
     return (
-        deliveries.select(*window, "bytes")
+        deliveries.select(*_WINDOW, "bytes")
         .unionByName(first_appearances, allowMissingColumns=True)
-        .groupBy(*window)
+        .groupBy(*_WINDOW)
         .agg(
             F.count("bytes").alias("file_count"),
             F.sum("bytes").alias("byte_count"),
@@ -75,8 +80,22 @@ def stream_feed_activity(
     store = Store(spark, data_dir, out_dir)
 
     def upsert(windows: DataFrame, transaction: Transaction) -> None:
-        transaction.upsert("feed_activity", windows, ["org_name", "window_start"])
+        transaction.upsert("feed_activity", windows, _WINDOW)
+
+    def recount(files: DataFrame, transaction: Transaction) -> None:
+        hashed = with_hash(files).select("org_name", "landed_at", "file_size", HASH)
+        deliveries = transaction.append("feed_deliveries", hashed).result()
+        touched = feed_activity(deliveries).select(*_WINDOW)
+        if store.was_written("feed_deliveries"):
+            first, last = deliveries.selectExpr("unix_micros(min(landed_at))", "unix_micros(max(landed_at))").first()
+            reach = _WINDOW_DAYS * MICROS_PER_DAY
+            near = f"landed_at BETWEEN timestamp_micros({first - reach}) AND timestamp_micros({last + reach})"
+            deliveries = deliveries.unionByName(store.read("feed_deliveries").where(near))
+        upsert(feed_activity(deliveries).join(touched, list(_WINDOW), "left_semi"), transaction)
 
-    files = arriving_files(store, landing_dir, polling.files_per_batch)
-    run_stream(store, "feed_activity", feed_activity(files), upsert, polling)
+    if landing_dir:
+        watch_folders(store, "feed_activity", landing_dir, recount, polling)
+    else:
+        files = with_hash(archived_files_stream(store, polling.files_per_batch))
+        run_stream(store, "feed_activity", feed_activity(files), upsert, polling)
     return store.read("feed_activity")

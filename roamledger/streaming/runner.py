@@ -5,7 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from roamledger.session import checkpointed, fresh_folder
+from roamledger.sources.landing import landed_files
 from roamledger.sources.store import Store, Transaction
 
 
@@ -37,6 +40,15 @@ def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
         stream_session.conf.set(setting, earlier)
 
 
+def _run(stream: DataStreamWriter, progress_folder: str, polling: Polling) -> None:
+    trigger = {"processingTime": f"{polling.poll_seconds} seconds"} if polling.follow else {"availableNow": True}
+    query = stream.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def run_stream(
     store: Store, name: str, rows: DataFrame, write_batch: Callable[[DataFrame, Transaction], None], polling: Polling
 ) -> None:
@@ -55,24 +67,47 @@ def run_stream(
             return
         with _adaptive_execution(batch.sparkSession), store.transaction() as transaction:
             write_batch(batch, transaction)
-            transaction.marks[last_batch] = batch_id
+            if transaction.tables:
+                transaction.marks[last_batch] = batch_id
         for table in transaction.tables:
             store.merge_small_changes(table)
 
-    trigger = {"processingTime": f"{polling.poll_seconds} seconds"} if polling.follow else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.out_dir}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(on_batch)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run(rows.writeStream.outputMode("update").foreachBatch(on_batch), f"{store.out_dir}/_streams/{name}", polling)
 
     if store.mark(last_batch) is None:
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
         with store.transaction() as transaction:
             write_batch(store.spark.createDataFrame([], rows.schema), transaction)
+
+
+def watch_folders(
+    store: Store, name: str, landing_dir: str, write_batch: Callable[[DataFrame, Transaction], None], polling: Polling
+) -> None:
+    """As ``run_stream`` for the files that land in folders or change there, oldest first.
+
+    Spark's file streams would miss empty and hidden files. Each poll lists the folders instead, and the files of
+    a batch are noted as seen in the transaction that holds its writes.
+    """
+    seen = f"{name}_seen_files"
+
+    def poll() -> None:
+        store.refresh()
+        files = landed_files(store, landing_dir)
+        while True:
+            unseen = files.join(store.read(seen), "file_id", "left_anti") if store.was_written(seen) else files
+            if polling.files_per_batch:
+                unseen = unseen.orderBy("landed_at", "file_id").limit(polling.files_per_batch)
+            batch = checkpointed(unseen)
+            if store.was_written(seen) and batch.isEmpty():
+                return
+            with store.transaction() as transaction:
+                write_batch(batch, transaction)
+                transaction.append(seen, batch.select("file_id"))
+            for table in transaction.tables:
+                store.merge_small_changes(table)
+
+    if polling.follow:
+        clock = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        _run(clock.writeStream.foreachBatch(lambda tick, number: poll()), fresh_folder(store.spark), polling)
+    else:
+        poll()

@@ -1,23 +1,28 @@
-"""Streams over arriving usage lines, monthly rows and daily rows.
+"""Streams over arriving usage lines and daily rows.
 
 Reports come months late and must still count, so none of these has a watermark. Their aggregates do not
 depend on the order of their input, and only the rows that a batch changes are written.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roamledger.domain import LINE_PAIR, PAIR
-from roamledger.functions.months import MICROS_PER_DAY, utc_day, utc_month
+from roamledger.functions.months import MICROS_PER_DAY, utc_day
 from roamledger.functions.units import settled
 from roamledger.operators.attainment import ENTRY_KEY, volume_commitments
 from roamledger.operators.billing import REPORTING_SIDES
 from roamledger.operators.deal_lookup import with_deal_in_force
 from roamledger.operators.lines import check_keys, placed
 from roamledger.operators.monthly import MONTHLY_KEY, key_of_line
-from roamledger.operators.volumes import VOLUME_KEY, contract_volumes
-from roamledger.scaling import broadcast_if_small, lookup
-from roamledger.session import checkpointed
+from roamledger.scaling import lookup
+from roamledger.session import checkpointed, materialized, ship_code
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import stream_table
 from roamledger.streaming.runner import CATCH_UP, Polling, run_stream
@@ -31,15 +36,17 @@ MATCH_DAYS = 30
 def latest_lines(lines: DataFrame) -> DataFrame:
     """The greatest ``line_id`` and its volume per monthly key, and each line without a key as ``rejected``.
 
-    Rejected lines pass through the same aggregation, each as a group of its own, so that one query with
-    one checkpoint feeds both the table and the quarantine.
+    Rejected lines go around the aggregation and so leave no state. One query with one checkpoint feeds both
+    the table and the quarantine.
     """
-    rejected = F.when(F.col("reason").isNotNull(), F.struct(*lines.columns, "reason"))
-    return (
-        check_keys(lines)
-        .groupBy(*key_of_line(), rejected.alias("rejected"))
+    checked = check_keys(lines)
+    latest = (
+        checked.where("reason IS NULL")
+        .groupBy(*key_of_line())
         .agg(F.max("line_id").alias("line_id"), F.max_by("volume_charged", "line_id").alias("volume"))
     )
+    rejected = checked.where("reason IS NOT NULL").select(F.struct(*lines.columns, "reason").alias("rejected"))
+    return latest.unionByName(rejected, allowMissingColumns=True)
 
 
 def stream_monthly_upsert(
@@ -61,21 +68,6 @@ def stream_monthly_upsert(
     return store.read("live_monthly_usage")
 
 
-def stream_contract_volumes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, polling: Polling = CATCH_UP
-) -> DataFrame:
-    """Keep each contract's volumes by kind and item current while monthly rows arrive."""
-    store = Store(spark, data_dir, out_dir)
-    monthly = stream_table(spark, data_dir, "monthly_usage", polling.files_per_batch)
-    totals = contract_volumes(monthly, utc_month(F.max("usage_month")).alias("latest_month"))
-
-    def upsert(changed: DataFrame, transaction: Transaction) -> None:
-        transaction.upsert("live_contract_volumes", changed, VOLUME_KEY)
-
-    run_stream(store, "contract_volumes", totals, upsert, polling)
-    return store.read("live_contract_volumes")
-
-
 def match_reports(lines: DataFrame) -> DataFrame:
     """When each side first reported a pair's month, and whether the two reports came close together."""
     status = f"""CASE
@@ -110,9 +102,47 @@ def stream_pay_receive_match(
     return store.read("report_matches")
 
 
-def commitment_levels(commitments: DataFrame, usage: DataFrame) -> DataFrame:
+def _sums_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        yield rows.groupby(["commitment_uuid", "instant"], as_index=False).sum()
+
+
+def _add_to_history(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    history = Counter(dict(zip(*state.get)) if state.exists else {})
+    for rows in batches:
+        for instant, volume, spoilt in zip(*(rows[name].tolist() for name in ("instant", "volume", "not_a_number"))):
+            history[instant] += float("nan") if spoilt else volume
+    state.update((list(history), list(history.values())))
+    yield pd.DataFrame({"commitment_uuid": key[0], "instant": list(history), "volume": list(history.values())})
+
+
+def commitment_histories(daily: DataFrame) -> DataFrame:
+    """For each commitment that a batch touches, its ``volume`` of every ``usage_day`` so far, from stream state.
+
+    Each task sums its own rows first, so a busy commitment brings few of them to the task that holds its state.
+    pandas would skip a NaN and hand one back as null, so it travels as a flag and is restored at the end.
+    """
+    ship_code(daily.sparkSession)
+    rows = daily.selectExpr(
+        "commitment_uuid", "unix_micros(usage_day) AS instant", "volume", "BIGINT(isnan(volume)) AS not_a_number"
+    )
+    return (
+        rows.mapInPandas(_sums_within_task, rows.schema)
+        .groupBy("commitment_uuid")
+        .applyInPandasWithState(
+            _add_to_history,
+            "commitment_uuid string, instant bigint, volume double",
+            "instants array<bigint>, volumes array<double>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        .withColumn("usage_day", F.timestamp_micros("instant"))
+        .fillna({"volume": float("nan")})
+    )
+
+
+def commitment_levels(commitments: DataFrame, totals: DataFrame) -> DataFrame:
     """For each commitment with usage and each alert level, the first day that reached it; null if none did."""
-    totals = usage.groupBy("commitment_uuid", "usage_day").agg(F.sum("volume").alias("volume"))
     so_far = settled(F.sum("volume").over(Window.partitionBy(*ENTRY_KEY).orderBy("day")))
     reached = F.col("running_volume") >= settled(F.expr("target * level_pct / 100"))
     return (
@@ -134,19 +164,20 @@ def stream_commitment_alerts(
     """Raise alerts from daily usage when a volume commitment reaches 50, 80 and 100 percent.
 
     A late row or a credit can move or undo an alert. Each batch therefore works out all levels of the
-    commitments that it touches anew; in the written table, a level that is not reached has no date.
+    commitments that it touches anew, from their day totals in stream state. In the written table, a level
+    that is not reached has no date. The commitments are taken from the deals once per version of that table.
     """
     store = Store(spark, data_dir, out_dir)
 
-    def revise(batch: DataFrame, transaction: Transaction) -> None:
-        totals = batch.groupBy("commitment_uuid", "usage_day").agg(F.sum("volume").alias("volume"))
-        usage = transaction.append("commitment_usage", totals).result()
-        if store.was_written("commitment_usage"):
-            touched = broadcast_if_small(usage.select("commitment_uuid").distinct())
-            usage = usage.unionByName(lookup(store.read("commitment_usage"), touched, ["commitment_uuid"], "left_semi"))
-        commitments = volume_commitments(store.read("deals")).where("target > 0")
-        transaction.upsert("commitment_alerts", commitment_levels(commitments, usage), ENTRY_KEY)
+    @lru_cache(maxsize=1)
+    def commitments_in(deal_files: frozenset[str]) -> DataFrame:
+        targets = volume_commitments(store.read("deals")).where("target > 0")
+        return materialized(targets.select(*ENTRY_KEY, "commitment_uuid", "start_period", "end_period", "target"))
+
+    def revise(histories: DataFrame, transaction: Transaction) -> None:
+        commitments = commitments_in(frozenset(store.read("deals").inputFiles()))
+        transaction.upsert("commitment_alerts", commitment_levels(commitments, checkpointed(histories)), ENTRY_KEY)
 
     daily = stream_table(spark, data_dir, "daily_usage", polling.files_per_batch)
-    run_stream(store, "commitment_alerts", daily, revise, polling)
+    run_stream(store, "commitment_alerts", commitment_histories(daily), revise, polling)
     return store.read("commitment_alerts").where("reached_on IS NOT NULL")

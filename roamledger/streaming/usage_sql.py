@@ -2,7 +2,6 @@
 
 from roamledger.plans.attainment_sql import inbound_entries, size
 from roamledger.plans.usage_sql import LINES, deal_in_force
-from roamledger.plans.volumes_sql import ITEMS
 
 STREAM_MONTHLY_UPSERT = f"""WITH {LINES}
 SELECT *, {deal_in_force("hpmn", "vpmn", "usage_month")} AS contract_uuid
@@ -12,10 +11,6 @@ FROM (
     FROM placed GROUP BY ALL
 )"""
 
-STREAM_CONTRACT_VOLUMES = f"""WITH {ITEMS}
-SELECT contract_uuid, kind, item, sum(volume) AS volume, count(*) AS row_count, max(usage_month) AS latest_month
-FROM items GROUP BY ALL"""
-
 STREAM_PAY_RECEIVE_MATCH = f"""WITH {LINES}
 SELECT *, CASE WHEN visiting_received_at IS NULL THEN 'home_only' WHEN home_received_at IS NULL THEN 'visiting_only'
                WHEN home_received_at BETWEEN visiting_received_at - INTERVAL 30 DAYS

@@ -6,6 +6,7 @@ import pytest
 from roamledger import build_session
 from tests.support.builders import write_tables
 from tests.support.odd_tables import OddTables
+from tests.support.site import Site
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,11 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

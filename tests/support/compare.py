@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, with a tolerance for the order in which doubles were added."""
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -9,8 +10,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from roamledger.sources.tables import SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -23,11 +22,10 @@ def table_rows(data_dir: Path | str, table: str) -> list[dict]:
 def sql_rows(data_dir: Path | str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in (*SCHEMAS, "report_rows"):
-            if table not in sql:
-                continue
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM '{files}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -178,10 +178,13 @@ class PlainReports:
             "pct_of_total_charge": number(cell("pct_col")),
         }
 
-    def lines_of(self, file):
+    def role_of(self, file):
         source, name = self.sources[file["org_name"]], file["file_name"]
-        owner = dict(enumerate(name.split("_"))).get(source["owner_token"])
-        role = next((role for role in ("home", "visiting") if re.search(source[f"{role}_pattern"], name)), None)
+        return next((role for role in ("home", "visiting") if re.search(source[f"{role}_pattern"], name)), None)
+
+    def lines_of(self, file):
+        owner = dict(enumerate(file["file_name"].split("_"))).get(self.sources[file["org_name"]]["owner_token"])
+        role = self.role_of(file)
         return [
             {"file_id": file["file_id"], "file_row": file_row, "mapping_id": mapping["mapping_id"], **line}
             for mapping in self.mappings[file["org_name"]]
@@ -189,8 +192,8 @@ class PlainReports:
             if "call_type" in record and (line := self.line_of(record, mapping, owner, role))
         ]
 
-    def load(self, file, stored_keys=()):
-        """The monthly rows of a file, and how many of its lines met each fate. Stored keys need no deal."""
+    def load(self, file):
+        """The monthly rows of a file, and how many of its lines met each fate."""
         by_pair, rows, fates = defaultdict(list), {}, Counter()
         for line in self.lines_of(file):
             by_pair[line["home_pmn_code"], line["visitor_pmn_code"]].append(line)
@@ -205,14 +208,14 @@ class PlainReports:
                 fates[fate] += 1
                 key = {"usage_month": month_of(line["call_month"]), "hpmn": home, "vpmn": visitor}
                 key["service_type"] = line["service_type"] or ""
-                if fate == "rated" or fate == "without_deal" and tuple(key.values()) in stored_keys:
-                    side = deal and deal["inbound"] or defaultdict(list)
+                if fate == "rated":
+                    side = deal["inbound"] or defaultdict(list)
                     rows[tuple(key.values())] = {
                         "sha_256_hash": file["hash"],
                         **key,
                         "org_name": file["org_name"],
                         "volume": line["volume_charged"],
-                        "contract_uuid": deal and deal["contract_uuid"],
+                        "contract_uuid": deal["contract_uuid"],
                         "service_uuid": first_entry(side["iot_rates"], line),
                         "commitment_uuid": first_entry(side["commitments"], line),
                         "tap_uuid": first_entry(side["tap_rates"], line),
@@ -270,7 +273,7 @@ class PlainReports:
             stored[row["file_uuid"]].setdefault(key_of(row | {"usage_month": day}), row["monthly_uuid"])
         for file in self.first_copies(registered=True):
             file_uuid = next((uuid for uuid in self.registrations[file["hash"]] if uuid in stored), None)
-            for row in self.load(file, stored[file_uuid])[0] if file_uuid else []:
+            for row in self.load(file)[0] if file_uuid else []:
                 whole = row | {"file_uuid": file_uuid, "usage_month": datetime.combine(row["usage_month"], time.min)}
                 columns = [name for name in SCHEMAS["monthly_usage"] if name != "monthly_uuid"]
                 yield {name: whole[name] for name in columns} | {"stored_uuid": stored[file_uuid].get(key_of(row))}

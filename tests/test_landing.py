@@ -6,73 +6,22 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from itertools import count
 from pathlib import Path
 
-import pytest
-
 from roamledger import Store
 from roamledger.operators.volumes import contract_volumes
-from roamledger.plans import landing, monthly, reports
+from roamledger.plans import billing, landing, monthly, reports
+from roamledger.sources.landing import UNFINISHED_NAMES
 from roamledger.streaming.landing import landing_watch_stream
 from roamledger.streaming.runner import Polling
+from roamledger.streaming.volumes import stream_contract_volumes
 from tests.support import builders as make
 from tests.support.builders import HOME, VISITOR
 from tests.support.compare import assert_same_rows, final_plan, table_rows, values
 from tests.support.expected import expected_rows
+from tests.support.site import HEADER, calls, report
 from tests.support.stops import stop_after_next_commit, stop_before_writing
 
-HEADER = "Month,Country,Partner,Called,Call Type,Calls - Net,Calls - Billed"
-
-
-def report(*records: str, header: str = HEADER) -> bytes:
-    return "\n".join(["Usage report", header, *records]).encode()
-
-
-def calls(volume: float, month: str = "202505", partner: str = VISITOR, country: str = "Homeland") -> str:
-    return f"{month},{country},{partner},XHO,Voice MO,1.5,{volume}"
-
-
-class Site:
-    """Input tables, landing folders and an output folder, for one test."""
-
-    def __init__(self, spark, folder):
-        self.spark = spark
-        self.out_dir, self.landing_dir = str(folder / "out"), folder / "landing"
-        self.landing_dir.mkdir()
-        self.clock = count(1_750_000_000)
-        self.data_dir = make.write_tables(
-            folder / "data",
-            feed_sources=[make.source("north"), make.source("south", skip_rows=0)],
-            service_mappings=[make.mapping(1), make.mapping(2, org_name="south")],
-            country_names=[{"spelling": "homeland", "iso3": "XHO"}],
-            deals=[make.deal(inbound=make.side(iot_rates=[make.tariff("iot")]))],
-            monthly_usage=[
-                make.monthly_row(volume=100.0, file_uuid="old", service_uuid="iot"),
-                make.monthly_row(volume=7.0, file_uuid="old", contract_uuid="other"),
-            ],
-        )
-
-    def land(self, content, name=None, source="north"):
-        now = next(self.clock)
-        path = Path(self.landing_dir, source, name or f"{HOME}_USE_OUT_{now}.csv")
-        path.parent.mkdir(exist_ok=True)
-        upload = path.with_name(f".{path.name}")
-        upload.write_bytes(content)
-        os.utime(upload, (now, now))
-        upload.rename(path)
-
-    def run(self, job, **options):
-        return job(self.spark, self.data_dir, self.out_dir, landing_dir=str(self.landing_dir), **options)
-
-    def read(self, table):
-        return Store(self.spark, self.data_dir, self.out_dir).read(table)
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
-
 
 def test_a_load_stores_what_it_can_accounts_for_the_rest_and_is_not_repeated(site):
     mixed = report(calls(1), calls(2), calls(3, month="May"), calls(4, partner="XZZ99"), calls(5, country="Atlantis"))
@@ -149,6 +98,59 @@ def test_reloading_the_listed_files_moves_their_rows_to_the_new_deal_under_the_s
     loaded = site.read("monthly_usage").where("file_uuid != 'old'")
     assert values(loaded, "volume", "contract_uuid") == [(1.0, "deal"), (2.0, "renewal"), (3.0, "renewal")]
     assert stored_uuid in values(loaded, "monthly_uuid")
+    assert site.read("pairs_without_deal").isEmpty()
+
+
+def test_after_a_change_of_mappings_a_reload_leaves_what_a_first_load_would(site):
+    site.land(report(calls(5), calls(6, month="202504", country="Atlantis")))
+    site.run(landing.landing_to_monthly)
+    (stored_uuid,) = values(site.read("monthly_usage").where("volume = 5"), "monthly_uuid")
+    links = [{"link_uuid": name, "monthly_uuid": to} for name, to in (("a", stored_uuid), ("b", "other"), ("c", None))]
+    make.add_rows(site.data_dir, "imsi_links", links)
+    as_incoming = make.frame(site.spark, "service_mappings", [make.mapping(service_col=None, service_name="voice_mt")])
+    Store(site.spark, site.data_dir, site.out_dir).save("service_mappings", as_incoming)
+
+    site.run(landing.landing_reload)
+
+    expected = [("voice_mt", 5.0), ("voice_mt", 6.0)]
+    assert values(site.read("monthly_usage").where("file_uuid != 'old'"), "service_type", "volume") == expected
+    assert values(site.read("usage_lines"), "service_type", "volume_charged") == expected
+    assert site.read("quarantined_report_lines").isEmpty()
+    assert values(site.read("load_audit"), "quarantined", "stored_rows") == [(0, 2)]
+    assert values(site.read("imsi_links"), "link_uuid", "monthly_uuid") == [("a", None), ("b", "other"), ("c", None)]
+
+
+def test_loaded_reports_reach_the_disputes_the_statements_and_the_streamed_totals(site):
+    session = (site.spark, site.data_dir, site.out_dir)
+    make.add_rows(site.data_dir, "usage_lines", [make.line(line_id=2**50, call_month="202401")])
+    site.land(report(calls(2), calls(3)))
+    site.land(report(calls(7, month="202504"), calls(7, month="202504")))
+    with stop_before_writing("disputes"):
+        site.run(landing.landing_to_reconciliation)
+    opened = site.run(landing.landing_to_reconciliation)
+    site.land(report(calls(1, partner=HOME), calls(4, partner=HOME)), f"{VISITOR}_USE_IN_1.csv")
+
+    settled = site.run(landing.landing_to_reconciliation)
+
+    change = ("home_volume", "status_before", "status", "added_lines")
+    assert values(opened, *change) == [(5.0, None, "home_only", 2), (14.0, None, "home_only", 2)]
+    assert values(settled, *change) == [(5.0, "home_only", "agreed", 2)]
+    assert site.run(landing.landing_to_reconciliation).isEmpty()
+    assert len(set(values(site.read("usage_lines"), "line_id"))) == site.read("usage_lines").count() == 7
+    assert values(site.read("disputes"), "home_volume") == [10.0, 14.0]
+    assert values(billing.pay_receive_reconciliation(*session), "status") == ["agreed", "home_only", "home_only"]
+    assert values(billing.partner_statement(*session), "voice_mo_charge") == [3.0]
+    assert values(stream_contract_volumes(*session), "volume") == [7.0, 100.0 + 3 + 7 + 4]
+
+
+def test_a_purged_file_loses_its_lines_and_counts_once_when_it_is_loaded_again(site):
+    site.land(report(calls(5), calls(6, partner="XZZ99")))
+    site.run(landing.landing_to_monthly)
+    monthly.file_purge_cascade(site.spark, site.data_dir, site.out_dir, files=site.read("file_registry"))
+    assert site.read("usage_lines").isEmpty() and site.read("pairs_without_deal").isEmpty()
+
+    site.run(landing.landing_to_monthly)
+    assert values(site.read("usage_lines"), "volume_charged") == [5.0, 6.0]
 
 
 def test_the_archive_put_back_into_folders_loads_to_the_same_rows(spark, sample_tables, tmp_path):
@@ -252,7 +254,9 @@ def test_the_watcher_loses_and_doubles_nothing_wherever_it_stops(site):
     assert values(site.read("quarantined_files"), "reason") == ["bad_encoding"]
 
 
-def test_a_following_watcher_picks_up_a_file_that_lands_while_it_runs(site):
+def test_a_following_watcher_picks_up_a_file_that_lands_while_it_runs(site, settings):
+    settings({UNFINISHED_NAMES: r"^\."})
+
     def wait_for(condition):
         deadline = time.monotonic() + 120
         while not condition():
@@ -264,8 +268,9 @@ def test_a_following_watcher_picks_up_a_file_that_lands_while_it_runs(site):
         wait_for(lambda: site.spark.streams.active)
         (query,) = site.spark.streams.active
         try:
+            wait_for(lambda: query.recentProgress)
             site.land(report(calls(4)))
-            wait_for(lambda: any(progress.numInputRows for progress in query.recentProgress))
+            wait_for(lambda: not site.read("file_registry").isEmpty())
         finally:
             query.stop()
     assert values(watching.result(), "volume") == [4.0]

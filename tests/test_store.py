@@ -71,6 +71,22 @@ def test_merging_small_changes_keeps_the_rows_and_few_folders(spark, data_dir, o
     )
 
 
+def test_an_overwrite_clears_keys_without_rows_and_rewrites_only_their_folders(spark, data_dir, out_dir):
+    store = Store(spark, data_dir, out_dir)
+    for codes in ({"c": "XCC", "d": "XDD"}, {"e": "XEE"}):
+        with store.transaction() as transaction:
+            transaction.append("country_names", names(spark, **codes))
+
+    with store.transaction() as transaction:
+        transaction.overwrite("country_names", names(spark, c="", f="").select("spelling"), names(spark, f="NEW"))
+    assert store.commits_in("country_names") == {0, 2, 3} and not store.only_grew_since("country_names", 2)
+    with store.transaction() as transaction:
+        transaction.overwrite("country_names", names(spark, a="").select("spelling"), names(spark))
+
+    assert store.commits_in("country_names") == {2, 3, 4}
+    assert values(Store(spark, data_dir, out_dir).read("country_names"), "spelling") == ["b", "d", "e", "f"]
+
+
 def test_replacing_a_table_deletes_no_file(spark, data_dir, out_dir):
     store = Store(spark, data_dir, out_dir)
     first = store.save("country_names", names(spark, c="XCC"))

@@ -4,9 +4,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from roamledger import Store
 from roamledger.operators.integrity import ROW_KEYS
+from roamledger.operators.volumes import contract_volumes
 from roamledger.plans import billing, monthly, usage, volumes
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, final_plan, rows_of, table_rows, values
@@ -20,12 +22,15 @@ def test_a_merge_keeps_uuids_and_can_be_replayed(spark, odd_tables, out_dir):
     uuids = {row["monthly_uuid"] for row in table}
     assert len(uuids) == len(table) == len(merged)
     assert uuids > {row["monthly_uuid"] for row in table_rows(odd_tables, "monthly_usage")}
+    folders = Store(spark, odd_tables, out_dir).folders("monthly_usage")
 
     replayed = monthly.usage_to_monthly_merge(spark, odd_tables, out_dir)
 
     store = Store(spark, odd_tables, out_dir)
     assert "inserted" not in values(replayed, "merge_action")
     assert_same_rows(store.read("monthly_usage"), table)
+    assert store.folders("monthly_usage") == folders
+    assert "Join" not in final_plan(contract_volumes(store.read("monthly_usage")))
     quarantined = store.read("quarantined_lines").select("line_id", "file_uuid", "reason")
     assert_same_rows(quarantined, expected_rows("usage_quarantine", odd_tables))
 
@@ -105,6 +110,17 @@ def test_compaction_writes_month_folders_keeps_links_and_is_stable(spark, odd_ta
         assert_same_rows(Store(spark, odd_tables, out_dir).read(table), store.read(table))
 
 
+def test_after_compaction_a_month_is_read_from_its_own_folder(spark, tmp_path, out_dir):
+    rows = [make.monthly_row("2025-04-01"), make.monthly_row("2025-05-01", 5.0)]
+    data_dir = make.write_tables(tmp_path / "data", monthly_usage=rows)
+    monthly.monthly_compaction(spark, data_dir, out_dir)
+    store = Store(spark, data_dir, out_dir)
+    # April's file is spoilt on purpose, so that reading it would fail.
+    (april,) = Path(store.folders("monthly_usage")[0]).glob("month=2025-04/*.parquet")
+    april.write_bytes(b"no Parquet")
+    assert values(store.read("monthly_usage").where(F.col("usage_month") == make.at("2025-05-01")), "volume") == [5.0]
+
+
 def test_a_compacted_table_takes_further_rows(spark, tmp_path, out_dir):
     data_dir = make.write_tables(tmp_path / "data", monthly_usage=[make.monthly_row("2025-05-01 03:00")])
     monthly.monthly_compaction(spark, data_dir, out_dir)
@@ -130,6 +146,10 @@ def test_one_contracts_volumes_can_be_refreshed_alone(spark, tmp_path, out_dir):
     written = Store(spark, data_dir, out_dir).read("contract_volumes")
     assert values(written, "contract_uuid", "volume") == [("one", 2.0), ("other", 1.0)]
 
+    monthly.file_purge_cascade(spark, data_dir, out_dir, files=["file"])
+    assert volumes.contract_volumes(spark, data_dir, out_dir, contract_uuid="one").isEmpty()
+    assert values(Store(spark, data_dir, out_dir).read("contract_volumes"), "contract_uuid") == ["other"]
+
 
 def test_the_dispute_list_holds_all_that_is_not_agreed(spark, odd_tables, out_dir):
     reconciled = billing.pay_receive_reconciliation(spark, odd_tables, out_dir)

@@ -5,11 +5,15 @@ import pytest
 
 from roamledger import Store
 from roamledger.cli import jobs
+from roamledger.plans import landing, monthly
+from roamledger.sources.tables import stream_table
 from roamledger.streaming.runner import Polling
-from roamledger.streaming.usage import stream_commitment_alerts, stream_monthly_upsert
+from roamledger.streaming.usage import latest_lines, stream_commitment_alerts, stream_monthly_upsert
+from roamledger.streaming.volumes import stream_stored_volumes
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, table_rows, values
 from tests.support.expected import expected_rows
+from tests.support.site import calls, report
 from tests.support.stops import stop_after_next_commit
 
 STREAMED_TABLES = {
@@ -53,8 +57,7 @@ def test_a_long_stream_merges_its_folders_without_changing_the_result(
     alerts = stream_commitment_alerts(spark, data_dir, out_dir, Polling(files_per_batch=1))
 
     assert_same_rows(alerts, expected_rows("stream_commitment_alerts", odd_tables))
-    store = Store(spark, data_dir, out_dir)
-    assert [len(store.folders(table)) for table in ("commitment_usage", "commitment_alerts")] == [2, 2]
+    assert len(Store(spark, data_dir, out_dir).folders("commitment_alerts")) == 2
 
 
 def test_an_earlier_line_that_arrives_later_does_not_win_and_bad_lines_are_kept_once(spark, tmp_path, out_dir):
@@ -78,3 +81,37 @@ def test_late_rows_move_alerts_and_credits_withdraw_them(spark, tmp_path, out_di
     assert alerts() == [(50, date(2025, 5, 10), 85.0), (80, date(2025, 5, 10), 85.0)]
     make.add_rows(data_dir, "daily_usage", [make.daily_row("2025-05-01", 50.0), make.daily_row("2025-05-02", -60.0)])
     assert alerts() == [(50, date(2025, 5, 1), 50.0)]
+
+
+def test_rejected_lines_leave_no_state(spark, tmp_path):
+    lines = [make.line(), *(make.line(call_month="May") for _ in range(20))]
+    arriving = stream_table(spark, make.write_tables(tmp_path / "data", usage_lines=lines), "usage_lines")
+    stream = latest_lines(arriving).writeStream.trigger(availableNow=True)
+    query = stream.start(format="noop", outputMode="update", checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1]
+
+
+def test_stored_volumes_follow_loads_updates_and_purges_across_a_stop(site):
+    session = (site.spark, site.data_dir, site.out_dir)
+
+    def totals():
+        return values(stream_stored_volumes(*session), "contract_uuid", "item", "volume", "row_count")
+
+    assert totals() == [("deal", "iot", 100.0, 1), ("other", "voice_mo", 7.0, 1)]
+    site.land(report(calls(-100)))
+    site.run(landing.landing_to_monthly)
+    with stop_after_next_commit():
+        totals()
+    assert totals() == [("deal", "iot", 0.0, 2), ("other", "voice_mo", 7.0, 1)]
+
+    make.add_rows(site.data_dir, "monthly_usage", [make.monthly_row(volume=float("nan"), contract_uuid="outdated")])
+    assert [contract for contract, *_ in totals()] == ["deal", "other", "outdated"]
+    make.add_rows(site.data_dir, "usage_lines", [make.line(volume_charged=3.0)])
+    monthly.usage_to_monthly_merge(*session)
+    assert totals() == [("deal", "iot", 3.0, 3), ("other", "voice_mo", 7.0, 1)]
+
+    monthly.file_purge_cascade(*session, files=["old"])
+    assert totals() == [("deal", "iot", -97.0, 2)]
+    commits = Store(*session).commit_number
+    assert totals() == [("deal", "iot", -97.0, 2)] and Store(*session).commit_number == commits
