@@ -1,8 +1,9 @@
 """The risk that a volume commitment will be missed, estimated from the first months of its deal."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.months import MICROS_PER_DAY, first_month_from, months_starting_within, utc_month
@@ -19,9 +20,6 @@ _FEATURES = (
     "cos(season) * unseen_share",
 )
 
-# Probabilities are compared at this many decimals when the area under the curve is measured.
-_RANKING_DECIMALS = 4
-
 
 def commitment_examples(deals: DataFrame, monthly: DataFrame) -> DataFrame:
     """Each measurable volume commitment with ``end_period``, whether it was ``missed``, and its ``features``.
@@ -59,9 +57,13 @@ def commitment_examples(deals: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
+def _has_both_outcomes(examples: DataFrame) -> bool:
+    return bool(examples.agg(F.bool_or("missed") & ~F.bool_and("missed")).first()[0])
+
+
 def train(examples: DataFrame) -> LogisticRegressionModel | None:
     """Fit a logistic regression; None unless the examples hold both met and missed commitments."""
-    if not examples.agg(F.bool_or("missed") & ~F.bool_and("missed")).first()[0]:
+    if not _has_both_outcomes(examples):
         return None
     learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
     return learner.fit(examples.withColumn("label", F.col("missed").cast("double")))
@@ -78,20 +80,11 @@ def score(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFra
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row with the numbers of missed and met examples, the area under the ROC curve and the Brier score."""
-    # The window sees a histogram of at most 10,001 rows, however many examples there are.
-    met_below = F.sum("met").over(Window.orderBy("level")) - F.col("met") / 2
-    return (
-        scored.groupBy(F.round("miss_probability", _RANKING_DECIMALS).alias("level"))
-        .agg(
-            F.count_if("missed").alias("misses"),
-            F.count_if(~F.col("missed")).alias("met"),
-            F.expr("sum(pow(miss_probability - INT(missed), 2)) AS squared_error"),
-        )
-        .withColumn("met_below", met_below)
-        .selectExpr(
-            "coalesce(sum(misses), 0) AS missed_examples",
-            "coalesce(sum(met), 0) AS met_examples",
-            "try_divide(sum(misses * met_below), DOUBLE(sum(misses)) * sum(met)) AS area_under_roc",
-            "try_divide(sum(squared_error), sum(misses + met)) AS brier_score",
-        )
+    labelled = scored.selectExpr("miss_probability AS rawPrediction", "DOUBLE(missed) AS label")
+    area = BinaryClassificationEvaluator(numBins=0).evaluate(labelled) if _has_both_outcomes(scored) else None
+    return scored.agg(
+        F.count_if("missed").alias("missed_examples"),
+        F.count_if(~F.col("missed")).alias("met_examples"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+        F.expr("avg(pow(miss_probability - INT(missed), 2)) AS brier_score"),
     )

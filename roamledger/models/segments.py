@@ -1,23 +1,25 @@
 """Segments of network pairs with a similar mix of services."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.domain import LINE_PAIR, SERVICES
 from roamledger.operators.lines import HAS_PAIR
 from roamledger.operators.repeats import count_packed, pack_ids
+from roamledger.scaling import dealt_out
 from roamledger.session import checkpointed
 
 SHARES = tuple(f"{service}_share" for service in SERVICES)
 
-# One start of k-means can end in a poor local optimum; the best of several seldom does.
-_STARTS = 6
-_PAIRS_PER_TASK = 1_000_000
+# The start is the best of this many runs on a sample of this many pairs. One run can end in a poor local optimum.
+_STARTS = 20
+_SAMPLE_PAIRS = 5_000
+
+_MAX_PASSES = 100
+
+# Centres are rounded, so that the order in which tasks add up their points cannot change a result.
+_DECIMALS = 9
 
 
 def service_mix(lines: DataFrame, min_lines: int) -> DataFrame:
@@ -35,30 +37,55 @@ def service_mix(lines: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def segment_pairs(mix: DataFrame, segments: int) -> DataFrame:
-    """Add each pair's ``segment`` by k-means. Segments are numbered in the order of their centres."""
-    mix = checkpointed(mix)
-    pairs = mix.count()
-    if pairs == 0:
-        return mix.withColumn("segment", F.lit(0))
-
-    # The random start depends on where each row lies, so the layout is made a function of the data alone.
-    points = checkpointed(
-        mix.repartition(pairs // _PAIRS_PER_TASK + 1, *LINE_PAIR)
-        .sortWithinPartitions(*LINE_PAIR)
-        .withColumn("features", array_to_vector(F.array(*SHARES)))
-    )
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
+
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(points)
+def _start_from(sample: np.ndarray, segments: int, seed: int) -> np.ndarray:
+    """Centres for a sample by k-means++; fewer than ``segments`` if it has fewer different points."""
+    chance = np.random.default_rng(seed)
+    centres = chance.choice(sample, 1)
+    while len(centres) < segments and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
+        centres = np.vstack([centres, chance.choice(sample, p=gaps / gaps.sum())])
+    for _ in range(_MAX_PASSES):
+        nearest = _squared_distances(sample, centres).argmin(axis=1)
+        moved = np.array([sample[nearest == segment].mean(axis=0) for segment in np.unique(nearest)])
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
 
-    with ThreadPoolExecutor(_STARTS) as pool:
-        fits = [pool.submit(inheritable_thread_target(mix.sparkSession)(fit), seed) for seed in range(_STARTS)]
-    best = min((started.result() for started in fits), key=lambda model: round(model.summary.trainingCost, 9))
 
-    centres = [tuple(centre.round(9)) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select(*mix.columns, numbers[F.col("prediction")].alias("segment"))
+def _nearest(centres: list[tuple[float, ...]]) -> Column:
+    squares = (" + ".join(f"pow({share} - {at!r}D, 2)" for share, at in zip(SHARES, centre)) for centre in centres)
+    distances = f"array({', '.join(squares)})"
+    return F.expr(f"INT(array_position({distances}, array_min({distances}))) - 1")
+
+
+def _in_order(centres: np.ndarray) -> list[tuple[float, ...]]:
+    return sorted(map(tuple, centres.round(_DECIMALS).tolist()))
+
+
+def segment_pairs(mix: DataFrame, segments: int) -> DataFrame:
+    """Add each pair's ``segment`` by k-means. Segments are numbered in the order of their centres.
+
+    The start comes from pairs chosen by a hash, so it does not depend on where rows lie. Passes over all pairs
+    then move the centres until they rest.
+    """
+    points = checkpointed(dealt_out(mix, *LINE_PAIR))
+    sample = np.array(points.orderBy(F.xxhash64(*LINE_PAIR)).select(*SHARES).take(_SAMPLE_PAIRS))
+    if not len(sample):
+        return points.withColumn("segment", F.lit(0))
+    if len(np.unique(sample, axis=0)) < segments:
+        sample = np.array(points.select(*SHARES).distinct().orderBy(F.xxhash64(*SHARES)).take(_SAMPLE_PAIRS))
+    starts = (_start_from(sample, segments, seed) for seed in range(_STARTS))
+    centres = _in_order(min(starts, key=lambda start: _squared_distances(sample, start).min(axis=1).sum()))
+    for _ in range(_MAX_PASSES):
+        means = segment_centres(points.withColumn("segment", _nearest(centres))).select(*SHARES)
+        centres, before = _in_order(np.array(means.take(segments))), centres
+        if centres == before:
+            break
+    return points.withColumn("segment", _nearest(centres))
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

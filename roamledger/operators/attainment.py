@@ -1,15 +1,16 @@
 """What stored traffic has achieved under the inbound side of each deal: tiers, commitments and default charges.
 
-``usage`` is the monthly table with a ``row_count`` of 1, or ``entry_usage`` of it. It is summed per deal
-entry before it meets the deals, so a busy contract is one row like any other.
+``usage`` is the monthly table with a ``row_count`` of 1. It is summed per deal entry before it meets the
+deals, so a busy contract is one row like any other.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.domain import ENTRY_LISTS
+from roamledger.functions import pricing
 from roamledger.functions.months import first_month_from, months_starting_within
-from roamledger.functions.units import base_price, settled, unit_size, whole_steps
+from roamledger.functions.units import base_price, settled, unit_size
 from roamledger.operators.monthly import by_month
 from roamledger.operators.rating import rate_totals
 from roamledger.scaling import evaluated_once
@@ -54,39 +55,9 @@ def tariff_volumes(deals: DataFrame, usage: DataFrame) -> DataFrame:
 
 
 def price_tiers(tariffs: DataFrame) -> DataFrame:
-    """Spread each tariff's ``volume_achieved`` over its tiers: adds ``tier_achieved``, ``tier_volumes``, ``charge``.
-
-    All three are null for a tariff with a threshold in an unknown unit. With ``back_to_first`` the whole
-    volume is priced at the tier reached; without it, each tier prices its own part.
-    """
-    bounds = F.transform(
-        "entry.tiers",
-        lambda tier: F.when(tier["threshold_type"].isNull(), 0.0).otherwise(
-            settled(tier["threshold"] * unit_size(tier["threshold_type"]))
-        ),
-    )
-    measurable = "size(array_compact(bounds)) = size(bounds)"
-    reached = "transform(bounds, (bound, tier_no) -> IF(volume_achieved > 0 AND bound <= volume_achieved, tier_no, -1))"
-    parts = """transform(bounds, (bound, tier_no) ->
-        greatest(least(volume_achieved, array_min(slice(bounds, tier_no + 2, size(bounds)))) - bound, 0))"""
-    charge = """CASE
-        WHEN tier_achieved = -1 THEN 0
-        WHEN entry.back_to_first THEN volume_achieved * prices[tier_achieved]
-        ELSE aggregate(
-            zip_with(tier_volumes, prices, (part, price) -> IF(part > 0, part * price, 0)),
-            0D, (total, amount) -> total + amount)
-    END"""
-    return (
-        evaluated_once(tariffs, "bounds", bounds)
-        .withColumns(
-            {
-                "tier_achieved": F.expr(f"IF({measurable}, array_max({reached}), NULL)"),
-                "tier_volumes": F.expr(f"IF({measurable}, {parts}, NULL)"),
-                "prices": F.transform("entry.tiers", lambda tier: base_price(tier)),
-            }
-        )
-        .withColumn("charge", F.expr(charge))
-    )
+    """Add the fields of ``tier_results`` for each tariff's ``volume_achieved``."""
+    results = pricing.tier_results(F.col("entry"), F.col("volume_achieved"))
+    return evaluated_once(tariffs, "results", results).select(*tariffs.columns, "results.*")
 
 
 def tier_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
@@ -111,16 +82,11 @@ def financial_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """The value of the traffic under each financial commitment, at its own rates, and whether that meets it."""
     key = ["contract_uuid", "commitment_uuid"]
     totals = _totals(usage, *key, "service_type")
-    service_rate = """coalesce(
-        get(entry.service_rates, CAST(array_position(entry.service_rates.service, service_type) AS INT) - 1),
-        IF(service_type = 'volte',
-           get(entry.service_rates, CAST(array_position(entry.service_rates.service, 'data') AS INT) - 1), NULL))"""
     return (
         entries(deals, "commitment")
         .where("entry.commitment_type = 'financial'")
         .join(totals, key, "left")
-        .withColumn("service_rate", F.expr(service_rate))
-        .withColumn("price", base_price(F.col("service_rate")))
+        .withColumn("price", pricing.service_price(F.col("entry"), F.col("service_type")))
         .groupBy(*ENTRY_KEY, "entry.amount")
         .agg(
             F.expr("coalesce(sum(volume * price), 0) AS amount_achieved"),
@@ -132,13 +98,12 @@ def financial_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
 
 def volume_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """Each volume commitment beside the traffic under it, in its own unit, with the price of any shortfall."""
-    shortfall = (F.col("target") - F.col("volume")) * base_price(F.expr("get(entry.service_rates, 0)"))
     return (
         _with_volume(volume_commitments(deals), usage, "commitment")
         .withColumn("volume", settled(F.col("volume")))
-        .withColumn("volume_achieved", F.col("volume") / unit_size(F.col("entry.volume_type")))
+        .withColumn("volume_achieved", pricing.volume_in_committed_unit(F.col("entry"), F.col("volume")))
         .withColumn("met", F.expr("volume_achieved >= entry.volume"))
-        .withColumn("shortfall_charge", F.when(F.col("met"), 0.0).otherwise(shortfall))
+        .withColumn("shortfall_charge", pricing.volume_shortfall_charge(F.col("entry"), F.col("volume")))
         .withColumn("committed_volume", F.col("entry.volume"))
         .select(*ENTRY_KEY, "committed_volume", "entry.volume_type", "volume_achieved", "met", "shortfall_charge")
     )
@@ -146,11 +111,9 @@ def volume_attainment(deals: DataFrame, usage: DataFrame) -> DataFrame:
 
 def tap_charges(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """The volume under each default tariff, that volume in whole billing steps, and the amount paid for it."""
-    step = F.when(F.col("entry.charge_unit") > 0, F.col("entry.charge_unit") * unit_size(F.col("entry.charge_type")))
     return (
         _with_volume(entries(deals, "tap"), usage, "tap")
-        .withColumn("step", step)
-        .withColumn("chargeable", whole_steps(F.col("volume"), F.col("step")))
+        .withColumn("chargeable", pricing.chargeable_volume(F.col("entry"), F.col("volume")))
         .withColumn("paid", F.col("chargeable") * base_price(F.col("entry")))
         .selectExpr(*ENTRY_KEY, "tap_rate_currency_code AS currency_code", "volume", "chargeable", "paid")
     )

@@ -43,7 +43,8 @@ def violations(documents: DataFrame, rules: Check) -> DataFrame:
 def validate(documents: DataFrame) -> DataFrame:
     """Add each document's terms, its ``rejection`` (malformed, invalid or null) and the ``reasons`` for it."""
     broken_rules = F.when(F.size("schema_errors") == 0, findings(ALL_RULES))
-    checked = evaluated_once(with_terms(with_schema_errors(documents)), "violations", broken_rules)
+    typed = with_terms(with_schema_errors(documents), "size(schema_errors) = 0")
+    checked = evaluated_once(typed, "violations", broken_rules)
     reasons = """array_distinct(coalesce(
         transform(violations, found -> named_struct(
             'field_path', found.field_path,

@@ -1,74 +1,63 @@
 """Deal documents with what has been achieved written into their inbound entries."""
 
-from collections.abc import Callable
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.operators import attainment
-from roamledger.operators.attainment import ENTRY_KEY
-
+from roamledger.functions import pricing
+from roamledger.functions.units import base_price, settled
+from roamledger.operators.entry_totals import amount_under, volume_under, with_totals
 
-def _results_per_deal(deals: DataFrame, usage: DataFrame) -> DataFrame:
-    """Each deal's ``results``: one per inbound entry, so no more than it has entries, in the order of its lists."""
+_POINTERS = {"'iot'": "service_uuid", "'commitment'": "commitment_uuid", "'tap'": "tap_uuid"}
 
-    def of_list(entries: str, results: DataFrame, *columns: str) -> DataFrame:
-        return results.selectExpr(f"'{entries}' AS entries", *ENTRY_KEY, *columns)
 
-    tariffs = attainment.price_tiers(attainment.tariff_volumes(deals, usage))
-    measured = "IF(tier_achieved IS NULL, NULL, volume_achieved) AS volume_achieved"
-    results = (
-        of_list("iot_rates", tariffs, measured, "tier_achieved", "tier_volumes", "charge"),
-        of_list("commitments", attainment.financial_attainment(deals, usage), "amount_achieved", "met"),
-        of_list("commitments", attainment.volume_attainment(deals, usage), "volume_achieved", "met"),
-        of_list("tap_rates", attainment.tap_charges(deals, usage), "volume AS volume_achieved", "chargeable", "paid"),
-    )
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
-        .groupBy("contract_uuid")
-        .agg(F.expr("sort_array(collect_list(struct(* EXCEPT (contract_uuid)))) AS results"))
-    )
-
-
-def _with_fields(entry: Column, result: Column, *names: str) -> Column:
-    for name in names:
-        entry = entry.withField(name, result[name])
+def _with_fields(entry: Column, **values: Column) -> Column:
+    for name, value in values.items():
+        entry = entry.withField(name, value)
     return entry
 
 
-def _enhanced_tariff(entry: Column, result: Column) -> Column:
-    def enhanced_tier(tier: Column, tier_no: Column) -> Column:
-        flagged = tier.withField("tier_achieved", tier_no == result["tier_achieved"])
-        return flagged.withField("tier_achieved_volume", result["tier_volumes"][tier_no])
-
-    with_tiers = entry.withField("tiers", F.transform(entry["tiers"], enhanced_tier))
-    return _with_fields(with_tiers, result, "volume_achieved", "tier_achieved", "charge")
+def _enhanced_tariff(tariff: Column, volume: Column) -> Column:
+    def enhanced(results: Column) -> Column:
+        def enhanced_tier(tier: Column, tier_no: Column) -> Column:
+            reached = tier_no == results["tier_achieved"]
+            return _with_fields(tier, tier_achieved=reached, tier_achieved_volume=results["tier_volumes"][tier_no])
 
+        return _with_fields(
+            tariff,
+            tiers=F.transform(tariff["tiers"], enhanced_tier),
+            volume_achieved=F.when(results.isNotNull(), volume),
+            tier_achieved=results["tier_achieved"],
+            charge=results["charge"],
+        )
 
-def _enhanced_commitment(entry: Column, result: Column) -> Column:
-    return _with_fields(entry, result, "amount_achieved", "volume_achieved", "met")
+    return pricing.using(pricing.tier_results(tariff, volume), enhanced)
 
 
-def _enhanced_default_tariff(entry: Column, result: Column) -> Column:
-    return _with_fields(entry, result, "volume_achieved", "chargeable", "paid")
+def _enhanced_commitment(commitment: Column) -> Column:
+    kind, used = commitment["commitment_type"], settled(volume_under(commitment, "commitment"))
+    amount = F.when(kind == "financial", amount_under(commitment, "commitment"))
+    volume = F.when(kind == "volume", pricing.volume_in_committed_unit(commitment, used))
+    met = F.coalesce(amount >= commitment["amount"], volume >= commitment["volume"])
+    return _with_fields(commitment, amount_achieved=amount, volume_achieved=volume, met=met)
 
 
-def _enhanced_list(entries: str, enhanced_entry: Callable[[Column, Column], Column]) -> Column:
-    results = F.expr(f"coalesce(filter(results, result -> result.entries = '{entries}'), array())")
-    return F.zip_with(f"inbound.{entries}", results, enhanced_entry)
+def _enhanced_default_tariff(tariff: Column, volume: Column) -> Column:
+    chargeable = pricing.chargeable_volume(tariff, volume)
+    return _with_fields(tariff, volume_achieved=volume, chargeable=chargeable, paid=chargeable * base_price(tariff))
 
 
-def enhance(deals: DataFrame, usage: DataFrame) -> DataFrame:
+def enhance(deals: DataFrame, monthly: DataFrame) -> DataFrame:
     """Every deal with all its fields, and with the results of ``attainment`` added to each inbound entry and tier."""
-    inbound = (
-        F.col("inbound")
-        .withField("iot_rates", _enhanced_list("iot_rates", _enhanced_tariff))
-        .withField("commitments", _enhanced_list("commitments", _enhanced_commitment))
-        .withField("tap_rates", _enhanced_list("tap_rates", _enhanced_default_tariff))
+    tariffs, default_tariffs = F.col("inbound.iot_rates"), F.col("inbound.tap_rates")
+    negotiated_volumes = F.transform(tariffs, lambda tariff: settled(volume_under(tariff, "iot")))
+    default_volumes = F.transform(default_tariffs, lambda tariff: volume_under(tariff, "tap"))
+    inbound = _with_fields(
+        F.col("inbound"),
+        iot_rates=F.zip_with(tariffs, negotiated_volumes, _enhanced_tariff),
+        commitments=F.transform("inbound.commitments", _enhanced_commitment),
+        tap_rates=F.zip_with(default_tariffs, default_volumes, _enhanced_default_tariff),
     )
-    with_results = deals.join(_results_per_deal(deals, usage), "contract_uuid", "left")
-    return with_results.withColumn("inbound", inbound).drop("results")
+    return with_totals(deals, monthly, _POINTERS).withColumn("inbound", inbound).drop("totals")
 
 
 def entry_results(enhanced: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from roamledger.domain import CLASSED_SERVICES, DESTINATION_CLASSES, ENTRY_LISTS, LINE_PAIR, SERVICES
 from roamledger.operators.deal_book import inbound_entry_ids
-from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, covered_pairs, deals_in_force, file_pairs
-from roamledger.operators.lines import check_lines, with_month
+from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, deals_in_force, file_pairs
+from roamledger.operators.lines import HAS_PAIR, check_lines, with_month
 from roamledger.operators.repeats import distinct_lines, pack_ids, unpack_ids
-from roamledger.scaling import lookup
+from roamledger.scaling import dealt_out, lookup
+from roamledger.session import checkpointed
 
 TRAFFIC_KIND = ("service_type", "destination_class")
 RATE_IDS = ("service_uuid", "commitment_uuid", "service_rate_uuid", "tap_uuid")
@@ -47,18 +48,20 @@ def _first_match(offers: str) -> str:
         IF(service_type = 'volte', get(filter({offers}, offer -> offer.service = 'data'), 0), NULL))"""
 
 
-def rate_sheet(contract_pairs: DataFrame, deals: DataFrame) -> DataFrame:
-    """The ids that each kind of traffic gets, for distinct contracts and pairs, from the deal's inbound side.
+def _entry_lists(deals: DataFrame) -> DataFrame:
+    # Spark takes nested lists for far smaller than they are, and without the hint might broadcast the whole book.
+    return deals.selectExpr("contract_uuid", *(f"inbound.{name}" for name in ENTRY_LISTS.values())).hint("merge")
+
+
+def rate_sheet(pairs_with_lists: DataFrame, *kept: str) -> DataFrame:
+    """The ids that each kind of traffic gets, for distinct contracts and pairs that have the deal's entry lists.
 
     List order decides, not how specific an entry is. ``iot_service``, ``commitment_service`` and
     ``tap_service`` are the services of the matched entries.
     """
-    lists = deals.selectExpr("contract_uuid", *(f"inbound.{name}" for name in ENTRY_LISTS.values()))
-    key = ("contract_uuid", *LINE_PAIR)
-    # Spark takes nested lists for far smaller than they are, and without the hint might broadcast the whole book.
+    key = ("contract_uuid", *LINE_PAIR, *kept)
     return (
-        contract_pairs.join(lists.hint("merge"), "contract_uuid")
-        .selectExpr(
+        pairs_with_lists.selectExpr(
             *key,
             f"{_offers('iot_rates', 'array(entry)')} AS iot",
             f"{_offers('commitments', 'entry.service_rates')} AS commitment",
@@ -86,7 +89,8 @@ def rate(traffic: DataFrame, pairs_of_files: DataFrame, deals: DataFrame) -> Dat
     """
     in_force = deals_in_force(pairs_of_files, deals)
     contracts = lookup(pairs_of_files, in_force, PAIR_MONTH).select(*FILE_PAIR, "contract_uuid")
-    sheet = rate_sheet(in_force.select("contract_uuid", *LINE_PAIR).distinct(), deals)
+    contract_pairs = in_force.select("contract_uuid", *LINE_PAIR).distinct()
+    sheet = rate_sheet(contract_pairs.join(_entry_lists(deals), "contract_uuid"))
     return lookup(lookup(traffic, contracts, FILE_PAIR), sheet, ["contract_uuid", *LINE_PAIR, *TRAFFIC_KIND])
 
 
@@ -98,8 +102,9 @@ def turned(deals: DataFrame) -> DataFrame:
 
 def rate_lines(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """The contract, destination class and rate ids of every distinct line that passes the checks and has a deal."""
-    accepted = pack_ids(check_lines(lines).where("reason IS NULL"), "line_id", [*FILE_PAIR, *TRAFFIC_KIND])
-    rated = rate(accepted, file_pairs(with_month(lines)), deals).where("contract_uuid IS NOT NULL")
+    group = [*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "reason"]
+    packed = checkpointed(pack_ids(check_lines(lines.where(HAS_PAIR)), "line_id", group))
+    rated = rate(packed.where("reason IS NULL"), file_pairs(packed), deals).where("contract_uuid IS NOT NULL")
     return unpack_ids(rated, "line_id").select("line_id", "contract_uuid", "destination_class", *RATE_IDS)
 
 
@@ -128,20 +133,44 @@ def volte_fallbacks(lines: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def _whole_rate_sheet(deals: DataFrame) -> DataFrame:
+def _alike_codes(deals: DataFrame, codes: str, role: str) -> DataFrame:
+    """One ``code`` for all ``codes`` of a deal that the same entries list in ``role``, since these are rated alike."""
+    parties = ", ".join(f"inbound.{name}.{role}" for name in ENTRY_LISTS.values())
+    return (
+        deals.selectExpr("contract_uuid", f"concat({parties}) AS parties", f"explode(array_distinct({codes})) AS code")
+        .where("code IS NOT NULL")
+        .groupBy("contract_uuid", F.expr("transform(parties, party -> array_contains(party, code)) AS listed_in"))
+        .agg(F.min("code").alias("code"), F.count("*").alias("codes"))
+    )
+
+
+def whole_rate_sheet(deals: DataFrame) -> DataFrame:
+    """The rate sheet of all pairs that the deals cover. Each row stands for a number of ``pairs`` that are alike.
+
+    A deal's home codes are dealt out to all tasks before they are paired with its visitor codes.
+    """
     priced = deals.where("inbound IS NOT NULL")
-    return rate_sheet(covered_pairs(priced, LINE_PAIR), priced)
+    homes = _alike_codes(priced, "home_pmns", "serving_party")
+    visitors = _alike_codes(priced, "visitor_pmns", "served_party").groupBy("contract_uuid")
+    pairs = (
+        homes.join(visitors.agg(F.collect_list(F.struct("code", "codes")).alias("visitors")), "contract_uuid")
+        .join(_entry_lists(priced), "contract_uuid")
+        .transform(dealt_out, "contract_uuid", "code")
+        .selectExpr("*", "explode(visitors) AS visitor")
+        .selectExpr("*", "code AS home_pmn_code", "visitor.code AS visitor_pmn_code", "codes * visitor.codes AS pairs")
+    )
+    return rate_sheet(pairs, "pairs")
 
 
 def pricing_gaps(deals: DataFrame) -> DataFrame:
     """Per deal and kind of traffic, how many covered pairs have no tariff, and how many no default tariff either."""
     return (
-        _whole_rate_sheet(deals)
+        whole_rate_sheet(deals)
         .groupBy("contract_uuid", *TRAFFIC_KIND)
         .agg(
-            F.count("*").alias("covered_pairs"),
-            F.expr("count_if(service_uuid IS NULL) AS pairs_without_tariff"),
-            F.expr("count_if(service_uuid IS NULL AND tap_uuid IS NULL) AS pairs_without_price"),
+            F.sum("pairs").alias("covered_pairs"),
+            F.expr("sum(IF(service_uuid IS NULL, pairs, 0)) AS pairs_without_tariff"),
+            F.expr("sum(IF(service_uuid IS NULL AND tap_uuid IS NULL, pairs, 0)) AS pairs_without_price"),
         )
         .where("pairs_without_tariff > 0")
     )
@@ -150,5 +179,5 @@ def pricing_gaps(deals: DataFrame) -> DataFrame:
 def unreachable_entries(deals: DataFrame) -> DataFrame:
     """The uuids of inbound entries that rating gives to no kind of traffic of any covered pair."""
     matches = "stack(3, 'iot', service_uuid, 'commitment', commitment_uuid, 'tap', tap_uuid) AS (kind, entry_uuid)"
-    reached = _whole_rate_sheet(deals).selectExpr("contract_uuid", matches).distinct()
+    reached = whole_rate_sheet(deals).selectExpr("contract_uuid", matches).distinct()
     return inbound_entry_ids(deals).join(reached, reached.columns, "left_anti")

@@ -1,4 +1,4 @@
-"""Running sums and maxima over time that stay balanced when one key holds much of the data."""
+"""Running sums, maxima and predecessors over time that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.functions.months import MICROS_PER_DAY
+from roamledger.functions.months import MICROS_PER_DAY, utc_day
 from roamledger.scaling import lookup
 
 
@@ -40,3 +40,18 @@ def running(events: DataFrame, keys: Sequence[str], aggregate: Literal["max", "s
     return lookup(within_days, carried, [*keys, "day"]).select(
         *keys, "instant", with_earlier_days("before"), with_earlier_days("so_far")
     )
+
+
+def with_preceding(rows: DataFrame, keys: Sequence[str], instant: str, tie_breaker: str) -> DataFrame:
+    """Add the whole ``preceding`` row of the same key, by ``instant`` and then ``tie_breaker``; null for the first.
+
+    As in ``running``, one window runs within each day and another over the last row of each day.
+    """
+    days = rows.withColumns({"row": F.struct(*rows.columns), "day": utc_day(F.col(instant))})
+    last_rows = days.groupBy(*keys, "day").agg(F.max_by("row", F.struct(instant, tie_breaker)).alias("row"))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    carried = last_rows.select(*keys, "day", F.lag("row").over(by_day).alias("carried"))
+    in_day = F.lag("row").over(Window.partitionBy(*keys, "day").orderBy(instant, tie_breaker))
+    return lookup(days.withColumn("in_day", in_day), carried, [*keys, "day"]).select(
+        *rows.columns, F.coalesce("in_day", "carried").alias("preceding")
+    )

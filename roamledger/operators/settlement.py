@@ -1,195 +1,150 @@
-"""What is finally owed under a contract once tiers, balanced traffic, commitments, tax and payments are counted.
+"""What is finally owed under a contract once tiers, balanced traffic, commitments, tax and payments are counted."""
 
-Each direction of a contract is an *account*. An account looks like a deal of its own with just an inbound
-side, under the id ``<direction>:<contract_uuid>``, so the attainment operators settle both directions at once.
-"""
+from collections.abc import Mapping
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.functions.units import base_price, settled
-from roamledger.operators import attainment
-from roamledger.operators.attainment import ENTRY_KEY
-from roamledger.operators.balanced import balanced_settlement
-from roamledger.operators.deal_lookup import FILE_PAIR, file_pairs
-from roamledger.operators.lines import HAS_PAIR, check_lines
-from roamledger.operators.monthly import ENTRY_IDS
-from roamledger.operators.rating import TRAFFIC_KIND, rate, turned
+from roamledger.operators import billable
+from roamledger.operators.rating import turned
 from roamledger.operators.repeats import distinct_lines
 from roamledger.scaling import lookup
-from roamledger.session import checkpointed, materialized
+from roamledger.session import materialized
+
+# The tables that a settlement reads.
+INPUTS = ("deals", "monthly_usage", "usage_lines", "file_registry", "tax_rates", "exchange_rates")
 
-_AMOUNTS = ("tariff_charge", "balanced_charge", "shortfall_charge", "paid")
+_ACCOUNT = ("contract_uuid", "direction")
+_IN_STORAGE_FORM = "inbound IS NULL AND outbound IS NULL"
 
 
-def _books(deals: DataFrame) -> dict[str, DataFrame]:
-    """The deals as they apply in each direction. Those in storage form are taken as their client sees them."""
-    is_stored = "inbound IS NULL AND outbound IS NULL"
-    for_client = deals.withColumns(
+def _as_client_sees(deals: DataFrame) -> DataFrame:
+    return deals.withColumns(
         {
-            "inbound": F.expr(f"IF({is_stored}, partner_to_client, inbound)"),
-            "outbound": F.expr(f"IF({is_stored}, client_to_partner, outbound)"),
+            "inbound": F.expr(f"IF({_IN_STORAGE_FORM}, partner_to_client, inbound)"),
+            "outbound": F.expr(f"IF({_IN_STORAGE_FORM}, client_to_partner, outbound)"),
         }
     )
-    return {"inbound": for_client, "outbound": turned(for_client)}
 
 
-def _as_account(rows: DataFrame, direction: str) -> DataFrame:
-    return rows.withColumn("contract_uuid", F.concat(F.lit(f"{direction}:"), "contract_uuid"))
+def _traffic(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``billable_traffic``, with the inbound traffic of deals in storage form, which loads cannot rate, from lines."""
+    book, lines = _as_client_sees(tables["deals"]), tables["usage_lines"]
+    unrated = tables["deals"].where(_IN_STORAGE_FORM).select("contract_uuid")
+    stored = billable.billed_from_stored_rows(tables["monthly_usage"], tables["file_registry"])
+    inbound = lookup(stored, unrated, ["contract_uuid"], "left_anti").union(
+        lookup(billable.billed_from_lines(lines, book), unrated, ["contract_uuid"], "left_semi")
+    )
+    return billable.with_terms(book, inbound, billable.billed_from_lines(lines, turned(book)))
 
 
-def _accounts(deals: DataFrame) -> DataFrame:
-    """Both accounts of every deal, each with its ``direction``; ``inbound`` is null where the deal has no such side."""
-    about = ("contract_uuid", "home_pmns", "visitor_pmns", "start_period", "end_period", "inbound")
-    sides = (
-        _as_account(book, direction).select(*about, F.lit(direction).alias("direction"))
-        for direction, book in _books(deals).items()
-    )
-    return reduce(DataFrame.union, sides)
+def _accounts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each side's terms, the ``countries`` of the networks that bill it, and its charges by kind."""
 
+    def charges(kind: str) -> str:
+        charge = f"IF(item.kind = '{kind}', coalesce(item.values.charge, 0), 0)"
+        return f"aggregate(items, 0D, (total, item) -> total + {charge})"
 
-def _reported_totals(lines: DataFrame) -> DataFrame:
-    """The lines of home networks summed as far as rating allows, with ``accepted`` false for quarantined ones."""
-    group = (*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "accepted")
-    sums = {"volume_charged": "volume", "charge_excluding_tax": "net_charge", "charge_including_tax": "gross_charge"}
-    checked = check_lines(lines.where(f"file_type = 'home' AND {HAS_PAIR}"))
-    return (
-        distinct_lines(checked.withColumn("accepted", F.col("reason").isNull()), *group, *sums)
-        .groupBy(*group)
-        .agg(F.count("*").alias("row_count"), *(F.sum(column).alias(name) for column, name in sums.items()))
+    billing_networks = "IF(direction = 'inbound', visitor_pmns, home_pmns)"
+    return billable.itemised_sides(_as_client_sees(tables["deals"]), _traffic(tables)).selectExpr(
+        *(*_ACCOUNT, "end_period", "side.currency_code", "side.tax"),
+        "side.tap_rate_currency_code AS paid_currency_code",
+        "coalesce(side.tap_rate_tax, side.tax) AS paid_with_tax",
+        f"array_distinct(transform({billing_networks}, code -> left(code, 3))) AS countries",
+        *(f"{charges(kind)} AS {kind}_charge" for kind in ("tariff", "shortfall", "standard", "paid")),
+        "BIGINT(size(filter(items, item -> item.values.charge IS NULL))) AS unpriced_entries",
     )
 
 
-def _account_usage(accounts: DataFrame, deals: DataFrame, monthly: DataFrame, reported: DataFrame) -> DataFrame:
-    """Stored and reported usage by account and entry, and which of the two ``counts`` for the account.
+def _latest(value: str) -> Column:
+    """The aggregate that picks, of a table of rates, the last correction of the one in force at the deal's end."""
+    return F.expr(f"max(IF(valid_from <= end_period, struct(valid_from, rate_id, {value}), NULL)).{value}")
 
-    Loads store volumes under inbound entries only. For every other side the volumes come from the lines.
-    """
-    accepted, pairs = reported.where("accepted").drop("usage_month"), file_pairs(reported)
-    inbound, outbound = (
-        rate(accepted, pairs, accounts.where(F.col("direction") == direction)) for direction in ("inbound", "outbound")
-    )
-    stored = _as_account(monthly, "inbound").selectExpr("*", "1L AS row_count", "true AS stored")
-    totals = (
-        inbound.union(outbound)
-        .withColumn("stored", F.lit(False))
-        .unionByName(stored, allowMissingColumns=True)
-        .where("contract_uuid IS NOT NULL")
-        .groupBy("contract_uuid", *ENTRY_IDS, "service_type", "stored")
-        .agg(*(F.sum(name).alias(name) for name in ("volume", "row_count", "net_charge", "gross_charge")))
-    )
-    loaded = _as_account(deals.where("inbound IS NOT NULL"), "inbound").selectExpr("contract_uuid", "true AS loaded")
-    return lookup(totals, loaded, ["contract_uuid"]).withColumn("counts", F.expr("stored = (loaded IS NOT NULL)"))
 
+def _reported_tax_rates(lines: DataFrame) -> DataFrame:
+    """The rate that the taxed charges of each country's networks show."""
+    net, gross = "charge_excluding_tax", "charge_including_tax"
+    taxed = lines.where(f"{net} > 0 AND {gross} > {net} AND {gross} <= 2 * {net} AND {gross} < DOUBLE('inf')")
+    by_country = distinct_lines(taxed, F.expr("left(visitor_pmn_code, 3) AS iso3"), net, gross).groupBy("iso3")
+    return by_country.agg(F.expr(f"round(sum({gross}) / sum({net}) - 1, 4) AS reported_rate"))
 
-def _priced_tariffs(accounts: DataFrame, usage: DataFrame, reported: DataFrame) -> DataFrame:
-    """Each tariff with the volume that return traffic ``offset``, and the tiered ``charge`` for the rest."""
-    offset_shares = balanced_settlement(accounts, reported).selectExpr(
-        *ENTRY_KEY, "IF(balanced_volume > 0, balanced_volume / forward_volume, 0) AS offset_share"
-    )
-    return attainment.price_tiers(
-        attainment.tariff_volumes(accounts, usage)
-        .join(offset_shares, list(ENTRY_KEY), "left")
-        .withColumn("offset", F.expr("IF(offset_share > 0, offset_share * greatest(volume_achieved, 0), 0)"))
-        .withColumn("volume_achieved", settled(F.expr("volume_achieved - offset")))
-        .withColumn("offset_price", base_price(F.col("entry"), "balanced_"))
+
+def _tax_rates(accounts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each account's ``tax_rate``; null unless all its countries have one, and the same."""
+    countries = accounts.select(*_ACCOUNT, "end_period", F.explode("countries").alias("iso3"))
+    listed = lookup(countries, tables["tax_rates"], ["iso3"]).groupBy(*_ACCOUNT, "iso3")
+    return (
+        lookup(listed.agg(_latest("tax_rate").alias("rate")), _reported_tax_rates(tables["usage_lines"]), ["iso3"])
+        .withColumn("rate", F.coalesce("rate", "reported_rate"))
+        .groupBy(*_ACCOUNT)
+        .agg(F.expr("IF(count(rate) = count(*) AND min(rate) = max(rate), min(rate), NULL) AS tax_rate"))
     )
 
 
-def _items(entries: DataFrame, unpriced: str = "false", **amounts: str) -> DataFrame:
-    """What each entry adds to its account's amounts. It is ``unpriced`` if that holds or an amount is null."""
-    any_null = " OR ".join(f"({amount}) IS NULL" for amount in amounts.values())
-    all_amounts = (f"{amounts.get(name, '0D')} AS {name}" for name in _AMOUNTS)
-    return entries.selectExpr("contract_uuid", f"{unpriced} OR {any_null} AS unpriced", *all_amounts)
-
-
-def _amounts(accounts: DataFrame, usage: DataFrame, reported: DataFrame) -> DataFrame:
-    """Per account, the sum of each of its amounts, and how many entries could not be priced."""
-    items = (
-        _items(
-            _priced_tariffs(accounts, usage, reported),
-            tariff_charge="charge",
-            balanced_charge="IF(offset = 0, 0, offset * offset_price)",
-        ),
-        _items(
-            attainment.financial_attainment(accounts, usage),
-            unpriced="unpriced_rows > 0 AND NOT met",
-            shortfall_charge="IF(met, 0, amount - amount_achieved)",
-        ),
-        _items(attainment.volume_attainment(accounts, usage), shortfall_charge="shortfall_charge"),
-        _items(attainment.tap_charges(accounts, usage), paid="IF(volume = 0, 0, paid)"),
+def _exchange_rates(accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each account's ``exchange_rate``: what a unit of the currency paid in is worth in the currency of the bill."""
+    both = accounts.selectExpr(
+        *_ACCOUNT, "end_period", "stack(2, true, paid_currency_code, false, currency_code) AS (paid_in, currency_code)"
     )
     return (
-        reduce(DataFrame.union, items)
-        .groupBy("contract_uuid")
-        .agg(F.count_if("unpriced").alias("unpriced_entries"), *(F.sum(name).alias(name) for name in _AMOUNTS))
+        lookup(both, rates, ["currency_code"])
+        .groupBy(*_ACCOUNT, "paid_in")
+        .agg(_latest("xdr_per_unit").alias("worth"))
+        .groupBy(*_ACCOUNT)
+        .agg(F.expr("max(IF(paid_in, worth, NULL)) / max(IF(paid_in, NULL, worth)) AS exchange_rate"))
     )
 
 
-def _reported_tax_rates(usage: DataFrame) -> DataFrame:
-    """The ``tax_rate`` that the charges reported under each account show."""
-    added = "round(sum(gross_charge) / sum(net_charge) - 1, 4)"
-    return usage.groupBy("contract_uuid").agg(F.expr(f"IF(sum(net_charge) > 0, greatest({added}, 0), NULL) tax_rate"))
+def _balances(accounts: DataFrame) -> DataFrame:
+    def converted(amount: str) -> Column:
+        return F.expr(f"IF({amount} = 0, 0, {amount} * exchange_rate)")
 
+    def tax(applies: str, amount: str) -> Column:
+        return F.expr(f"IF({applies} AND {amount} != 0, ({amount}) * tax_rate, 0)")
 
-def _balances(totals: DataFrame) -> DataFrame:
-    """From accounts with their amounts and ``tax_rate`` to what is due, what was paid and the balance."""
-    paid_with_tax = "coalesce(inbound.tap_rate_tax, inbound.tax) AND paid != 0"
-    one_currency = "(paid = 0 OR inbound.currency_code <=> inbound.tap_rate_currency_code)"
+    status = """CASE
+        WHEN standard_charge + paid_charge IS NULL THEN 'no_exchange_rate'
+        WHEN balance IS NULL THEN 'no_tax_rate'
+        WHEN NOT abs(balance) < DOUBLE('inf') THEN 'not_a_number'
+        WHEN unpriced_entries > 0 THEN 'partly_priced'
+        ELSE 'complete'
+    END"""
     return (
-        totals.withColumn("net_due", F.expr("tariff_charge + balanced_charge + shortfall_charge"))
-        .withColumn("tax_due", F.expr("IF(inbound.tax AND net_due != 0, net_due * tax_rate, 0)"))
-        .withColumn("already_paid", F.expr(f"IF({paid_with_tax}, paid * (1 + tax_rate), paid)"))
-        .selectExpr(
-            "split(contract_uuid, ':', 2)[1] AS contract_uuid",
-            "direction",
-            "inbound.currency_code",
-            "tariff_charge",
-            "balanced_charge",
-            "shortfall_charge",
-            "net_due",
-            "tax_rate",
-            "tax_due",
-            "already_paid",
-            "inbound.tap_rate_currency_code AS paid_currency_code",
-            f"IF({one_currency}, net_due + tax_due - already_paid, NULL) AS balance",
+        accounts.withColumn("exchange_rate", F.expr("IF(currency_code = paid_currency_code, 1, exchange_rate)"))
+        .withColumns({name: converted(name) for name in ("standard_charge", "paid_charge")})
+        .withColumns(
+            {
+                "net_due": F.expr("tariff_charge + shortfall_charge + standard_charge"),
+                "tax_due": tax("tax", "tariff_charge + shortfall_charge") + tax("paid_with_tax", "standard_charge"),
+                "already_paid": F.col("paid_charge") + tax("paid_with_tax", "paid_charge"),
+            }
+        )
+        .withColumn("balance", F.expr("net_due + tax_due - already_paid"))
+        .select(
+            *(*_ACCOUNT, "currency_code", "tariff_charge", "shortfall_charge", "standard_charge", "net_due"),
+            *("tax_rate", "tax_due", "paid_currency_code", "exchange_rate", "already_paid", "balance"),
             "unpriced_entries",
-            f"""CASE
-                WHEN NOT {one_currency} THEN 'paid_in_other_currency'
-                WHEN tax_due IS NULL OR already_paid IS NULL THEN 'no_tax_rate'
-                WHEN unpriced_entries > 0 THEN 'partly_priced'
-                ELSE 'complete'
-            END AS status""",
+            F.expr(status).alias("status"),
         )
     )
 
 
-def contract_settlement(
-    deals: DataFrame, monthly: DataFrame, lines: DataFrame, tax_rate: float | None = None
-) -> DataFrame:
-    """One row per contract and direction with what is due, what was paid and the balance.
+def contract_settlement(tables: Mapping[str, DataFrame], tax_rate: float | None = None) -> DataFrame:
+    """One row per contract and direction: the sums of ``settlement_items``, with tax and in the side's currency.
 
-    * ``balanced_charge``: under a balanced tariff, the share of the traffic that return traffic offsets.
-    * ``tariff_charge``: all other traffic under negotiated tariffs, priced by tiers.
-    * ``shortfall_charge``: what missed financial and volume commitments add. These three make ``net_due``.
-    * ``tax_due``: on sides with the tax flag. Deals state no rate, so it is ``tax_rate`` or, without one,
-      the rate that the contract's own reports show.
-    * ``already_paid``: the default tariffs, paid month by month, with tax if they carry it.
+    * ``tariff_charge``, ``shortfall_charge`` and ``standard_charge``, for traffic that no negotiated tariff
+      covers, make ``net_due``. Traffic counts once; ``billable_traffic`` shows what is left out.
+    * ``tax_due``: on the amounts that the side flags. The rate is ``tax_rate`` or, without one, that of the billing
+      networks' country at the deal's end; for a country that ``tax_rates`` lacks, the one that its reports show.
+    * ``already_paid``: the default tariffs, paid month by month, at the exchange rate of the deal's end.
     * ``balance``: still to pay by the home networks, or to be refunded if negative.
 
-    Nothing is guessed. An entry with an unusable unit adds nothing and is counted in ``unpriced_entries``;
-    without a tax rate, or with payments in another currency, the balance is null. ``status`` says which.
+    ``tables`` has the ``INPUTS``. Deals in storage form are taken as their client sees them. Nothing is guessed:
+    an entry with an unusable unit adds nothing and is counted in ``unpriced_entries``, and without a rate that it
+    needs the balance is null. ``status`` says which, and is ``complete`` only for a finite balance.
     """
-    accounts = materialized(_accounts(deals))
-    reported = checkpointed(_reported_totals(lines))
-    usage = checkpointed(_account_usage(accounts, deals, monthly, reported))
-    totals = (
-        accounts.where("inbound IS NOT NULL")
-        .join(_amounts(accounts, usage.where("counts"), reported), "contract_uuid", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in (*_AMOUNTS, "unpriced_entries")})
-    )
+    accounts = materialized(_accounts(tables))
+    with_rates = accounts.join(_exchange_rates(accounts, tables["exchange_rates"]), list(_ACCOUNT), "left")
     if tax_rate is None:
-        return _balances(totals.join(_reported_tax_rates(usage), "contract_uuid", "left"))
-    return _balances(totals.withColumn("tax_rate", F.lit(float(tax_rate))))
+        return _balances(with_rates.join(_tax_rates(accounts, tables), list(_ACCOUNT), "left"))
+    return _balances(with_rates.withColumn("tax_rate", F.lit(float(tax_rate))))

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.operators import attainment, balanced, enhanced_deals, settlement
-from roamledger.operators.volumes import entry_usage
-from roamledger.session import checkpointed
+from roamledger.operators import attainment, balanced, billable, enhanced_deals, settlement
 from roamledger.sources.store import Store
 
 
@@ -68,8 +66,7 @@ def enhanced_deal_report(
     """
     store = Store(spark, data_dir, out_dir)
     wanted = F.lit(True) if contract_uuid is None else F.col("contract_uuid") == contract_uuid
-    usage = checkpointed(entry_usage(store.read("monthly_usage").where(wanted)))
-    documents = enhanced_deals.enhance(store.read("deals").where(wanted), usage)
+    documents = enhanced_deals.enhance(store.read("deals").where(wanted), store.read("monthly_usage").where(wanted))
     with store.transaction() as transaction:
         if contract_uuid is None:
             written = transaction.replace("enhanced_deals", documents)
@@ -84,13 +81,28 @@ def balanced_traffic_settlement(spark: SparkSession, data_dir: str, out_dir: str
     return balanced.balanced_settlement(store.read("deals"), balanced.home_reported_traffic(store.read("usage_lines")))
 
 
+def _billable_traffic(store: Store) -> DataFrame:
+    return billable.billable_traffic(*map(store.read, ("deals", "monthly_usage", "usage_lines", "file_registry")))
+
+
+def billable_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fix the traffic that each contract bills in both directions, and show what is left out as reported twice."""
+    return _billable_traffic(Store(spark, data_dir, out_dir))
+
+
+def settlement_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Itemise each contract's bills: tariffs after balancing, shortfalls, standard terms and amounts already paid."""
+    store = Store(spark, data_dir, out_dir)
+    return billable.settlement_items(store.read("deals"), _billable_traffic(store))
+
+
 def contract_settlement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tax_rate: float | None = None
 ) -> DataFrame:
     """Write each contract's final settlement in both directions: charges, shortfalls, tax, payments and balance.
 
-    ``tax_rate`` is a fraction such as 0.2. Without it, each contract's rate is read from its own reports.
+    ``tax_rate`` is a fraction such as 0.2. Without it, each bill takes the rate of the billing country.
     """
     store = Store(spark, data_dir, out_dir)
-    tables = (store.read(table) for table in ("deals", "monthly_usage", "usage_lines"))
-    return store.save("settlements", settlement.contract_settlement(*tables, tax_rate))
+    tables = {table: store.read(table) for table in settlement.INPUTS}
+    return store.save("settlements", settlement.contract_settlement(tables, tax_rate))

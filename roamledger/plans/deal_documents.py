@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.domain import STORAGE_SIDES
-from roamledger.operators import deal_book, deal_rules, volumes
+from roamledger.operators import deal_book, deal_rules, offers, volumes
 from roamledger.operators.deal_book import DEAL_COLUMNS, NETWORK_LISTS, TERMS, entry_count
 from roamledger.scaling import spread
-from roamledger.session import checkpointed
-from roamledger.sources.deal_json import well_formed, with_defaults, with_schema_errors, with_terms
+from roamledger.session import REPEATED_JSON_KEYS, checkpointed
+from roamledger.sources.deal_json import well_formed, with_schema_errors, with_terms
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import SCHEMAS
 
 
-def _documents(store: Store) -> DataFrame:
-    return spread(store.read("deal_documents"))
+def _documents(store: Store, distinct: bool = False) -> DataFrame:
+    """The submitted documents. A session that ``build_session`` did not make gets the one setting that they need."""
+    store.spark.conf.set(REPEATED_JSON_KEYS, "true")
+    documents = store.read("deal_documents")
+    return spread(documents.distinct() if distinct else documents)
 
 
 def _violations(store: Store, rules: deal_rules.Check, *columns: str) -> DataFrame:
@@ -90,6 +93,14 @@ def deal_amendment_impact(spark: SparkSession, data_dir: str, out_dir: str | Non
     return volumes.dropped_entries_in_use(store.read("deals"), amendments, store.read("monthly_usage"))
 
 
+def deal_offer_costing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_year: int = 2025
+) -> DataFrame:
+    """Price the traffic of ``base_year`` under every valid submitted version of a deal, beside the version before."""
+    store = Store(spark, data_dir, out_dir)
+    return offers.offer_costs(deal_book.validate(_documents(store)), store.read("usage_lines"), base_year)
+
+
 def deal_book_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert each contract's newest valid document into the deals table; return every contract after the merge."""
     store = Store(spark, data_dir, out_dir)
@@ -110,9 +121,8 @@ def deal_book_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def deal_storage_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the submitted deals from their sender's point of view to the neutral form, and write them whole."""
     store = Store(spark, data_dir, out_dir)
-    documents = spread(store.read("deal_documents").distinct())
     as_sent = (
-        with_defaults(with_terms(well_formed(documents)))
+        with_terms(well_formed(_documents(store, distinct=True)))
         .where("inbound IS NOT NULL OR outbound IS NOT NULL")
         .withColumn("sent_by_client", F.expr("lower(org_uuid) <=> lower(client_uuid)"))
         .select("document_id", "contract_uuid", "org_uuid", "received_at", "sent_by_client", *TERMS)

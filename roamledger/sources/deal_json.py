@@ -11,7 +11,7 @@ items, and an object those of its fields. To add a field or change a test, edit
 from dataclasses import replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.domain import SIDES
@@ -96,18 +96,11 @@ def _record_faults(record: Record, value: str, path: Path) -> str:
     return f"IF({tag.shape.test.replace(VALUE, raw_tag)}, {all_faults}, {faulty_tag})"
 
 
-def _parse_variant(documents: DataFrame, text: str) -> Column:
-    """The variant of the JSON that the SQL expression ``text`` gives; null if it cannot be parsed."""
-    # Of two equal keys in a JSON object the last one counts, as it does for from_json.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.try_parse_json(F.expr(text))
-
-
 def with_schema_errors(documents: DataFrame) -> DataFrame:
     """Add ``schema_errors``: each faulty ``field_path`` with its ``problem``, not_object, missing or bad_value."""
     # Spark stops reading after the first value. A seal behind the text shows that nothing else followed.
     seal = "xxhash64(deal_json)"
-    wrapped = _parse_variant(documents, f"'[' || deal_json || ',' || {seal} || ']'")
+    wrapped = F.expr(f"try_parse_json('[' || deal_json || ',' || {seal} || ']')")
     loose = F.expr(
         f"""IF(try_variant_get(wrapped, '$[1]', 'bigint') = {seal},
                try_variant_get(wrapped, '$[0]', '{ddl(DEAL, scalars_as="variant")}'), NULL)"""
@@ -123,12 +116,13 @@ def well_formed(documents: DataFrame) -> DataFrame:
     return with_schema_errors(documents).where("size(schema_errors) = 0").drop("schema_errors")
 
 
-def with_terms(documents: DataFrame) -> DataFrame:
-    """Add the deal's fields as typed columns. They can be trusted only for a document without schema errors."""
+def with_terms(documents: DataFrame, wanted: str = "true") -> DataFrame:
+    """Add the deal's fields as typed columns, null unless ``wanted``. Trust them only without schema errors."""
+    text = F.expr(f"IF({wanted}, deal_json, NULL)")
     schema = ddl(Record((*DEAL.fields, Field("unread", TEXT))))
     # from_json is fast, but gives up on some values that the model allows, such as 5.0 for a whole number.
-    quick = F.from_json("deal_json", schema, {"columnNameOfCorruptRecord": "unread"})
-    lenient = F.try_variant_get(_parse_variant(documents, "deal_json"), "$", schema)
+    quick = F.from_json(text, schema, {"columnNameOfCorruptRecord": "unread"})
+    lenient = F.try_variant_get(F.try_parse_json(text), "$", schema)
     typed = F.when(F.col("quick.unread").isNull(), F.col("quick")).otherwise(lenient)
     return evaluated_once(documents.withColumn("quick", quick), "deal", typed).selectExpr(
         *documents.columns,

@@ -7,6 +7,7 @@ from importlib.util import find_spec
 
 from roamledger.cli import jobs
 from tests.support.compare import sql_rows
+from tests.support.plain_billing import PlainBilling
 from tests.support.plain_deals import PlainDeals
 from tests.support.plain_reports import PlainReports
 
@@ -24,7 +25,7 @@ def _opened(versions: type, tables: str):
 def all_expected_rows(name: str, tables: str) -> Iterator[list[dict]]:
     if sql_of(name):
         yield sql_rows(tables, sql_of(name))
-    for versions in (PlainReports, PlainDeals):
+    for versions in (PlainReports, PlainDeals, PlainBilling):
         if hasattr(versions, name):
             yield list(getattr(_opened(versions, tables), name)())
 

@@ -109,3 +109,15 @@ def test_viewer_forms_are_written_whole(spark, tmp_path, out_dir):
     for_client = Store(spark, data_dir, out_dir).read("deals_by_viewer").where("viewer = 'client'")
     expected = make.deal(inbound=terms, direction="inbound", addendums=[addendum])
     assert_same_rows(for_client.drop("viewer", "viewer_uuid"), make.frame(spark, "deals", [expected]))
+
+
+def test_the_storage_form_fills_in_nothing(spark, tmp_path, out_dir):
+    sent = make.submitted_deal(inbound=make.side(tax=True, iot_rates=[make.tariff()]))
+    data_dir = make.write_tables(tmp_path / "data", deal_documents=[make.document(sent)])
+    deal_documents.deal_storage_form(spark, data_dir, out_dir)
+
+    (stored,) = rows_of(Store(spark, data_dir, out_dir).read("deals_in_storage_form"))
+    side = stored["partner_to_client"]
+    assert stored["inbound"] is None and side["tap_rate_tax"] is None
+    assert {name: value for name, value in side["iot_rates"][0].items() if value is not None} == make.tariff()
+    assert all(stored[name] == sent[name] for name in sent.keys() - {"inbound", "contract_period"})

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from roamledger import scaling
 from roamledger.cli import jobs
+from roamledger.models import segments
 from roamledger.operators import repeats
 from roamledger.operators.graphs import smallest_connected
 from roamledger.operators.medians import weighted_median
-from roamledger.operators.rating import rate_lines
+from roamledger.operators.rating import pricing_gaps, rate_lines, whole_rate_sheet
 from roamledger.plans import attainment, reports
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, final_plan, values
@@ -53,6 +54,35 @@ def test_rating_spreads_the_lines_of_one_huge_file_and_pair(spark, as_if_large):
     assert max(task[1] for task in per_task) < 30_000
 
 
+def rows_per_task(rows):
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_a_deal_of_many_networks_is_rated_by_groups_of_alike_codes_in_several_tasks(spark):
+    homes, visitors = ([f"{letter}{number:04d}" for number in range(400)] for letter in "HV")
+    parties = [{"serving_party": homes[part::20], "served_party": visitors[part::20]} for part in range(20)]
+    terms = make.side(iot_rates=[make.tariff("iot", **own) for own in parties])
+    deals = make.frame(spark, "deals", [make.deal(home_pmns=homes, visitor_pmns=visitors, inbound=terms)])
+
+    sizes = rows_per_task(whole_rate_sheet(deals))
+
+    assert sum(sizes) == 20 * 20 * 11 and len(sizes) > 3
+    calls = pricing_gaps(deals).where("service_type = 'voice_mo'")
+    assert set(values(calls, "covered_pairs", "pairs_without_tariff")) == {(160_000, 152_000)}
+
+
+def test_segments_are_fitted_and_assigned_in_several_tasks(spark, sample_tables):
+    mix = segments.service_mix(spark.read.parquet(f"{sample_tables}/usage_lines.parquet"), min_lines=20)
+    assert len(rows_per_task(segments.segment_pairs(mix, 4))) > 3
+
+
+def test_null_pointers_do_not_meet_in_one_task(spark, as_if_large, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(8_000).selectExpr("STRING(id) AS own", "IF(id = 0, '1', NULL) AS pointer")
+    joined = scaling.lookup_pointer(rows, rows.selectExpr("own AS pointer", "true AS found"), "pointer", "own")
+    assert max(rows_per_task(joined)) < 2_000 and values(joined.where("found"), "own") == ["0"]
+
+
 def test_packed_ids_lose_their_copies_and_nothing_else(spark):
     ids = [-(2**63), -65, -64, -1, *range(640), 2**63 - 1]
     rows = [(number, None if number % 3 else "third") for number in ids]

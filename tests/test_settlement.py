@@ -78,10 +78,10 @@ def test_a_bilateral_contract_is_settled_in_both_directions(spark, tmp_path):
     settled = attainment.contract_settlement(spark, data_dir)
 
     # Inbound, 50 of 200 minutes are offset and 150 go through the tiers; the commitments lack 50 and 30.
-    amounts = ("tariff_charge", "balanced_charge", "shortfall_charge", "tax_due", "already_paid", "balance")
+    amounts = ("tariff_charge", "shortfall_charge", "tax_due", "already_paid", "balance")
     assert values(settled, "direction", *amounts, "status") == [
-        ("inbound", 400.0, 25.0, 80.0, 101.0, 400.0, 206.0, "complete"),
-        ("outbound", 0.0, 25.0, 0.0, 0.0, 100.0, -75.0, "complete"),
+        ("inbound", 425.0, 80.0, 101.0, 400.0, 206.0, "complete"),
+        ("outbound", 25.0, 0.0, 0.0, 100.0, -75.0, "complete"),
     ]
 
 
@@ -89,7 +89,7 @@ def test_a_bilateral_contract_is_settled_in_both_directions(spark, tmp_path):
 def test_a_settlement_says_what_it_could_not_work_out(spark, tmp_path, tax_rate, taxed):
     plain = [make.tariff("iot")]
     sides = {
-        "odd unit": make.side(iot_rates=[*plain, make.tariff("iot", tiers=[make.tier(unit="Minutes")])]),
+        "odd unit": make.side(iot_rates=[*plain, make.tariff("odd", tiers=[make.tier(unit="Minutes")])]),
         "other currency": make.side(
             iot_rates=plain, tap_rates=[make.default_tariff("tap")], tap_rate_currency_code="USD"
         ),
@@ -101,32 +101,87 @@ def test_a_settlement_says_what_it_could_not_work_out(spark, tmp_path, tax_rate,
             *(make.deal(name, "2024-01-01", "2024-12-31", inbound=side) for name, side in sides.items()),
             make.deal("storage: form", partner_to_client=make.side(iot_rates=plain)),
         ],
-        monthly_usage=[make.monthly_row(contract_uuid=name, service_uuid="iot", tap_uuid="tap") for name in sides],
+        monthly_usage=[
+            *(make.monthly_row(hpmn=name, contract_uuid=name, service_uuid="iot", tap_uuid="tap") for name in sides),
+            make.monthly_row(contract_uuid="odd unit", service_uuid="odd"),
+        ],
         usage_lines=[make.line(volume_charged=7.0)],
     )
     settled = attainment.contract_settlement(spark, data_dir, tax_rate=tax_rate)
     assert values(settled, "contract_uuid", "balance", "status") == [
         ("odd unit", 10.0, "partly_priced"),
-        ("other currency", None, "paid_in_other_currency"),
+        ("other currency", None, "no_exchange_rate"),
         ("storage: form", 7.0, "complete"),
         ("taxed", *taxed),
     ]
 
 
-def test_settlements_cover_every_side_and_agree_with_the_tiered_charges(spark, sample_tables):
+def settle(spark, tmp_path, side, usage, **tables):
+    data_dir = make.write_tables(tmp_path / "data", deals=[make.deal(inbound=side)], monthly_usage=usage, **tables)
+    (settled,) = rows_of(attainment.contract_settlement(spark, data_dir))
+    return settled
+
+
+def test_traffic_on_standard_terms_stays_due_at_the_default_tariff(spark, tmp_path):
+    side = make.side(tap_rates=[make.default_tariff("tap", 2.0)] * 2)
+    settled = settle(spark, tmp_path, side, [make.monthly_row(volume=100.0, tap_uuid="tap")])
+    assert (settled["standard_charge"], settled["already_paid"], settled["balance"]) == (200, 200, 0)
+
+
+def test_a_repeated_uuid_is_billed_once(spark, tmp_path):
+    side = make.side(iot_rates=[make.tariff("iot")] * 2)
+    assert settle(spark, tmp_path, side, [make.monthly_row(volume=100.0, service_uuid="iot")])["balance"] == 100
+
+
+def test_traffic_that_two_files_report_is_billed_as_the_later_one_says(spark, tmp_path):
+    files = {"first": (90.0, "2025-06-01"), "second": (100.0, "2025-06-02")}
+    usage = [make.monthly_row(volume=volume, file_uuid=name, service_uuid="iot") for name, (volume, _) in files.items()]
+    registry = [{"file_uuid": name, "uploaded_at": make.at(day)} for name, (_, day) in files.items()]
+    side = make.side(iot_rates=[make.tariff("iot")])
+    assert settle(spark, tmp_path, side, usage, file_registry=registry)["balance"] == 100
+
+
+def test_a_balance_that_is_no_number_is_not_complete(spark, tmp_path):
+    usage = [make.monthly_row(volume=float("nan"), service_uuid="iot")]
+    assert settle(spark, tmp_path, make.side(iot_rates=[make.tariff("iot")]), usage)["status"] == "not_a_number"
+
+
+def test_tax_and_exchange_rates_are_the_corrected_ones_in_force_at_the_end(spark, tmp_path):
+    def rates(names, *rows):
+        dated = ((number, key, make.at(day), value) for number, (key, day, value) in enumerate(rows))
+        return [dict(zip(("rate_id", names[0], "valid_from", names[1]), row)) for row in dated]
+
+    entries = {"iot_rates": [make.tariff("iot")], "tap_rates": [make.default_tariff("tap", 1.0)]}
+    settled = settle(
+        spark,
+        tmp_path,
+        make.side(tax=True, tap_rate_tax=False, tap_rate_currency_code="USD", **entries),
+        [make.monthly_row(volume=100.0, service_uuid="iot", tap_uuid="tap")],
+        tax_rates=rates(
+            ("iso3", "tax_rate"),
+            *(("XVI", "2025-03-01", 0.5), ("XVI", "2025-03-01", 0.25), ("XVI", "2026-01-01", 0.3)),
+            *(("XVI", "2024-01-01", 0.1), ("XHO", "2025-04-01", 0.9)),
+        ),
+        exchange_rates=rates(
+            ("currency_code", "xdr_per_unit"),
+            *(("EUR", "2025-01-01", 1.0), ("USD", "2025-11-01", 0.5), ("USD", "2026-01-01", 9.0)),
+        ),
+    )
+    assert [settled[name] for name in ("tax_due", "already_paid", "balance", "status")] == [25, 50, 75, "complete"]
+
+
+def test_settlements_cover_every_side_and_add_up_its_items(spark, tables):
     settled = {
-        (row["contract_uuid"], row["direction"]): row
-        for row in rows_of(attainment.contract_settlement(spark, sample_tables))
+        (row["contract_uuid"], row["direction"]): row for row in rows_of(attainment.contract_settlement(spark, tables))
     }
     charges = defaultdict(float)
-    for tariff in expected_rows("tiered_charges", sample_tables):
-        charges[tariff["contract_uuid"]] += tariff["charge"] or 0
-
-    book = table_rows(sample_tables, "deals")
-    sides = ("inbound", "outbound", "client_to_partner", "partner_to_client")
-    assert len(settled) == sum(deal[side] is not None for deal in book for side in sides)
-    for deal in book:
-        if deal["inbound"] and all(entry["model_type"] == "structured" for entry in deal["inbound"]["iot_rates"]):
-            assert settled[deal["contract_uuid"], "inbound"]["tariff_charge"] == pytest.approx(
-                charges[deal["contract_uuid"]]
-            )
+    for item in expected_rows("settlement_items", tables):
+        charges[item["contract_uuid"], item["direction"], item["kind"]] += item["charge"] or 0
+
+    couples = (("inbound", "outbound"), ("client_to_partner", "partner_to_client"))
+    book = table_rows(tables, "deals")
+    sides = ([sum(deal[side] is not None for side in couple) for couple in couples] for deal in book)
+    assert len(settled) == sum(viewer or storage for viewer, storage in sides)
+    for (contract, direction, kind), charge in charges.items():
+        if kind in ("tariff", "shortfall"):
+            assert settled[contract, direction][f"{kind}_charge"] == pytest.approx(charge, nan_ok=True)
