@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roamledger.llm.tasks import SLICE_BYTES, parts_for, ship_code, text_bytes, whole_text
+from roamledger.llm.tasks import SLICE_BYTES, parts_for, text_bytes, whole_text
+from roamledger.session import ship_code
 
 _KEYS_PER_BUCKET = 2_000_000
 _GROUPS_PER_TASK = 4
@@ -43,7 +44,7 @@ class Blocks:
         size = text_bytes(docs)
         tasks = parts_for(docs, size, SLICE_BYTES * _GROUPS_PER_TASK)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(tasks * _GROUPS_PER_TASK))
-        return cls(docs.select("doc_id", whole_text()).withColumn("block", block).repartition(tasks, "block"), size, tasks)
+        return cls(docs.select("doc_id", whole_text(), block.alias("block")).repartition(tasks, "block"), size, tasks)
 
 
 @dataclass(frozen=True)

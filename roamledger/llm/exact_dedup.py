@@ -6,7 +6,6 @@ A text's recipe is the ordered list of these identifiers, so two texts are equal
 """
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,9 @@ _DIGEST_BYTES = 32
 
 def lower_ascii(text: Column) -> Column:
     """Lower A-Z and nothing else. Replacing works on bytes, where ``translate`` makes a string of every character."""
-    return reduce(lambda so_far, letter: F.replace(so_far, F.lit(letter), F.lit(letter.lower())), string.ascii_uppercase, text)
+    for letter in string.ascii_uppercase:
+        text = F.replace(text, F.lit(letter), F.lit(letter.lower()))
+    return text
 
 
 def chunked(docs: DataFrame, chunk_bytes: int = 1024) -> DataFrame:

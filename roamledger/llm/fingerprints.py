@@ -100,5 +100,6 @@ def imatch_fingerprints(
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     """The share of agreeing signatures, from 0 to 1, among the subsets in which either text has a term."""
-    agree = F.zip_with(F.split(fingerprint, "-"), F.split(other, "-"), lambda a, b: F.when((a != "") | (b != ""), a == b))
+    mine, theirs = F.split(fingerprint, "-"), F.split(other, "-")
+    agree = F.zip_with(mine, theirs, lambda one, another: F.when((one != "") | (another != ""), one == another))
     return F.size(F.filter(agree, lambda same: same)) / F.size(F.array_compact(agree))

@@ -177,7 +177,7 @@ class JaccardJoin:
         return members.unionByName(loners).drop("digest")
 
     def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, the smallest id reachable as ``component_id``, and ``component_size``."""
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``component_size``."""
         nodes = self._connected().select("digest", "component", "set_id", "copies")
         totals = nodes.groupBy("component").agg(
             F.min("set_id").alias("component_id"), F.sum("copies").alias("component_size")

@@ -143,9 +143,9 @@ def _examples(ordinary: list[str], per_family: int) -> list[tuple[str, int]]:
         before, after = (chance.choice(ordinary) if ordinary and chance.random() < 0.3 else "" for _ in range(2))
         return " ".join([before, *worn, after])
 
-    wordings = [LOOK_ALIKES, *map(templates, FAMILIES)]
-    examples = [(varied(text), label) for label, texts in enumerate(wordings) for text in islice(cycle(texts), per_family)]
-    examples += [(text, 0) for text in ordinary]
+    examples = [(text, 0) for text in ordinary]
+    for label, texts in enumerate([LOOK_ALIKES, *map(templates, FAMILIES)]):
+        examples += [(varied(text), label) for text in islice(cycle(texts), per_family)]
     chance.shuffle(examples)
     return examples
 

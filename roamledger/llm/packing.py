@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roamledger.llm.tasks import ship_code, slices, whole_text
+from roamledger.llm.tasks import slices, whole_text
 from roamledger.llm.tokenizing import TextEncoder
 from roamledger.llm.words import bounds_of
 from roamledger.scaling import broadcast_if_few
-from roamledger.session import materialized
+from roamledger.session import materialized, ship_code
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 _PLACEMENT_COLUMNS = "length long, first_rank long, first_bin long, bins long, per_bin long, first_offset long"

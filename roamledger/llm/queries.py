@@ -65,7 +65,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that a chain of links connects, where a link is 90 percent of three-word shingles in common."""
+    """Group the documents that chains of links connect; a link is 90 percent of three-word shingles in common."""
     return JaccardJoin(read_documents(spark, data_dir), n=3, threshold=0.9).components()
 
 

@@ -19,12 +19,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.llm.tasks import map_texts, ship_code, slices, whole_text
+from roamledger.llm.tasks import map_texts, slices, whole_text
 from roamledger.llm.words import AT_PUNCTUATION, split_words
+from roamledger.session import ship_code
+
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 # Secrets of a known form: the pattern, whose last group is the secret, and the least length of the secret.
 _FORMS = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 8),
+    "assign": (re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 8),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from roamledger.llm.tasks import map_texts, ship_code
+from roamledger.llm.tasks import map_texts
 from roamledger.llm.tokenizing import ID_LISTS, WordCache
 from roamledger.llm.words import as_bytes, cut_at
+from roamledger.session import ship_code
 
 # Models write the word mark as this character. Here it is a blank, which takes one byte.
 _MARK = "▁"
@@ -144,8 +145,10 @@ class PieceModel:
 
         return pa.array(map(spelling, range(len(self._reader))), pa.large_binary())
 
-    def _fallback(self, character: str) -> list[int]:
-        ids = self._reader.piece_to_id([f"<0x{byte:02X}>" for byte in character.encode()])
+    def _ids_of(self, piece: str) -> list[int]:
+        if piece in self._ids:
+            return [self._ids[piece]]
+        ids = self._reader.piece_to_id([f"<0x{byte:02X}>" for byte in piece.encode()])
         return ids if self._reader.is_byte(ids[0]) else [self._reader.unk_id()]
 
     def _encode_words(self, words: list[str]) -> pa.Array:
@@ -154,7 +157,7 @@ class PieceModel:
         for pieces in self._segmenter.segment(map(words.__getitem__, order)):
             ids = list(map(known.get, pieces))
             if None in ids:
-                ids = [each for piece in pieces for each in ([known[piece]] if piece in known else self._fallback(piece))]
+                ids = [each for piece in pieces for each in self._ids_of(piece)]
             encoded.append(ids)
         return pa.array(encoded, ID_LISTS).take(np.argsort(order))
 

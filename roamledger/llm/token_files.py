@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roamledger.llm.tasks import parts_for, ship_code, slices, text_bytes, whole_text
+from roamledger.llm.tasks import parts_for, slices, text_bytes, whole_text
 from roamledger.llm.tokenizing import TextEncoder
 from roamledger.scaling import broadcast_if_few
+from roamledger.session import ship_code
 
 _TOKEN_COLUMNS = "shard int, shard_start long, n_tokens long, ids array<int>"
 

@@ -146,9 +146,7 @@ def _train_dictionaries(counts: DataFrame, prior: float, folds: Sequence[int]) -
 
     Zstandard's own trainer picks what is frequent, which is the same in both classes.
     """
-    totals = counts.selectExpr(
-        "window", *(" + ".join(f"{label}[{fold}]" for fold in folds) + f" AS {label}" for label in ("toxic", "ordinary"))
-    )
+    totals = counts.withColumns({label: sum(F.col(label)[fold] for fold in folds) for label in ("toxic", "ordinary")})
     share = F.expr("try_divide(toxic, toxic + ordinary)")
     against = F.coalesce(F.col("ordinary") * F.log((1 - share) / (1 - prior)), F.lit(0.0))
     evidence = F.when(share >= (1 + prior) / 2, F.col("toxic") * F.log(share / prior) + against).otherwise(0.0)

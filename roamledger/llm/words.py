@@ -57,7 +57,7 @@ class Words(NamedTuple):
         return np.arange(len(self.codes)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
 
     def ngram_hashes(self, longest: int) -> list[np.ndarray]:
-        """For n from 1 to ``longest``, a 64-bit hash per word of the n words that end there, or as many as there are."""
+        """For n from 1 to ``longest``, per word a 64-bit hash of the n words that end there, or all there are."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         single = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
         firsts = self.bounds[:-1][np.diff(self.bounds) > 0]

@@ -25,7 +25,7 @@ def lexicon(spark):
 
 
 def test_fingerprints_are_equal_exactly_for_equal_terms_within_the_band(spark):
-    noisy = [" ".join([*reversed(text.upper().split()), f"typo{number}", WORDS[0]]) for number, text in enumerate(TEXTS[:20])]
+    noisy = [" ".join([*TEXTS[number].upper().split()[::-1], f"typo{number}", WORDS[0]]) for number in range(20)]
     rows = [*enumerate(TEXTS + noisy), *odd_rows()]
     frequencies = Counter(term for _, text in rows for term in terms(text))
     band = {term for term, count in frequencies.items() if 0.2 <= math.log(len(rows) / count, len(rows)) <= 0.8}
@@ -41,12 +41,13 @@ def test_fingerprints_are_equal_exactly_for_equal_terms_within_the_band(spark):
 
 def test_likeness_falls_as_edits_grow(spark, lexicon):
     chance = random.Random(1)
-    versions = [(number, edits, edited(chance, text, edits)) for number, text in enumerate(TEXTS[:40]) for edits in (0, 8, 150)]
+    versions = [(number, edits, edited(chance, TEXTS[number], edits)) for number in range(40) for edits in (0, 8, 150)]
     versions += [(number, 999, TEXTS[-1 - number]) for number in range(40)]
     docs = spark.createDataFrame(versions, "doc_id long, edits int, text string")
     signed = imatch_fingerprints(docs, lexicon, keys=["doc_id", "edits"])
     originals = signed.where("edits = 0").selectExpr("doc_id", "fingerprint AS original")
-    means = signed.join(originals, "doc_id").groupBy("edits").agg(F.avg(likeness("original", "fingerprint")).alias("mean"))
+    compared = signed.join(originals, "doc_id")
+    means = compared.groupBy("edits").agg(F.avg(likeness("original", "fingerprint")).alias("mean"))
     same, lightly, heavily, unrelated = (mean for _, mean in values(means, "edits", "mean"))
     assert same == 1 and 1 > lightly > 0.5 > heavily > 3 * unrelated
 

@@ -58,7 +58,8 @@ def test_documents_make_the_round_trip(spark):
 
 def test_nulls_and_control_ids_spell_nothing(spark):
     word = LIBRARY.encode("word")
-    lists = spark.createDataFrame([(1, None, "x"), (2, [1, None, *word, 2], "x")], "doc_id long, ids array<long>, text string")
+    rows = [(1, None, "x"), (2, [1, None, *word, 2], "x")]
+    lists = spark.createDataFrame(rows, "doc_id long, ids array<long>, text string")
     assert values(decode_pieces(lists, PATH), "doc_id", "text") == [(1, ""), (2, "word")]
 
 
