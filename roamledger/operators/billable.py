@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from roamledger.domain import LINE_PAIR, PAIR, VIEWER_SIDES
 from roamledger.functions import pricing
 from roamledger.functions.units import base_price, settled
+from roamledger.operators.deal_lookup import FILE_PAIR, file_pairs
 from roamledger.operators.entry_totals import amount_under, volume_under, with_totals
+from roamledger.operators.lines import HAS_PAIR, check_lines
 from roamledger.operators.monthly import ENTRY_IDS, by_month
-from roamledger.operators.rating import rate_totals, turned
+from roamledger.operators.rating import TRAFFIC_KIND, rate, turned
+from roamledger.operators.repeats import distinct_lines
 from roamledger.scaling import lookup
+from roamledger.session import checkpointed
 
 _TRAFFIC = ("usage_month", *PAIR, "service_type")
 _RATED_TRAFFIC = ("contract_uuid", *_TRAFFIC, *ENTRY_IDS)
@@ -33,10 +37,18 @@ def billed_from_stored_rows(monthly: DataFrame, registry: DataFrame) -> DataFram
     )
 
 
-def billed_from_lines(lines: DataFrame, deals: DataFrame) -> DataFrame:
-    """Rate the lines, and bill the home network's or, for traffic that it has not reported, the visited one's."""
+def reported_totals(lines: DataFrame) -> DataFrame:
+    """The distinct lines summed as far as rating allows, computed once. Quarantined ones have a ``reason``."""
+    group = (*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "file_type", "reason")
+    distinct = distinct_lines(check_lines(lines.where(HAS_PAIR)), *group, "volume_charged")
+    return checkpointed(distinct.groupBy(*group).agg(F.sum("volume_charged").alias("volume")))
+
+
+def billed_from_reports(reported: DataFrame, deals: DataFrame) -> DataFrame:
+    """Rate ``reported_totals``, and bill the home network's or, where it has reported nothing, the visited one's."""
     by_side = (
-        rate_totals(lines, deals, "true", "usage_month", "file_type", volume="volume_charged")
+        rate(reported.where("reason IS NULL"), file_pairs(reported), deals)
+        .where("contract_uuid IS NOT NULL")
         .withColumnsRenamed(dict(zip(LINE_PAIR, PAIR)))
         .fillna({"service_type": ""})
         .groupBy(*_RATED_TRAFFIC, "file_type")
@@ -73,7 +85,8 @@ def with_terms(deals: DataFrame, inbound: DataFrame, outbound: DataFrame) -> Dat
 
 def billable_traffic(deals: DataFrame, monthly: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
     """What each contract bills: inbound from the stored rows, and outbound, which is not stored, from the lines."""
-    return with_terms(deals, billed_from_stored_rows(monthly, registry), billed_from_lines(lines, turned(deals)))
+    outbound = billed_from_reports(reported_totals(lines), turned(deals))
+    return with_terms(deals, billed_from_stored_rows(monthly, registry), outbound)
 
 
 def _kind(direction: Column, name: str) -> Column:

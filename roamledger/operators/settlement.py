@@ -29,13 +29,13 @@ def _as_client_sees(deals: DataFrame) -> DataFrame:
 
 def _traffic(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``billable_traffic``, with the inbound traffic of deals in storage form, which loads cannot rate, from lines."""
-    book, lines = _as_client_sees(tables["deals"]), tables["usage_lines"]
+    book, reported = _as_client_sees(tables["deals"]), billable.reported_totals(tables["usage_lines"])
     unrated = tables["deals"].where(_IN_STORAGE_FORM).select("contract_uuid")
     stored = billable.billed_from_stored_rows(tables["monthly_usage"], tables["file_registry"])
     inbound = lookup(stored, unrated, ["contract_uuid"], "left_anti").union(
-        lookup(billable.billed_from_lines(lines, book), unrated, ["contract_uuid"], "left_semi")
+        lookup(billable.billed_from_reports(reported, book), unrated, ["contract_uuid"], "left_semi")
     )
-    return billable.with_terms(book, inbound, billable.billed_from_lines(lines, turned(book)))
+    return billable.with_terms(book, inbound, billable.billed_from_reports(reported, turned(book)))
 
 
 def _accounts(tables: Mapping[str, DataFrame]) -> DataFrame:

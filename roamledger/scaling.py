@@ -71,6 +71,16 @@ def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def hash_sample(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """The ``count`` rows with the least hash of ``columns``.
+
+    Rows that cannot be among them go first, since every task would otherwise send its own ``count`` rows to one.
+    """
+    share = min(1.0, (2 * count + 100) / max(rows.count(), 1))
+    drawn = F.xxhash64(*columns)
+    return rows.where(drawn <= int(share * 2**64) - 2**63 - 1).orderBy(drawn).limit(count)
+
+
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Spark would copy a plain one into every later filter and compute it again there."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

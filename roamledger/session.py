@@ -116,5 +116,5 @@ def materialized(rows: DataFrame) -> DataFrame:
     until multiplying it takes longer than the job.
     """
     folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
