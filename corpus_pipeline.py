@@ -15,7 +15,8 @@ from roamledger.llm.jaccard_join import JaccardJoin
 from roamledger.llm.packing import pack_pieces
 from roamledger.llm.secret_scan import SecretScanner, identifier_dictionary, redact_secrets
 from roamledger.llm.toxicity import toxicity_scores
-from roamledger.session import fresh_folder
+from roamledger.scaling import broadcast_if_few
+from roamledger.session import fresh_folder, materialized
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -31,11 +32,19 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(_identity().alias("doc_id"), "text")
 
 
-def _only(docs: DataFrame, staying: DataFrame) -> DataFrame:
-    """The rows of the documents that stay; of rows that repeat one, the least."""
+def _only(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
+    """The rows of the documents whose verdict meets ``stays``; of rows that repeat a document, the least.
+
+    Only the documents that go or are repeated are joined to the texts, which need no shuffle while those are few.
+    """
+    per_document = verdicts.groupBy("doc_id").agg(F.expr(f"bool_and({stays}) AS stays"), F.count("*").alias("rows"))
+    exceptions = materialized(per_document.where("NOT stays OR rows > 1"))
     rows = docs.select(_identity().alias("doc_id"), F.struct("*").alias("row"))
-    distinct = rows.groupBy("doc_id").agg(F.min("row").alias("row"))
-    return distinct.join(staying.select("doc_id").distinct(), "doc_id", "left_semi").select("row.*")
+    plain = rows.join(broadcast_if_few(exceptions), "doc_id", "left_anti")
+    if exceptions.where("stays").isEmpty():
+        return plain.select("row.*")
+    repeated = rows.join(broadcast_if_few(exceptions.where("stays")), "doc_id", "left_semi")
+    return plain.union(repeated.groupBy("doc_id").agg(F.min("row"))).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,13 +55,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of the texts that differ only in the case of A-Z, keep the one with the largest id."""
-    return _only(docs, exact_duplicates(_identified(docs)).where("kept"))
+    return _only(docs, exact_duplicates(_identified(docs)), "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group linked by 80 percent of their five-word shingles, keep the document with the smallest id."""
     groups = JaccardJoin(_identified(docs), n=5, threshold=0.8).components()
-    return _only(docs, groups.where("doc_id = component_id"))
+    return _only(docs, groups, "doc_id = component_id")
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

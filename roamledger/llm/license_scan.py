@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from roamledger.llm.license_templates import FAMILIES, LOOK_ALIKES, templates
 from roamledger.llm.tasks import map_texts, whole_text
 from roamledger.llm.words import AT_PUNCTUATION, as_bytes, bounds_of, cut_at, split_words
+from roamledger.scaling import hash_sample
 
 UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *FAMILIES)
@@ -129,7 +130,7 @@ def _corpus_paragraphs(docs: DataFrame, count: int) -> list[str]:
     """Up to ``count`` lines of ordinary length, chosen by hash, without those that hold a template."""
     lines = docs.select("doc_id", F.explode(F.split(whole_text(), "\n")).alias("line"))
     usual = lines.where(F.octet_length("line").between(1, 4_000))
-    sample = usual.orderBy(F.xxhash64("doc_id", "line")).limit(count).toArrow()["line"].to_pylist()
+    sample = hash_sample(usual, count, "doc_id", "line").toArrow()["line"].to_pylist()
     return [line for line in sample if all(template_share(line, family) <= 0.5 for family in FAMILIES)]
 
 

@@ -81,6 +81,7 @@ def write_token_files(
     tokens.write.options(**options).parquet(f"{folder}/tokens")
 
     sizes = spark.read.parquet(f"{folder}/tokens").groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
+    # This window sees one row per file.
     before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
     sizes.withColumn("first_token", before).write.parquet(f"{folder}/shards")
 

@@ -24,7 +24,7 @@ from roamledger.llm.exact_dedup import lower_ascii
 from roamledger.llm.tasks import map_texts, whole_text
 from roamledger.llm.tokenizing import WordCache
 from roamledger.llm.words import AT_PUNCTUATION, split_words
-from roamledger.scaling import broadcast_if_few
+from roamledger.scaling import broadcast_if_few, hash_sample
 from roamledger.session import materialized
 
 _GAIN_THRESHOLDS = (0.5, 0.65, 0.8, 1.0)
@@ -118,7 +118,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     Otherwise any word of a much-copied toxic text would look toxic, and copies in other folds would confirm it.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = hash_sample(known, max_examples, "doc_id")
     texts = docs.select("doc_id", whole_text()).join(broadcast_if_few(chosen, max_examples), "doc_id")
     family = "array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))"
     return materialized(
