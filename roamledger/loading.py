@@ -18,7 +18,7 @@ from roamledger.operators.lines import check_lines
 from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, Keep, by_month, collapse, rate_monthly
 from roamledger.operators.reshape import ID_LANES, LINE_VALUES, reports_to_lines, with_lasting_ids
 from roamledger.scaling import broadcast_if_few, lookup, spread
-from roamledger.session import checkpointed
+from roamledger.session import checkpointed, measured
 from roamledger.sources.csv_reports import IS_LARGE, share_out_large_reports
 from roamledger.sources.landing import FILE_IDENTITY, HASH, landed_reports, with_hash
 from roamledger.sources.store import Store, Transaction
@@ -31,6 +31,14 @@ _NEXT_LINE_ID = "next_line_id"
 _LEAST_LINE_ID = 2**48
 
 
+class Parsed(NamedTuple):
+    """The ``rows`` that ``reports_to_lines`` gives, the number of their files, and the line ids that these need."""
+
+    rows: DataFrame
+    file_count: int
+    id_count: int
+
+
 class Rated(NamedTuple):
     """The monthly ``rows`` of some files, with a null contract where no deal is in force, their lines and audit."""
 
@@ -96,7 +104,7 @@ class Loader:
         self.transaction.upsert("intake_log", changed, ["file_id"])
         return screened
 
-    def parse(self, chosen: DataFrame) -> DataFrame:
+    def parse(self, chosen: DataFrame) -> Parsed:
         """Parse the ``chosen`` screened files as ``reports_to_lines`` does; quarantine those that give no lines."""
         count, any_large = chosen.selectExpr("count(*)", f"bool_or({IS_LARGE})").first()
         names = broadcast_if_few(chosen.select(*FILE_IDENTITY, "file_uuid"), count)
@@ -105,24 +113,27 @@ class Loader:
         if any_large:
             reports = share_out_large_reports(reports)
         mappings, countries = self.store.read("service_mappings"), self.store.read("country_names")
-        parsed = checkpointed(reports_to_lines(reports, mappings, countries))
+        lines = reports_to_lines(reports, mappings, countries)
+        parsed, _, id_count = measured(lines, "sum(IF(file_row = 0, id_count, 0))")
 
         unusable = parsed.where("file_row = 0 AND obstacle IS NOT NULL").join(names, ["file_id", "file_uuid"])
         reasons = unusable.selectExpr(*FILE_IDENTITY, "obstacle AS reason")
         self._note("quarantined_files", chosen.select("file_id"), reasons)
-        return parsed
+        return Parsed(parsed, count, id_count or 0)
 
     def rate(self, chosen: DataFrame) -> Rated:
         """Store the lines of the ``chosen`` files, make their monthly rows, and account for all that gives none."""
         parsed, files = self.parse(chosen), chosen.select("file_uuid")
-        checked = check_lines(parsed.where("file_row > 0"))
+        checked = check_lines(parsed.rows.where("file_row > 0"))
         whole_line = ("file_id", "file_uuid", "file_row", "mapping_id", *LINE_VALUES, "reason")
         self._note("quarantined_report_lines", files, checked.where("reason IS NOT NULL").select(*whole_line))
         lines = self._store_lines(files, parsed)
 
-        rows = checkpointed(rate_monthly(checkpointed(collapse(checked, self.keep)), self.store.read("deals")))
+        collapsed, count = measured(collapse(checked, self.keep))
+        rows = checkpointed(rate_monthly(collapsed, self.store.read("deals"), count))
         self._note("pairs_without_deal", files, load_audit.pairs_without_deal(rows))
-        return Rated(rows, lines, self._note("load_audit", files, load_audit.audit_files(parsed, rows)))
+        audit = self._note("load_audit", files, load_audit.audit_files(parsed.rows, rows, parsed.file_count))
+        return Rated(rows, lines, audit)
 
     def insert(self, rows: DataFrame) -> Future[DataFrame]:
         """Store the rated rows that have a deal, for files without stored rows.
@@ -139,11 +150,10 @@ class Loader:
         highest = high.orderBy(F.desc("line_id")).first()
         return highest.line_id + 1 if highest else _LEAST_LINE_ID
 
-    def _store_lines(self, files: DataFrame, parsed: DataFrame) -> Future[DataFrame]:
-        count, ids = parsed.where("file_row = 0").selectExpr("count(*)", "coalesce(sum(id_count), 0)").first()
+    def _store_lines(self, files: DataFrame, parsed: Parsed) -> Future[DataFrame]:
         first_id = self._next_line_id()
-        self.transaction.marks[_NEXT_LINE_ID] = first_id + ID_LANES * ids
-        lines = with_lasting_ids(parsed, first_id, ids, count)
+        self.transaction.marks[_NEXT_LINE_ID] = first_id + ID_LANES * parsed.id_count
+        lines = with_lasting_ids(parsed.rows, first_id, parsed.id_count, parsed.file_count)
         if self.again:
             return self.transaction.overwrite("usage_lines", files, lines)
         return self.transaction.append("usage_lines", lines)

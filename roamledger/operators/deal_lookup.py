@@ -11,7 +11,7 @@ from roamledger.domain import LINE_PAIR, PAIR
 from roamledger.functions.months import utc_midnight
 from roamledger.operators.lines import HAS_PAIR, placed, with_month
 from roamledger.operators.repeats import count_packed, distinct_lines, pack_ids, unpack_ids
-from roamledger.scaling import lookup
+from roamledger.scaling import broadcast_within, lookup
 from roamledger.session import checkpointed
 
 FILE_PAIR = ("file_uuid", *LINE_PAIR)
@@ -29,14 +29,17 @@ def covered_pairs(deals: DataFrame, pair: tuple[str, str] = PAIR) -> DataFrame:
     )
 
 
-def deals_in_force(rows: DataFrame, deals: DataFrame, keys: tuple[str, str, str] = PAIR_MONTH) -> DataFrame:
+def deals_in_force(
+    rows: DataFrame, deals: DataFrame, keys: tuple[str, str, str] = PAIR_MONTH, most_rows: int | None = None
+) -> DataFrame:
     """The deal for each distinct home code, visitor code and month that ``keys`` name in ``rows``.
 
     A deal is a candidate if it covers the pair at the month's first instant. The one that started last
     wins, then the smallest uuid. Keys without a candidate give no row.
     """
     home, visitor, month = keys
-    candidates = lookup(covered_pairs(deals, (home, visitor)), rows.select(*keys).distinct(), [home, visitor], "inner")
+    asked = broadcast_within(rows.select(*keys).distinct(), most_rows)
+    candidates = lookup(covered_pairs(deals, (home, visitor)), asked, [home, visitor], "inner")
     return (
         candidates.where(utc_midnight(F.col(month)).between(F.col("start_period"), F.col("end_period")))
         .groupBy(*keys)

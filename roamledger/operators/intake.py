@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.ids import stable_uuid
-from roamledger.scaling import broadcast_if_few, broadcast_if_small, lookup
-from roamledger.session import checkpointed
+from roamledger.scaling import broadcast_if_few, broadcast_if_small, broadcast_within, lookup
+from roamledger.session import measured
 from roamledger.sources.landing import HASH
 
 _ABOUT_FILE = ("file_id", "org_name", "file_name", "landed_at", "file_size")
@@ -51,10 +51,10 @@ def with_rejection(files: DataFrame, sources: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(sources), "org_name", "left").selectExpr(*files.columns, rejection)
 
 
-def _contents(hashed: DataFrame, registry: DataFrame) -> DataFrame:
+def _contents(hashed: DataFrame, count: int, registry: DataFrame) -> DataFrame:
     """Per delivered content, its earliest acceptable file and the ``file_uuid`` of its earliest registration."""
     arrivals = hashed.where("rejection IS NULL").selectExpr(HASH, "struct(landed_at, file_id) AS arrival")
-    registered = lookup(registry, broadcast_if_few(hashed.select(HASH)), [HASH], "left_semi")
+    registered = lookup(registry, broadcast_if_few(hashed.select(HASH), count), [HASH], "left_semi")
     registrations = registered.selectExpr(HASH, "struct(uploaded_at, file_uuid) AS registration")
     return (
         arrivals.unionByName(registrations, allowMissingColumns=True)
@@ -70,7 +70,7 @@ def screen_files(files: DataFrame, registry: DataFrame) -> DataFrame:
     not, and ``first_copy``, which is true for the earliest of them. No content is shuffled.
     """
     rejection = f"coalesce(rejection, IF({HASH} IS NULL, 'empty', NULL)) AS rejection"
-    hashed = checkpointed(files.selectExpr(*_ABOUT_FILE, HASH, rejection))
+    hashed, count = measured(files.selectExpr(*_ABOUT_FILE, HASH, rejection))
     status = """CASE
         WHEN rejection IS NOT NULL THEN rejection
         WHEN file_uuid IS NOT NULL THEN 'known'
@@ -78,7 +78,7 @@ def screen_files(files: DataFrame, registry: DataFrame) -> DataFrame:
         ELSE 'new'
     END"""
     passed = F.col("rejection").isNull()
-    return lookup(hashed, _contents(hashed, registry), [HASH]).select(
+    return lookup(hashed, broadcast_within(_contents(hashed, count, registry), count), [HASH]).select(
         *_ABOUT_FILE,
         HASH,
         F.expr(status).alias("status"),

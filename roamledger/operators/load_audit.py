@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.domain import PAIR
+from roamledger.scaling import broadcast_within
 
 
 def pairs_without_deal(rated: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def pairs_without_deal(rated: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(parsed: DataFrame, rated: DataFrame) -> DataFrame:
+def audit_files(parsed: DataFrame, rated: DataFrame, file_count: int) -> DataFrame:
     """Each file's outcome, and its lines split into quarantined, without a deal, overwritten and stored.
 
     ``parsed`` comes from ``reports_to_lines`` and ``rated`` from ``rate_monthly``.
@@ -29,7 +30,7 @@ def audit_files(parsed: DataFrame, rated: DataFrame) -> DataFrame:
         F.count("contract_uuid").alias("stored_rows"),
     )
     return (
-        files.join(fates, "file_uuid", "left")
+        files.join(broadcast_within(fates, file_count), "file_uuid", "left")
         .fillna(0)
         .selectExpr(
             "file_id",

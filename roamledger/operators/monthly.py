@@ -66,10 +66,10 @@ def collapse(checked: DataFrame, keep: Keep = "last") -> DataFrame:
     )
 
 
-def rate_monthly(collapsed: DataFrame, deals: DataFrame) -> DataFrame:
-    """The monthly rows of ``collapse``, which is read several times. Pairs without a deal have a null contract."""
+def rate_monthly(collapsed: DataFrame, deals: DataFrame, count: int) -> DataFrame:
+    """Rate the ``count`` rows of ``collapse``, reading them several times. Without a deal, the contract is null."""
     return (
-        rate(collapsed.where("accepted_lines > 0"), file_pairs(collapsed), deals)
+        rate(collapsed.where("accepted_lines > 0"), file_pairs(collapsed), deals, count)
         .withColumnsRenamed(dict(zip(LINE_PAIR, PAIR)))
         .withColumn("monthly_uuid", stable_uuid("monthly", *MONTHLY_KEY))
         .withColumn("usage_month", utc_midnight(F.col("usage_month")))

@@ -13,13 +13,13 @@ from roamledger.operators.deal_book import inbound_entry_ids
 from roamledger.operators.deal_lookup import FILE_PAIR, PAIR_MONTH, deals_in_force, file_pairs
 from roamledger.operators.lines import HAS_PAIR, check_lines, with_month
 from roamledger.operators.repeats import distinct_lines, pack_ids, unpack_ids
-from roamledger.scaling import dealt_out, lookup
-from roamledger.session import checkpointed
+from roamledger.scaling import broadcast_within, dealt_out, lookup
+from roamledger.session import measured
 
 TRAFFIC_KIND = ("service_type", "destination_class")
 RATE_IDS = ("service_uuid", "commitment_uuid", "service_rate_uuid", "tap_uuid")
 
-_TRAFFIC_KINDS = ", ".join(
+_TRAFFIC_KINDS = tuple(
     f"named_struct('service_type', '{service}', 'destination_class', {destination})"
     for service in SERVICES
     for destination in ([f"'{name}'" for name in DESTINATION_CLASSES] if service in CLASSED_SERVICES else ["NULL"])
@@ -67,7 +67,7 @@ def rate_sheet(pairs_with_lists: DataFrame, *kept: str) -> DataFrame:
             f"{_offers('commitments', 'entry.service_rates')} AS commitment",
             f"{_offers('tap_rates', 'array(entry)')} AS tap",
         )
-        .selectExpr("*", f"inline(array({_TRAFFIC_KINDS}))")
+        .selectExpr("*", f"inline(array({', '.join(_TRAFFIC_KINDS)}))")
         .selectExpr(*key, *TRAFFIC_KIND, *(f"{_first_match(kind)} AS {kind}" for kind in ENTRY_LISTS))
         .selectExpr(
             *key,
@@ -81,17 +81,20 @@ def rate_sheet(pairs_with_lists: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def rate(traffic: DataFrame, pairs_of_files: DataFrame, deals: DataFrame) -> DataFrame:
+def rate(traffic: DataFrame, pairs_of_files: DataFrame, deals: DataFrame, most_pairs: int | None = None) -> DataFrame:
     """Add ``contract_uuid`` and the rate sheet's columns to traffic; all are null where nothing matches.
 
     ``traffic`` may be lines or any aggregate of them that keeps the file, pair, service and destination
-    class. ``pairs_of_files`` is ``file_pairs`` of all the lines, quarantined ones included.
+    class. ``pairs_of_files`` is ``file_pairs`` of all the lines, quarantined ones included. If their number is
+    known to be at most ``most_pairs``, and that is small, the traffic is not shuffled.
     """
-    in_force = deals_in_force(pairs_of_files, deals)
-    contracts = lookup(pairs_of_files, in_force, PAIR_MONTH).select(*FILE_PAIR, "contract_uuid")
+    in_force = deals_in_force(pairs_of_files, deals, most_rows=most_pairs)
+    contracts = lookup(pairs_of_files, broadcast_within(in_force, most_pairs), PAIR_MONTH)
+    contracted = lookup(traffic, broadcast_within(contracts.select(*FILE_PAIR, "contract_uuid"), most_pairs), FILE_PAIR)
     contract_pairs = in_force.select("contract_uuid", *LINE_PAIR).distinct()
     sheet = rate_sheet(contract_pairs.join(_entry_lists(deals), "contract_uuid"))
-    return lookup(lookup(traffic, contracts, FILE_PAIR), sheet, ["contract_uuid", *LINE_PAIR, *TRAFFIC_KIND])
+    most_kinds = None if most_pairs is None else most_pairs * len(_TRAFFIC_KINDS)
+    return lookup(contracted, broadcast_within(sheet, most_kinds), ["contract_uuid", *LINE_PAIR, *TRAFFIC_KIND])
 
 
 def turned(deals: DataFrame) -> DataFrame:
@@ -103,8 +106,8 @@ def turned(deals: DataFrame) -> DataFrame:
 def rate_lines(lines: DataFrame, deals: DataFrame) -> DataFrame:
     """The contract, destination class and rate ids of every distinct line that passes the checks and has a deal."""
     group = [*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "reason"]
-    packed = checkpointed(pack_ids(check_lines(lines.where(HAS_PAIR)), "line_id", group))
-    rated = rate(packed.where("reason IS NULL"), file_pairs(packed), deals).where("contract_uuid IS NOT NULL")
+    packed, count = measured(pack_ids(check_lines(lines.where(HAS_PAIR)), "line_id", group))
+    rated = rate(packed.where("reason IS NULL"), file_pairs(packed), deals, count).where("contract_uuid IS NOT NULL")
     return unpack_ids(rated, "line_id").select("line_id", "contract_uuid", "destination_class", *RATE_IDS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.text import count_or_zero, number_or_zero, service_of_call_type, sql_list
 from roamledger.operators.countries import with_country_code
-from roamledger.scaling import broadcast_if_few, broadcast_if_small, lookup
+from roamledger.scaling import broadcast_if_small, broadcast_within, lookup
 from roamledger.sources.csv_reports import numbered_records
 from roamledger.sources.tables import SCHEMAS
 
@@ -170,6 +170,6 @@ def with_lasting_ids(parsed: DataFrame, first_id: int, id_count: int, file_count
         .withColumn("lane", F.pmod("file_id", F.lit(ID_LANES)))
         .select("file_id", (first_id + F.col("lane") * id_count + in_lane).alias("first_id"))
     )
-    lines = lookup(parsed.where("file_row > 0"), broadcast_if_few(starts, file_count), ["file_id"], "inner")
+    lines = lookup(parsed.where("file_row > 0"), broadcast_within(starts, file_count), ["file_id"], "inner")
     stored = {"line_id": F.col("first_id") + F.col("line_id"), "received_at": F.col("landed_at")}
     return lines.withColumns(stored).select(*SCHEMAS["usage_lines"])

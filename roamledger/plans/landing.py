@@ -135,7 +135,7 @@ def landing_to_usage(
     store = Store(spark, data_dir, out_dir)
     with store.transaction() as transaction:
         loader = Loader(store, transaction, landed_files(store, landing_dir))
-        lines = loader.parse(loader.screen_and_log().where("status = 'new'")).where("file_row > 0")
+        lines = loader.parse(loader.screen_and_log().where("status = 'new'")).rows.where("file_row > 0")
         long_form = lines.drop("obstacle", "record_count", "id_count").withColumnRenamed("landed_at", "received_at")
         usage = transaction.replace("new_usage_lines", long_form)
     return usage.result().select("file_id", "file_row", "mapping_id", *LINE_VALUES)

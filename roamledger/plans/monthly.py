@@ -10,7 +10,7 @@ from roamledger.loading import TABLES_PER_FILE
 from roamledger.operators import integrity, monthly
 from roamledger.operators.lines import check_lines
 from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, MONTHLY_KEY, Keep
-from roamledger.session import checkpointed
+from roamledger.session import checkpointed, measured
 from roamledger.sources.store import Store, in_month_folders
 
 
@@ -32,13 +32,13 @@ def usage_to_monthly_merge(
     with store.transaction() as transaction:
         rejected = checked.where("reason IS NOT NULL").select(*usage.columns, "reason")
         transaction.replace("quarantined_lines", rejected.distinct())
-        collapsed = checkpointed(monthly.collapse(checked, keep))
-        rated = monthly.rate_monthly(collapsed, store.read("deals")).where("contract_uuid IS NOT NULL")
-        changes = checkpointed(monthly.match_stored(rated, monthly.rows_of_files(stored, collapsed)))
-        differing = changes.where("differs").select(*MONTHLY_COLUMNS)
-        if not differing.isEmpty():
+        collapsed, count = measured(monthly.collapse(checked, keep))
+        rated = monthly.rate_monthly(collapsed, store.read("deals"), count).where("contract_uuid IS NOT NULL")
+        matched = monthly.match_stored(rated, monthly.rows_of_files(stored, collapsed))
+        changes, _, differing = measured(matched, "count_if(differs)")
+        if differing:
             updated = changes.where("differs AND stored_uuid IS NOT NULL").select("monthly_uuid")
-            transaction.overwrite("monthly_usage", updated, differing)
+            transaction.overwrite("monthly_usage", updated, changes.where("differs").select(*MONTHLY_COLUMNS))
 
     values = ("volume", "contract_uuid", *ENTRY_IDS)
     kept = stored.join(changes.where("stored_uuid IS NOT NULL"), "monthly_uuid", "left_anti")

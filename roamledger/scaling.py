@@ -57,6 +57,11 @@ def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(keys) if count <= _BROADCAST_KEYS else keys.distinct()
 
 
+def broadcast_within(rows: DataFrame, most_rows: int | None) -> DataFrame:
+    """Broadcast narrow rows if their number is known to be at most ``most_rows``, and that is small."""
+    return F.broadcast(rows) if most_rows is not None and most_rows <= _BROADCAST_KEYS else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of few bytes out to more cores before costly parsing. A large one has splits enough."""
     size, cores = _planned_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

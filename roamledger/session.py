@@ -9,7 +9,8 @@ from pathlib import Path
 from threading import Lock
 
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -109,6 +110,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *aggregates: str) -> tuple:
+    """``checkpointed`` rows, their count and further SQL ``aggregates`` of them, all from one pass."""
+    observation = Observation()
+    metrics = (F.expr(aggregate).alias(f"_{place}") for place, aggregate in enumerate(("count(*)", *aggregates)))
+    return checkpointed(rows.observe(observation, *metrics)), *observation.get.values()
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """As ``checkpointed``, but as a Parquet table, which has a true size and can be read column by column.
 
