@@ -3,7 +3,7 @@
 Every stage takes ``(spark, docs, data_dir)``. All but the last return the columns that they were given. Texts
 stay as they are, null ones too, except where a secret is redacted. A document is a ``doc_id`` with its text:
 rows that repeat both are copies of which one stays, and rows that only share an id, or have none, are judged
-each by its own text.
+each by its own text. Null and empty texts are copies of each other. An empty table stays empty in every stage.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -60,8 +60,8 @@ def imatch_fingerprints(
     The fingerprint joins signatures with ``-``: that of the whole lexicon, then for each of the descending
     ``shares`` those of ``chains`` random subsets. A subset without terms of the document has an empty signature.
     A text without any lexicon term, a null or empty one too, is signed by all its terms. Rows that agree in their
-    keys and terms give one row. Terms are regrouped by the keys, which takes no shuffle if ``docs`` is
-    partitioned by one of them.
+    keys and terms give one row, other columns are ignored, and an empty table gives no rows. Terms are regrouped
+    by the keys, which takes no shuffle if ``docs`` is partitioned by one of them and the lexicon is broadcast.
     """
     key_names = [f"key_{place}" for place in range(len(keys))]
     texts = docs.select(

@@ -32,6 +32,7 @@ class JaccardJoin:
     Words are runs without ASCII white space, with A-Z lowered. A text of fewer words is one shingle. A null or
     wordless text has an empty set and is linked with nothing. Documents with equal sets, repeated rows among
     them, are joined as one *node*. ``doc_id`` may be of any ordered type; a null one is never the smallest.
+    A pair exactly at the threshold links. Other columns are ignored, and an empty table gives empty results.
     Prefix lists are compared in square tiles of about ``tile`` nodes a side, so a long list is shared out.
     """
 

@@ -181,7 +181,8 @@ def scan_licenses(
 
     A finding is a paragraph, from ``start`` to before ``end`` in code points, that is not unknown. It is
     ``confirmed`` if its ``template_share`` is ``least_share`` or more. ``families`` lists the confirmed ones in
-    order of name, or else just ``unknown``, as for a null or empty text.
+    order of name, or else just ``unknown``, as for a null or empty text. Families that tie leave a paragraph
+    unknown. Repeated rows each get their findings, and an empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> list:

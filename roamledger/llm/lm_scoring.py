@@ -88,7 +88,7 @@ def backoff_scores(docs: DataFrame, model: NgramCounts) -> DataFrame:
     context, times ``BACKOFF`` for every word of context given up. An unknown word backs off once more, to a
     count of one. Returns ``doc_id``, ``n_words``, the sum ``log10_score``, ``matches`` (how many words were
     scored by an n-gram of 0, 1, ... words) and ``perplexity``. A null or wordless text has the sum 0 and a null
-    perplexity.
+    perplexity. Repeated rows are each scored, other columns are ignored, and an empty table gives no rows.
     """
     blocks = Blocks.of(docs)
     cells = exploded_keys(blocks, model.space, partial(_counted_ngrams, order=model.order))

@@ -30,7 +30,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     """Tokenize each document, append ``end_id`` and cut it if it exceeds ``capacity``; only piece 0 can be shorter.
 
     Returns ``doc_id``, ``piece``, ``start`` in the document, ``length`` and the ``ids`` as little-endian 32-bit
-    integers. A null or empty text gives one piece that holds the end id.
+    integers. A null or empty text gives one piece that holds the end id. Repeated rows give their pieces again,
+    other columns are ignored, and an empty table gives no pieces.
     """
     ship_code(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))

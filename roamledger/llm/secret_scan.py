@@ -144,7 +144,10 @@ class SecretScanner:
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of each row and its ``secrets``, a list of ``Span``; empty for a null or empty text."""
+    """The ``keep`` columns of each row and its ``secrets``, a list of ``Span``; empty for a null or empty text.
+
+    Texts are scanned to their end. Repeated rows each get their list, and an empty table gives no rows.
+    """
     columns = "secrets array<struct<kind: string, start: long, end: long, novelty: double>>"
     return map_texts(docs, lambda texts: [scanner.scan(texts)], columns, keep)
 

@@ -57,8 +57,8 @@ def write_token_files(
     """Tokenize every document, append ``end_id`` and write the ids to ``folder``, which must hold none yet.
 
     A null or empty text is stored as the end id alone. Null ids come first, rows with one id are ordered by
-    their texts, and repeated rows are stored again. Texts are sorted before they are tokenized, so the ids go
-    straight to their files.
+    their texts, and repeated rows are stored again. Other columns are ignored, and an empty table gives files
+    without rows. Texts are sorted before they are tokenized, so the ids go straight to their files.
     """
     spark = docs.sparkSession
     ship_code(spark)

@@ -198,7 +198,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """The ``keep`` columns of each row, its ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
 
-    Only the text decides. A null or wordless text scores as one in which no window passes.
+    Only the text decides. A null or wordless text scores as one in which no window passes, and a long one is
+    judged by its densest passage as well as its whole. Repeated rows are each scored; an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -58,7 +58,7 @@ def test_assigned_secrets_are_listed_digested_and_found_novel(spark, large_sampl
         spans = [span for span in row["spans"].split(",") if span]
         known = ",".join(span for span in spans if not span.startswith("novel"))
         assert row["base_sha256"] == hashlib.sha256(known.encode()).hexdigest()
-        assert row["n_assign"] == len(re.findall(r"(?:password|token|secret|key) ?[:=]", texts[row["doc_id"]]))
+        assert row["n_assign"] == len(re.findall(r"(?i)(?:password|token|secret|key) ?[:=]", texts[row["doc_id"]]))
         assert row["n_assign"] + row["n_access"] + row["n_hex"] + row["n_novel"] == len(spans)
         assert known or not spans
     assert len(rows) == len(texts)
