@@ -65,8 +65,8 @@ def screen(store: Store, files: DataFrame, hash_all: bool = False) -> DataFrame:
 
     A file that its name rules out is left unopened, except with ``hash_all``.
     """
-    judged = intake.with_rejection(files, store.read("feed_sources"))
-    hashed = with_hash(judged, None if hash_all else F.isnull("rejection"), _intake_log(store))
+    named = intake.with_rejection(files, store.read("feed_sources"))
+    hashed = with_hash(named, None if hash_all else F.isnull("rejection"), _intake_log(store))
     return intake.screen_files(hashed, store.read("file_registry"))
 
 

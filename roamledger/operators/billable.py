@@ -37,22 +37,25 @@ def billed_from_stored_rows(monthly: DataFrame, registry: DataFrame) -> DataFram
     )
 
 
-def reported_totals(lines: DataFrame) -> DataFrame:
+def reported_totals(lines: DataFrame, *also_summed: str) -> DataFrame:
     """The distinct lines summed as far as rating allows, computed once. Quarantined ones have a ``reason``."""
-    group = (*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "file_type", "reason")
-    distinct = distinct_lines(check_lines(lines.where(HAS_PAIR)), *group, "volume_charged")
-    return checkpointed(distinct.groupBy(*group).agg(F.sum("volume_charged").alias("volume")))
+    group, summed = (*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "file_type", "reason"), ("volume_charged", *also_summed)
+    distinct = distinct_lines(check_lines(lines.where(HAS_PAIR)), *group, *summed)
+    return checkpointed(distinct.groupBy(*group).agg(*(F.sum(name).alias(name) for name in summed)))
 
 
-def billed_from_reports(reported: DataFrame, deals: DataFrame) -> DataFrame:
-    """Rate ``reported_totals``, and bill the home network's or, where it has reported nothing, the visited one's."""
+def rated_reports(reported: DataFrame, deals: DataFrame) -> DataFrame:
+    """The accepted ``reported_totals`` that fall under the inbound side of a deal, with its ids."""
+    return rate(reported.where("reason IS NULL"), file_pairs(reported), deals).where("contract_uuid IS NOT NULL")
+
+
+def billed_from_reports(rated: DataFrame) -> DataFrame:
+    """Of ``rated_reports``, bill the home network's or, for traffic that it has not reported, the visited one's."""
     by_side = (
-        rate(reported.where("reason IS NULL"), file_pairs(reported), deals)
-        .where("contract_uuid IS NOT NULL")
-        .withColumnsRenamed(dict(zip(LINE_PAIR, PAIR)))
+        rated.withColumnsRenamed(dict(zip(LINE_PAIR, PAIR)))
         .fillna({"service_type": ""})
         .groupBy(*_RATED_TRAFFIC, "file_type")
-        .agg(F.sum("volume").alias("volume"))
+        .agg(F.sum("volume_charged").alias("volume"))
     )
     # A partition of this window has a few rows per deal of the pair, however many files report it.
     home_reported = F.bool_or(F.col("file_type") == "home").over(Window.partitionBy(*_TRAFFIC))
@@ -85,7 +88,7 @@ def with_terms(deals: DataFrame, inbound: DataFrame, outbound: DataFrame) -> Dat
 
 def billable_traffic(deals: DataFrame, monthly: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
     """What each contract bills: inbound from the stored rows, and outbound, which is not stored, from the lines."""
-    outbound = billed_from_reports(reported_totals(lines), turned(deals))
+    outbound = billed_from_reports(rated_reports(reported_totals(lines), turned(deals)))
     return with_terms(deals, billed_from_stored_rows(monthly, registry), outbound)
 
 

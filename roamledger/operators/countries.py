@@ -74,6 +74,8 @@ _RULES = (
 _RULES_AFTER_REPAIR = (("repaired", "words", "words"), ("repaired", "core_words", "core_words"))
 _RULE_NAMES = (*(rule[0] for rule in _RULES), *["typo"] * MAX_EDITS, *(rule[0] for rule in _RULES_AFTER_REPAIR))
 
+_ABOUT_KNOWN = ("iso3", "former", "accents")
+
 # Accented Latin letters and their plain forms.
 _PLAIN_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -161,6 +163,11 @@ def _with_name_forms(names: DataFrame) -> DataFrame:
     )
 
 
+def _accents(name: str) -> Column:
+    """The accented letters of a name, which alone tell some countries apart."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}&&[^a-z]]"), 0)))
+
+
 def _believable_typos(texts: DataFrame, known: DataFrame) -> DataFrame:
     compass_words = f"array({sql_list(COMPASS_WORDS)})"
     return (
@@ -201,7 +208,7 @@ def _same_form(wanted: DataFrame, known: DataFrame, rules: tuple[tuple[str, str,
         numbered = ", ".join(f"{rule_no}, {rule[which]}" for rule_no, rule in enumerate(rules, first))
         return rows.selectExpr(*kept, f"stack({len(rules)}, {numbered}) AS (rule_no, form)").where("form != ''")
 
-    pairs = forms(wanted, 1, "country").join(broadcast_if_small(forms(known, 2, "iso3", "former")), ["rule_no", "form"])
+    pairs = forms(wanted, 1, "country").join(broadcast_if_small(forms(known, 2, *_ABOUT_KNOWN)), ["rule_no", "form"])
     return pairs.drop("form")
 
 
@@ -210,22 +217,25 @@ def match_country_names(names: DataFrame, countries: DataFrame, former_names: Da
 
     The rules are tried from strict to loose: ``exact``; ``words`` (any order, accents, punctuation and
     abbreviations); ``core`` (any form of government); ``initials``; ``typo`` (the nearest core); ``repaired``
-    (word by word, without added words). The first that finds anything decides, and a present name beats one of
-    the ``former_names``. If that leaves several countries, as after a split, the name is ``ambiguous``.
+    (word by word, without added words). The first that finds anything decides. A present name beats one of the
+    ``former_names``, and then one with the same accents beats the rest. If that leaves several countries, as after
+    a split, the name is ``ambiguous``.
     """
     spellings = countries.selectExpr("spelling", "iso3", "false AS former")
     if former_names is not None:
         spellings = spellings.union(former_names.selectExpr("lower(trim(former_name))", "iso3", "true"))
-    known = materialized(_with_name_forms(spellings))
+    known = materialized(_with_name_forms(spellings.withColumn("accents", _accents("spelling"))))
     wanted = checkpointed(_with_name_forms(names.withColumn("spelling", _spelling())))
-    cores = known.selectExpr("core AS spelling", "iso3", "former")
+    cores = known.selectExpr("core AS spelling", *_ABOUT_KNOWN)
     typos = _believable_typos(wanted.selectExpr("country", "core AS text"), cores)
     candidates = (
-        typos.selectExpr("country", f"{len(_RULES) - 1} + distance AS rule_no", "iso3", "former")
+        typos.selectExpr("country", f"{len(_RULES) - 1} + distance AS rule_no", *_ABOUT_KNOWN)
         .unionByName(_same_form(wanted, known, _RULES))
         .unionByName(_same_form(_repaired(wanted, known), known, _RULES_AFTER_REPAIR))
+        .withColumn("unconfirmed", (F.size("accents") == 0) | (F.col("accents") != _accents("country")))
     )
-    return wanted.join(_best(candidates, "country", "iso3", "rule_no", "former"), "country", "left").selectExpr(
+    best = _best(candidates, "country", "iso3", "rule_no", "former", "unconfirmed")
+    return wanted.join(best, "country", "left").selectExpr(
         *names.columns,
         f"IF(best.unique, best.iso3, '{NOT_FOUND}') AS iso3",
         f"""CASE

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roamledger.operators import billable
 from roamledger.operators.rating import turned
-from roamledger.operators.repeats import distinct_lines
 from roamledger.scaling import lookup
 from roamledger.session import materialized
 
@@ -27,18 +26,31 @@ def _as_client_sees(deals: DataFrame) -> DataFrame:
     )
 
 
-def _traffic(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _reports(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``rated_reports`` by ``direction``, with the ``net`` and ``gross`` charges of lines whose tax is believable."""
+    believable = "try_divide(charge_including_tax, charge_excluding_tax) BETWEEN 1 AND 2"
+    lines = tables["usage_lines"].selectExpr(
+        "*",
+        f"IF({believable}, abs(charge_excluding_tax), 0) AS net",
+        f"IF({believable}, abs(charge_including_tax), 0) AS gross",
+    )
+    book, reported = _as_client_sees(tables["deals"]), billable.reported_totals(lines, "net", "gross")
+    inbound = billable.rated_reports(reported, book).selectExpr("*", "'inbound' AS direction")
+    return materialized(inbound.union(billable.rated_reports(reported, turned(book)).selectExpr("*", "'outbound'")))
+
+
+def _traffic(tables: Mapping[str, DataFrame], reports: DataFrame) -> DataFrame:
     """``billable_traffic``, with the inbound traffic of deals in storage form, which loads cannot rate, from lines."""
-    book, reported = _as_client_sees(tables["deals"]), billable.reported_totals(tables["usage_lines"])
     unrated = tables["deals"].where(_IN_STORAGE_FORM).select("contract_uuid")
     stored = billable.billed_from_stored_rows(tables["monthly_usage"], tables["file_registry"])
-    inbound = lookup(stored, unrated, ["contract_uuid"], "left_anti").union(
-        lookup(billable.billed_from_reports(reported, book), unrated, ["contract_uuid"], "left_semi")
-    )
-    return billable.with_terms(book, inbound, billable.billed_from_reports(reported, turned(book)))
+    reported = billable.billed_from_reports(reports.where("direction = 'inbound'"))
+    inbound = lookup(stored, unrated, ["contract_uuid"], "left_anti")
+    inbound = inbound.union(lookup(reported, unrated, ["contract_uuid"], "left_semi"))
+    outbound = billable.billed_from_reports(reports.where("direction = 'outbound'"))
+    return billable.with_terms(_as_client_sees(tables["deals"]), inbound, outbound)
 
 
-def _accounts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _accounts(deals: DataFrame, traffic: DataFrame) -> DataFrame:
     """Each side's terms, the ``countries`` of the networks that bill it, and its charges by kind."""
 
     def charges(kind: str) -> str:
@@ -46,7 +58,7 @@ def _accounts(tables: Mapping[str, DataFrame]) -> DataFrame:
         return f"aggregate(items, 0D, (total, item) -> total + {charge})"
 
     billing_networks = "IF(direction = 'inbound', visitor_pmns, home_pmns)"
-    return billable.itemised_sides(_as_client_sees(tables["deals"]), _traffic(tables)).selectExpr(
+    return billable.itemised_sides(_as_client_sees(deals), traffic).selectExpr(
         *(*_ACCOUNT, "end_period", "side.currency_code", "side.tax"),
         "side.tap_rate_currency_code AS paid_currency_code",
         "coalesce(side.tap_rate_tax, side.tax) AS paid_with_tax",
@@ -61,23 +73,18 @@ def _latest(value: str) -> Column:
     return F.expr(f"max(IF(valid_from <= end_period, struct(valid_from, rate_id, {value}), NULL)).{value}")
 
 
-def _reported_tax_rates(lines: DataFrame) -> DataFrame:
-    """The rate that the taxed charges of each country's networks show."""
-    net, gross = "charge_excluding_tax", "charge_including_tax"
-    taxed = lines.where(f"{net} > 0 AND {gross} > {net} AND {gross} <= 2 * {net} AND {gross} < DOUBLE('inf')")
-    by_country = distinct_lines(taxed, F.expr("left(visitor_pmn_code, 3) AS iso3"), net, gross).groupBy("iso3")
-    return by_country.agg(F.expr(f"round(sum({gross}) / sum({net}) - 1, 4) AS reported_rate"))
-
-
-def _tax_rates(accounts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each account's ``tax_rate``; null unless all its countries have one, and the same."""
-    countries = accounts.select(*_ACCOUNT, "end_period", F.explode("countries").alias("iso3"))
-    listed = lookup(countries, tables["tax_rates"], ["iso3"]).groupBy(*_ACCOUNT, "iso3")
+def _tax_rates(accounts: DataFrame, rates: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each account's ``tax_rate``: the one that is listed for all its countries, or else the one its reports show."""
+    countries = accounts.select(*_ACCOUNT, "end_period", F.explode_outer("countries").alias("iso3"))
+    reported = reports.groupBy(*_ACCOUNT).agg(F.expr("round(try_divide(sum(gross), sum(net)) - 1, 4) AS reported"))
     return (
-        lookup(listed.agg(_latest("tax_rate").alias("rate")), _reported_tax_rates(tables["usage_lines"]), ["iso3"])
-        .withColumn("rate", F.coalesce("rate", "reported_rate"))
+        lookup(countries, rates, ["iso3"])
+        .groupBy(*_ACCOUNT, "iso3")
+        .agg(_latest("tax_rate").alias("rate"))
         .groupBy(*_ACCOUNT)
-        .agg(F.expr("IF(count(rate) = count(*) AND min(rate) = max(rate), min(rate), NULL) AS tax_rate"))
+        .agg(F.expr("IF(count(rate) = count(*) AND min(rate) = max(rate), min(rate), NULL) AS listed"))
+        .join(reported, list(_ACCOUNT), "left")
+        .select(*_ACCOUNT, F.coalesce("listed", "reported").alias("tax_rate"))
     )
 
 
@@ -135,7 +142,7 @@ def contract_settlement(tables: Mapping[str, DataFrame], tax_rate: float | None
     * ``tariff_charge``, ``shortfall_charge`` and ``standard_charge``, for traffic that no negotiated tariff
       covers, make ``net_due``. Traffic counts once; ``billable_traffic`` shows what is left out.
     * ``tax_due``: on the amounts that the side flags. The rate is ``tax_rate`` or, without one, that of the billing
-      networks' country at the deal's end; for a country that ``tax_rates`` lacks, the one that its reports show.
+      networks' country at the deal's end; failing one such rate, the one that the contract's reports show.
     * ``already_paid``: the default tariffs, paid month by month, at the exchange rate of the deal's end.
     * ``balance``: still to pay by the home networks, or to be refunded if negative.
 
@@ -143,8 +150,9 @@ def contract_settlement(tables: Mapping[str, DataFrame], tax_rate: float | None
     an entry with an unusable unit adds nothing and is counted in ``unpriced_entries``, and without a rate that it
     needs the balance is null. ``status`` says which, and is ``complete`` only for a finite balance.
     """
-    accounts = materialized(_accounts(tables))
+    reports = _reports(tables)
+    accounts = materialized(_accounts(tables["deals"], _traffic(tables, reports)))
     with_rates = accounts.join(_exchange_rates(accounts, tables["exchange_rates"]), list(_ACCOUNT), "left")
     if tax_rate is None:
-        return _balances(with_rates.join(_tax_rates(accounts, tables), list(_ACCOUNT), "left"))
+        return _balances(with_rates.join(_tax_rates(accounts, tables["tax_rates"], reports), list(_ACCOUNT), "left"))
     return _balances(with_rates.withColumn("tax_rate", F.lit(float(tax_rate))))
