@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, data_dir)``. All but the last return the columns that they were given. Texts
 stay as they are, null ones too, except where a secret is redacted. A document is a ``doc_id`` with its text:
-rows that repeat both are copies of which one stays, and rows that only share an id, or have none, are judged
+rows that repeat both are copies of which one stays, and rows that only share an id, or have none, are treated
 each by its own text. Null and empty texts are copies of each other. An empty table stays empty in every stage.
 """
 
@@ -32,12 +32,12 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(_identity().alias("doc_id"), "text")
 
 
-def _only(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
-    """The rows of the documents whose verdict meets ``stays``; of rows that repeat a document, the least.
+def _only(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
+    """The rows of the documents whose decision meets ``stays``; of rows that repeat a document, the least.
 
     Only the documents that go or are repeated are joined to the texts, which need no shuffle while those are few.
     """
-    per_document = verdicts.groupBy("doc_id").agg(F.expr(f"bool_and({stays}) AS stays"), F.count("*").alias("rows"))
+    per_document = decisions.groupBy("doc_id").agg(F.expr(f"bool_and({stays}) AS stays"), F.count("*").alias("rows"))
     exceptions = materialized(per_document.where("NOT stays OR rows > 1"))
     rows = docs.select(_identity().alias("doc_id"), F.struct("*").alias("row"))
     plain = rows.join(broadcast_if_few(exceptions), "doc_id", "left_anti")

@@ -199,12 +199,12 @@ def toxicity_scores(
     """The ``keep`` columns of each row, its ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
 
     Only the text decides. A null or wordless text scores as one in which no window passes, and a long one is
-    judged by its densest passage as well as its whole. Repeated rows are each scored; an empty table gives none.
+    scored by its densest passage as well as its whole. Repeated rows are each scored; an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: pa.Array) -> list[np.ndarray]:
+    def predict(texts: pa.Array) -> list[np.ndarray]:
         scores = shared.value.scores(texts)
         return [scores, (scores >= threshold).astype(np.int32)]
 
-    return map_texts(docs, judge, "score double, predicted int", keep)
+    return map_texts(docs, predict, "score double, predicted int", keep)
