@@ -5,8 +5,6 @@ is the only time that text is shuffled, and that proves how many bytes of a dige
 A text's recipe is the ordered list of these identifiers, so two texts are equal exactly when their recipes are.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +17,9 @@ _DIGEST_BYTES = 32
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower A-Z and nothing else. Replacing works on bytes, where ``translate`` makes a string of every character."""
-    for letter in string.ascii_uppercase:
-        text = F.replace(text, F.lit(letter), F.lit(letter.lower()))
-    return text
+    """Lower A-Z and nothing else. Lowering the runs of ASCII is several times faster than ``translate``."""
+    runs = F.regexp_extract_all(text, F.lit(r"[\x00-\x7F]++|[^A-Z]++"), 0)
+    return F.array_join(F.transform(runs, lambda run: F.when(run < "\x80", F.lower(run)).otherwise(run)), "")
 
 
 def chunked(docs: DataFrame, chunk_bytes: int = 1024) -> DataFrame:

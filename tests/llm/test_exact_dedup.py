@@ -48,7 +48,7 @@ def test_no_python_runs_on_the_executors(spark, sample_tables):
     for step in (exact_dedup.chunk_catalog(exact_dedup.chunked(docs)), exact_dedup.chunk_recipes(docs)):
         plan = final_plan(step)
         assert "Python" not in plan and "Arrow" not in plan
-        assert plan.count("regexp_extract_all") == 1
+        assert plan.count("{0,1023}") == plan.count("lower(") == 1
 
 
 def test_an_empty_table(spark):
