@@ -17,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # With this, the last of two equal keys in a JSON object counts for a variant, as it does for from_json.
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# With Spark's own 64 MB, the buffers between a task and its Python worker take some 200 MB outside the heap.
+SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 _EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +31,7 @@ _EVERYWHERE = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     REPEATED_JSON_KEYS: "true",
+    SMALL_ARROW_BATCHES[0]: SMALL_ARROW_BATCHES[1],
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
