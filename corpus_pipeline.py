@@ -16,7 +16,7 @@ from roamledger.llm.packing import pack_pieces
 from roamledger.llm.secret_scan import SecretScanner, identifier_dictionary, redact_secrets
 from roamledger.llm.toxicity import toxicity_scores
 from roamledger.scaling import broadcast_if_few
-from roamledger.session import fresh_folder, materialized
+from roamledger.session import SMALL_ARROW_BATCHES, fresh_folder, materialized
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ def _only(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the model trained on the folder's labels rejects."""
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     scored = toxicity_scores(_wrapped(docs), queries.toxicity_model(spark, data_dir), queries.TOXIC_FROM, ["row"])
     return scored.where("predicted = 0").select("row.*")
 
@@ -66,6 +67,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mark, and bring ``n_chars`` of the changed texts up to date."""
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     cleaned = redact_secrets(_wrapped(docs), SecretScanner(identifier_dictionary(docs)), ["row"])
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -75,6 +77,7 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece with its ids and its place in a training sequence."""
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 

@@ -21,14 +21,18 @@ from roamledger.llm.token_files import read_token_files, write_token_files
 from roamledger.llm.tokenizing import vocabulary_file
 from roamledger.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
 from roamledger.scaling import spread
-from roamledger.session import fresh_folder
+from roamledger.session import SMALL_ARROW_BATCHES, fresh_folder
 
 SEQUENCE_TOKENS = 1024
 TOXIC_FROM = 0.3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table, on several cores even if it is one small file."""
+    """The ``documents`` table, on several cores even if it is one small file.
+
+    Every query starts here, so a session that ``build_session`` did not make gets its small Arrow batches here too.
+    """
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return spread(docs) if len(docs.inputFiles()) == 1 else docs
 
