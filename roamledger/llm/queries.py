@@ -15,8 +15,7 @@ from roamledger.llm.license_scan import fit_license_model, scan_licenses
 from roamledger.llm.lm_scoring import leave_one_out_scores
 from roamledger.llm.packing import cut_pieces, pack_pieces
 from roamledger.llm.secret_scan import SecretScanner, find_secrets, identifier_dictionary
-from roamledger.llm.sentence_pieces import decode_pieces, encode_pieces
-from roamledger.llm.tasks import whole_text
+from roamledger.llm.sentence_pieces import encode_pieces
 from roamledger.llm.token_files import read_token_files, write_token_files
 from roamledger.llm.tokenizing import vocabulary_file
 from roamledger.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
@@ -123,9 +122,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode its ids, and say whether that gives the text back."""
-    model_path = vocabulary_file("piece_bpe_32k.model")
-    docs = read_documents(spark, data_dir).select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
-    encoded = encode_pieces(docs, model_path, keep=("doc_id", "text_hash"))
-    return decode_pieces(encoded, model_path, keep=encoded.columns).selectExpr(
-        "doc_id", "CAST(size(ids) AS long) AS n_pieces", "xxhash64(text) = text_hash AS round_trip", "ids"
-    )
+    encoded = encode_pieces(read_documents(spark, data_dir), vocabulary_file("piece_bpe_32k.model"), verify=True)
+    return encoded.selectExpr("doc_id", "BIGINT(size(ids)) AS n_pieces", "round_trip", "ids")

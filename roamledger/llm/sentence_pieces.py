@@ -181,10 +181,20 @@ class PieceModel:
         return [data[start:end].removeprefix(added).decode(errors="replace") for start, end in spans]
 
 
-def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of each row and the ``ids`` of its text; none for a null or empty one."""
+def encode_pieces(
+    docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
+    """The ``keep`` columns of each row and the ``ids`` of its text; none for a null or empty one.
+
+    With ``verify``, the same task decodes the ids again, and ``round_trip`` says whether that gives the text.
+    """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
-    return map_texts(docs, lambda texts: [model.value.encode(texts)], "ids array<int>", keep)
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = model.value.encode(texts)
+        return [ids, pc.equal(pa.array(model.value.decode(ids), texts.type), texts)] if verify else [ids]
+
+    return map_texts(docs, encode, "ids array<int>, round_trip boolean" if verify else "ids array<int>", keep)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -56,6 +56,11 @@ def test_documents_make_the_round_trip(spark):
     assert_same_rows(decode_pieces(encoded, PATH, keep=["doc_id", "ids"]), expected)
 
 
+def test_verifying_finds_a_text_that_does_not_come_back(spark):
+    encoded = encode_pieces(frame(spark, [(1, " two  blanks"), (2, None), (3, "a▁mark")]), PATH, verify=True)
+    assert values(encoded, "doc_id", "round_trip") == [(1, True), (2, True), (3, False)]
+
+
 def test_nulls_and_control_ids_spell_nothing(spark):
     word = LIBRARY.encode("word")
     rows = [(1, None, "x"), (2, [1, None, *word, 2], "x")]
