@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` vocabulary file, with each distinct word encoded only once per worker."""
 
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -10,17 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from roamledger.llm.words import as_bytes, bounds_of, cut_at
+from roamledger.llm.words import as_bytes, cut_at
 
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 48 * 1024**2
-_WORDS_PER_CALL = 256
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _IS_BREAK = bytes(byte in b" \n.,;:!?" for byte in range(256))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Has every kind of cut that ``cut_words`` makes, and places where it must make none.
-_PROBE = "One of the cafés, it's said: no. 12!\nÉté  ends;\n\n so?! e.g. x\u00a0 y\n"
+_PROBE = "One of the McCafés, it's said: no. 12!\nÉté  ends;\n\n so?! e.g. x\u00a0 y\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -104,17 +106,31 @@ class TextEncoder:
         agrees = cache.encode(*cut_words(pa.array([_PROBE]))).equals(self._encode_whole([_PROBE]))
         return cache if only_special and agrees else None
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer's model gets to see for each character of a plain word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelling(character: str) -> str:
+            normal = character if normalizer is None else normalizer.normalize_str(character)
+            return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+        return {ord(character): spelling(character) for character in " " + _LATIN_LETTERS}
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _encode_whole(self, texts: list[str]) -> pa.Array:
-        return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts], ID_LISTS)
+        return pa.array(list(map(self._ids_of, texts)), ID_LISTS)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, lengths = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), pa.array(ids, pa.int32()))
+        """A plain word needs no splitting and goes straight to the model, which takes half the time."""
+        tokenize, spellings, is_plain = self._tokenizer.model.tokenize, self._spellings, _PLAIN_WORD.fullmatch
+        ids, bounds = [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(spellings))] if is_plain(word) else self._ids_of(word)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the bounds of each text in them."""

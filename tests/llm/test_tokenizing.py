@@ -12,7 +12,7 @@ from roamledger.llm import tasks
 from roamledger.llm.tokenizing import ID_LISTS, TextEncoder, WordCache, vocabulary_file
 from tests.llm.corpus import library_ids, odd_rows
 
-AWKWARD = " \n\t\r.,;:!?'-aZsé×÷ß1²\x00\x1c\x7f\x85\xa0\u0301    \u3000…漢😀Σİ"
+AWKWARD = " \n\t\r.,;:!?'-aZsé×÷ß1²\x00\x1c\x7f\x85\xa0\u0301\u1680\u2003\u2028\u202f\u3000…漢😀Σİ"
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 
 
@@ -33,6 +33,12 @@ def test_cached_words_give_the_ids_of_whole_texts(path_and_encoder, texts):
     assert encoded(encoder, texts) == [[*library_ids(path, text), 7] for text in texts]
 
 
+def test_every_latin_character_within_and_before_a_word(path_and_encoder):
+    path, encoder = path_and_encoder
+    texts = [f"x {letter}b a{letter}, {letter}{letter}.\n{letter}" for letter in map(chr, range(0x180))]
+    assert encoder._cache and encoded(encoder, texts) == [[*library_ids(path, text), 7] for text in texts]
+
+
 def test_a_tokenizer_that_does_not_work_by_words_gets_whole_texts(tmp_path):
     definition = json.loads(Path(vocabulary_file(FILES[0])).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
