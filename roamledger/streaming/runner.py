@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roamledger.session import checkpointed, fresh_folder
 from roamledger.sources.landing import landed_files
 from roamledger.sources.store import Store, Transaction
+from roamledger.sources.tables import stream_options
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,12 @@ def _run(stream: DataStreamWriter, progress_folder: str, polling: Polling) -> No
         query.stop()
 
 
+def woken_by_commits(store: Store, rows: DataFrame) -> DataFrame:
+    """The same stream, which also starts a batch, if only an empty one, whenever a job has committed something."""
+    commits = store.spark.readStream.options(**stream_options(None)).text(store.commit_files, wholetext=True)
+    return rows.unionByName(commits.where("false").select(), allowMissingColumns=True)
+
+
 def run_stream(
     store: Store, name: str, rows: DataFrame, write_batch: Callable[[DataFrame, Transaction], None], polling: Polling
 ) -> None:

@@ -25,6 +25,7 @@ from roamledger.scaling import lookup
 from roamledger.session import checkpointed, materialized, ship_code
 from roamledger.sources.store import Store, Transaction
 from roamledger.sources.tables import stream_table
+from roamledger.streaming.lines import LineBatch, follow_lines
 from roamledger.streaming.runner import CATCH_UP, Polling, run_stream
 
 ALERT_LEVELS = (50, 80, 100)
@@ -32,6 +33,13 @@ ALERT_LEVELS = (50, 80, 100)
 # The two sides' reports of a month count as matched if they arrive at most this many days apart.
 MATCH_DAYS = 30
 
+_MATCH_KEY = (*LINE_PAIR, "usage_month")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    newest_volume = F.max_by("volume", "line_id")
+    return rows.groupBy(*MONTHLY_KEY).agg(F.max("line_id").alias("line_id"), newest_volume.alias("volume"))
+
 
 def latest_lines(lines: DataFrame) -> DataFrame:
     """The greatest ``line_id`` and its volume per monthly key, and each line without a key as ``rejected``.
@@ -40,13 +48,9 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     the table and the quarantine.
     """
     checked = check_keys(lines)
-    latest = (
-        checked.where("reason IS NULL")
-        .groupBy(*key_of_line())
-        .agg(F.max("line_id").alias("line_id"), F.max_by("volume_charged", "line_id").alias("volume"))
-    )
+    keyed = checked.where("reason IS NULL").select(*key_of_line(), "line_id", F.col("volume_charged").alias("volume"))
     rejected = checked.where("reason IS NOT NULL").select(F.struct(*lines.columns, "reason").alias("rejected"))
-    return latest.unionByName(rejected, allowMissingColumns=True)
+    return _latest(keyed).unionByName(rejected, allowMissingColumns=True)
 
 
 def stream_monthly_upsert(
@@ -55,21 +59,19 @@ def stream_monthly_upsert(
     """Keep a monthly table with contracts current from usage lines that come late, twice and out of order."""
     store = Store(spark, data_dir, out_dir)
 
-    def upsert(batch: DataFrame, transaction: Transaction) -> None:
-        changes = checkpointed(batch)
-        rejected = changes.where("rejected IS NOT NULL").select("rejected.*")
-        transaction.upsert("live_quarantined_lines", rejected, ["line_id"])
-        rows = with_deal_in_force(changes.where("rejected IS NULL"), store.read("deals"), (*PAIR, "usage_month"))
-        values = ("line_id", "volume", "contract_uuid")
-        transaction.upsert("live_monthly_usage", rows.select(*MONTHLY_KEY, *values), MONTHLY_KEY)
+    def upsert(batch: LineBatch) -> None:
+        rejected = batch.rows.where("rejected IS NOT NULL").select("rejected.*")
+        batch.write("live_quarantined_lines", rejected, ["line_id"])
+        keyed = batch.rows.where("rejected IS NULL").drop("rejected")
+        latest = batch.with_earlier("live_monthly_usage", keyed, MONTHLY_KEY, _latest)
+        rows = with_deal_in_force(latest, store.read("deals"), (*PAIR, "usage_month"))
+        batch.write("live_monthly_usage", rows.select(*MONTHLY_KEY, "line_id", "volume", "contract_uuid"), MONTHLY_KEY)
 
-    lines = stream_table(spark, data_dir, "usage_lines", polling.files_per_batch)
-    run_stream(store, "monthly_upsert", latest_lines(lines), upsert, polling)
+    follow_lines(store, "live_monthly_usage", latest_lines, upsert, polling)
     return store.read("live_monthly_usage")
 
 
-def match_reports(lines: DataFrame) -> DataFrame:
-    """When each side first reported a pair's month, and whether the two reports came close together."""
+def _first_reports(arrivals: DataFrame) -> DataFrame:
     status = f"""CASE
         WHEN visiting_received_at IS NULL THEN 'home_only'
         WHEN home_received_at IS NULL THEN 'visiting_only'
@@ -77,15 +79,18 @@ def match_reports(lines: DataFrame) -> DataFrame:
             THEN 'matched'
         ELSE 'matched_late'
     END"""
-    return (
-        placed(lines.where(F.col("file_type").isin(*REPORTING_SIDES)))
-        .groupBy(*LINE_PAIR, "usage_month")
-        .agg(
-            F.expr("min(IF(file_type = 'home', received_at, NULL)) AS home_received_at"),
-            F.expr("min(IF(file_type = 'visiting', received_at, NULL)) AS visiting_received_at"),
-        )
-        .withColumn("status", F.expr(status))
+    firsts = (F.min(name).alias(name) for name in ("home_received_at", "visiting_received_at"))
+    return arrivals.groupBy(*_MATCH_KEY).agg(*firsts).withColumn("status", F.expr(status))
+
+
+def match_reports(lines: DataFrame) -> DataFrame:
+    """When each side first reported a pair's month, and whether the two reports came close together."""
+    arrivals = placed(lines.where(F.col("file_type").isin(*REPORTING_SIDES))).selectExpr(
+        *_MATCH_KEY,
+        "IF(file_type = 'home', received_at, NULL) AS home_received_at",
+        "IF(file_type = 'visiting', received_at, NULL) AS visiting_received_at",
     )
+    return _first_reports(arrivals)
 
 
 def stream_pay_receive_match(
@@ -94,11 +99,11 @@ def stream_pay_receive_match(
     """Pair up the two sides' reports of each month as they arrive, and show who is late or missing."""
     store = Store(spark, data_dir, out_dir)
 
-    def upsert(changed: DataFrame, transaction: Transaction) -> None:
-        transaction.upsert("report_matches", changed, [*LINE_PAIR, "usage_month"])
+    def upsert(batch: LineBatch) -> None:
+        matches = batch.with_earlier("report_matches", batch.rows, _MATCH_KEY, _first_reports)
+        batch.write("report_matches", matches, _MATCH_KEY)
 
-    lines = stream_table(spark, data_dir, "usage_lines", polling.files_per_batch)
-    run_stream(store, "pay_receive_match", match_reports(lines), upsert, polling)
+    follow_lines(store, "report_matches", match_reports, upsert, polling)
     return store.read("report_matches")
 
 

@@ -13,8 +13,8 @@ from roamledger.functions.units import settled
 from roamledger.operators.volumes import VOLUME_KEY, contract_items
 from roamledger.scaling import broadcast_if_small, lookup
 from roamledger.sources.store import COMMIT, Store, Transaction
-from roamledger.sources.tables import stream_options, stream_table
-from roamledger.streaming.runner import CATCH_UP, Polling, run_stream
+from roamledger.sources.tables import stream_table
+from roamledger.streaming.runner import CATCH_UP, Polling, run_stream, woken_by_commits
 
 
 def _sums_by_commit(monthly: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def _follow_monthly_table(store: Store, totals: str, polling: Polling) -> DataFr
             transaction.replace(totals, _added_up(sums.unionByName(still_counting)))
 
     rows = stream_table(store.spark, store.data_dir, "monthly_usage", polling.files_per_batch)
-    commits = store.spark.readStream.options(**stream_options(None)).text(store.commit_files, wholetext=True)
-    run_stream(store, totals, rows.unionByName(commits.select(), allowMissingColumns=True), count, polling)
+    run_stream(store, totals, woken_by_commits(store, rows), count, polling)
     return store.read(totals)
 
 

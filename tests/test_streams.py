@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partialmethod
 
 import pytest
@@ -8,13 +8,18 @@ from roamledger.cli import jobs
 from roamledger.plans import landing, monthly
 from roamledger.sources.tables import stream_table
 from roamledger.streaming.runner import Polling
-from roamledger.streaming.usage import latest_lines, stream_commitment_alerts, stream_monthly_upsert
+from roamledger.streaming.usage import (
+    latest_lines,
+    stream_commitment_alerts,
+    stream_monthly_upsert,
+    stream_pay_receive_match,
+)
 from roamledger.streaming.volumes import stream_stored_volumes
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, table_rows, values
 from tests.support.expected import expected_rows
 from tests.support.site import calls, report
-from tests.support.stops import stop_after_next_commit
+from tests.support.stops import stop_after_next_commit, stop_before_writing
 
 STREAMED_TABLES = {
     "landing_watch_stream": "landing_files",
@@ -115,3 +120,43 @@ def test_stored_volumes_follow_loads_updates_and_purges_across_a_stop(site):
     assert totals() == [("deal", "iot", -97.0, 2)]
     commits = Store(*session).commit_number
     assert totals() == [("deal", "iot", -97.0, 2)] and Store(*session).commit_number == commits
+
+
+def test_loaded_reports_are_matched_with_imported_ones_until_they_are_purged(site):
+    session = (site.spark, site.data_dir, site.out_dir)
+
+    def statuses():
+        return [status for _, status in values(stream_pay_receive_match(*session), "usage_month", "status")]
+
+    def import_claim(month):
+        claim = make.line(file_type="visiting", call_month=month, received_at=datetime(2025, 6, 20, tzinfo=UTC))
+        make.add_rows(site.data_dir, "usage_lines", [claim])
+
+    import_claim("202505")
+    site.land(report(calls(1, month="202504"), calls(2)))
+    site.run(landing.landing_to_monthly)
+    assert statuses() == ["home_only", "matched"]
+    import_claim("202504")
+    assert statuses() == ["matched", "matched"]
+
+    monthly.file_purge_cascade(*session, files=site.read("file_registry"))
+    assert statuses() == ["visiting_only", "visiting_only"]
+    commits = Store(*session).commit_number
+    assert statuses() == ["visiting_only", "visiting_only"] and Store(*session).commit_number == commits
+
+
+def test_the_live_monthly_table_takes_in_committed_loads_only(site):
+    def volumes():
+        return values(stream_monthly_upsert(site.spark, site.data_dir, site.out_dir), "volume", "contract_uuid")
+
+    make.add_rows(site.data_dir, "usage_lines", [make.line(volume_charged=9.0)])
+    site.land(report(calls(1), calls(2), calls(3, month="May")))
+    with stop_before_writing("file_registry"):
+        site.run(landing.landing_to_monthly)
+    assert volumes() == [(9.0, "deal")]
+
+    site.run(landing.landing_to_monthly)
+    with stop_after_next_commit():
+        volumes()
+    assert volumes() == [(2.0, "deal"), (9.0, "deal")]
+    assert values(site.read("live_quarantined_lines"), "reason") == ["bad_month"]
