@@ -7,7 +7,7 @@ verified, on its words, only if the two prefixes share as many shingles as their
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -189,13 +189,28 @@ class JaccardJoin:
         """Per row: ``doc_id``, ``n_shingles`` and ``set_id``, the smallest id among documents with the same set."""
         return self._per_document(self._nodes, set_id="doc_id")
 
+    @cached_property
+    def _similar_nodes(self) -> DataFrame:
+        return self._verified(self._meetings_across(self._nodes.withColumn("component", F.col("node"))))
+
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows that are similar to it.
+
+        Rows with equal sets are counted without being paired. Near copies cost what they cost in ``links``.
+        """
+        ends = self._similar_nodes.selectExpr("stack(2, node, other_node, other_node, node) AS (node, partner)")
+        partners = lookup(ends, self._nodes.selectExpr("node AS partner", "copies"), ["partner"])
+        reached = partners.groupBy("node").agg(F.sum("copies").alias("partners"))
+        counts = self._nodes.join(reached, "node", "left")
+        totals = counts.selectExpr("digest", "copies - 1 + coalesce(partners, 0) AS n_links")
+        return self._per_document(totals, n_links="0L")
+
     def links(self) -> DataFrame:
         """Every similar pair of different sets: ``set_id``, the greater ``other_set_id`` and their ``jaccard``.
 
         Near copies have quadratically many links; ``components`` groups them without listing these.
         """
-        pairs = self._verified(self._meetings_across(self._nodes.withColumn("component", F.col("node"))))
-        ids = self._nodes.select("node", "set_id")
+        pairs, ids = self._similar_nodes, self._nodes.select("node", "set_id")
         return lookup(lookup(pairs, ids, ["node"]), _as_other(ids, "node", "set_id"), ["other_node"]).selectExpr(
             "least(set_id, other_set_id) AS set_id", "greatest(set_id, other_set_id) AS other_set_id", "jaccard"
         )

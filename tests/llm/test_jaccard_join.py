@@ -70,6 +70,16 @@ def test_links_and_memberships_lose_no_pair(spark):
     assert values(join.memberships(), "doc_id", "set_id") == [(i, first_with[shingles(text, 3)]) for i, text in rows]
 
 
+def test_link_counts_are_those_of_all_pairs(spark):
+    rows = corpus(8) + odd_rows(long_words=2_000)
+    sets = [shingles(text, 3) for _, text in rows]
+    expected = (
+        dict(doc_id=doc_id, n_shingles=len(own), n_links=sum(similar(own, other, 0.8) for other in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    )
+    assert_same_rows(JaccardJoin(frame(spark, rows), 3, 0.8, tile=4).link_counts(), expected)
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_so_does_a_very_long_one(spark):
     words, long_text = [f"w{number}" for number in range(300)], prose(random.Random(3), 80_000)
     texts = [words[:102], words[:92], words[150:252], words[150:241]]
@@ -99,5 +109,7 @@ def test_prefixes_grow_only_while_their_shingles_are_cheap():
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_table_without_words(spark, rows):
-    assert values(JaccardJoin(frame(spark, rows)).components(), "component_id") == [doc_id for doc_id, _ in rows]
-    assert rows_of(JaccardJoin(frame(spark, rows)).links()) == []
+    join = JaccardJoin(frame(spark, rows))
+    assert values(join.components(), "component_id") == [doc_id for doc_id, _ in rows]
+    assert rows_of(join.links()) == []
+    assert values(join.link_counts(), "n_links") == [0] * len(rows)
