@@ -33,8 +33,9 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _only(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
-    """The rows of the documents whose decision meets ``stays``; of rows that repeat a document, the least.
+    """The rows of the documents whose decision meets ``stays``; of rows that repeat a document, only one.
 
+    That is the least when written as text, since columns such as maps have no order of their own.
     Only the documents that go or are repeated are joined to the texts, which need no shuffle while those are few.
     """
     per_document = decisions.groupBy("doc_id").agg(F.expr(f"bool_and({stays}) AS stays"), F.count("*").alias("rows"))
@@ -44,7 +45,8 @@ def _only(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
     if exceptions.where("stays").isEmpty():
         return plain.select("row.*")
     repeated = rows.join(broadcast_if_few(exceptions.where("stays")), "doc_id", "left_semi")
-    return plain.union(repeated.groupBy("doc_id").agg(F.min("row"))).select("row.*")
+    least = repeated.groupBy("doc_id").agg(F.min_by("row", F.col("row").cast("string")))
+    return plain.union(least).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,5 +63,12 @@ def test_what_is_left_is_packed_whole(stages):
     assert sum(len(piece["ids"]) for piece in rows_of(stages["best_fit_packing"])) == 4 * tokens
 
 
+def test_of_repeated_documents_one_stays_even_if_a_column_has_no_order(spark):
+    rows = [(1, "the same text", {"crawl": "b"}), (1, "the same text", {"crawl": "a"}), (2, "another text", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, meta map<string, string>")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert values(kept, "doc_id", "meta.crawl") == [(1, "a"), (2, None)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert all(stage.isEmpty() for stage in run(spark, tmp_path, [], []).values())
