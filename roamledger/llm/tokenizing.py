@@ -11,11 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from roamledger.llm.words import as_bytes, cut_at
+from roamledger.llm.words import as_bytes, cut_at, hashes_of_ends
 
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 48 * 1024**2
+_INDEX_BITS = 22
+_INDEX_PROBES = 4
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _IS_BREAK = bytes(byte in b" \n.,;:!?" for byte in range(256))
@@ -31,7 +33,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache:
-    """Remembers the ids of words, and starts afresh when they take more than ``capacity`` bytes."""
+    """Remembers the ids of words, and starts afresh when they take more than ``capacity`` bytes.
+
+    A hash index makes a lookup cost what is asked, not what is remembered. Every hit is confirmed by its bytes,
+    and a word that has lost its place in the index is encoded again.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array], capacity: int = _CACHE_BYTES):
         self._encode_words, self._capacity = encode_words, capacity
@@ -39,19 +45,30 @@ class WordCache:
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self._index = np.full(2**_INDEX_BITS + _INDEX_PROBES, -1, np.int32)
+
+    def _find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's slot, or -1 if it has none, and the place in the index where the search for it ended."""
+        places = (hashes_of_ends(words) >> np.uint64(64 - _INDEX_BITS)).astype(np.int64)
+        slots, sought = np.full(len(words), -1), np.arange(len(words))
+        for _ in range(_INDEX_PROBES):
+            sought = sought[self._index[places[sought]] >= 0]
+            held = self._index[places[sought]]
+            same = pc.equal(self._words.take(held), words.take(sought)).to_numpy(zero_copy_only=False)
+            slots[sought[same]] = held[same]
+            sought = sought[~same]
+            places[sought] += 1
+        return slots, places
 
     def encode(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
         """One list of ids per text, where text ``i`` consists of ``words[bounds[i]:bounds[i + 1]]``."""
         if self._words.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
         coded = words.dictionary_encode()
-        asked_as = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        slots = np.full(len(coded.dictionary), -1)
-        slots[asked_as[known]] = known
+        slots, places = self._find(coded.dictionary)
         missing = np.flatnonzero(slots < 0)
         if len(missing):
-            slots[missing] = len(self._words) + np.arange(len(missing))
+            slots[missing] = self._index[places[missing]] = len(self._words) + np.arange(len(missing))
             new_words = coded.dictionary.take(missing)
             new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])

@@ -41,6 +41,18 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def hashes_of_ends(words: pa.Array) -> np.ndarray:
+    """A cheap hash of each word's length and its first and last eight bytes. The leading bits are the best mixed."""
+    data, bounds = as_bytes(words)
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    starts, lengths = bounds[:-1], np.diff(bounds).astype(np.uint64)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    mixed = lengths
+    for places in (starts, np.maximum(starts, bounds[1:] - 8)):
+        mixed = ((mixed ^ (mixed >> np.uint64(29))) + (eight_bytes[places] << beyond >> beyond)) * _MIXER
+    return mixed
+
+
 class Words(NamedTuple):
     """The words of some texts in reading order. Those of text ``i`` are ``codes[bounds[i]:bounds[i + 1]]``."""
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from roamledger.llm import tasks
 from roamledger.llm.tokenizing import ID_LISTS, TextEncoder, WordCache, vocabulary_file
+from roamledger.llm.words import hashes_of_ends
 from tests.llm.corpus import library_ids, odd_rows
 
 AWKWARD = " \n\t\r.,;:!?'-aZsé×÷ß1²\x00\x1c\x7f\x85\xa0\u0301\u1680\u2003\u2028\u202f\u3000…漢😀Σİ"
@@ -62,6 +63,21 @@ def test_a_word_is_encoded_once_while_the_cache_has_room(capacity, asked_again):
     assert asked == ["a", "bb", *asked_again]
 
 
+def test_words_with_one_hash_keep_their_own_ids():
+    alike = [f"beginning{number:03}and-the-end" for number in range(50)]
+    cache = WordCache(lambda words: pa.array([[alike.index(word)] for word in words], ID_LISTS))
+    assert len(set(hashes_of_ends(pa.array(alike)))) == 1
+    for first in range(10):
+        asked = pa.array(alike[first::3], pa.large_string())
+        assert cache.encode(asked, np.array([0, len(asked)])).to_pylist() == [list(range(first, 50, 3))]
+
+
+def test_the_hash_of_a_word_does_not_depend_on_its_neighbours():
+    words = ["", "a", "é", "seven77", "eight888", "nine99999", "a word of more than sixteen bytes"]
+    alone = [hashes_of_ends(pa.array([word]))[0] for word in words]
+    assert hashes_of_ends(pa.array(words)).tolist() == alone and len(set(alone)) == len(words)
+
+
 def test_slices_are_bounded_and_lose_nothing(monkeypatch):
     monkeypatch.setattr(tasks, "SLICE_BYTES", 10)
     texts = ["aaaa", "", "bbbb", "c" * 50, "dd", "ee"]
