@@ -25,6 +25,8 @@ from roamledger.session import SMALL_ARROW_BATCHES, fresh_folder
 SEQUENCE_TOKENS = 1024
 TOXIC_FROM = 0.3
 
+_KNOWN_SECRETS = ("assign", "access", "hex")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, on several cores even if it is one small file.
@@ -73,11 +75,21 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+    """The whole matches as ``kind:start:end``, by their start and then by kind."""
+
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit([*_KNOWN_SECRETS, "novel"]), span.kind)
+        return F.struct((span.start - span.lead).alias("start"), rank, span.kind.alias("kind"), span.end.alias("end"))
+
+    matches = F.sort_array(F.transform(spans, whole_match))
+    return F.concat_ws(",", F.transform(matches, lambda match: F.concat_ws(":", match.kind, match.start, match.end)))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list each document's secrets. ``base_sha256`` digests those of a known form."""
+    """Count and list each document's secrets. ``base_sha256`` digests those of a known form.
+
+    An assignment is listed whole, from its name to the end of its value.
+    """
     docs = read_documents(spark, data_dir)
     found = find_secrets(docs, SecretScanner(identifier_dictionary(docs)))
 
@@ -86,7 +98,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *map(count, ("assign", "access", "hex")),
+        *map(count, _KNOWN_SECRETS),
         F.sha2(_listed(F.filter("secrets", lambda span: span.kind != "novel")), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
         count("novel"),

@@ -63,12 +63,16 @@ test timeout token type update user validate value variable verify version with
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, the end excluded. Kind ``novel`` has its bytes per character as ``novelty``."""
+    """A secret's place in code points, the end excluded. Kind ``novel`` has its bytes per character as ``novelty``.
+
+    The whole match begins ``lead`` code points before the secret: for kind ``assign``, at the name it is given to.
+    """
 
     kind: str
     start: int
     end: int
     novelty: float | None = None
+    lead: int = 0
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +130,7 @@ class SecretScanner:
     def spans(self, text: str) -> list[Span]:
         """All findings, by start and then in the order assign, access, hex, novel. Kinds may overlap."""
         found = [
-            Span(kind, *match.span(pattern.groups))
+            Span(kind, *match.span(pattern.groups), lead=match.start(pattern.groups) - match.start())
             for kind, (pattern, least) in _FORMS.items()
             for match in pattern.finditer(text)
             if len(match[pattern.groups]) >= least
@@ -148,7 +152,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, keep: Sequence[str] =
 
     Texts are scanned to their end. Repeated rows each get their list, and an empty table gives no rows.
     """
-    columns = "secrets array<struct<kind: string, start: long, end: long, novelty: double>>"
+    columns = "secrets array<struct<kind: string, start: long, end: long, novelty: double, lead: long>>"
     return map_texts(docs, lambda texts: [scanner.scan(texts)], columns, keep)
 
 

@@ -65,6 +65,26 @@ def test_assigned_secrets_are_listed_digested_and_found_novel(spark, large_sampl
     assert sum(row["n_novel"] for row in rows) >= 0.95 * sum(row["n_assign"] for row in rows) > 0
 
 
+def test_an_assignment_is_listed_and_ordered_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    listed = {
+        "é😀 API_Key : 'abc.def=1'": "assign:3:23",
+        "token=AKIA" + "X" * 12: "assign:0:22,access:6:22",
+        "AKIA" + "X" * 12 + "TOKEN=aaaaaaaa": "access:0:21,assign:16:30",
+        "0" * 31 + "apikey=" + "a" * 32: "hex:0:32,assign:31:70,hex:38:70",
+        "passwd=1234567": "",
+        None: "",
+    }
+    docs = spark.createDataFrame(list(enumerate(listed)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = values(queries.secret_scan(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+
+    assert result == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(listed.values())
+    ]
+
+
 def test_licence_lines_get_their_families_and_other_documents_none(spark, sample_tables, texts):
     clues = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU General", "MIT": "MIT L", "proprietary": "All rights"}
     expected = [[family for family, clue in clues.items() if clue in text] or ["unknown"] for text in texts.values()]
