@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.domain import DESTINATION_CLASSES, LINE_PAIR, PAIR, TOLERANCE
@@ -13,7 +13,7 @@ from roamledger.operators.deal_lookup import file_pairs, with_deal_in_force
 from roamledger.operators.lines import HAS_PAIR, placed
 from roamledger.operators.rating import rate
 from roamledger.operators.repeats import distinct_lines
-from roamledger.scaling import broadcast_if_few, lookup, lookup_pointer
+from roamledger.scaling import lookup, lookup_pointer, split_by_keys
 from roamledger.sources.tables import SCHEMAS
 
 MONTHLY_COLUMNS = tuple(SCHEMAS["monthly_usage"])
@@ -78,14 +78,17 @@ def rate_monthly(collapsed: DataFrame, deals: DataFrame, count: int) -> DataFram
 
 
 def rows_of_files(monthly: DataFrame, files: DataFrame) -> DataFrame:
-    """The stored rows with a ``file_uuid`` that occurs in ``files``. For few files, the table is only scanned."""
-    return lookup(monthly, broadcast_if_few(files.select("file_uuid").distinct()), ["file_uuid"], "left_semi")
+    """The stored rows with a ``file_uuid`` that occurs in ``files``. Those of other files are only scanned."""
+    return split_by_keys(monthly, files.select("file_uuid").distinct()).named
 
 
 def match_stored(rows: DataFrame, monthly: DataFrame) -> DataFrame:
     """Give new monthly rows the uuid of the stored row with their key, the smallest if the key repeats.
 
     That is also their ``stored_uuid``. A row ``differs`` unless the stored one has all its values.
+
+    Both sides meet in ranges of the key that start with the pair, since a pair's rows share most of their ids.
+    A join would scatter these rows, so that they compress badly and cannot be summed before a later shuffle.
     """
     values = ("volume", "contract_uuid", *ENTRY_IDS)
     stored = monthly.groupBy(*MONTHLY_KEY).agg(F.min(F.struct("monthly_uuid", *values)).alias("stored"))
@@ -95,7 +98,16 @@ def match_stored(rows: DataFrame, monthly: DataFrame) -> DataFrame:
         "stored_uuid": F.col("stored.monthly_uuid"),
         "differs": F.expr(f"stored IS NULL OR NOT ({same})"),
     }
-    return rows.join(stored, list(MONTHLY_KEY), "left").withColumns(matched).drop("stored")
+    key = (*PAIR, *(name for name in MONTHLY_KEY if name not in PAIR))
+    return (
+        rows.withColumn("is_new", F.lit(True))
+        .unionByName(stored.dropna(subset=key), allowMissingColumns=True)
+        .repartitionByRange(*key)
+        .withColumn("stored", F.first("stored", ignorenulls=True).over(Window.partitionBy(*key)))
+        .where("is_new")
+        .withColumns(matched)
+        .drop("stored", "is_new")
+    )
 
 
 def collapse_loss(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from roamledger.loading import TABLES_PER_FILE
 from roamledger.operators import integrity, monthly
 from roamledger.operators.lines import check_lines
 from roamledger.operators.monthly import ENTRY_IDS, MONTHLY_COLUMNS, MONTHLY_KEY, Keep
-from roamledger.session import checkpointed, measured
+from roamledger.scaling import split_by_keys
+from roamledger.session import checkpointed, materialized, measured
 from roamledger.sources.store import Store, in_month_folders
 
 
@@ -35,13 +36,13 @@ def usage_to_monthly_merge(
         collapsed, count = measured(monthly.collapse(checked, keep))
         rated = monthly.rate_monthly(collapsed, store.read("deals"), count).where("contract_uuid IS NOT NULL")
         matched = monthly.match_stored(rated, monthly.rows_of_files(stored, collapsed))
-        changes, _, differing = measured(matched, "count_if(differs)")
+        changes, _, differing, found = measured(matched, "count_if(differs)", "count(stored_uuid)", save=materialized)
         if differing:
             updated = changes.where("differs AND stored_uuid IS NOT NULL").select("monthly_uuid")
             transaction.overwrite("monthly_usage", updated, changes.where("differs").select(*MONTHLY_COLUMNS))
 
     values = ("volume", "contract_uuid", *ENTRY_IDS)
-    kept = stored.join(changes.where("stored_uuid IS NOT NULL"), "monthly_uuid", "left_anti")
+    kept = split_by_keys(stored, changes.where("stored_uuid IS NOT NULL").select("monthly_uuid"), found).others
     return kept.selectExpr(*MONTHLY_KEY, "monthly_uuid AS stored_uuid", "'kept' AS merge_action", *values).union(
         changes.selectExpr(*MONTHLY_KEY, "stored_uuid", "IF(stored_uuid IS NULL, 'inserted', 'updated')", *values)
     )

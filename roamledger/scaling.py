@@ -1,6 +1,7 @@
 """Helpers that keep a plan sound at any size: joins that can split a hot key, checked broadcasts, even parsing."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 _BROADCAST_BYTES = 4 * 1024**2
 _BROADCAST_KEYS = 200_000
 
+# A Bloom filter has at most this many words of 64 bits, however many keys it stands for.
+_FILTER_WORDS = _BROADCAST_BYTES // 8
+
 # Input of this many bytes per core needs no spreading, and no task is started for less than the second number.
 _BYTES_PER_CORE = 32 * 1024**2
 _LEAST_BYTES_PER_TASK = 64 * 1024
@@ -62,6 +66,46 @@ def broadcast_within(rows: DataFrame, most_rows: int | None) -> DataFrame:
     return F.broadcast(rows) if most_rows is not None and most_rows <= _BROADCAST_KEYS else rows
 
 
+def flag_candidates(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows with one of ``keys`` and for some others, without shuffling ``rows``.
+
+    The keys are broadcast as a Bloom filter of bounded size. Up to some millions of them, it flags few other rows;
+    with tens of millions it flags most. Null matches null.
+    """
+    key = ", ".join(f"`{name}`" for name in keys.columns)
+    word = f"pmod(xxhash64({key}), {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(3))
+    typed = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns))
+    words = typed.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    return (
+        rows.join(F.broadcast(words), F.expr(f"{word} = filter_word"), "left")
+        .withColumn(flag, F.expr(f"(({bits}) & ~coalesce(filter_bits, 0L)) = 0"))
+        .drop(*words.columns)
+    )
+
+
+class Split(NamedTuple):
+    """The rows that have one of some keys, and all others."""
+
+    named: DataFrame
+    others: DataFrame
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, count: int | None = None) -> Split:
+    """Tell the rows with one of the short ``keys``, whose ``count`` is given or taken here, from the others.
+
+    Null matches null. Of too many keys to broadcast, only the candidates are shuffled and compared. The other rows
+    are just scanned. That also keeps their order, without which they would take twice the room when written.
+    """
+    count = keys.count() if count is None else count
+    if count <= _BROADCAST_KEYS:
+        return Split(*(lookup(rows, F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti")))
+    flagged = flag_candidates(rows, keys, "is_candidate")
+    compared = lookup(flagged.where("is_candidate"), keys.distinct().withColumn("is_named", F.lit(True)), keys.columns)
+    others = flagged.where("NOT is_candidate").union(compared.where("is_named IS NULL").drop("is_named"))
+    return Split(compared.where("is_named").drop("is_candidate", "is_named"), others.drop("is_candidate"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of few bytes out to more cores before costly parsing. A large one has splits enough."""
     size, cores = _planned_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 from threading import Lock
 
@@ -114,11 +114,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, *aggregates: str) -> tuple:
-    """``checkpointed`` rows, their count and further SQL ``aggregates`` of them, all from one pass."""
+def measured(rows: DataFrame, *aggregates: str, save: Callable[[DataFrame], DataFrame] = checkpointed) -> tuple:
+    """Rows as ``save`` keeps them, their count and further SQL ``aggregates`` of them, all from one pass."""
     observation = Observation()
     metrics = (F.expr(aggregate).alias(f"_{place}") for place, aggregate in enumerate(("count(*)", *aggregates)))
-    return checkpointed(rows.observe(observation, *metrics)), *observation.get.values()
+    return save(rows.observe(observation, *metrics)), *observation.get.values()
 
 
 def materialized(rows: DataFrame) -> DataFrame:

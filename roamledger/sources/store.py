@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.functions.months import utc_midnight
-from roamledger.scaling import broadcast_if_few, broadcast_if_small, lookup
+from roamledger.scaling import broadcast_if_small, lookup, split_by_keys
 from roamledger.session import fresh_folder
 from roamledger.sources import manifest
 from roamledger.sources.manifest import ConcurrentWriteError, Manifest, Mode, Part, Table
@@ -49,7 +49,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS}
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": _CSV_OPTIONS}
 # Naming a null marker that never occurs makes Spark tell an empty field (null) from "" (empty text).
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_OPTIONS, "nullValue": chr(0xFFFF)}}
 
@@ -233,11 +233,10 @@ class Transaction:
         parts, commits = self._store.parts(table), self._store.commits_in(table)
         if not commits:
             return self.append(table, rows)
-        stored, named = self._store.read_with_commits(table), broadcast_if_few(keys)
+        stored = split_by_keys(self._store.read_with_commits(table), keys)
         if all(part.mode != "upsert" for part in parts):
-            holding = lookup(stored, named, keys.columns, "left_semi").agg(F.collect_set(COMMIT))
-            commits = set(holding.first()[0])
-        remaining = lookup(stored.where(F.col(COMMIT).isin(commits)), named, keys.columns, "left_anti").drop(COMMIT)
+            commits = set(stored.named.agg(F.collect_set(COMMIT)).first()[0])
+        remaining = stored.others.where(F.col(COMMIT).isin(commits)).drop(COMMIT)
         is_base = 0 in commits or any(part.mode == "replace" and part.commit in commits for part in parts)
         rewritten = self._new_part(table, "replace" if is_base else "append", merges=int(bool(commits)))
         others = [part for part in parts if part.commit not in commits]

@@ -2,19 +2,20 @@
 
 import random
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roamledger import scaling
+from roamledger import Store, scaling
 from roamledger.cli import jobs
 from roamledger.models import segments
 from roamledger.operators import repeats
 from roamledger.operators.graphs import smallest_connected
 from roamledger.operators.medians import weighted_median
 from roamledger.operators.rating import pricing_gaps, rate_lines, whole_rate_sheet
-from roamledger.plans import attainment, reports
+from roamledger.plans import attainment, monthly, reports
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, final_plan, values
 from tests.support.expected import expected_rows
@@ -104,6 +105,46 @@ def test_only_tables_of_a_proven_size_are_broadcast(spark, sample_tables, as_if_
     assert is_broadcast(scaling.broadcast_if_few(small)) and not is_broadcast(scaling.broadcast_if_few(large))
 
 
+@pytest.fixture
+def as_if_many_keys(as_if_large, monkeypatch):
+    """No list of keys is short enough to broadcast."""
+    monkeypatch.setattr(scaling, "_BROADCAST_KEYS", 0)
+
+
+def in_stored_order(store, table):
+    return [row for folder in store.folders(table) for row in pq.read_table(folder).to_pylist()]
+
+
+@pytest.mark.parametrize("words", [1, 1_000])
+def test_many_keys_split_rows_exactly_however_full_their_filter_is(spark, as_if_many_keys, monkeypatch, words):
+    monkeypatch.setattr(scaling, "_FILTER_WORDS", words)
+    rows = spark.createDataFrame([(key,) for key in (None, 0, 1, *range(600))], "key bigint")
+    keys = spark.createDataFrame([(key,) for key in (None, 0, *range(0, 700, 2))], "key int")
+
+    named, others = scaling.split_by_keys(rows, keys)
+
+    assert values(named, "key") == [None, 0, *range(0, 600, 2)]
+    assert values(others, "key") == [1, *range(1, 600, 2)]
+
+
+def test_a_large_merge_leaves_other_rows_in_order_and_writes_a_pair_together(spark, tmp_path, out_dir, as_if_many_keys):
+    visitors = [f"XVI{number:02d}" for number in range(10)]
+    untouched = [make.monthly_row(file_uuid=f"old {number}") for number in range(100)]
+    stale = make.monthly_row(file_uuid="new 0", vpmn=visitors[0], volume=1.0)
+    lines = [make.line(file_uuid=f"new {number}", visitor_pmn_code=visitors[number % 10]) for number in range(100)]
+    deals = [make.deal(visitor_pmns=visitors)]
+    data_dir = make.write_tables(tmp_path / "data", monthly_usage=[stale, *untouched], usage_lines=lines, deals=deals)
+
+    merged = monthly.usage_to_monthly_merge(spark, data_dir, out_dir)
+
+    assert values(merged, "merge_action") == ["inserted"] * 99 + ["kept"] * 100 + ["updated"]
+    written = in_stored_order(Store(spark, data_dir, out_dir), "monthly_usage")
+    old, new = ([row for row in written if row["file_uuid"].startswith(age)] for age in ("old", "new"))
+    assert [row["monthly_uuid"] for row in old] == [row["monthly_uuid"] for row in untouched]
+    range_borders = int(spark.conf.get("spark.sql.shuffle.partitions")) - 1
+    assert len(new) == 100 and len(list(groupby(row["vpmn"] for row in new))) <= len(visitors) + range_borders
+
+
 def test_medians_stay_exact_when_groups_must_be_narrowed_down(spark):
     draw = random.Random(5)
     groups = {
