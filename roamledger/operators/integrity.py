@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.ids import UUID_PATTERN
 from roamledger.operators.intake import resolve_hashes
-from roamledger.scaling import broadcast_if_few, lookup, lookup_pointer
+from roamledger.scaling import flag_candidates, lookup, lookup_pointer, split_by_keys
 from roamledger.session import checkpointed
 
 # Each table's own key.
@@ -89,23 +89,31 @@ def cleared_links(links: DataFrame, deleted: DataFrame) -> DataFrame:
 
 
 def purge_files(tables: dict[str, DataFrame], files: DataFrame) -> Purge:
-    """Delete ``files`` with their monthly and daily rows, and clear the subscriber links to those rows."""
-    doomed = broadcast_if_few(checkpointed(files.select("file_uuid")))
-    after, deleted = {}, {}
+    """Delete ``files`` with their monthly and daily rows, and clear the subscriber links to those rows.
+
+    Only the rows and links that may be affected are shuffled. The others pass through in their order.
+    """
+    doomed = checkpointed(files.select("file_uuid"))
+    count, after, deleted = doomed.count(), {}, {}
     for table in ("file_registry", "monthly_usage", "daily_usage"):
-        after[table] = lookup(tables[table], doomed, ["file_uuid"], "left_anti")
-        deleted[table] = lookup(tables[table], doomed, ["file_uuid"], "left_semi").select(ROW_KEYS[table])
+        purged, after[table] = split_by_keys(tables[table], doomed, count)
+        deleted[table] = purged.select(ROW_KEYS[table])
 
-    links = tables["imsi_links"]
+    flagged = tables["imsi_links"]
+    for grain in ("monthly", "daily"):
+        flagged = flag_candidates(flagged, deleted[f"{grain}_usage"], f"{grain}_candidate")
+    at_risk = F.expr("monthly_candidate AND monthly_uuid IS NOT NULL OR daily_candidate AND daily_uuid IS NOT NULL")
+    links = flagged.where(at_risk)
     for grain in ("monthly", "daily"):
         gone = deleted[f"{grain}_usage"].withColumn(f"{grain}_gone", F.lit(True))
         links = lookup_pointer(links, gone, f"{grain}_uuid", "link_uuid")
-    after["imsi_links"] = links.selectExpr(
+    compared = links.selectExpr(
         "link_uuid",
         "IF(daily_gone, NULL, daily_uuid) AS daily_uuid",
         "IF(monthly_gone, NULL, monthly_uuid) AS monthly_uuid",
         "imsi",
     )
+    after["imsi_links"] = flagged.where(~at_risk).select(compared.columns).union(compared)
 
     cleared = links.where("monthly_gone OR daily_gone").selectExpr(
         "'imsi_links' AS table_name",

@@ -145,6 +145,20 @@ def test_a_large_merge_leaves_other_rows_in_order_and_writes_a_pair_together(spa
     assert len(new) == 100 and len(list(groupby(row["vpmn"] for row in new))) <= len(visitors) + range_borders
 
 
+def test_a_large_purge_leaves_other_rows_and_links_in_order(spark, tmp_path, out_dir, as_if_many_keys):
+    rows = [make.monthly_row(file_uuid=f"file {number}") for number in range(100)]
+    links = [{"link_uuid": f"link of {row['file_uuid']}", "monthly_uuid": row["monthly_uuid"]} for row in rows]
+    data_dir = make.write_tables(tmp_path / "data", monthly_usage=rows, imsi_links=links)
+
+    effects = monthly.file_purge_cascade(spark, data_dir, out_dir, files=["file 0"])
+
+    assert values(effects, "effect") == ["deleted", "monthly_cleared"]
+    store, remaining = Store(spark, data_dir, out_dir), [row["monthly_uuid"] for row in rows[1:]]
+    assert [row["monthly_uuid"] for row in in_stored_order(store, "monthly_usage")] == remaining
+    pointers = [link["monthly_uuid"] for link in in_stored_order(store, "imsi_links")]
+    assert list(filter(None, pointers)) == remaining and pointers.count(None) == 1
+
+
 def test_medians_stay_exact_when_groups_must_be_narrowed_down(spark):
     draw = random.Random(5)
     groups = {
