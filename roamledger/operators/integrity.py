Find purged and overwritten keys once in stream_stored_volumes

Symptom: stream_stored_volumes read the same tables over and over while its merge and purge ran.
Evidence: The purge scanned monthly_usage and daily_usage six times each and found its files twice, because every output rebuilt the deleted keys; an overwrite computed its keys three times.
Fix: Keep the deleted keys, the affected links and the keys given to split_by_keys after their first computation, so a purge reads each table once to find rows and once to write it.
Effect: at 1 GB of input CPU 1677 -> 1549 s, shuffle 6.06 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.82 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5677 -> 5114 s, shuffle 40.73 -> 38.15 GB, spill 0.00 -> 0.00 GB, read 33.44 -> 22.85 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 372 -> 372 MB; with hot keys, at 1 GB of input CPU 1651 -> 1520 s, shuffle 6.65 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roamledger.functions.ids import UUID_PATTERN
 from roamledger.operators.intake import resolve_hashes
 from roamledger.scaling import flag_candidates, lookup, lookup_pointer, split_by_keys
-from roamledger.session import checkpointed
+from roamledger.session import checkpointed, measured
 
 # Each table's own key.
 ROW_KEYS = {
@@ -29,10 +29,11 @@ FOREIGN_KEYS = (
 
 
 class Purge(NamedTuple):
-    """The four tables after a purge, and one row for each row that it deleted or changed."""
+    """The four tables after a purge, one row for each row that it deleted or changed, and the files it was given."""
 
     tables: dict[str, DataFrame]
     effects: DataFrame
+    files: DataFrame
 
 
 def orphans(tables: dict[str, DataFrame]) -> DataFrame:
@@ -92,12 +93,13 @@ def purge_files(tables: dict[str, DataFrame], files: DataFrame) -> Purge:
     """Delete ``files`` with their monthly and daily rows, and clear the subscriber links to those rows.
 
     Only the rows and links that may be affected are shuffled. The others pass through in their order.
+    Each table is read twice: once to find what is affected, and once for the rows that stay.
     """
-    doomed = checkpointed(files.select("file_uuid"))
-    count, after, deleted = doomed.count(), {}, {}
+    doomed, count = measured(files.select("file_uuid"))
+    after, deleted = {}, {}
     for table in ("file_registry", "monthly_usage", "daily_usage"):
         purged, after[table] = split_by_keys(tables[table], doomed, count)
-        deleted[table] = purged.select(ROW_KEYS[table])
+        deleted[table] = checkpointed(purged.select(ROW_KEYS[table]))
 
     flagged = tables["imsi_links"]
     for grain in ("monthly", "daily"):
@@ -107,6 +109,7 @@ def purge_files(tables: dict[str, DataFrame], files: DataFrame) -> Purge:
     for grain in ("monthly", "daily"):
         gone = deleted[f"{grain}_usage"].withColumn(f"{grain}_gone", F.lit(True))
         links = lookup_pointer(links, gone, f"{grain}_uuid", "link_uuid")
+    links = checkpointed(links)
     compared = links.selectExpr(
         "link_uuid",
         "IF(daily_gone, NULL, daily_uuid) AS daily_uuid",
@@ -125,4 +128,4 @@ def purge_files(tables: dict[str, DataFrame], files: DataFrame) -> Purge:
         END AS effect""",
     )
     deletions = (rows.selectExpr(f"'{table}'", ROW_KEYS[table], "'deleted'") for table, rows in deleted.items())
-    return Purge(after, reduce(DataFrame.union, deletions, cleared))
+    return Purge(after, reduce(DataFrame.union, deletions, cleared), doomed)

@@ -110,7 +110,8 @@ def file_purge_cascade(
         for table, rows in purge.tables.items():
             transaction.replace(table, rows)
         if store.was_written("load_audit"):
-            loaded = checkpointed(store.read("load_audit").join(files, "file_uuid", "left_semi").select("file_uuid"))
+            audited = store.read("load_audit").join(purge.files, "file_uuid", "left_semi")
+            loaded = checkpointed(audited.select("file_uuid"))
             for table in () if loaded.isEmpty() else TABLES_PER_FILE:
                 transaction.overwrite(table, loaded, store.read(table).limit(0))
         effects = transaction.append("purge_log", purge.effects)

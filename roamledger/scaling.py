@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamledger.session import measured
+
 # The most that is broadcast, as bytes of files or as rows of short keys.
 _BROADCAST_BYTES = 4 * 1024**2
 _BROADCAST_KEYS = 200_000
@@ -96,8 +98,10 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, count: int | None = None) ->
 
     Null matches null. Of too many keys to broadcast, only the candidates are shuffled and compared. The other rows
     are just scanned. That also keeps their order, without which they would take twice the room when written.
+    Keys that are counted here are also kept, so that each use of the result does not compute them again.
     """
-    count = keys.count() if count is None else count
+    if count is None:
+        keys, count = measured(keys)
     if count <= _BROADCAST_KEYS:
         return Split(*(lookup(rows, F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti")))
     flagged = flag_candidates(rows, keys, "is_candidate")

@@ -127,6 +127,17 @@ def test_many_keys_split_rows_exactly_however_full_their_filter_is(spark, as_if_
     assert values(others, "key") == [1, *range(1, 600, 2)]
 
 
+@pytest.mark.parametrize("most_keys", [0, 1_000])
+def test_the_keys_that_split_rows_are_computed_once(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(scaling, "_BROADCAST_KEYS", most_keys)
+    rows = spark.createDataFrame([(key,) for key in range(10)], "id bigint")
+
+    named, others = scaling.split_by_keys(rows, spark.range(4))
+
+    assert "Range" not in final_plan(named) + final_plan(others)
+    assert (named.count(), others.count()) == (4, 6)
+
+
 def test_a_large_merge_leaves_other_rows_in_order_and_writes_a_pair_together(spark, tmp_path, out_dir, as_if_many_keys):
     visitors = [f"XVI{number:02d}" for number in range(10)]
     untouched = [make.monthly_row(file_uuid=f"old {number}") for number in range(100)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamledger import Store
-from roamledger.operators.integrity import ROW_KEYS
+from roamledger.operators.integrity import ROW_KEYS, purge_files
 from roamledger.operators.volumes import contract_volumes
 from roamledger.plans import billing, monthly, usage, volumes
 from tests.support import builders as make
@@ -95,6 +95,34 @@ def test_any_list_of_files_can_be_purged(spark, tmp_path, out_dir):
     ) == [("dangling", None)]
 
 
+def test_a_purge_does_not_look_for_the_affected_rows_again_for_each_output(spark, odd_tables):
+    tables = {table: Store(spark, odd_tables).read(table) for table in ROW_KEYS}
+
+    purge = purge_files(tables, tables["file_registry"].where("hash(file_uuid) % 2 = 0"))
+
+    assert "FileScan" not in final_plan(purge.effects)
+    assert final_plan(purge.tables["imsi_links"]).count("FileScan") == 1
+    assert "FileScan" not in final_plan(purge.files)
+
+
+@pytest.mark.parametrize("files", [[], [None], ["gone", "gone", None]])
+def test_a_purge_takes_null_keys_and_repeated_rows_as_they_are(spark, tmp_path, out_dir, files):
+    rows = [make.monthly_row(file_uuid=file, monthly_uuid=f"of {file}") for file in ("gone", "kept", "kept", None)]
+    rows.append(make.monthly_row(file_uuid="gone", monthly_uuid=None))
+    pointers = ["of gone", "of gone", "of kept", "of None", None]
+    links = [{"link_uuid": f"to {pointer}", "monthly_uuid": pointer} for pointer in pointers]
+    data_dir = make.write_tables(tmp_path / "data", monthly_usage=rows, imsi_links=links)
+
+    effects = monthly.file_purge_cascade(spark, data_dir, out_dir, files=files)
+
+    store = Store(spark, data_dir, out_dir)
+    deleted = Counter(row["monthly_uuid"] for row in rows if row["file_uuid"] in files)
+    assert Counter(values(effects.where("effect = 'deleted'"), "row_uuid")) == deleted
+    assert store.read("monthly_usage").count() == len(rows) - deleted.total()
+    remaining = Counter(None if pointer in deleted else pointer for pointer in pointers)
+    assert Counter(values(store.read("imsi_links"), "monthly_uuid")) == remaining
+
+
 def test_compaction_writes_month_folders_keeps_links_and_is_stable(spark, odd_tables, out_dir):
     first = rows_of(monthly.monthly_compaction(spark, odd_tables, out_dir))
     store = Store(spark, odd_tables, out_dir)
