Drop lines without a return deal early in settlement_items

Symptom: settlement_items shuffled 592 MB for 68 MB of input.
Evidence: 218 MB went to deduplicating, summing and joining all usage lines, although rating then drops every pair that has no deal for its return traffic.
Fix: Filter the lines at the scan with a Bloom filter of the covered pairs, whose size is bounded. Pairs stay or go whole and rating still decides exactly; billable_traffic shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 703 -> 528 s, shuffle 6.54 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.90 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 424 -> 294 MB; at 6 GB of input CPU 2467 -> 1358 s, shuffle 42.36 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 5.41 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 705 -> 407 MB; with hot keys, at 1 GB of input CPU 756 -> 540 s, shuffle 6.80 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.91 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 436 -> 292 MB.

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from roamledger.domain import LINE_PAIR, PAIR, VIEWER_SIDES
 from roamledger.functions import pricing
 from roamledger.functions.units import base_price, settled
-from roamledger.operators.deal_lookup import FILE_PAIR, file_pairs
+from roamledger.operators.deal_lookup import FILE_PAIR, covered_pairs, file_pairs
 from roamledger.operators.entry_totals import amount_under, volume_under, with_totals
 from roamledger.operators.lines import HAS_PAIR, check_lines
 from roamledger.operators.monthly import ENTRY_IDS, by_month
 from roamledger.operators.rating import TRAFFIC_KIND, rate, turned
 from roamledger.operators.repeats import distinct_lines
-from roamledger.scaling import lookup
+from roamledger.scaling import flag_candidates, lookup
 from roamledger.session import checkpointed
 
 _TRAFFIC = ("usage_month", *PAIR, "service_type")
@@ -37,6 +37,15 @@ def billed_from_stored_rows(monthly: DataFrame, registry: DataFrame) -> DataFram
     )
 
 
+def _lines_worth_rating(lines: DataFrame, deals: DataFrame) -> DataFrame:
+    """All lines of the pairs that some deal covers, and of a few others that rating drops, without a shuffle.
+
+    A pair stays or goes whole, since even its quarantined or out-of-period lines take part in choosing a file's deal.
+    """
+    covered = covered_pairs(deals, LINE_PAIR).select(*LINE_PAIR)
+    return flag_candidates(lines, covered, "may_have_deal").where("may_have_deal").drop("may_have_deal")
+
+
 def reported_totals(lines: DataFrame, *also_summed: str) -> DataFrame:
     """The distinct lines summed as far as rating allows, computed once. Quarantined ones have a ``reason``."""
     group, summed = (*FILE_PAIR, *TRAFFIC_KIND, "usage_month", "file_type", "reason"), ("volume_charged", *also_summed)
@@ -88,7 +97,9 @@ def with_terms(deals: DataFrame, inbound: DataFrame, outbound: DataFrame) -> Dat
 
 def billable_traffic(deals: DataFrame, monthly: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
     """What each contract bills: inbound from the stored rows, and outbound, which is not stored, from the lines."""
-    outbound = billed_from_reports(rated_reports(reported_totals(lines), turned(deals)))
+    return_deals = turned(deals)
+    reported = reported_totals(_lines_worth_rating(lines, return_deals))
+    outbound = billed_from_reports(rated_reports(reported, return_deals))
     return with_terms(deals, billed_from_stored_rows(monthly, registry), outbound)
 
 

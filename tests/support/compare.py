@@ -73,3 +73,19 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan that computing ``frame`` ends up using."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """The rows that all shuffles in the final plan of ``frame`` write."""
+
+    def written(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())

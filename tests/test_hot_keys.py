@@ -17,7 +17,7 @@ from roamledger.operators.medians import weighted_median
 from roamledger.operators.rating import pricing_gaps, rate_lines, whole_rate_sheet
 from roamledger.plans import attainment, monthly, reports
 from tests.support import builders as make
-from tests.support.compare import assert_same_rows, final_plan, values
+from tests.support.compare import assert_same_rows, final_plan, shuffled_rows, values
 from tests.support.expected import expected_rows
 
 
@@ -170,6 +170,53 @@ def test_a_large_purge_leaves_other_rows_and_links_in_order(spark, tmp_path, out
     assert list(filter(None, pointers)) == remaining and pointers.count(None) == 1
 
 
+def return_line(**own):
+    return make.line(**{"home_pmn_code": make.VISITOR, "visitor_pmn_code": make.HOME} | own)
+
+
+def deal_with_return_tariff():
+    tariff = make.tariff("iot", serving_party=[make.VISITOR], served_party=[make.HOME])
+    return make.deal(outbound=make.side(iot_rates=[tariff]))
+
+
+def test_a_bill_does_not_shuffle_the_lines_of_pairs_without_a_return_deal(spark, tmp_path, as_if_large):
+    lines = [return_line(), *(make.line(file_uuid=f"file {number}") for number in range(1_000))]
+    data_dir = make.write_tables(tmp_path, deals=[deal_with_return_tariff()], usage_lines=lines)
+
+    items = attainment.settlement_items(spark, data_dir)
+
+    assert shuffled_rows(items) < 100
+    assert items.collect() == [("deal", "outbound", "tariff", 0, 10.0, 0.0, 10.0)]
+
+
+def test_odd_return_lines_are_billed_exactly_also_when_the_filter_of_pairs_is_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scaling, "_FILTER_WORDS", 1)
+    without_sides = make.deal("wide", home_pmns=[None, *(f"H{number:04d}" for number in range(500))])
+    lines = [
+        *[return_line()] * 2,
+        return_line(service_type=None, volume_charged=2.0),
+        return_line(visitor_pmn_code="H0007", volume_charged=3.0),
+        return_line(visitor_pmn_code=None),
+        return_line(file_uuid="late"),
+        return_line(file_uuid="late", call_month="202705", called_country_code=None),
+        make.line(),
+    ]
+    data_dir = make.write_tables(tmp_path, deals=[deal_with_return_tariff(), without_sides], usage_lines=lines)
+
+    traffic = attainment.billable_traffic(spark, data_dir)
+
+    assert values(traffic, "contract_uuid", "service_type", "terms", "billed_volume") == [
+        ("deal", "", "none", 2.0),
+        ("deal", "voice_mo", "negotiated", 10.0),
+        ("wide", "voice_mo", "none", 3.0),
+    ]
+
+
+def test_without_deals_nothing_is_billed(spark, tmp_path):
+    data_dir = make.write_tables(tmp_path, usage_lines=[return_line()], monthly_usage=[make.monthly_row()])
+    assert attainment.billable_traffic(spark, data_dir).collect() == []
+
+
 def test_medians_stay_exact_when_groups_must_be_narrowed_down(spark):
     draw = random.Random(5)
     groups = {
