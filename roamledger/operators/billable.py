Compare only repeated stored rows in billable_traffic

Symptom: billable_traffic shuffled 557 MB for 68 MB of input.
Evidence: Choosing the latest file sent every monthly row with its uuids through five shuffles, 210 MB as profiled in settlement_items, even a row that is alone with its month, pair and service.
Fix: Count the short keys first and flag the repeated ones with a Bloom filter of bounded size. Only flagged rows are ranked and summed, by the same joins that split a hot key; the others go straight to their terms.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 454 s, shuffle 5.77 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.82 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 419 -> 260 MB; at 6 GB of input CPU 2234 -> 1218 s, shuffle 40.30 -> 10.66 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 4.91 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 705 -> 407 MB; with hot keys, at 1 GB of input CPU 688 -> 400 s, shuffle 5.94 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.83 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 436 -> 258 MB.

@@ -20,20 +20,31 @@ _RATED_TRAFFIC = ("contract_uuid", *_TRAFFIC, *ENTRY_IDS)
 
 
 def billed_from_stored_rows(monthly: DataFrame, registry: DataFrame) -> DataFrame:
-    """Of the stored rows for one month, pair and service, bill that of the latest file and exclude the others."""
+    """Of the stored rows for one month, pair and service, bill that of the latest file and exclude the others.
+
+    A row that is the only one has nothing to be compared or summed with, so just its short key is shuffled here.
+    """
+    stored = by_month(monthly)
+    repeated = stored.groupBy(*_TRAFFIC).count().where("count > 1").select(*_TRAFFIC)
+    flagged = flag_candidates(stored, repeated, "may_have_rival")
+    rivals = flagged.where("may_have_rival")
+    alone = flagged.where("NOT may_have_rival").withColumn("billed_uuid", F.col("monthly_uuid"))
+
     latest_first = "struct(uploaded_at IS NULL, -unix_micros(uploaded_at), file_uuid, monthly_uuid)"
     winners = (
-        lookup(by_month(monthly), registry.select("file_uuid", "uploaded_at"), ["file_uuid"])
+        lookup(rivals, registry.select("file_uuid", "uploaded_at"), ["file_uuid"])
         .groupBy(*_TRAFFIC)
         .agg(F.expr(f"min({latest_first}).monthly_uuid AS billed_uuid"))
     )
+    volumes = {
+        "billed_volume": F.expr("IF(monthly_uuid = billed_uuid, volume, 0)"),
+        "excluded_volume": F.expr("IF(monthly_uuid = billed_uuid, 0, volume)"),
+    }
     return (
-        lookup(by_month(monthly), winners, _TRAFFIC)
+        lookup(rivals, winners, _TRAFFIC)
         .groupBy(*_RATED_TRAFFIC)
-        .agg(
-            F.expr("sum(IF(monthly_uuid = billed_uuid, volume, 0)) AS billed_volume"),
-            F.expr("sum(IF(monthly_uuid = billed_uuid, 0, volume)) AS excluded_volume"),
-        )
+        .agg(*(F.sum(volume).alias(name) for name, volume in volumes.items()))
+        .union(alone.withColumns(volumes).select(*_RATED_TRAFFIC, *volumes))
     )
 
 

@@ -12,6 +12,7 @@ from roamledger import Store, scaling
 from roamledger.cli import jobs
 from roamledger.models import segments
 from roamledger.operators import repeats
+from roamledger.operators.billable import billed_from_stored_rows
 from roamledger.operators.graphs import smallest_connected
 from roamledger.operators.medians import weighted_median
 from roamledger.operators.rating import pricing_gaps, rate_lines, whole_rate_sheet
@@ -217,6 +218,43 @@ def test_without_deals_nothing_is_billed(spark, tmp_path):
     assert attainment.billable_traffic(spark, data_dir).collect() == []
 
 
+def test_a_stored_row_without_a_rival_is_shuffled_only_to_be_counted_and_get_its_terms(spark, tmp_path, as_if_large):
+    rows = [make.monthly_row(vpmn=f"V{number:04d}") for number in range(1_000)]
+    data_dir = make.write_tables(tmp_path, deals=[make.deal()], monthly_usage=rows)
+
+    traffic = attainment.billable_traffic(spark, data_dir)
+
+    assert shuffled_rows(traffic) < 2_100
+    assert [(row.billed_volume, row.excluded_volume) for row in traffic.collect()] == [(10.0, 0.0)] * 1_000
+
+
+@pytest.mark.parametrize("words", [1, 100_000])
+def test_odd_stored_rows_are_billed_alike_however_full_the_filter_of_rivals_is(spark, monkeypatch, words):
+    monkeypatch.setattr(scaling, "_FILTER_WORDS", words)
+    rows = [
+        *(make.monthly_row(vpmn=f"V{number // 2:04d}") for number in range(1_000)),
+        make.monthly_row(service_type=None, volume=1.0),
+        make.monthly_row(service_type=None, volume=2.0, file_uuid="latest"),
+        *[make.monthly_row(service_type="copied")] * 2,
+        make.monthly_row(service_type="no uuid", monthly_uuid=None),
+        make.monthly_row(service_type="no volume", volume=None),
+        make.monthly_row(service_type="outdone"),
+        make.monthly_row(service_type="outdone", file_uuid="latest", contract_uuid=None),
+    ]
+    registry = make.frame(spark, "file_registry", [{"file_uuid": "latest", "uploaded_at": make.at("2025-06-05")}] * 2)
+
+    billed = billed_from_stored_rows(make.frame(spark, "monthly_usage", rows), registry)
+
+    odd = billed.where(f"vpmn = '{make.VISITOR}' AND contract_uuid = 'deal'")
+    assert values(odd, "service_type", "billed_volume", "excluded_volume") == [
+        (None, 2.0, 1.0),
+        ("copied", 20.0, 0.0),
+        ("no uuid", 0.0, 10.0),
+        ("no volume", None, 0.0),
+        ("outdone", 0.0, 10.0),
+    ]
+
+
 def test_medians_stay_exact_when_groups_must_be_narrowed_down(spark):
     draw = random.Random(5)
     groups = {
